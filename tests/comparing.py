@@ -1,0 +1,55 @@
+"""Helpers that compare results as bags of rows."""
+
+import math
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+
+def open_tables(folder: str | Path):
+    """A DuckDB connection with a view for each Parquet table of the folder."""
+    connection = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+    return connection
+
+
+def _plain(value):
+    if isinstance(value, dict):
+        return tuple(sorted(value.items()))
+    return tuple(map(_plain, value)) if isinstance(value, list | tuple) else value
+
+
+def _is_inexact(value) -> bool:
+    return isinstance(value, float) or (isinstance(value, tuple) and any(map(_is_inexact, value)))
+
+
+def _sort_key(row: tuple):
+    return [repr(value) for value in row if not _is_inexact(value)], repr(row)
+
+
+def _close(left, right) -> bool:
+    if isinstance(left, tuple) and isinstance(right, tuple):
+        return len(left) == len(right) and all(map(_close, left, right))
+    if isinstance(left, float) and isinstance(right, float | int):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+    return left == right
+
+
+def assert_rows(actual, expected) -> None:
+    """Both hold the same rows in any order, with floats equal up to rounding error."""
+    actual, expected = (
+        sorted(map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+        for rows in (actual, expected)
+    )
+    differences = [pair for pair in zip(actual, expected, strict=False) if not _close(*pair)]
+    assert not differences, f"{len(differences)} rows differ; (actual, expected): {str(differences[:2])[:1500]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+    expected = open_tables(folder).sql(sql)
+    assert result.columns == list(expected.columns)
+    assert_rows(result, expected.fetchall())
