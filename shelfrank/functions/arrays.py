@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -12,11 +13,24 @@ def to_numpy(column: ArrowColumn) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def to_matrix(vectors: ArrowColumn) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row per list."""
+def to_matrix(vectors: ArrowColumn, dtype: type | None = None) -> np.ndarray:
+    """A column of equally long vectors as a matrix. Packed ones hold ``dtype``, by default 32-bit floats."""
+    if not len(vectors):
+        return np.empty((0, 0), dtype)
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return to_numpy(vectors.flatten()).reshape(len(vectors), -1 if len(vectors) else 0)
+    if pa.types.is_list(vectors.type):
+        values = np.asarray(to_numpy(vectors.flatten()), dtype)
+    else:
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(vectors)], vectors), pa.scalar(b"", vectors.type))
+        values = np.frombuffer(whole[0].as_buffer(), dtype or np.float32)
+    return values.reshape(len(vectors), -1)
+
+
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as raw bytes, which Spark shuffles and stores several times faster than arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
 
 
 def to_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:

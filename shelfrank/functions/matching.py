@@ -5,12 +5,11 @@ best is scored again in double precision, pair by pair, so the result is exact a
 the vectors were batched.
 """
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfrank.functions.arrays import places_in_runs, row_norms, spans
+from shelfrank.functions.arrays import places_in_runs, row_norms, run_starts, spans
 
 COSINE, DOT = "cosine", "dot"
 COSINE_DECIMALS = 6
@@ -18,13 +17,19 @@ COSINE_DECIMALS = 6
 _SCORES_PER_PRODUCT = 2**25
 _PAIRS_PER_RESCORE = 2_048
 
-# Which queries of a batch are compared with which run of a shard's items.
-Visit = tuple[np.ndarray, slice]
+
+class Probes(NamedTuple):
+    """The runs of a shard's items that queries are compared with, ordered by query. Runs are whole cells."""
+
+    queries: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
 
 class Shard(NamedTuple):
-    """Items by cell and then by id. ``screen`` holds their vectors scaled to at most unit length."""
+    """Items by cell and id, with the row each came from. ``screen`` has them at no more than unit length."""
 
+    origins: np.ndarray
     ids: np.ndarray
     cells: np.ndarray
     vectors: np.ndarray
@@ -33,8 +38,10 @@ class Shard(NamedTuple):
 
 
 class Matches(NamedTuple):
+    """Queries and items are given by their row in the input."""
+
     queries: np.ndarray
-    ids: np.ndarray
+    items: np.ndarray
     scores: np.ndarray
     ranks: np.ndarray
 
@@ -54,7 +61,7 @@ def build_shard(ids: np.ndarray, cells: np.ndarray, vectors: np.ndarray, k: int,
     vectors = vectors[order]
     norms = _divisors(vectors)
     screen = vectors / (norms[:, None] if metric == COSINE else norms.max())
-    return Shard(ids[order], cells[order], vectors, norms, screen.astype(np.float32))
+    return Shard(order, ids[order], cells[order], vectors, norms, screen.astype(np.float32))
 
 
 def best_matches(
@@ -63,14 +70,13 @@ def best_matches(
     k: int,
     metric: str,
     floors: np.ndarray | None = None,
-    visits: Iterable[Visit] | None = None,
+    probes: Probes | None = None,
 ) -> Matches:
-    """Each query's ``k`` best items among those it visits (all, by default) that reach its floor score."""
+    """Each query's ``k`` best items among those it probes (all, by default) that reach its floor score."""
     norms = _divisors(queries)
     floors = np.full(len(queries), -np.inf) if floors is None else floors
-    visits = [(np.arange(len(queries)), slice(0, len(shard.ids)))] if visits is None else visits
     screen_floors = floors if metric == COSINE else floors / (norms * shard.norms.max())
-    rows, items = _shortlist(shard.screen, (queries / norms[:, None]).astype(np.float32), k, screen_floors, visits)
+    rows, items = _shortlist(shard.screen, (queries / norms[:, None]).astype(np.float32), k, screen_floors, probes)
 
     scores = np.empty(len(rows))
     for span in spans(len(rows), _PAIRS_PER_RESCORE):
@@ -78,36 +84,53 @@ def best_matches(
     if metric == COSINE:
         scores = _round_half_up(scores / (norms[rows] * shard.norms[items]))
 
-    ids = shard.ids[items]
-    order = np.lexsort((ids, -scores, rows))
+    order = np.lexsort((shard.ids[items], -scores, rows))
     ranks = places_in_runs(np.bincount(rows)) + 1
     kept = (ranks <= k) & (scores[order] >= floors[rows[order]])
     order = order[kept]
-    return Matches(rows[order], ids[order], scores[order] + 0.0, ranks[kept].astype(np.int32))
+    return Matches(rows[order], shard.origins[items[order]], scores[order] + 0.0, ranks[kept].astype(np.int32))
 
 
 def _shortlist(
-    items: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray, visits: Iterable[Visit]
+    items: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray, probes: Probes | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The (query, item) places that single precision cannot rule out."""
     margin = (queries.shape[1] + 16) * 2.0**-22
-    is_zero = ~queries.any(axis=1)
-    rows, columns = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for visitors, run in visits:
-        width = run.stop - run.start
-        for span in spans(len(visitors), max(_SCORES_PER_PRODUCT // width, 1)):
-            batch = visitors[span]
-            scores = queries[batch] @ items[run].T
-            bars = np.maximum(_kth_best_bound(scores, k), floors[batch]) - margin
-            passed = scores >= bars.astype(np.float32)[:, None]
-            # A zero vector ties with every item, and ties go to the smaller ids.
-            passed[is_zero[batch], k:] = False
-            row, column = np.divmod(np.flatnonzero(passed), width)
-            rows.append(batch[row])
-            columns.append(run.start + column)
+    width = len(items) if probes is None else int(np.bincount(probes.queries, probes.sizes).max(initial=1))
+    rows, columns = [], []
+    for span in spans(len(queries), max(_SCORES_PER_PRODUCT // width, 1)):
+        if probes is None:
+            scores = queries[span] @ items.T
+            offsets, starts = np.arange(len(scores)) * width, np.zeros(len(scores), np.int64)
+        else:
+            own = slice(*np.searchsorted(probes.queries, [span.start, span.stop]))
+            starts = probes.starts[own]
+            own_probes = Probes(probes.queries[own] - span.start, starts, probes.sizes[own])
+            scores, offsets = _probed_scores(items, queries[span], own_probes, width)
+        bars = np.maximum(np.maximum(_kth_best_bound(scores, k), floors[span]), -1) - margin
+        passed = scores >= bars.astype(np.float32)[:, None]
+        # A zero vector ties with every item, and ties go to the smaller ids.
+        passed[~queries[span].any(axis=1), k:] = False
+        places = np.flatnonzero(passed)
+        runs = np.searchsorted(offsets, places, side="right") - 1
+        rows.append(span.start + places // width)
+        columns.append(starts[runs] + places - offsets[runs])
     return np.concatenate(rows), np.concatenate(columns)
 
 
+def _probed_scores(items: np.ndarray, queries: np.ndarray, probes: Probes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per query with the scores of its runs end to end, and where each run begins in that matrix."""
+    ends_before = run_starts(probes.sizes)
+    offsets = probes.queries * width + ends_before - ends_before[np.searchsorted(probes.queries, probes.queries)]
+    scores = np.full(len(queries) * width, -np.inf, np.float32)
+    by_cell = np.argsort(probes.starts, kind="stable")
+    for visits in filter(len, np.split(by_cell, np.flatnonzero(np.diff(probes.starts[by_cell])) + 1)):
+        start, size = probes.starts[visits[0]], probes.sizes[visits[0]]
+        slots = np.lib.stride_tricks.sliding_window_view(scores, size, writeable=True)
+        slots[offsets[visits]] = queries[probes.queries[visits]] @ items[start : start + size].T
+    return scores.reshape(len(queries), width), offsets
+
+
 def _kth_best_bound(scores: np.ndarray, k: int) -> np.ndarray:
     """A value that at least ``k`` scores of each row reach: the k-th best of several group maxima."""
     n_rows, width = scores.shape

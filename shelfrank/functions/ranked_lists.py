@@ -47,39 +47,31 @@ class Lists:
     def _ideal(self, n_positive: np.ndarray) -> np.ndarray:
         return np.cumsum(self._discounts)[np.maximum(n_positive, 1) - 1]
 
-    def ndcg(self, ranks: np.ndarray, k: int = NDCG_K) -> np.ndarray:
-        """Each list's NDCG@k against the best order of the whole list; 1 without positives."""
+    def ndcg(self, ranks: np.ndarray, k: int = NDCG_K, n_positive: np.ndarray | None = None) -> np.ndarray:
+        """Each list's NDCG@k; 1 without positives. Give ``n_positive`` if some of them are not among the rows."""
+        n_positive = self.n_positive if n_positive is None else n_positive
         hits = self.positive & (ranks < k)
         dcg = np.bincount(self.owners[hits], self._discounts[ranks[hits]], len(self.sizes))
-        return np.where(self.n_positive > 0, dcg / self._ideal(np.minimum(self.n_positive, k)), 1.0)
+        return np.where(n_positive > 0, dcg / self._ideal(np.minimum(n_positive, k)), 1.0)
 
     def lambdas(self, scores: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and hessian per row, over the positive-negative pairs of its list, some at a time."""
         weights = self._discounts[ranks] / self._ideal(self.n_positive)[self.owners]
-        return pairwise_lambdas(self.owners, self.positive, scores, weights)
-
-
-def pairwise_lambdas(
-    owners: np.ndarray, positive: np.ndarray, scores: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and hessian per row, over the positive-negative pairs of each of the ascending ``owners``.
-
-    Swapping two rows changes NDCG by the difference of their ``weights``.
-    """
-    gradient, hessian = np.zeros(len(scores)), np.zeros(len(scores))
-    positives, negatives = np.flatnonzero(positive), np.flatnonzero(~positive)
-    n_negative = np.bincount(owners[negatives], minlength=owners.max(initial=0) + 1)
-    first_negative = run_starts(n_negative)
-    steps = np.cumsum(n_negative[owners[positives]]) // _PAIRS_PER_STEP
-    for some in np.split(positives, np.flatnonzero(np.diff(steps)) + 1):
-        n_partners = n_negative[owners[some]]
-        good = np.repeat(some, n_partners)
-        bad = negatives[np.repeat(first_negative[owners[some]], n_partners) + places_in_runs(n_partners)]
-        with np.errstate(over="ignore"):
-            misorder = 1 / (1 + np.exp(scores[good] - scores[bad]))
-        pull = misorder * np.abs(weights[good] - weights[bad])
-        curvature = pull * (1 - misorder)
-        np.add.at(gradient, good, -pull)
-        np.add.at(gradient, bad, pull)
-        np.add.at(hessian, good, curvature)
-        np.add.at(hessian, bad, curvature)
-    return gradient, hessian
+        gradient, hessian = np.zeros(len(scores)), np.zeros(len(scores))
+        positives, negatives = np.flatnonzero(self.positive), np.flatnonzero(~self.positive)
+        n_negative = self.sizes - self.n_positive
+        first_negative = run_starts(n_negative)
+        steps = np.cumsum(n_negative[self.owners[positives]]) // _PAIRS_PER_STEP
+        for some in np.split(positives, np.flatnonzero(np.diff(steps)) + 1):
+            owners = self.owners[some]
+            good = np.repeat(some, n_negative[owners])
+            bad = negatives[np.repeat(first_negative[owners], n_negative[owners]) + places_in_runs(n_negative[owners])]
+            with np.errstate(over="ignore"):
+                misorder = 1 / (1 + np.exp(scores[good] - scores[bad]))
+            pull = misorder * np.abs(weights[good] - weights[bad])
+            curvature = pull * (1 - misorder)
+            np.add.at(gradient, good, -pull)
+            np.add.at(gradient, bad, pull)
+            np.add.at(hessian, good, curvature)
+            np.add.at(hessian, bad, curvature)
+        return gradient, hessian

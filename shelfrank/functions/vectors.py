@@ -1,19 +1,57 @@
-"""Vector arithmetic on array columns, in double precision."""
+"""Expressions over vector columns. Spark's higher-order array functions are interpreted, so these use NumPy."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import row_norms, to_matrix, to_numpy, to_packed, to_vectors, unit_rows
+
+_ARRAY_TYPES = {np.float32: "array<float>", np.float64: "array<double>"}
+
+
+def _on_matrices(compute: Callable[..., pa.Array], result: str, dtype: type, *vectors: Column | str) -> Column:
+    def apply(*columns: pa.Array) -> pa.Array:
+        return compute(*(to_matrix(column, dtype) for column in columns))
+
+    return F.arrow_udf(apply, result)(*vectors)
+
 
 def dot(left: Column | str, right: Column | str) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return _on_matrices(lambda a, b: pa.array(np.einsum("ij,ij->i", a, b)), "double", np.float64, left, right)
 
 
 def norm(vector: Column | str) -> Column:
-    return F.sqrt(dot(vector, vector))
+    return _on_matrices(lambda matrix: pa.array(row_norms(matrix)), "double", np.float64, vector)
 
 
 def unit_length(vector: Column | str) -> Column:
-    """The vector scaled to length 1; a zero vector stays zero."""
-    lengths = F.array_repeat(norm(vector), F.size(vector))
-    return F.zip_with(vector, lengths, lambda value, length: F.coalesce(F.try_divide(value, length), F.lit(0.0)))
+    """The vector scaled to length 1, in double precision; a zero vector stays zero."""
+    return _on_matrices(lambda matrix: to_vectors(unit_rows(matrix)), "array<double>", np.float64, vector)
+
+
+def packed(vector: Column | str, dtype: type = np.float32) -> Column:
+    """An array as raw bytes, the form in which training moves and stores its vectors."""
+    return _on_matrices(to_packed, "binary", dtype, vector)
+
+
+def unpacked(vector: Column | str, dtype: type = np.float32) -> Column:
+    return _on_matrices(to_vectors, _ARRAY_TYPES[dtype], dtype, vector)
+
+
+def normal_vector(seed: Column, dimensions: int, std: float) -> Column:
+    """Independent normal values that depend only on the row's 64-bit ``seed``."""
+
+    @F.arrow_udf("array<float>")
+    def normals(seeds: pa.Array) -> pa.Array:
+        # Each row gets its own SplitMix64 sequence, which the Box-Muller transform makes normal.
+        steps = np.arange(1, 2 * dimensions + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bits = to_numpy(seeds).view(np.uint64)[:, None] + steps
+        bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+        radii, angles = np.hsplit(((bits ^ bits >> 31) >> 11) / 2.0**53, 2)
+        return to_vectors((std * np.sqrt(-2 * np.log1p(-radii)) * np.cos(2 * np.pi * angles)).astype(np.float32))
+
+    return normals(seed)

@@ -86,7 +86,8 @@ def refresh_candidates(
     active = materialize(model.users.join(recent, "user_id", "left_semi"))
 
     fresh = _list_rows(nearest_items(Embeddings(active, model.items), k), refreshed=True)
-    kept = _list_rows(lookup(tables.read("lists"), active.select("user_id"), ["user_id"], "left_anti"), refreshed=False)
+    stored = tables.read("lists")
+    kept = _list_rows(lookup(stored, active.select("user_id"), ["user_id"], "left_anti", stored), refreshed=False)
     tables.replace(lists=by_user(kept.unionByName(fresh)))
     return tables.read("lists")
 

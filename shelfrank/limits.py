@@ -18,7 +18,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A window group with more rows than this, and than its share of a shuffle partition, is cut into slices.
+# A key with more rows than this may be hot: windows cut its group into slices, and joins salt it.
 SLICE_ROWS = Limit("spark.shelfrank.sliceRows", 65_536)
 # A candidate list with more rows than this is ranked across tasks.
 LIST_ROWS = Limit("spark.shelfrank.listRows", 2_048)

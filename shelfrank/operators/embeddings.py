@@ -1,14 +1,13 @@
 """The retrieval model: one vector per user and one per item."""
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.draws import SEED, uniform
-from shelfrank.functions.vectors import dot, norm, unit_length
+from shelfrank.functions.draws import SEED, draw
+from shelfrank.functions.vectors import dot, norm, normal_vector, unit_length
 from shelfrank.limits import collect_bounded
 from shelfrank.operators.encoding import as_code
 from shelfrank.operators.joins import lookup, union_all
@@ -58,8 +57,10 @@ class Embeddings(NamedTuple):
 
     def known(self, interactions: DataFrame) -> DataFrame:
         """The rows whose user and item both have a vector; for snapshots, once per such epoch."""
-        rows = lookup(interactions, self.users.select(USER.id, *self.keys), [USER.id])
-        return lookup(rows, self.items.select(ITEM.id, *self.keys), [ITEM.id, *self.keys], "left_semi")
+        rows = lookup(interactions, self.users.select(USER.id, *self.keys), [USER.id], origin=interactions)
+        items = self.items.select(ITEM.id, *(F.col(key).alias("_epoch") for key in self.keys))
+        rows = lookup(rows, items, [ITEM.id], origin=interactions)
+        return rows.where("epoch = _epoch").drop("_epoch") if self.keys else rows
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add the ``dot_product`` of each pair's two vectors, dropping the pairs that lack one."""
@@ -70,13 +71,7 @@ class Embeddings(NamedTuple):
 
 def random_vectors(ids: DataFrame, dimensions: int = DIMENSIONS, std: float = 1.0, seed: int = SEED) -> DataFrame:
     """Give each (side, id) a ``vec`` of independent normal values that depend on nothing else but the seed."""
-
-    def normal(place):
-        radius = F.sqrt(-2 * F.log1p(-uniform(seed, "radius", "side", "id", place)))
-        angle = 2 * math.pi * uniform(seed, "angle", "side", "id", place)
-        return (std * radius * F.cos(angle)).cast("float")
-
-    return ids.withColumn("vec", F.transform(F.expr(f"sequence(1, {dimensions})"), normal))
+    return ids.withColumn("vec", normal_vector(draw(seed, "start", "side", "id"), dimensions, std))
 
 
 def search_export(item_vectors: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Views, purchases and buy rate of users and items: the behavioural features of the re-ranker."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import PURCHASE, VIEW, buy_rate, is_event
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.embeddings import Embeddings
+from shelfrank.operators.joins import lookup_both
 from shelfrank.operators.ordering import as_of, total
+from shelfrank.operators.search import N_CANDIDATES, nearest_items
 from shelfrank.operators.splits import with_both_ids
-from shelfrank.schemas import FEATURES, ITEM, SIDES, USER, Side
+from shelfrank.schemas import FEATURES, ITEM, SIDES, STATISTICS, USER, Side
+from shelfrank.session import in_parallel
+from shelfrank.sources.scratch import materialize
 
 
 def views_and_buys(interactions: DataFrame, side: Side) -> DataFrame:
@@ -42,13 +47,20 @@ def statistics(interactions: DataFrame, side: Side) -> DataFrame:
 
 def join_statistics(candidates: DataFrame, user_stats: DataFrame, item_stats: DataFrame) -> DataFrame:
     """Attach both sides' statistics by raw id; they are null for an id that has none."""
-    return lookup(lookup(candidates, user_stats, [USER.id], "left"), item_stats, [ITEM.id], "left")
+    return lookup_both(candidates, user_stats, item_stats, "left")
 
 
 def with_features(candidates: DataFrame, interactions: DataFrame) -> DataFrame:
     return join_statistics(candidates, statistics(interactions, USER), statistics(interactions, ITEM))
 
 
+def retrieve_with_features(model: Embeddings, interactions: DataFrame, k: int = N_CANDIDATES) -> DataFrame:
+    """Ranked candidates with their statistics. These join the vectors, so the candidates need no shuffle."""
+    sides = (vectors.join(statistics(interactions, side), side.id, "left") for side, vectors in zip(SIDES, model, strict=True))
+    stored = in_parallel(interactions.sparkSession, (partial(materialize, vectors) for vectors in sides))
+    return nearest_items(Embeddings(*stored), k, carry=STATISTICS)
+
+
 def fill_features(candidates: DataFrame) -> DataFrame:
     """Set missing features to 0. A real view count is at least 1, so 0 still marks them as missing."""
     return candidates.fillna(0, list(FEATURES))
@@ -66,7 +78,7 @@ def point_in_time_statistics(interactions: DataFrame) -> DataFrame:
     for side in SIDES:
         counts = {side.views: total(is_event(VIEW).cast("int")), side.buys: total(is_event(PURCHASE).cast("int"))}
         rows = (
-            as_of(rows, views_and_buys(timed, side), side.id, inclusive=False, **counts)
+            as_of(rows, views_and_buys(timed, side), side.id, inclusive=False, origin=timed, **counts)
             .fillna(0, list(counts))
             .withColumn(side.buy_rate, buy_rate(side.buys, side.views))
         )

@@ -6,22 +6,65 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.limits import SLICE_ROWS
+from shelfrank.schemas import ITEM, PAIR, USER
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+MAX_SALTED_KEYS = 256
+N_SALTS = 1_024
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """Join rows whose keys may be hot to a table with one row, or a few, per key.
 
-    Spark broadcasts the dimension if its measured size allows. Otherwise adaptive execution splits an
-    oversized partition of the facts over many tasks, but only if both sides come straight from a shuffle
-    and no later step reuses the join's partitioning. An aggregated dimension or a following ``groupBy``
-    would silently prevent that. Joining on the keys' hash as well gives the join a partitioning of its
-    own, so the split always applies.
+    Spark broadcasts the dimension if its size allows. Otherwise two things keep a hot key out of one task:
+
+    * Given the stored table that the facts have as their ``origin``, its hot keys are found in a sample and
+      salted: their facts are spread over many partitions, and their dimension rows copied to each.
+    * Adaptive execution splits any partition that is still oversized. It only does so if both sides come
+      straight from a shuffle and no later step reuses the partitioning, which an aggregated dimension or a
+      following ``groupBy`` would silently prevent. The extra join column rules both out.
     """
-    key_hash = F.xxhash64(*keys)
-    facts, dimension = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
     _require_equal_types(facts, dimension, keys)
-    joined = facts.join(dimension, [*keys, "_key_hash"], how)
-    columns = dict.fromkeys([*facts.columns, *joined.columns])
-    return joined.select(*(f"`{name}`" for name in columns if name != "_key_hash"))
+    fact_route = dimension_route = key_hash = F.xxhash64(*keys)
+    if origin is not None and not _is_broadcast(dimension) and (hot_keys := _hot_keys(origin, keys)):
+        n_salts = F.when(key_hash.isin(hot_keys), N_SALTS).otherwise(1)
+        row_hash = F.xxhash64(*(name for name in (*PAIR, "timestamp") if name in facts.columns))
+        fact_route = key_hash.bitwiseXOR(F.pmod(row_hash, n_salts))
+        dimension = dimension.withColumn("_route", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        dimension_route = key_hash.bitwiseXOR(F.col("_route"))
+    routed = dimension.withColumn("_route", dimension_route)
+    joined = facts.withColumn("_route", fact_route).join(routed, [*keys, "_route"], how)
+    return joined.select(*(quoted(name) for name in dict.fromkeys([*facts.columns, *joined.columns]) if name != "_route"))
+
+
+def lookup_both(stored: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up the user and the item of each row of a stored table."""
+    return lookup(lookup(stored, users, [USER.id], how, stored), items, [ITEM.id], how, stored)
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or spaces, in the form that Spark reads as one name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _is_broadcast(dimension: DataFrame) -> bool:
+    """Whether the planner's own size estimate already lets it broadcast the table."""
+    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys among those with more rows than a slice."""
+    sizes = estimated_sizes(rows, keys).where(F.col("size") > SLICE_ROWS.of(rows.sparkSession))
+    return [key for (key,) in sizes.orderBy(F.desc("size")).select(F.xxhash64(*keys)).head(MAX_SALTED_KEYS)]
+
+
+def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``size`` of each group, from a sample just dense enough to tell which are larger than a slice."""
+    fraction = min(1.0, 256 / SLICE_ROWS.of(rows.sparkSession))
+    return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
 
 
 def _require_equal_types(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfrank.limits import SLICE_ROWS, ceil_div, shuffle_partitions, task_slots
-from shelfrank.operators.joins import union_all
+from shelfrank.operators.joins import estimated_sizes, union_all
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -26,8 +26,8 @@ Order = Sequence[Column | str]
 THROUGH = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 
-MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 32
+MAX_SLICES = 16_384
+_SAMPLES_PER_SLICE = 100
 
 
 class Fold(NamedTuple):
@@ -56,40 +56,46 @@ def best_first(score: str, tie_break: str = "item_id") -> Order:
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Order, frame: tuple[int, int] = THROUGH, **folds: Fold
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    frame: tuple[int, int] = THROUGH,
+    origin: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
-    """Add one column per fold: its aggregate over the ``frame`` of the row's group, null if that is empty."""
-    if by and not _has_hot_group(rows, by):
+    """Add one column per fold: its aggregate over the ``frame`` of the row's group, null if that is empty.
+
+    If the rows are costly to compute, group sizes can be measured on the stored table that is their ``origin``.
+    """
+    if by and not _has_hot_group(rows if origin is None else origin, by):
         window = Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)
         return rows.withColumns({name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()})
 
     # The stored row id lets even exact copies fall into different slices, the same way on every retry.
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     order = [*order, "_row"]
-    sliced = _with_slices(stored, by, order)
+    sliced, n_slices = _with_slices(stored, by, order)
+    piece = [*by, "_slice"]
 
-    # Each boundary cuts at most one group, so this table has at most 2 * MAX_SLICES rows.
-    pieces = (
-        sliced.where("_cut")
-        .groupBy("_piece", "_cut")
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    # Each boundary cuts at most one group, and uncut groups share one row: at most 2 * MAX_SLICES + 1 rows.
+    cut_piece = F.struct(*(F.when(F.col("_cut"), F.col(name)).alias(name) for name in piece))
+    pieces = sliced.groupBy("_cut", cut_piece.alias("_piece")).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
-    other_pieces = (
-        Window.partitionBy("_cut", *(F.col("_piece")[name] for name in by))
-        .orderBy("_piece.slice")
-        .rowsBetween(*BEFORE)
-    )
-    carried = (fold.aggregate(F.col(name)).over(other_pieces).alias(name) for name, fold in folds.items())
+    groups = Window.partitionBy("_cut", *(F.col("_piece")[name] for name in by))
+    earlier_pieces = groups.orderBy("_piece._slice").rowsBetween(*BEFORE)
+    carried = (fold.aggregate(F.col(name)).over(earlier_pieces).alias(name) for name, fold in folds.items())
     carries = pieces.select("_piece", F.struct(*carried).alias("_carried"))
 
-    own_piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(*frame)
+    own_piece = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*frame)
     own = F.struct(*(fold.aggregate(fold.value).over(own_piece).alias(name) for name, fold in folds.items()))
     merged = {name: _merge(fold, F.col("_carried")[name], F.col("_own")[name]) for name, fold in folds.items()}
     return (
-        sliced.withColumn("_own", own)
+        sliced.repartitionById(n_slices, "_slice")
+        .withColumns({"_own": own, "_piece": F.struct(*piece)})
         .join(F.broadcast(carries), "_piece", "left")
         .withColumns(merged)
-        .drop("_piece", "_cut", "_row", "_own", "_carried")
+        .drop("_piece", "_slice", "_cut", "_row", "_own", "_carried")
     )
 
 
@@ -98,46 +104,42 @@ def _merge(fold: Fold, carried: Column, own: Column) -> Column:
 
 
 def _has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether some group is both large and more than one shuffle partition's share of the rows."""
-    limit = SLICE_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, 256 / limit)
-    sizes = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
-    largest, n_rows = sizes.agg(F.max("count"), F.sum("count")).first()
-    return bool(largest) and largest > max(limit * fraction, n_rows / shuffle_partitions(rows.sparkSession))
+    """Whether some group is larger than a slice and would fill half of an even shuffle partition."""
+    spark = rows.sparkSession
+    largest, n_rows = estimated_sizes(rows, by).agg(F.max("size"), F.sum("size")).first()
+    return bool(largest) and largest > max(SLICE_ROWS.of(spark), n_rows / shuffle_partitions(spark) / 2)
 
 
-def _with_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``_piece``, a row's group and slice, and ``_cut``, whether the group may go on in another slice."""
+def _with_slices(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    """Add each row's ``_slice`` and whether its group is ``_cut`` there; also give the number of slices."""
     columns = (F.col(column) if isinstance(column, str) else column for column in [*by, *order])
     keyed = rows.withColumn("_key", F.struct(*(column.alias(f"k{i}") for i, column in enumerate(columns))))
     boundaries, n_boundaries = _sample_boundaries(keyed.select("_key"))
 
-    def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get(boundaries, place + step - 1) < F.col("_key"), place + step).otherwise(place)
+    # A binary search, unrolled so that it is compiled with the rest of the stage.
+    place = F.col("_slice")
+    keyed = keyed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(max(n_boundaries.bit_length(), 1))):
+        beyond = F.get(boundaries, place + (2**bit - 1)) < F.col("_key")
+        keyed = keyed.withColumn("_slice", place + F.when(beyond, 2**bit).otherwise(0))
 
     def in_own_group(boundary: Column) -> Column:
         matches = (boundary[f"k{i}"].eqNullSafe(F.col(name)) for i, name in enumerate(by))
         return reduce(operator.and_, matches, boundary.isNotNull())
 
-    halving_steps = F.lit([2**bit for bit in range(n_boundaries.bit_length(), -1, -1)])
-    place = F.col("_slice")
-    return (
-        keyed.withColumn("_slice", F.aggregate(halving_steps, F.lit(0), advance))
-        .withColumn("_piece", F.struct(*by, place.alias("slice")))
-        .withColumn("_cut", in_own_group(F.get(boundaries, place - 1)) | in_own_group(F.get(boundaries, place)))
-        .drop("_key", "_slice")
-    )
+    cut = in_own_group(F.get(boundaries, place - 1)) | in_own_group(F.get(boundaries, place))
+    return keyed.withColumn("_cut", cut).drop("_key"), n_boundaries + 1
 
 
 def _sample_boundaries(keys: DataFrame) -> tuple[Column, int]:
     """Evenly spaced sort keys as a constant sorted array, and their number."""
     spark, n_rows = keys.sparkSession, max(keys.count(), 1)
-    n_slices = min(ceil_div(n_rows, SLICE_ROWS.of(spark)), 4 * shuffle_partitions(spark))
-    n_slices = min(max(n_slices, 4 * task_slots(spark)), MAX_SLICES)
+    n_slices = min(ceil_div(n_rows, SLICE_ROWS.of(spark)), shuffle_partitions(spark))
+    n_slices = min(max(n_slices, task_slots(spark)), MAX_SLICES)
     n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
     spacing = ceil_div(n_samples, n_slices)
     sample = F.sort_array(F.collect_list("_key"))
-    spaced = F.slice(F.filter(sample, lambda _, place: place % spacing == spacing - 1), 1, MAX_SLICES)
+    spaced = F.slice(F.filter(sample, lambda _, place: place % spacing == spacing - 1), 1, n_slices - 1)
     text, n_boundaries = keys.sample(n_samples / n_rows, seed=0).agg(F.to_json(spaced), F.size(spaced)).first()
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType))), n_boundaries
 
@@ -176,7 +178,9 @@ def number_copies(rows: DataFrame) -> DataFrame:
     return spread.select(*rows.columns, F.explode(copies).alias("copy"))
 
 
-def as_of(probes: DataFrame, changes: DataFrame, key: str, *, inclusive: bool, **folds: Fold) -> DataFrame:
+def as_of(
+    probes: DataFrame, changes: DataFrame, key: str, *, inclusive: bool, origin: DataFrame | None = None, **folds: Fold
+) -> DataFrame:
     """Give each probe the folds over its key's changes up to its own ``timestamp``.
 
     Probes and changes are sorted into one timeline, so the cost is their sum and not their product.
@@ -191,4 +195,4 @@ def as_of(probes: DataFrame, changes: DataFrame, key: str, *, inclusive: bool, *
     )
     order = ["timestamp", F.col("_probe") if inclusive else ~F.col("_probe")]
     stored_folds = {name: fold._replace(value=F.col(name)) for name, fold in folds.items()}
-    return running(timeline, [key], order, **stored_folds).where("_probe").select(*probes.columns, *folds)
+    return running(timeline, [key], order, origin=origin, **stored_folds).where("_probe").select(*probes.columns, *folds)

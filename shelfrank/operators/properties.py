@@ -94,12 +94,12 @@ def value_periods(versions: DataFrame) -> DataFrame:
     """The periods during which each value held; ``valid_to`` is null for the current one."""
     timed = versions.where("timestamp IS NOT NULL AND property IS NOT NULL")
     points = timed.groupBy(*KEY, "timestamp").agg(F.max("value").alias("value"))
-    changes = running(points, KEY, ["timestamp"], BEFORE, previous=highest(_version())).where(
+    changes = running(points, KEY, ["timestamp"], BEFORE, timed, previous=highest(_version())).where(
         "previous IS NULL OR NOT previous.value <=> value"
     )
     starts = changes.select(*KEY, F.col("timestamp").alias("valid_from"), "value")
     newest_first = [F.bitwise_not("valid_from")]
-    periods = running(starts, KEY, newest_first, BEFORE, valid_to=lowest(F.col("valid_from")))
+    periods = running(starts, KEY, newest_first, BEFORE, timed, valid_to=lowest(F.col("valid_from")))
     return periods.select(*KEY, "valid_from", "valid_to", "value")
 
 

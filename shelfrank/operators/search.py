@@ -13,21 +13,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shelfrank.functions.arrays import spans, to_matrix, to_numpy
-from shelfrank.functions.matching import COSINE, DOT, Matches, Shard, Visit, best_matches, build_shard
-from shelfrank.limits import BLOCK_ROWS, SHARD_BYTES, block_count, ceil_div, task_slots
+from shelfrank.functions.matching import COSINE, DOT, Probes, Shard, best_matches, build_shard
+from shelfrank.limits import BLOCK_ROWS, SHARD_BYTES, block_count, ceil_div, deal_blocks, shuffle_partitions, task_slots
 from shelfrank.operators.embeddings import Embeddings
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.ordering import best_first, top_rows
+from shelfrank.schemas import PAIR
 from shelfrank.sources.scratch import LoopTable, materialize
 
 # List lengths for re-ranking and for evaluation.
 N_CANDIDATES = 300
 RECALL_K = 50
 
-_MATCH_SCHEMA = "space int, user_id long, item_id long, score double, rank int"
 _QUERIES_PER_BATCH = 1_024
+_MIN_BLOCKS_PER_SHARD = 8
 
 
 class SearchSize(NamedTuple):
@@ -39,35 +41,69 @@ class SearchSize(NamedTuple):
     @classmethod
     def of(cls, model: Embeddings) -> "SearchSize":
         is_item = F.col("side") == "item"
+        is_packed = model.items.schema["vec"].dataType == BinaryType()
         per_space = model.stacked().groupBy(*model.keys).agg(
             F.count_if(~is_item).alias("users"),
             F.count_if(is_item).alias("items"),
-            F.max(F.when(is_item, F.size("vec"))).alias("width"),
+            F.max(F.when(is_item, F.length("vec") if is_packed else 4 * F.size("vec"))).alias("width"),
         )
         users, items, spaces, width = per_space.selectExpr("sum(users)", "sum(items)", "count(*)", "max(width)").first()
-        shard_items = SHARD_BYTES.of(model.items.sparkSession) // (4 * (width or 1))
+        shard_items = SHARD_BYTES.of(model.items.sparkSession) // (width or 1)
         return cls(users or 0, items or 0, max(spaces, 1), max(shard_items, 1))
 
 
-def nearest_items(model: Embeddings, k: int = N_CANDIDATES, metric: str = COSINE) -> DataFrame:
+class Search(NamedTuple):
+    """What to look for, and which further columns of the users or the items each match carries along."""
+
+    k: int
+    metric: str
+    carry: Sequence[str] = ()
+
+    def schema(self, users: DataFrame, items: DataFrame) -> str:
+        types = dict([*users.dtypes, *items.dtypes])
+        carried = (f"{name} {types[name]}" for name in self.carry)
+        return ", ".join(["space int, user_id long, item_id long, score double, rank int", *carried])
+
+    def index(self, items: pa.Table) -> Shard:
+        cells = to_numpy(items["cell"]) if "cell" in items.column_names else np.zeros(items.num_rows, np.int32)
+        return build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), self.k, self.metric)
+
+    def run(self, shard: Shard, items: pa.Table, users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The matches of some users in the shard made from ``items``."""
+        for span in spans(users.num_rows, _QUERIES_PER_BATCH):
+            queries = users[span]
+            floors = to_numpy(queries["floor"]) if "floor" in queries.column_names else None
+            probes = _probes(shard, queries["cells"]) if "cells" in queries.column_names else None
+            found = best_matches(shard, to_matrix(queries["vec"]), self.k, self.metric, floors, probes)
+            columns = {"score": found.scores, "rank": found.ranks}
+            for name in ("space", "user_id", "item_id", *self.carry):
+                of_user = name in queries.column_names
+                columns[name] = queries[name].take(found.queries) if of_user else items[name].take(found.items)
+            yield from pa.table(columns).select(["space", *PAIR, "score", "rank", *self.carry]).to_batches()
+
+
+def nearest_items(
+    model: Embeddings, k: int = N_CANDIDATES, metric: str = COSINE, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every user's ``k`` best items (all, if fewer) as (user_id, item_id, score, rank), per epoch if any.
 
     ``metric`` is the cosine, rounded to 6 decimals and 0 with a zero vector, or the raw dot product.
-    Ties go to the smaller item id. Each list lies within one partition of the result.
+    Ties go to the smaller item id. Each list lies within one partition of the result. The columns in
+    ``carry`` are copied from the model's tables, which spares a join with a table k times their size.
     """
     if metric not in (COSINE, DOT) or k < 1:
         raise ValueError(f"need a positive k and the metric {COSINE!r} or {DOT!r}, got {k} and {metric!r}")
-    size = SearchSize.of(model)
+    search, size = Search(k, metric, carry), SearchSize.of(model)
     space = (F.col("epoch") if model.keys else F.lit(0)).alias("space")
-    users, items = model.users.select(space, "user_id", "vec"), model.items.select(space, "item_id", "vec")
+    users, items = model.each(lambda side: side.select(space, *(c for c in side.columns if c in (*PAIR, "vec", *carry))))
     if size.n_items <= size.items_per_shard:
-        matches = _search_broadcast(users, items, size, k, metric)
+        matches = _search_broadcast(users, items, size.n_users, search)
     else:
         n_shards = ceil_div(size.n_items, size.items_per_shard * size.n_spaces)
         items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(n_shards)).cast("int"))
         users = materialize(users).withColumn("shards", F.expr(f"sequence(0, {n_shards - 1})"))
-        matches = search_shards(users, items, n_shards, k, metric)
-    return matches.select(*(F.col("space").alias(key) for key in model.keys), "user_id", "item_id", "score", "rank")
+        matches = search_shards(users, items, n_shards, search)
+    return matches.withColumnRenamed("space", "epoch") if model.keys else matches.drop("space")
 
 
 def similar_items(item_vectors: DataFrame, k: int = RECALL_K) -> DataFrame:
@@ -78,116 +114,93 @@ def similar_items(item_vectors: DataFrame, k: int = RECALL_K) -> DataFrame:
     return ranked.selectExpr("user_id AS item_id", "item_id AS neighbor_id", "score", "rank")
 
 
-def _match_rows(space: int, queries: pa.RecordBatch, found: Matches) -> pa.RecordBatch:
-    user_ids = to_numpy(queries["user_id"])[found.queries]
-    columns = [np.full(len(user_ids), space, np.int32), user_ids, found.ids, found.scores, found.ranks]
-    return pa.record_batch(columns, names=["space", "user_id", "item_id", "score", "rank"])
-
-
-def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch[span] for span in spans(batch.num_rows, _QUERIES_PER_BATCH))
-
-
-def _load_shard(items: pa.Table, k: int, metric: str) -> Shard:
-    cells = to_numpy(items["cell"]) if "cell" in items.column_names else np.zeros(items.num_rows, np.int32)
-    return build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), k, metric)
-
-
 def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
     spaces = to_numpy(rows["space"])
     return ((int(space), rows.filter(spaces == space)) for space in np.unique(spaces))
 
 
-def _search_broadcast(users: DataFrame, items: DataFrame, size: SearchSize, k: int, metric: str) -> DataFrame:
+def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search: Search) -> DataFrame:
     """Search a catalogue that was measured to fit one shard."""
     spark = users.sparkSession
-    shards = {space: tuple(_load_shard(rows, k, metric)) for space, rows in _by_space(items.toArrow())}
-    shared = spark.sparkContext.broadcast(shards)
+    shared = spark.sparkContext.broadcast(
+        {space: (tuple(search.index(rows)), rows.drop_columns("vec")) for space, rows in _by_space(items.toArrow())}
+    )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for space, rows in _by_space(batch):
-                if space not in shared.value:
-                    continue
-                for queries in _small_batches(rows):
-                    found = best_matches(Shard(*shared.value[space]), to_matrix(queries["vec"]), k, metric)
-                    yield _match_rows(space, queries, found)
+            for space, queries in _by_space(batch):
+                if space in shared.value:
+                    shard, details = shared.value[space]
+                    yield from search.run(Shard(*shard), details, queries)
 
-    n_tasks = block_count(spark, size.n_users, min_rows=256)
-    return users.repartition(n_tasks, "user_id").mapInArrow(search, _MATCH_SCHEMA)
+    n_tasks = block_count(spark, n_users, min_rows=256)
+    return users.repartition(n_tasks, "user_id").mapInArrow(match, search.schema(users, items))
 
 
-def search_shards(users: DataFrame, items: DataFrame, max_visits: int, k: int, metric: str) -> DataFrame:
-    """Each user's ``k`` best items in the ``shards`` it lists, of which there are at most ``max_visits``.
+def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: Search) -> DataFrame:
+    """Each user's best items in the ``shards`` it lists, of which there are at most ``max_visits``.
 
-    ``items`` carry their ``shard``. If they also carry a ``cell``, a user only sees the ``cells`` it lists.
+    ``items`` name their ``shard``. If they also name a ``cell``, a user only sees the ``cells`` it lists.
     """
     list_key = ["space", "user_id"]
-    first_wave = _visit(users.withColumn("floor", F.lit(-np.inf)), items, F.slice("shards", 1, 1), k, metric)
+    first_wave = _visit(users, items, F.slice("shards", 1, 1), search)
     if max_visits == 1:
         return first_wave
     best, visited = LoopTable(first_wave), 1
     while True:
-        floors = best.rows.where(F.col("rank") == k).select(*list_key, F.col("score").alias("floor"))
+        floors = best.rows.where(F.col("rank") == search.k).select(*list_key, F.col("score").alias("floor"))
         visitors = users.join(floors, list_key, "left").fillna(-np.inf, ["floor"])
-        wave = _visit(visitors, items, F.slice("shards", visited + 1, visited), k, metric)
-        merged = top_rows(best.rows.unionByName(wave), list_key, best_first("score"), k)
+        wave = _visit(visitors, items, F.slice("shards", visited + 1, visited), search)
+        merged = top_rows(best.rows.unionByName(wave), list_key, best_first("score"), search.k)
         visited *= 2
         if visited >= max_visits:
             return merged
         best.advance(merged)
 
 
-def _visit(users: DataFrame, items: DataFrame, shards: Column, k: int, metric: str) -> DataFrame:
+def _visit(users: DataFrame, items: DataFrame, shards: Column, search: Search) -> DataFrame:
     """One wave: each shard is copied once for every block of the users who visit it."""
     spark, shard_key = users.sparkSession, ["space", "shard"]
     visits = users.withColumn("shard", F.explode(shards)).drop("shards")
-    n_visits = F.count("*")
-    n_blocks = F.greatest(n_visits / BLOCK_ROWS.of(spark), F.least(n_visits / 512, F.lit(min(task_slots(spark), 8))))
-    blocks = visits.groupBy(*shard_key).agg(F.ceil(n_blocks).alias("n_blocks"))
-    tiles = union_all(
-        [
-            lookup(items, blocks, shard_key).withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))")),
-            lookup(visits, blocks, shard_key).withColumn("block", F.expr("pmod(xxhash64(user_id), n_blocks)")),
-        ]
-    )
-    tile_key = [*shard_key, "block"]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_blocks = f"ceil(greatest(count(*) / {BLOCK_ROWS.of(spark)}, least(count(*) / 512, {_MIN_BLOCKS_PER_SHARD})))"
+    blocks = visits.groupBy(*shard_key).agg(F.expr(n_blocks).alias("n_blocks"))
+    copies = lookup(items, blocks, shard_key).withColumn("user_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    placed = lookup(visits, blocks, shard_key).withColumn("user_block", F.expr("pmod(xxhash64(user_id), n_blocks)"))
+    tile_key, item_columns, user_columns = [*shard_key, "user_block"], items.columns, visits.columns
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A tile's items arrive first and stay in memory, and its users stream past them."""
         tile, item_batches, shard = None, [], None
-        for key, rows in _runs(batches, [*tile_key, "is_user"]):
-            if key[:-1] != tile:
-                tile, item_batches, shard = key[:-1], [], None
-            if not key[-1]:
-                item_batches.append(rows)
+        for (*key, is_user), rows in _runs(batches, [*tile_key, "is_user"]):
+            if key != tile:
+                tile, item_batches, shard = key, [], None
+            if not is_user:
+                item_batches.append(rows.select(item_columns))
             elif item_batches:
-                shard = shard or _load_shard(pa.Table.from_batches(item_batches), k, metric)
-                for queries in _small_batches(rows):
-                    visits = _cell_visits(shard, queries["cells"]) if "cells" in queries.column_names else None
-                    floors = to_numpy(queries["floor"])
-                    found = best_matches(shard, to_matrix(queries["vec"]), k, metric, floors, visits)
-                    yield _match_rows(key[0], queries, found)
+                if shard is None:
+                    details = pa.Table.from_batches(item_batches).combine_chunks()
+                    shard = search.index(details)
+                yield from search.run(shard, details, rows.select(user_columns))
 
-    # A tile's items arrive first and stay in memory, and its users stream past them.
-    tiles = tiles.drop("n_blocks").withColumn("is_user", F.col("user_id").isNotNull())
-    return tiles.repartition(*tile_key).sortWithinPartitions(*tile_key, "is_user").mapInArrow(search, _MATCH_SCHEMA)
+    tiles = union_all([copies, placed]).withColumn("is_user", F.col("user_id").isNotNull())
+    n_tasks = max(task_slots(spark), shuffle_partitions(spark))
+    task = F.expr(f"pmod(hash(space) + shard * n_blocks + user_block, {n_tasks})")
+    in_order = deal_blocks(tiles, task, n_tasks).sortWithinPartitions(*tile_key, "is_user")
+    return in_order.mapInArrow(match, search.schema(users, items))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _runs(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     """Cut sorted batches wherever the key changes."""
     for batch in filter(len, batches):
         keys = np.column_stack([to_numpy(batch[name]) for name in key])
         starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
         for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
-            yield tuple(keys[start].tolist()), batch[start:stop]
-
-
-def _cell_visits(shard: Shard, probed: pa.ListArray) -> Iterator[Visit]:
-    """For each cell of the shard, the queries that list it."""
-    cells, visitors = to_numpy(probed.flatten()), np.repeat(np.arange(len(probed)), to_numpy(probed.value_lengths()))
-    in_shard = (cells >= shard.cells[0]) & (cells <= shard.cells[-1])
-    cells, visitors = cells[in_shard], visitors[in_shard]
-    for cell in np.unique(cells):
-        start, stop = np.searchsorted(shard.cells, [cell, cell + 1])
-        if stop > start:
-            yield visitors[cells == cell], slice(start, stop)
+            yield keys[start].tolist(), batch[start:stop]
+
+
+def _probes(shard: Shard, cells: pa.ListArray) -> Probes:
+    """The runs of the shard that hold each query's cells. Cells that lie in other shards have none."""
+    queries = np.repeat(np.arange(len(cells)), to_numpy(cells.value_lengths()))
+    starts, stops = (np.searchsorted(shard.cells, to_numpy(cells.flatten()), side) for side in ("left", "right"))
+    present = stops > starts
+    return Probes(queries[present], starts[present], (stops - starts)[present])

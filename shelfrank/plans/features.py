@@ -9,9 +9,8 @@ from shelfrank.jobs import features as jobs
 from shelfrank.jobs import updates
 from shelfrank.operators import sampling
 from shelfrank.operators.chunks import QUICK_CHUNKS
-from shelfrank.operators.features import point_in_time_statistics
+from shelfrank.operators.features import point_in_time_statistics, retrieve_with_features
 from shelfrank.operators.labels import label_candidates, leak_free_rows, list_sizes, positive_pairs, ranking_rows
-from shelfrank.operators.search import nearest_items
 from shelfrank.schemas import ITEM, SIDES, USER, Side
 from shelfrank.session import in_parallel
 from shelfrank.sources.filesystem import join
@@ -79,7 +78,8 @@ def build_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def labeled_candidates_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The re-ranker's whole training table in one plan: retrieve, add statistics, add labels."""
     inputs = Inputs(spark, data_dir)
-    return ranking_rows(nearest_items(inputs.model).drop("rank"), inputs.interactions)
+    candidates = retrieve_with_features(inputs.model, inputs.interactions).drop("rank")
+    return label_candidates(candidates, positive_pairs(inputs.interactions))
 
 
 def leak_free_ranking_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

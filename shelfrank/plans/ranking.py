@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import backtest
 from shelfrank.jobs import ranking as jobs
-from shelfrank.operators import examples, lambdas, ranking_metrics
-from shelfrank.operators.features import fill_features, with_features
+from shelfrank.operators import examples, lambdas, ranking_metrics, replay
+from shelfrank.operators.features import with_features
 from shelfrank.operators.labels import ranking_rows
 from shelfrank.operators.scoring import servable, top_per_user, with_gbm_score
 from shelfrank.plans.features import labelled_lists, store_ranking_rows
@@ -63,7 +63,7 @@ def recommend_from_saved_models(spark: SparkSession, data_dir: str, out_dir: str
 def servable_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's re-ranked top ten, without what they have bought and what is out of stock."""
     inputs = Inputs(spark, data_dir)
-    candidates = with_features(servable(inputs.candidates, inputs.interactions, inputs.versions), inputs.interactions)
+    candidates = servable(with_features(inputs.candidates, inputs.interactions), inputs.interactions, inputs.versions)
     return top_per_user(with_gbm_score(candidates, inputs.ranker)).select(*PAIR, "rank", "gbm_score")
 
 
@@ -119,8 +119,7 @@ def ndcg_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the saved ensemble tree by tree, to where NDCG@10 stops improving."""
     inputs = Inputs(spark, data_dir)
-    rows = fill_features(ranking_rows(inputs.candidates, inputs.interactions))
-    return ranking_metrics.early_stopping_curve(rows, inputs.ranker)
+    return replay.early_stopping_curve(ranking_rows(inputs.candidates, inputs.interactions), inputs.ranker)
 
 
 def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved re-ranker relies on each feature."""
     inputs = Inputs(spark, data_dir)
-    return ranking_metrics.feature_ablation(ranking_rows(inputs.candidates, inputs.interactions), inputs.ranker)
+    return replay.feature_ablation(ranking_rows(inputs.candidates, inputs.interactions), inputs.ranker)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

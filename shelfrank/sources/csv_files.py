@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from shelfrank.functions.csv_fields import split_fields, unquote
 from shelfrank.limits import WHOLE_FILE_BYTES
+from shelfrank.operators.joins import quoted
 from shelfrank.sources.filesystem import total_bytes
 from shelfrank.sources.parquet import require_columns
 from shelfrank.sources.text_lines import join_quoted_lines, list_files, read_lines, under_headers
@@ -48,16 +49,13 @@ def read_csv(
     else:
         texts = _read_across_tasks(spark, path, header)
 
-    others = [_column(name) for name in header if keep_others and name not in schema.names]
-    declared = (_typed(_column(f.name), f, path) if f.name in header else F.lit(None).cast(f.dataType) for f in schema)
+    others = [quoted(name) for name in header if keep_others and name not in schema.names]
+    declared = (_typed(f, path) if f.name in header else F.lit(None).cast(f.dataType) for f in schema)
     return texts.select(*(column.alias(name) for column, name in zip(declared, schema.names, strict=True)), *others)
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def _typed(text: Column, field: T.StructField, path: str) -> Column:
+def _typed(field: T.StructField, path: str) -> Column:
+    text = F.col(field.name)
     if field.dataType == T.StringType():
         return text
     # Exports from data frames write the integers of a column with gaps as 12.0.
