@@ -4,6 +4,7 @@ A leaf is a box: one range of bins per feature. For every feature and bin, a 64-
 of a tree allow that bin. The AND of a row's masks leaves exactly the bit of the leaf it reaches.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ LEAF = "leaf"
 _LEAVES_PER_MASK = 64
 _TREES_PER_TABLE = 128
 _MASKS_PER_STEP = 2**15
+_FEW_KINDS = 2**24
 
 
 class Node(NamedTuple):
@@ -109,21 +111,36 @@ class Forest:
         if unknown:
             raise ValueError(f"the ensemble uses unknown features {sorted(unknown)}")
         self.n_trees = len(trees)
-        self._tables = []
+        self._edges, self._tables = _thresholds(trees), []
         for span in spans(len(trees), _TREES_PER_TABLE):
-            tests = {(node.feature, node.threshold) for tree in trees[span] for node in tree.values()}
-            edges = [np.unique([cut for feature, cut in tests if feature == name]) for name in FEATURES]
+            edges = _thresholds(trees[span])
             self._tables.append((edges, LeafTable.joined([LeafTable.of(tree, edges) for tree in trees[span]])))
 
     def scores(self, features: Sequence[np.ndarray]) -> np.ndarray:
-        scores = np.zeros(len(features[0]))
+        examples, kinds = self._kinds(features)
+        scores = np.zeros(len(examples[0]))
         for edges, table in self._tables:
-            scores = table.scores(to_bins(features, edges), scores)
-        return scores
+            scores = table.scores(to_bins(examples, edges), scores)
+        return scores[kinds]
 
     def scores_by_round(self, features: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """The scores after the first tree, after the first two, and so on."""
-        scores = np.zeros((1, len(features[0])))
+        examples, kinds = self._kinds(features)
+        stages = np.zeros((1, len(examples[0])))
         for edges, table in self._tables:
-            scores = table.scores_after(to_bins(features, edges), scores[-1], slice(None))
-            yield from scores
+            stages = table.scores_after(to_bins(examples, edges), stages[-1], slice(None))
+            yield from (scores[kinds] for scores in stages)
+
+    def _kinds(self, features: Sequence[np.ndarray]) -> tuple[Sequence[np.ndarray], np.ndarray | slice]:
+        """If the trees use few thresholds, one example of each kind of row they tell apart, and each row's kind."""
+        shape = [len(cuts) + 1 for cuts in self._edges]
+        if math.prod(shape) > _FEW_KINDS:
+            return features, slice(None)
+        cells = np.ravel_multi_index(to_bins(features, self._edges), shape)
+        _, examples, kinds = np.unique(cells, return_index=True, return_inverse=True)
+        return [values[examples] for values in features], kinds
+
+
+def _thresholds(trees: Sequence[Tree]) -> list[np.ndarray]:
+    tests = {(node.feature, node.threshold) for tree in trees for node in tree.values()}
+    return [np.unique([cut for feature, cut in tests if feature == name]) for name in FEATURES]

@@ -9,7 +9,7 @@ from shelfrank.operators.joins import lookup
 from shelfrank.schemas import DELIVERIES, EVENTS
 from shelfrank.sources.parquet import read_table
 from shelfrank.sources.raw import is_parquet
-from shelfrank.sources.scratch import LoopTable
+from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.text_lines import number_lines, read_lines, under_headers
 from shelfrank.sources.versioned import VersionedTables
 
@@ -52,9 +52,7 @@ def ingest_event_files(spark: SparkSession, source: str, out_dir: str) -> Versio
     return tables
 
 
+@scratch_scope()
 def append_arrivals(arrivals: Arrivals, tables: VersionedTables) -> None:
-    judged = LoopTable(judge_lines(arrivals.lines))
-    tables.append(
-        events=accepted_events(judged.rows), quarantine=rejected_lines(judged.rows), **{LEDGER: arrivals.files}
-    )
-    judged.release()
+    judged = materialize(judge_lines(arrivals.lines))
+    tables.append({"events": accepted_events(judged), "quarantine": rejected_lines(judged), LEDGER: arrivals.files})

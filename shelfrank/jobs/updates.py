@@ -28,14 +28,15 @@ def upsert_item_properties(spark: SparkSession, export_path: str, table_dir: str
     """Merge an attribute export into the stored newest values; stale rows never overwrite newer ones."""
     tables = VersionedTables(spark, table_dir)
     arrived = to_versions(read_property_export(spark, export_path))
-    tables.replace(latest=merge_latest(tables.read("latest") if tables.parts else arrived.limit(0), arrived))
+    stored = tables.read("latest") if tables.parts else arrived.limit(0)
+    tables.replace({"latest": merge_latest(stored, arrived)})
     return tables.read("latest")
 
 
 def count_item_events(spark: SparkSession, events_path: str, table_dir: str) -> None:
     """Store the views and purchases of every item in the log, as the start for ``merge_item_stats``."""
     counts = event_counts(read_interactions(spark, events_path), ITEM)
-    VersionedTables(spark, table_dir).replace(counts=counts, **{LEDGER: small_table(spark, [], "file_name string")})
+    VersionedTables(spark, table_dir).replace({"counts": counts, LEDGER: small_table(spark, [], "file_name string")})
 
 
 def merge_item_stats(spark: SparkSession, source: str, table_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def merge_item_stats(spark: SparkSession, source: str, table_dir: str) -> DataFr
     arrived = event_counts(to_interactions(accepted_events(materialize(judge_lines(arrivals.lines)))), ITEM)
     arrived = arrived.selectExpr(*counts, f"{ITEM.views} AS new_views", f"{ITEM.buys} AS new_buys")
     ledger = tables.read(LEDGER).unionByName(arrivals.files)
-    tables.replace(counts=add_up(stored.unionByName(arrived), [ITEM.id]), **{LEDGER: ledger})
+    tables.replace({"counts": add_up(stored.unionByName(arrived), [ITEM.id]), LEDGER: ledger})
     return to_statistics(tables.read("counts"), ITEM).select(*counts, ITEM.buy_rate, "new_views", "new_buys")
 
 
@@ -57,17 +58,17 @@ def extend_id_encoders(spark: SparkSession, splits_dir: str, period: str, table_
 
 
 def append_codes(interactions: DataFrame, period: str, table_dir: str) -> DataFrame:
-    """Only the new rows are written, so no existing code can change. Returns (side, id, code, added_in)."""
+    """Rows are only ever added, so no existing code can change. Returns (side, id, code, added_in)."""
     tables = VersionedTables(interactions.sparkSession, table_dir)
     added = new_codes(tables.read("encoders"), interactions) if tables.parts else fit_encoders(interactions)
-    tables.append(encoders=added.withColumn("added_in", F.lit(period)))
+    tables.append({"encoders": added.withColumn("added_in", F.lit(period))})
     return tables.read("encoders")
 
 
 def import_candidates(spark: SparkSession, candidates_dir: str, table_dir: str) -> None:
     """Copy stored lists into a table that ``refresh_candidates`` can update."""
     lists = _list_rows(read_parts(spark, candidates_dir, CANDIDATES.names), refreshed=False)
-    VersionedTables(spark, table_dir).replace(lists=by_user(lists))
+    VersionedTables(spark, table_dir).replace({"lists": by_user(lists)})
 
 
 def refresh_candidates(
@@ -88,7 +89,7 @@ def refresh_candidates(
     fresh = _list_rows(nearest_items(Embeddings(active, model.items), k), refreshed=True)
     stored = tables.read("lists")
     kept = _list_rows(lookup(stored, active.select("user_id"), ["user_id"], "left_anti", stored), refreshed=False)
-    tables.replace(lists=by_user(kept.unionByName(fresh)))
+    tables.replace({"lists": by_user(kept.unionByName(fresh))})
     return tables.read("lists")
 
 

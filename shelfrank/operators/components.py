@@ -38,9 +38,9 @@ def interaction_components(interactions: DataFrame) -> DataFrame:
 
 def _stars(links: DataFrame) -> DataFrame:
     """Rewire (high, low) links until each node but a component's smallest has one link, to that smallest."""
-    state = LoopTable(_contract(links))
+    state = LoopTable(_collapse(links))
     while not _is_star_forest(state.rows):
-        state.advance(_contract(_small_star(_large_star(state.rows))))
+        state.advance(_collapse(_small_star(_large_star(state.rows))))
     return state.rows
 
 
@@ -66,11 +66,11 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where("as_high > 0 AND degree > 1").isEmpty()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame) -> DataFrame:
     """Deduplicate links and collapse those that meet in a task, which saves most of the global passes."""
     block_rows = BLOCK_ROWS.of(links.sparkSession)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = []
         for batch in batches:
             block.append(batch)
@@ -80,7 +80,7 @@ def _contract(links: DataFrame) -> DataFrame:
         if block:
             yield _local_stars(pa.Table.from_batches(block))
 
-    return links.where("high != low").distinct().mapInArrow(contract, "high long, low long")
+    return links.where("high != low").distinct().mapInArrow(collapse, "high long, low long")
 
 
 def _local_stars(links: pa.Table) -> pa.RecordBatch:

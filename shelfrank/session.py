@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -31,5 +32,5 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) ->
     """Run actions that do not depend on each other, so that one's last tasks overlap the next's first."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
         return [future.result() for future in futures]

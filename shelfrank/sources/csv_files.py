@@ -35,7 +35,7 @@ def read_csv(
     All declared columns are ``required`` by default; one that is not reads as null where it is missing.
     With ``keep_others``, undeclared columns follow as text. An unreadable number fails the job.
     """
-    first = spark.read.text(path, lineSep="\n").first()
+    first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
     header_line = first.value if first else ""
     header = next(csv.reader([header_line]))
     require_columns(header, schema.names if required is None else required, path)
@@ -76,7 +76,7 @@ def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
 
 def _read_across_tasks(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """Spark's own reader gives a whole file to one task if fields may span lines; this does not."""
-    records = under_headers(join_quoted_lines(read_lines(spark, path)), header).where(F.col("line") != "")
+    records = under_headers(join_quoted_lines(read_lines(spark, path, full_names=True)), header).where(F.col("line") != "")
     broken = F.raise_error(F.format_string("broken quoting in %s at line %d", "file_name", "line_no"))
     split = records.withColumn("fields", F.coalesce(split_fields(F.col("line")), broken))
     return split.select(*(unquote(F.get("fields", F.col("layout")[name])).alias(name) for name in header))

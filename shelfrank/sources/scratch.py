@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from shelfrank.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[OwnFolder]] = ContextVar("scope_folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -28,8 +33,23 @@ def _application_folder(spark: SparkSession, root: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder that lasts until it is removed or the application ends."""
-    return OwnFolder(spark, _application_folder(spark, _shared_root(spark)), label)
+    """A new, empty folder that lasts until its ``scratch_scope``, or else the application, ends."""
+    folder = OwnFolder(spark, _application_folder(spark, _shared_root(spark)), label)
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made within the block. DataFrames that read them must not outlive it."""
+    folders: list[OwnFolder] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

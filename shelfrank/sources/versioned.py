@@ -5,7 +5,7 @@ current parts. A writer that stops halfway leaves a folder that no version lists
 A folder takes one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from shelfrank.session import in_parallel
 from shelfrank.sources.filesystem import OwnFolder, join, last_match, publish_json, read_json, total_bytes
 from shelfrank.sources.parquet import write_table
 
+LARGE_PART_BYTES = 2**30
+
 
 class Version(NamedTuple):
     number: int
@@ -42,13 +44,34 @@ class VersionedTables:
         paths = [join(self.path, part, table) for part in parts or self.parts]
         return self.spark.read.schema(StructType.fromJson(self.version.schemas[table])).parquet(*paths)
 
-    def append(self, **tables: DataFrame) -> None:
-        self.commit(tables, keep=self.parts)
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        self._commit(tables, keep=[])
+
+    def append(
+        self,
+        tables: Mapping[str, DataFrame],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        note: dict | None = None,
+    ) -> None:
+        """Add rows, rewriting with them any run of newest parts that has come to rival its oldest in size.
 
-    def replace(self, **tables: DataFrame) -> None:
-        self.commit(tables, keep=[])
+        That keeps the number of parts, and of rewrites per row, logarithmic. Rewritten rows are reduced by
+        ``merge``; without one there is nothing to gain from rewriting a part that is already large.
+        """
+        parts, sizes = self.parts, list(self.version.part_bytes.values())
+        n_kept, newer_bytes = len(parts), 0
+        for place in reversed(range(len(parts))):
+            if merge is None and sizes[place] > LARGE_PART_BYTES:
+                break
+            if 2 * newer_bytes >= sizes[place]:
+                n_kept = place
+            newer_bytes += sizes[place]
+        if parts[n_kept:]:
+            together = {name: rows.unionByName(self.read(name, parts[n_kept:])) for name, rows in tables.items()}
+            tables = {name: merge(rows) if merge else rows.hint("rebalance") for name, rows in together.items()}
+        self._commit(tables, parts[:n_kept], note)
 
-    def commit(self, tables: Mapping[str, DataFrame], keep: Sequence[str], note: dict | None = None) -> None:
+    def _commit(self, tables: Mapping[str, DataFrame], keep: Sequence[str], note: dict | None = None) -> None:
         """Publish a version made of the kept parts and one new part that holds ``tables``."""
         part = OwnFolder(self.spark, self.path, f"part-{self.version.number + 1:010d}")
         writes = (partial(write_table, rows, join(part.path, name)) for name, rows in tables.items())

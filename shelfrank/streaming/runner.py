@@ -54,8 +54,7 @@ class LiveTable:
     """A kind of keyed table that a stream keeps current.
 
     ``merge`` reduces any mix of stored and new rows to the current rows, and ``present`` derives what readers
-    see. An upsert writes only its changes. Parts are merged as soon as the newer ones rival an older one in
-    size, so there are only logarithmically many, and a row is rewritten only logarithmically often.
+    see. An upsert writes its changes as a new part, so its cost follows the batch and not the table.
     """
 
     name: str
@@ -71,13 +70,8 @@ class LiveTable:
 
     def upsert(self, tables: VersionedTables, changes: DataFrame, batch: int) -> None:
         """Store a batch's changes, one row per key, unless a stopped run has stored them already."""
-        if tables.parts and batch <= tables.version.note["batch"]:
-            return
-        parts, sizes = tables.parts, list(tables.version.part_bytes.values())
-        n_kept = next((place for place, size in enumerate(sizes) if 2 * sum(sizes[place + 1 :]) >= size), len(parts))
-        if parts[n_kept:]:
-            changes = self.merge(changes.unionByName(tables.read(self.name, parts[n_kept:])))
-        tables.commit({self.name: changes}, keep=parts[:n_kept], note={"batch": batch})
+        if not tables.parts or batch > tables.version.note["batch"]:
+            tables.append({self.name: changes}, self.merge, {"batch": batch})
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         tables = VersionedTables(spark, out_dir)
