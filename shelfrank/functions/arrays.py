@@ -30,7 +30,8 @@ def to_matrix(vectors: ArrowColumn, dtype: type | None = None) -> np.ndarray:
 def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
     """The rows of a matrix as raw bytes, which Spark shuffles and stores several times faster than arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def to_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:

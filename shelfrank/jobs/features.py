@@ -65,8 +65,10 @@ def build_labels(
 ) -> DataFrame:
     """Mark the featured candidates that their user interacted with, and record the number of positive pairs."""
     positives = materialize(positive_pairs(read_interactions(spark, events_path), positive_events))
-    labelled = write_user_parts(label_candidates(read_parts(spark, features_dir, FEATURED, pattern), positives), out_dir)
-    record(spark, out_dir, "labels", [{"positive_events": list(positive_events), "n_positive_pairs": positives.count()}])
+    candidates = read_parts(spark, features_dir, FEATURED, pattern)
+    labelled = write_user_parts(label_candidates(candidates, positives), out_dir)
+    summary = {"positive_events": list(positive_events), "n_positive_pairs": positives.count()}
+    record(spark, out_dir, "labels", [summary])
     return labelled
 
 

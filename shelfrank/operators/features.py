@@ -56,7 +56,10 @@ def with_features(candidates: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def retrieve_with_features(model: Embeddings, interactions: DataFrame, k: int = N_CANDIDATES) -> DataFrame:
     """Ranked candidates with their statistics. These join the vectors, so the candidates need no shuffle."""
-    sides = (vectors.join(statistics(interactions, side), side.id, "left") for side, vectors in zip(SIDES, model, strict=True))
+    sides = (
+        vectors.join(statistics(interactions, side), side.id, "left")
+        for side, vectors in zip(SIDES, model, strict=True)
+    )
     stored = in_parallel(interactions.sparkSession, (partial(materialize, vectors) for vectors in sides))
     return nearest_items(Embeddings(*stored), k, carry=STATISTICS)
 

@@ -36,7 +36,8 @@ def lookup(
         dimension_route = key_hash.bitwiseXOR(F.col("_route"))
     routed = dimension.withColumn("_route", dimension_route)
     joined = facts.withColumn("_route", fact_route).join(routed, [*keys, "_route"], how)
-    return joined.select(*(quoted(name) for name in dict.fromkeys([*facts.columns, *joined.columns]) if name != "_route"))
+    added = [name for name in joined.columns if name not in (*facts.columns, "_route")]
+    return joined.select(*map(quoted, facts.columns + added))
 
 
 def lookup_both(stored: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:

@@ -195,4 +195,5 @@ def as_of(
     )
     order = ["timestamp", F.col("_probe") if inclusive else ~F.col("_probe")]
     stored_folds = {name: fold._replace(value=F.col(name)) for name, fold in folds.items()}
-    return running(timeline, [key], order, origin=origin, **stored_folds).where("_probe").select(*probes.columns, *folds)
+    folded = running(timeline, [key], order, origin=origin, **stored_folds)
+    return folded.where("_probe").select(*probes.columns, *folds)

@@ -95,7 +95,8 @@ def nearest_items(
         raise ValueError(f"need a positive k and the metric {COSINE!r} or {DOT!r}, got {k} and {metric!r}")
     search, size = Search(k, metric, carry), SearchSize.of(model)
     space = (F.col("epoch") if model.keys else F.lit(0)).alias("space")
-    users, items = model.each(lambda side: side.select(space, *(c for c in side.columns if c in (*PAIR, "vec", *carry))))
+    needed = (*PAIR, "vec", *carry)
+    users, items = model.each(lambda side: side.select(space, *(name for name in side.columns if name in needed)))
     if size.n_items <= size.items_per_shard:
         matches = _search_broadcast(users, items, size.n_users, search)
     else:

@@ -145,7 +145,8 @@ WITH RECURSIVE variants AS (SELECT feature AS variant, place AS missing FROM fea
 steps AS (
     SELECT missing, user_id, item_id, x, tree, node FROM feature_rows, variants, ranker_nodes WHERE node = 0
     UNION ALL
-    SELECT missing, user_id, item_id, x, tree, if(if(place = missing, 0, x[place]) <= threshold, left_child, right_child)
+    SELECT missing, user_id, item_id, x, tree,
+           if(if(place = missing, 0, x[place]) <= threshold, left_child, right_child)
     FROM steps JOIN tests USING (tree, node)
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY missing, user_id ORDER BY total DESC, item_id) AS rank

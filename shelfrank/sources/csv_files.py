@@ -76,7 +76,8 @@ def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
 
 def _read_across_tasks(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """Spark's own reader gives a whole file to one task if fields may span lines; this does not."""
-    records = under_headers(join_quoted_lines(read_lines(spark, path, full_names=True)), header).where(F.col("line") != "")
+    lines = read_lines(spark, path, full_names=True)
+    records = under_headers(join_quoted_lines(lines), header).where(F.col("line") != "")
     broken = F.raise_error(F.format_string("broken quoting in %s at line %d", "file_name", "line_no"))
     split = records.withColumn("fields", F.coalesce(split_fields(F.col("line")), broken))
     return split.select(*(unquote(F.get("fields", F.col("layout")[name])).alias(name) for name in header))

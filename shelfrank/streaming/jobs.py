@@ -26,7 +26,8 @@ def _strongest_matches(matches: DataFrame) -> DataFrame:
     strength = F.array_position(F.lit(list(POSITIVE_EVENTS)), F.col("strongest_event"))
     strongest = F.get(F.lit(list(POSITIVE_EVENTS)), F.max(strength).cast("int") - 1)
     keys = [name for name in matches.columns if name in CANDIDATES.names]
-    return matches.groupBy(*keys).agg(strongest.alias("strongest_event"), F.min("first_timestamp").alias("first_timestamp"))
+    first = F.min("first_timestamp")
+    return matches.groupBy(*keys).agg(strongest.alias("strongest_event"), first.alias("first_timestamp"))
 
 
 # Other programs read what a stream maintains through these, as in ``USER_STATS.read(spark, out_dir)``.

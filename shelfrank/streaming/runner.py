@@ -61,7 +61,9 @@ class LiveTable:
     merge: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def follow(self, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], out_dir: str, pace: Pace) -> DataFrame:
+    def follow(
+        self, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], out_dir: str, pace: Pace
+    ) -> DataFrame:
         """Upsert the ``changes`` of every batch of the stream, and return the table as it then stands."""
         spark = stream.sparkSession
         tables = VersionedTables(spark, out_dir)

@@ -29,7 +29,9 @@ DELIVERIES = {
         f"timestamp,visitorid,event,itemid\n{BIG},{-BIG - 1},view,007\n{BIG + 1},1,view,1\n+1,1,view,1\n"
         "1.0,1,view,1\n 1,1,view,1\n١,1,view,1\n-,1,view,1\n"
     ),
-    "quotes.csv": 'timestamp,visitorid,event,itemid\n1,2,vi"ew,3\n1,2,"view,3\n1,2,"view"x,3\n1,2,view\n1,2,view,3,\n \n',
+    "quotes.csv": (
+        'timestamp,visitorid,event,itemid\n1,2,vi"ew,3\n1,2,"view,3\n1,2,"view"x,3\n1,2,view\n1,2,view,3,\n \n'
+    ),
     "short_header.csv": "timestamp,visitorid,Event,itemid\n1,2,view,3\n",
     "broken_header.csv": 'timestamp,visitorid,event,itemid,"x\n1,2,view,3,4\n',
     "blank_header.csv": "\ntimestamp,visitorid,event,itemid\n",
@@ -58,7 +60,7 @@ def _versions(chance):
     names = [None, "categoryid", "categoryid", "available", "price", "color", "Color", "net wt.kg"]
     times, items = [None, *(START_MS + day * DAY_MS for day in (0, 1, 9, 15))], [None, 556, *ITEMS, *[110] * 10]
     picks = [chance.choice(names) for _ in range(160)]
-    rows = [(chance.choice(times), chance.choice(items), name, chance.choice(values.get(name, texts))) for name in picks]
+    rows = [tuple(map(chance.choice, (times, items, [name], values.get(name, texts)))) for name in picks]
     return [*rows, *rows[:9], (1, 557, None, "only a nameless value")]
 
 

@@ -20,7 +20,8 @@ from shelfrank.sources.raw import read_events, read_property_files
 from tests.helpers import assert_rows, files_by_user
 from tests.odd_tables import DELIVERIES, LONG, write_rows
 
-TEXTS = ["007", " padded ", "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "\n\n", "\r", "#", "null", "🧦" * 25_000]
+TEXTS = ["007", " padded ", "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "\n\n", "\r", "#", "null"]
+LONG_TEXT = "🧦" * 25_000
 
 
 def write(path: Path, text: str) -> str:
@@ -31,15 +32,17 @@ def write(path: Path, text: str) -> str:
 
 def test_any_text_survives_a_round_trip(spark, table, out_dir, either_size):
     rows = [(None, None, None, None), *((place, -(2**63), text, text) for place, text in enumerate(TEXTS))]
+    rows.append((0, 0, "title", LONG_TEXT))
     write_csv(table([*rows, (1, 1, "", "")], PROPERTIES.toDDL()), out_dir)
     assert_rows(read_csv(spark, out_dir, PROPERTIES), [*rows, (1, 1, None, None)])
 
 
 def test_property_files_are_read_by_their_own_headers(spark, tmp_path, configured, either_size):
-    first = write(tmp_path / "a.csv", '﻿timestamp,itemid,property,value\r\n1,2,p,"x\r\ny"\r\n\r\n3,4.0,q,z\r\n')
+    first = write(tmp_path / "a.csv", '\ufefftimestamp,itemid,property,value\r\n1,2,p,"x\r\ny"\r\n\r\n3,4.0,q,z\r\n')
     second = write(tmp_path / "b.csv", ',value,itemid,property\n0,"a ""b""\n\nc",5,012\n' + "1,v,6,p\n" * 20)
     with configured({"spark.sql.files.maxPartitionBytes": 25}):
-        expected = [(1, 2, "p", "x\r\ny"), (3, 4, "q", "z"), (None, 5, "012", 'a "b"\n\nc'), *[(None, 6, "p", "v")] * 20]
+        expected = [(1, 2, "p", "x\r\ny"), (3, 4, "q", "z"), (None, 5, "012", 'a "b"\n\nc')]
+        expected += [(None, 6, "p", "v")] * 20
         assert_rows(read_property_files(spark, [first, second]), expected)
 
 
@@ -136,5 +139,6 @@ def test_chunks_can_be_read_alone_and_a_rerun_leaves_none_stale(spark, odd_dir,
     assert len(files_by_user(out_dir)) == 3
     assert_rows(features.read_chunks(spark, out_dir).drop("chunk"), lists)
     assert_rows(features.read_chunks(spark, out_dir, "[01]").drop("chunk"), first_chunks(lists, 2, 12))
-    first_users = {row.user_id for row in spark.read.parquet(f"{out_dir}/chunk=0", pathGlobFilter="*.parquet").collect()}
+    first = spark.read.parquet(f"{out_dir}/chunk=0", pathGlobFilter="*.parquet")
+    first_users = {row.user_id for row in first.collect()}
     assert sorted(first_users) == sorted({row.user_id for row in lists.collect()})[:12]

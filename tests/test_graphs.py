@@ -9,7 +9,8 @@ def test_long_chains_and_hubs_are_found_whole(table, either_size):
     chain = random.Random(2).sample(range(-50, 900), 400)
     links = [(user, item) for user in range(399) for item in chain[user : user + 2]]
     hub = [(5_000, item) for item in range(1_000, 1_300)]
-    found = interaction_components(table([*links, *hub, *hub, (1_000, None), (None, 2_000)], "user_id long, item_id long"))
+    events = table([*links, *hub, *hub, (1_000, None), (None, 2_000)], "user_id long, item_id long")
+    found = interaction_components(events)
     expected = [
         *(("user", user, min(chain), 399, 400) for user in range(399)),
         *(("item", item, min(chain), 399, 400) for item in chain),

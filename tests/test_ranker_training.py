@@ -30,7 +30,8 @@ def planted(table):
         for item in range(300 if user == 0 else chance.randint(1, 30)):
             noise, rate = [chance.choice([None, chance.random()]) for _ in range(5)], chance.random()
             rows.append((user, item, chance.random(), *noise, rate, int(rate > 0.8)))
-    return table(rows, ", ".join(["user_id long, item_id long", *(f"{name} double" for name in FEATURES), "label byte"]))
+    features = ", ".join(f"{name} double" for name in FEATURES)
+    return table(rows, f"user_id long, item_id long, {features}, label byte")
 
 
 def test_a_tree_takes_the_best_split_and_the_newton_step():
@@ -41,7 +42,8 @@ def test_a_tree_takes_the_best_split_and_the_newton_step():
 
 
 def test_grids_stay_within_their_bound_and_vary():
-    bins = Bins([np.arange(size) for size in (0, 1, 254, 254, 254, 254, 254)], [np.ones(0), np.ones(1), *[np.ones(254)] * 5])
+    sizes = [0, 1, *[254] * 5]
+    bins = Bins([np.arange(size) for size in sizes], [np.ones(size) for size in sizes])
     grids = [Grid.draw(bins, 0.8, np.random.default_rng(seed)) for seed in range(30)]
     assert all(len(grid.cuts) == 6 and np.prod(grid.shape) <= MAX_CELLS for grid in grids)
     assert len({cut for grid in grids for cut in grid.cuts.get(3, [])}) > 100

@@ -49,7 +49,11 @@ def test_compiled_trees_score_like_walked_trees(n_thresholds):
 
 @pytest.mark.parametrize(
     ("root", "complaint"),
-    [(Node("price", 1, 1, 2, 0), "unknown features"), (Node("score", 1, 1, 5, 0), "missing"), (Node("score", 1, 1, 0, 0), "two")],
+    [
+        (Node("price", 1, 1, 2, 0), "unknown features"),
+        (Node("score", 1, 1, 5, 0), "missing"),
+        (Node("score", 1, 1, 0, 0), "two parents"),
+    ],
 )
 def test_broken_ensembles_are_refused(root, complaint):
     leaf = Node("leaf", 0, -1, -1, 1)
@@ -89,7 +93,8 @@ def test_blocks_and_sweeps_give_the_sums_over_all_pairs(rows, stretch_rows):
     stretches = [slice(start, start + stretch_rows) for start in range(0, len(rows), stretch_rows)]
     points = [row_points(scores[span], discounts(len(rows))[span], labels[span]) for span in stretches]
     leads = lead_ins(np.array([sweep(own)[:, -1] for own in points]))
-    swept = np.hstack([stretch_lambdas(*own, labels[span]) for *own, span in zip(points, leads, stretches, strict=True)])
+    stretch_labels = [labels[span] for span in stretches]
+    swept = np.hstack(list(map(stretch_lambdas, points, leads, stretch_labels)))
     np.testing.assert_allclose(swept / (discounts(labels.sum()).sum() or 1), expected, atol=1e-12)
 
 

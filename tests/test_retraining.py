@@ -40,7 +40,8 @@ def test_the_flow_skips_finished_stages_after_a_stop(spark, odd_dir, tmp_path, o
     assert_rows([row[:2] for row in rows], [(user, rank) for user in users for rank in range(1, 11)])
     positives = {row[:2] for row in positive_pairs(inputs.interactions).collect()}
     assert all(row.label == ((row.user_id, row.item_id) in positives) and abs(row.score) <= 1 for row in rows)
-    assert all(recorded(spark, out_dir, name)[0]["n_users"] for name in ("recall_at_50", "retrieval_ndcg", "reranker_ndcg"))
+    for metric in ("recall_at_50", "retrieval_ndcg", "reranker_ndcg"):
+        assert recorded(spark, out_dir, metric)[0]["n_users"]
     assert spark.read.json(f"{out_dir}/examples").count()
 
 

@@ -37,7 +37,8 @@ def test_all_positives_and_an_even_twentieth_of_negatives_stay(spark, medium_dir
 @pytest.mark.parametrize(("n_users", "n_valid"), [(0, 0), (9, 0), (19, 1), (30, 3), (1_000, 100)])
 def test_exactly_a_tenth_of_users_is_held_out(spark, n_users, n_valid):
     rows = spark.range(3 * n_users).selectExpr("id div 3 - 5 AS user_id")
-    drawn = [{row.user_id for row in own.where(holdout_fold(own) == "valid").collect()} for own in (rows, reordered(rows))]
+    held_out = (own.where(holdout_fold(own) == "valid") for own in (rows, reordered(rows)))
+    drawn = [{row.user_id for row in own.collect()} for own in held_out]
     assert drawn[0] == drawn[1] and len(drawn[0]) == n_valid
     assert abs(sum(user + 5 < n_users / 2 for user in drawn[0]) - n_valid / 2) <= 2.5 * math.sqrt(n_valid) + 1
 
@@ -83,7 +84,8 @@ def test_exported_lines_hold_the_returned_examples_in_order(spark, odd_dir, out_
     assert {tuple(record) for record in records} == {("userid", "itemid", "input", "label")}
     users = [user for user, _ in groupby(record["userid"] for record in records)]
     assert len(users) == len(set(users))
-    assert sorted(records, key=lambda record: record["userid"]) == [r.asDict() for r in examples.drop("position").collect()]
+    returned = [row.asDict() for row in examples.drop("position").collect()]
+    assert sorted(records, key=lambda record: record["userid"]) == returned
     prompts = set(ranking.candidate_prompts(spark, odd_dir).collect())
     assert {(record["userid"], record["itemid"], record["input"]) for record in records} <= prompts
 

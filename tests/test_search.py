@@ -42,8 +42,10 @@ def awkward_vectors(count, seed):
 @pytest.fixture(scope="module")
 def model_of(table):
     def build(users, items):
-        sides = zip(("user_id", "item_id"), (users, items), strict=True)
-        return Embeddings(*(table(enumerate(np.asarray(v).tolist()), f"{key} long, vec array<float>") for key, v in sides))
+        return Embeddings(side("user_id", users), side("item_id", items))
+
+    def side(key, vectors):
+        return table(enumerate(np.asarray(vectors).tolist()), f"{key} long, vec array<float>")
 
     return build
 
@@ -73,7 +75,7 @@ def test_broadcast_and_sharded_search_are_exact(model_of, either_size, metric):
 
 def test_an_item_among_many_copies_is_never_its_own_neighbour(model_of):
     neighbours = similar_items(model_of([], [[1, 1]] * 5).items, 2).select("item_id", "neighbor_id")
-    assert_rows(neighbours, [(0, 1), (0, 2), (1, 0), (1, 2), *((item, other) for item in (2, 3, 4) for other in (0, 1))])
+    assert_rows(neighbours, [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 0), (3, 1), (4, 0), (4, 1)])
 
 
 def test_stored_lists_keep_users_whole_and_replace_earlier_ones(spark, odd_dir, out_dir, either_size):
