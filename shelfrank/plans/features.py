@@ -15,7 +15,7 @@ from shelfrank.schemas import ITEM, SIDES, USER, Side
 from shelfrank.session import in_parallel
 from shelfrank.sources.filesystem import join
 from shelfrank.sources.inputs import CANDIDATE_LISTS, DELIVERIES, EVENT_LOG, Inputs
-from shelfrank.sources.parquet import table_path, write_user_parts
+from shelfrank.sources.parquet import table_path, write_table
 from shelfrank.sources.scratch import output_folder
 
 
@@ -27,7 +27,7 @@ def labelled_lists(inputs: Inputs) -> DataFrame:
 def store_ranking_rows(inputs: Inputs, folder: str) -> str:
     """Run the statistics, feature and label stages as one plan, and return where its output is stored."""
     labelled_dir = join(folder, "labelled")
-    write_user_parts(ranking_rows(inputs.candidates, inputs.interactions), labelled_dir)
+    write_table(ranking_rows(inputs.candidates, inputs.interactions), labelled_dir)
     return labelled_dir
 
 

@@ -12,7 +12,7 @@ from shelfrank.plans.features import labelled_lists, store_ranking_rows
 from shelfrank.schemas import PAIR
 from shelfrank.sources.filesystem import join
 from shelfrank.sources.inputs import EVENT_LOG, Inputs
-from shelfrank.sources.parquet import table_path, write_user_parts
+from shelfrank.sources.parquet import table_path, write_table
 from shelfrank.sources.scratch import output_folder
 
 
@@ -73,7 +73,7 @@ def top_n_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_examples(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    write_user_parts(_scored(Inputs(spark, data_dir)), join(folder, "scored"))
+    write_table(_scored(Inputs(spark, data_dir)), join(folder, "scored"))
     return jobs.export_prompt_examples(spark, join(folder, "scored"), join(folder, "examples"))
 
 

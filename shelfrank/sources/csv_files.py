@@ -11,7 +11,7 @@ from shelfrank.functions.csv_fields import split_fields, unquote
 from shelfrank.limits import WHOLE_FILE_BYTES
 from shelfrank.operators.joins import quoted
 from shelfrank.sources.filesystem import total_bytes
-from shelfrank.sources.parquet import require_columns
+from shelfrank.sources.parquet import replacing_writer, require_columns
 from shelfrank.sources.text_lines import join_quoted_lines, list_files, read_lines, under_headers
 
 # Quotes inside a field are doubled, and white space is part of the value.
@@ -20,7 +20,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV files, each with a header."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    replacing_writer(rows, path).options(**_DIALECT).csv(path)
 
 
 def read_csv(

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+# What Spark writes: data files, markers, checksums and partition folders.
+_OUTPUT_ENTRIES = "{part-*,_*,.*,*=*}"
+
 
 class FileInfo(NamedTuple):
     path: str
@@ -21,11 +24,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)
@@ -50,6 +48,16 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but earlier output, since a rerun replaces what is there."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    output_entries = system.globStatus(_locate(spark, join(path, _OUTPUT_ENTRIES))[1]) or []
+    if len(output_entries) < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that are not job output; choose another output path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -4,13 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfrank.session import in_parallel
-from shelfrank.sources.filesystem import join
+from shelfrank.sources.filesystem import join, require_replaceable
 
 PARQUET_FILES = "*.parquet"
 
@@ -64,10 +64,15 @@ def read_parts(
     return rows
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces all earlier output at ``path`` and never splits a task's rows over files."""
+    require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Snappy Parquet, one file per task and partition value."""
-    options = {"compression": "snappy", "maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
-    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

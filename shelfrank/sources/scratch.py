@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,7 @@ from shelfrank.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope_folders: ContextVar[list[OwnFolder]] = ContextVar("scope_folders")
 
 
@@ -25,16 +25,18 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = OwnFolder(spark, root, "shelfrank")
-    folder.remove_on_exit()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    key = spark.sparkContext.applicationId, root
+    if key not in _application_folders:
+        folder = _application_folders[key] = OwnFolder(spark, root, "shelfrank")
+        folder.remove_on_exit()
+    return _application_folders[key].path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder that lasts until its ``scratch_scope``, or else the application, ends."""
-    folder = OwnFolder(spark, _application_folder(spark, _shared_root(spark)), label)
+    folder = OwnFolder(spark, _application_folder(spark), label)
     _scope_folders.get([]).append(folder)
     return folder
 

@@ -142,3 +142,11 @@ def test_chunks_can_be_read_alone_and_a_rerun_leaves_none_stale(spark, odd_dir,
     first = spark.read.parquet(f"{out_dir}/chunk=0", pathGlobFilter="*.parquet")
     first_users = {row.user_id for row in first.collect()}
     assert sorted(first_users) == sorted({row.user_id for row in lists.collect()})[:12]
+
+
+def test_an_output_path_that_holds_other_files_is_refused(spark, tmp_path):
+    notes = write(tmp_path / "notes.txt", "not job output")
+    for path in (str(tmp_path), notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), path)
+    assert Path(notes).read_text() == "not job output"
