@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfrank.functions.draws import SEED
 from shelfrank.functions.events import POSITIVE_EVENTS
 from shelfrank.operators.chunks import USERS_PER_CHUNK, with_chunk
-from shelfrank.operators.features import compact_features, join_statistics, statistics
-from shelfrank.operators.labels import label_candidates, positive_pairs
+from shelfrank.operators.features import compact_features, statistics
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.labels import label_by_user, positive_pairs
 from shelfrank.operators.sampling import HOLDOUT_SHARE, holdout_fold
 from shelfrank.schemas import CANDIDATES, FEATURED, ITEM, LABELLED, USER, Side, statistics_file_schema
 from shelfrank.sources.csv_files import read_csv, write_csv
@@ -49,9 +50,9 @@ def merge_features(
 ) -> DataFrame:
     """Attach the stored statistics to the candidate files that match a name pattern."""
     candidates = read_parts(spark, candidates_dir, CANDIDATES.names, pattern).select(CANDIDATES.names)
-    rows = join_statistics(
-        candidates, read_statistics(spark, USER, user_stats_path), read_statistics(spark, ITEM, item_stats_path)
-    )
+    rows = lookup(candidates, read_statistics(spark, ITEM, item_stats_path), [ITEM.id], "left", candidates)
+    # The files need each user in one task anyway, so a plain join last lets the write reuse its shuffle.
+    rows = rows.join(read_statistics(spark, USER, user_stats_path), USER.id, "left").select(*FEATURED)
     return write_user_parts(compact_features(rows) if float32 else rows, out_dir)
 
 
@@ -66,7 +67,7 @@ def build_labels(
     """Mark the featured candidates that their user interacted with, and record the number of positive pairs."""
     positives = materialize(positive_pairs(read_interactions(spark, events_path), positive_events))
     candidates = read_parts(spark, features_dir, FEATURED, pattern)
-    labelled = write_user_parts(label_candidates(candidates, positives), out_dir)
+    labelled = write_user_parts(label_by_user(candidates, positives), out_dir)
     summary = {"positive_events": list(positive_events), "n_positive_pairs": positives.count()}
     record(spark, out_dir, "labels", [summary])
     return labelled

@@ -10,7 +10,7 @@ from shelfrank.schemas import DELIVERIES, EVENTS
 from shelfrank.sources.parquet import read_table
 from shelfrank.sources.raw import is_parquet
 from shelfrank.sources.scratch import materialize, scratch_scope
-from shelfrank.sources.text_lines import number_lines, read_lines, under_headers
+from shelfrank.sources.text_lines import list_files, number_lines, read_named_files, under_headers
 from shelfrank.sources.versioned import VersionedTables
 
 DELIVERY_FILES = "*.{csv,csv.gz,csv.bz2}"
@@ -33,9 +33,12 @@ class Arrivals(NamedTuple):
         """From a ``.parquet`` table of (file_name, csv_text), or else from a folder of CSV files."""
         if is_parquet(source):
             return cls.among(read_table(tables.spark, source, DELIVERIES), tables)
-        fresh = _not_in_ledger(read_lines(tables.spark, source, DELIVERY_FILES), tables)
-        lines = under_headers(number_lines(fresh), EVENTS.names)
-        return cls(lines.select("file_name").distinct(), lines)
+        copies = list_files(tables.spark, source, DELIVERY_FILES).groupBy("file_name").count()
+        fresh = materialize(_not_in_ledger(copies, tables))
+        if clash := fresh.where("count > 1").first():
+            raise ValueError(f"{source} holds several files named {clash.file_name}")
+        lines = read_named_files(tables.spark, source, DELIVERY_FILES, fresh)
+        return cls(fresh.select("file_name"), under_headers(number_lines(lines), EVENTS.names))
 
 
 def _not_in_ledger(rows: DataFrame, tables: VersionedTables) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import POSITIVE_EVENTS, STRONG_EVENTS, is_event
 from shelfrank.operators.features import fill_features, with_features
+from shelfrank.operators.joins import union_all
 from shelfrank.operators.splits import Splits, with_both_ids
 from shelfrank.schemas import PAIR
 
@@ -26,6 +27,14 @@ def label_candidates(candidates: DataFrame, positives: DataFrame, name: str = "l
     return candidates.join(marks, PAIR, "left").fillna(0, [name])
 
 
+def label_by_user(candidates: DataFrame, positives: DataFrame) -> DataFrame:
+    """The same labels from one shuffle by user, for rows that are about to be stored by user anyway."""
+    marks = positives.select(*PAIR, F.lit(True).alias("_mark"))
+    rows = union_all([candidates, marks]).repartition("user_id")
+    label = F.count("_mark").over(Window.partitionBy(*PAIR)).cast("byte")
+    return rows.withColumn("label", label).where("_mark IS NULL").drop("_mark")
+
+
 def ranking_rows(candidates: DataFrame, interactions: DataFrame) -> DataFrame:
     """Candidates with statistics and a label, both from the same events.
 

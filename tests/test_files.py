@@ -92,7 +92,7 @@ def test_a_folder_of_deliveries_loads_like_the_table_and_only_once(spark, odd_di
     assert ("quotes.csv", 2, '1,2,vi"ew,3', "bad_fields") in loaded.read("quarantine").collect()
 
 
-def test_compressed_deliveries_and_very_long_lines(spark, tmp_path, out_dir):
+def test_a_compressed_delivery_with_a_very_long_line_is_read_once(spark, tmp_path, out_dir):
     event = 'x",' * 50_000
     text = 'timestamp,visitorid,event,itemid\n1,2,"{}",3\n'.format(event.replace('"', '""'))
     write(tmp_path / "in/notes.txt", "not a delivery\nat all\n")
@@ -101,6 +101,10 @@ def test_compressed_deliveries_and_very_long_lines(spark, tmp_path, out_dir):
     assert_rows(loaded.read("events"), [("a.csv.gz", 2, 1, 2, event, 3)])
     assert loaded.read("quarantine").isEmpty()
 
+    write(tmp_path / "in/a.csv.gz", "unreadable now, but loaded before and so never opened again")
+    write(tmp_path / "in/later/b.csv", "timestamp,visitorid,event,itemid\n4,5,view,6\n")
+    assert ingest_event_files(spark, str(tmp_path / "in"), out_dir).read("events").count() == 2
+
 
 def test_statistics_from_a_csv_log_reach_the_matching_candidate_files(spark, tmp_path, out_dir):
     lines = ["1,view"] * 2 + ["1,transaction"] + ["5,view"] * 4 + ["5,transaction"] * 6 + ["9,transaction", "9,View"]

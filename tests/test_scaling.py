@@ -4,11 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import limits
+from shelfrank.jobs.features import merge_features, write_statistics
 from shelfrank.operators.joins import lookup
 from shelfrank.plans.registry import QUERIES
-from tests.helpers import assert_rows, largest_partition
+from shelfrank.schemas import SIDES
+from tests.helpers import assert_rows, files_by_user, largest_partition
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+EAGER_SPLITS = {
+    **NO_BROADCAST,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
+}
 
 
 def plan_of(rows) -> str:
@@ -32,19 +40,26 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(facts, conf
 
 
 def test_adaptive_execution_can_split_a_lookup_between_two_aggregations(facts, configured):
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    }
-    with configured({**NO_BROADCAST, **small_thresholds}):
+    with configured({**EAGER_SPLITS, "spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
         joined = lookup(facts, facts.groupBy("user_id").count(), ["user_id"], "left")
         result = joined.groupBy("user_id").agg(F.max("item_id"), F.max("count"))
         result.collect()
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("late_broadcast_bytes", [-1, 10**8])
+def test_adaptive_execution_never_splits_a_user_over_feature_files(
+    spark, facts, tmp_path, out_dir, configured, late_broadcast_bytes
+):
+    paths = [str(tmp_path / name) for name in ("lists", "users", "items")]
+    facts.dropna().withColumn("score", F.lit(0.5)).write.parquet(paths[0])
+    for side, path in zip(SIDES, paths[1:], strict=True):
+        write_statistics(facts.withColumn("event", F.lit("view")), side, path)
+    with configured({**EAGER_SPLITS, "spark.sql.adaptive.autoBroadcastJoinThreshold": late_broadcast_bytes}):
+        merge_features(spark, *paths, out_dir)
+    assert len(files_by_user(out_dir)) > 1
+
+
 def test_keys_of_different_types_are_refused(table):
     with pytest.raises(TypeError, match="user_id"):
         lookup(table([], "user_id int"), table([], "user_id long"), ["user_id"])
