@@ -9,8 +9,9 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from shelfrank.functions.arrays import spans
+from shelfrank.functions.arrays import spans, to_numpy
 from shelfrank.schemas import FEATURES
 
 LEAF = "leaf"
@@ -35,6 +36,10 @@ class Node(NamedTuple):
 Tree = dict[int, Node]
 
 
+def feature_columns(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [to_numpy(rows[name]) for name in FEATURES]
+
+
 def to_bins(features: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
     """One row per feature, holding the number of its edges that lie below each value."""
     return np.stack([np.searchsorted(cuts, values) for values, cuts in zip(features, edges, strict=True)])

@@ -14,7 +14,7 @@ from shelfrank.plans import ranking
 from shelfrank.schemas import FEATURES
 from shelfrank.sources.metrics import recorded
 from shelfrank.sources.models import load_trees
-from shelfrank.training import lambdarank
+from shelfrank.training import boosting_rows
 from shelfrank.training.lambdarank import NoHeldOutUsers, RankerSettings, train_ranker
 from shelfrank.training.trees import MAX_CELLS, Bins, Grid, TreeShape, grow_tree
 from tests.helpers import mean_ndcg
@@ -73,7 +73,7 @@ def test_a_planted_signal_is_learned_and_the_history_is_true(spark, planted, tmp
 def test_long_lists_small_blocks_and_checkpoints_do_not_change_the_model(planted, configured, monkeypatch):
     sample, settings = training_sample(planted, 0.5), replace(QUICK, max_rounds=3)
     expected = train_ranker(sample, settings)
-    monkeypatch.setattr(lambdarank, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting_rows, "ROUNDS_PER_CHECKPOINT", 2)
     with configured({limits.LIST_ROWS.key: 14, limits.BLOCK_ROWS.key: 200}):
         found = train_ranker(sample, settings)
     assert found.history == [pytest.approx(row) for row in expected.history]
