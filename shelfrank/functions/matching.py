@@ -38,13 +38,20 @@ class Shard(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """Queries and items are given by their row in the input."""
+    """In order of query and rank. Queries and items are given by their row in the input."""
 
     queries: np.ndarray
     items: np.ndarray
     scores: np.ndarray
     ranks: np.ndarray
 
+    def top(self, wanted: np.ndarray, k: int) -> "Matches":
+        """The first ``k`` wanted matches of each query, ranked anew."""
+        places = np.flatnonzero(wanted)
+        ranks = places_in_runs(np.bincount(self.queries[places])).astype(np.int32) + 1
+        places = places[ranks <= k]
+        return Matches(self.queries[places], self.items[places], self.scores[places], ranks[ranks <= k])
+
 
 def _divisors(vectors: np.ndarray) -> np.ndarray:
     norms = row_norms(vectors)
@@ -85,10 +92,8 @@ def best_matches(
         scores = _round_half_up(scores / (norms[rows] * shard.norms[items]))
 
     order = np.lexsort((shard.ids[items], -scores, rows))
-    ranks = places_in_runs(np.bincount(rows)) + 1
-    kept = (ranks <= k) & (scores[order] >= floors[rows[order]])
-    order = order[kept]
-    return Matches(rows[order], shard.origins[items[order]], scores[order] + 0.0, ranks[kept].astype(np.int32))
+    ordered = Matches(rows[order], shard.origins[items[order]], scores[order] + 0.0, ranks=np.empty(0))
+    return ordered.top(ordered.scores >= floors[ordered.queries], k)
 
 
 def _shortlist(

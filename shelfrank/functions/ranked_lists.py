@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.functions.arrays import places_in_runs, run_starts, to_numpy
+from shelfrank.functions.lambda_sweeps import row_points, stretch_lambdas
 
 NDCG_K = 10
 _PAIRS_PER_STEP = 2**17
+# With more pairs than this for each of its rows, sweeping a list is cheaper than going through them.
+_MAX_PAIRS_PER_ROW = 100
 
 
 def discounts(n_ranks: int) -> np.ndarray:
@@ -55,10 +58,20 @@ class Lists:
         return np.where(n_positive > 0, dcg / self._ideal(np.minimum(n_positive, k)), 1.0)
 
     def lambdas(self, scores: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient and hessian per row, over the positive-negative pairs of its list, some at a time."""
+        """Gradient and hessian per row, summed over the positive-negative pairs of its list."""
         weights = self._discounts[ranks] / self._ideal(self.n_positive)[self.owners]
+        crowded = self.n_positive * (self.sizes - self.n_positive) > _MAX_PAIRS_PER_ROW * self.sizes
+        gradient, hessian = self._from_pairs(scores, weights, self.positive & ~crowded[self.owners])
+        for start, size in zip(run_starts(self.sizes)[crowded], self.sizes[crowded], strict=True):
+            rows = start + np.argsort(ranks[start : start + size])
+            labels = self.positive[rows].astype(np.int8)
+            gradient[rows], hessian[rows] = stretch_lambdas(row_points(scores[rows], weights[rows], labels), labels)
+        return gradient, hessian
+
+    def _from_pairs(self, scores: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums over the pairs of the chosen positives, some at a time."""
         gradient, hessian = np.zeros(len(scores)), np.zeros(len(scores))
-        positives, negatives = np.flatnonzero(self.positive), np.flatnonzero(~self.positive)
+        positives, negatives = np.flatnonzero(chosen), np.flatnonzero(~self.positive)
         n_negative = self.sizes - self.n_positive
         first_negative = run_starts(n_negative)
         steps = np.cumsum(n_negative[self.owners[positives]]) // _PAIRS_PER_STEP

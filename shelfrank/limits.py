@@ -21,7 +21,7 @@ class Limit(NamedTuple):
 # A key with more rows than this may be hot: windows cut its group into slices, and joins salt it.
 SLICE_ROWS = Limit("spark.shelfrank.sliceRows", 65_536)
 # A candidate list with more rows than this is ranked across tasks.
-LIST_ROWS = Limit("spark.shelfrank.listRows", 2_048)
+LIST_ROWS = Limit("spark.shelfrank.listRows", 32_768)
 # Rows handed to NumPy at once: training examples, candidates, vectors or graph edges.
 BLOCK_ROWS = Limit("spark.shelfrank.blockRows", 131_072)
 # Item vectors up to this size are broadcast; a larger catalogue is searched in shards of this size.

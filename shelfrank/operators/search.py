@@ -2,8 +2,10 @@
 
 Pairs are scored as matrix products inside tasks and never become rows. A catalogue within the shard limit
 is broadcast and the users stream past it. A larger one is cut into shards that meet blocks of users through
-a shuffle. Shards are visited in waves of doubling size, and a user's k-th best score so far is a floor that
-later shards must reach, so a wave passes on about k rows per user however many shards it covers.
+a shuffle. Shards are visited in waves of growing size, and a user's k-th best score so far is a floor that
+later shards must reach, so a wave passes on a few times k rows per user however many shards it covers.
+
+Several models, such as the epochs of a run, can be searched at once. Inside this module each is a ``space``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,11 +55,17 @@ class SearchSize(NamedTuple):
 
 
 class Search(NamedTuple):
-    """What to look for, and which further columns of the users or the items each match carries along."""
+    """What to look for; see ``nearest_items``."""
 
     k: int
     metric: str
     carry: Sequence[str] = ()
+    skip_own_id: bool = False
+
+    @property
+    def depth(self) -> int:
+        """How many matches to find so that ``k`` remain."""
+        return self.k + self.skip_own_id
 
     def schema(self, users: DataFrame, items: DataFrame) -> str:
         types = dict([*users.dtypes, *items.dtypes])
@@ -66,7 +74,7 @@ class Search(NamedTuple):
 
     def index(self, items: pa.Table) -> Shard:
         cells = to_numpy(items["cell"]) if "cell" in items.column_names else np.zeros(items.num_rows, np.int32)
-        return build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), self.k, self.metric)
+        return build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), self.depth, self.metric)
 
     def run(self, shard: Shard, items: pa.Table, users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The matches of some users in the shard made from ``items``."""
@@ -74,7 +82,10 @@ class Search(NamedTuple):
             queries = users[span]
             floors = to_numpy(queries["floor"]) if "floor" in queries.column_names else None
             probes = _probes(shard, queries["cells"]) if "cells" in queries.column_names else None
-            found = best_matches(shard, to_matrix(queries["vec"]), self.k, self.metric, floors, probes)
+            found = best_matches(shard, to_matrix(queries["vec"]), self.depth, self.metric, floors, probes)
+            if self.skip_own_id:
+                others = to_numpy(queries["user_id"])[found.queries] != to_numpy(items["item_id"])[found.items]
+                found = found.top(others, self.k)
             columns = {"score": found.scores, "rank": found.ranks}
             for name in ("space", "user_id", "item_id", *self.carry):
                 of_user = name in queries.column_names
@@ -83,17 +94,18 @@ class Search(NamedTuple):
 
 
 def nearest_items(
-    model: Embeddings, k: int = N_CANDIDATES, metric: str = COSINE, carry: Sequence[str] = ()
+    model: Embeddings, k: int = N_CANDIDATES, metric: str = COSINE, carry: Sequence[str] = (), skip_own_id: bool = False
 ) -> DataFrame:
     """Every user's ``k`` best items (all, if fewer) as (user_id, item_id, score, rank), per epoch if any.
 
     ``metric`` is the cosine, rounded to 6 decimals and 0 with a zero vector, or the raw dot product.
     Ties go to the smaller item id. Each list lies within one partition of the result. The columns in
     ``carry`` are copied from the model's tables, which spares a join with a table k times their size.
+    With ``skip_own_id``, no user is given the item of the same id.
     """
     if metric not in (COSINE, DOT) or k < 1:
         raise ValueError(f"need a positive k and the metric {COSINE!r} or {DOT!r}, got {k} and {metric!r}")
-    search, size = Search(k, metric, carry), SearchSize.of(model)
+    search, size = Search(k, metric, carry, skip_own_id), SearchSize.of(model)
     space = (F.col("epoch") if model.keys else F.lit(0)).alias("space")
     needed = (*PAIR, "vec", *carry)
     users, items = model.each(lambda side: side.select(space, *(name for name in side.columns if name in needed)))
@@ -110,8 +122,7 @@ def nearest_items(
 def similar_items(item_vectors: DataFrame, k: int = RECALL_K) -> DataFrame:
     """Each item's ``k`` nearest other items by cosine."""
     as_users = item_vectors.withColumnRenamed("item_id", "user_id")
-    others = nearest_items(Embeddings(as_users, item_vectors), k + 1).where("user_id != item_id")
-    ranked = top_rows(others, ["user_id"], ["rank"], k)
+    ranked = nearest_items(Embeddings(as_users, item_vectors), k, skip_own_id=True)
     return ranked.selectExpr("user_id AS item_id", "item_id AS neighbor_id", "score", "rank")
 
 
@@ -138,10 +149,11 @@ def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search:
     return users.repartition(n_tasks, "user_id").mapInArrow(match, search.schema(users, items))
 
 
-def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: Search) -> DataFrame:
+def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: Search, growth: int = 4) -> DataFrame:
     """Each user's best items in the ``shards`` it lists, of which there are at most ``max_visits``.
 
     ``items`` name their ``shard``. If they also name a ``cell``, a user only sees the ``cells`` it lists.
+    Each wave multiplies the number of shards visited so far by ``growth``.
     """
     list_key = ["space", "user_id"]
     first_wave = _visit(users, items, F.slice("shards", 1, 1), search)
@@ -151,9 +163,9 @@ def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: S
     while True:
         floors = best.rows.where(F.col("rank") == search.k).select(*list_key, F.col("score").alias("floor"))
         visitors = users.join(floors, list_key, "left").fillna(-np.inf, ["floor"])
-        wave = _visit(visitors, items, F.slice("shards", visited + 1, visited), search)
+        wave = _visit(visitors, items, F.slice("shards", visited + 1, visited * (growth - 1)), search)
         merged = top_rows(best.rows.unionByName(wave), list_key, best_first("score"), search.k)
-        visited *= 2
+        visited *= growth
         if visited >= max_visits:
             return merged
         best.advance(merged)

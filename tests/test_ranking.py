@@ -94,10 +94,19 @@ def test_blocks_and_sweeps_give_the_sums_over_all_pairs(rows, stretch_rows):
     points = [row_points(scores[span], discounts(len(rows))[span], labels[span]) for span in stretches]
     leads = lead_ins(np.array([sweep(own)[:, -1] for own in points]))
     stretch_labels = [labels[span] for span in stretches]
-    swept = np.hstack(list(map(stretch_lambdas, points, leads, stretch_labels)))
+    swept = np.hstack(list(map(stretch_lambdas, points, stretch_labels, leads)))
     np.testing.assert_allclose(swept / (discounts(labels.sum()).sum() or 1), expected, atol=1e-12)
 
 
+def test_a_list_with_many_pairs_is_swept_among_ordinary_ones():
+    chance, sizes = np.random.default_rng(2), np.array([5, 5, 600])
+    scores = [np.sort(chance.normal(size=size).round(1))[::-1] for size in sizes]
+    labels = [chance.integers(2, size=size) for size in sizes]
+    lists, all_scores = Lists(sizes, np.concatenate(labels)), np.concatenate(scores)
+    expected = np.hstack(list(map(lambdas_by_pairs, scores, labels)))
+    np.testing.assert_allclose(lists.lambdas(all_scores, lists.ranks(all_scores)), expected, rtol=1e-10)
+
+
 def test_gradients_of_one_tied_pair(table):
     pull = (1 - 1 / math.log2(3)) / 2
     found = lambda_gradients(table([(1, 1, 0.0, 1), (1, 2, 0.0, 0), (2, 1, 5.0, 1)], LABELLED))
