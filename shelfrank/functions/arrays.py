@@ -34,7 +34,7 @@ def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
-def to_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as a list column."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 

@@ -14,7 +14,7 @@ from shelfrank.operators.labels import label_by_user, positive_pairs
 from shelfrank.operators.sampling import HOLDOUT_SHARE, holdout_fold
 from shelfrank.schemas import CANDIDATES, FEATURED, ITEM, LABELLED, USER, Side, statistics_file_schema
 from shelfrank.sources.csv_files import read_csv, write_csv
-from shelfrank.sources.filesystem import join
+from shelfrank.sources.filesystem import join, last_match
 from shelfrank.sources.metrics import record
 from shelfrank.sources.parquet import PARQUET_FILES, read_parts, write_table, write_user_parts
 from shelfrank.sources.raw import read_interactions
@@ -96,7 +96,7 @@ def chunk_candidates(
     """Lay stored lists out in ``chunk=N`` folders of whole users, one file each."""
     chunked = with_chunk(read_parts(spark, candidates_dir, CANDIDATES.names), users_per_chunk)
     written = write_table(chunked.repartition("chunk").sortWithinPartitions("chunk", "user_id"), out_dir, ["chunk"])
-    return read_chunks(spark, out_dir) if written.inputFiles() else written
+    return read_chunks(spark, out_dir) if last_match(spark, join(out_dir, "chunk=*")) else written
 
 
 def read_chunks(spark: SparkSession, chunks_dir: str, chunks: str = "*") -> DataFrame:

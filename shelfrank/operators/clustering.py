@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import add_rows, spans, to_matrix, to_numpy, to_vectors, unit_rows
-from shelfrank.limits import block_count
+from shelfrank.limits import block_count, collect_bounded
+from shelfrank.operators.quantiles import OrderStatistics
 from shelfrank.sources.scratch import materialize
 
 # The centres go to every task. This many serve 17 billion items at the default cluster count.
@@ -68,14 +69,16 @@ def fit_clusters(
 
     It ends with a grouping in which at most ``max_moved`` of the items are nearer to another group's mean.
     """
-    n_items = item_vectors.count()
+    ids = OrderStatistics(item_vectors, F.col("item_id"))
+    n_items = ids.count
     if not n_items:
         return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
-    n_clusters = min(n_clusters or math.isqrt(n_items - 1) + 1, MAX_CLUSTERS)
+    n_clusters = min(n_clusters or math.isqrt(n_items - 1) + 1, n_items, MAX_CLUSTERS)
     n_tasks = block_count(item_vectors.sparkSession, n_items)
     items = materialize(item_vectors.select("item_id", "vec").repartition(n_tasks, "item_id"))
 
-    seeds = snap(unit_rows(to_matrix(items.orderBy("item_id").limit(n_clusters).toArrow()["vec"])))
+    first_items = items.where(F.col("item_id") <= ids.at([n_clusters - 1])[n_clusters - 1])
+    seeds = snap(unit_rows(to_matrix(collect_bounded(first_items, n_clusters, "seeds").sort_by("item_id")["vec"])))
     current, _ = _regroup(items, seeds, seeds)
     for _ in range(max_passes):
         following, n_moved = _regroup(items, snap(current.means), current.centres)

@@ -12,26 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelfrank.functions.csv_fields import header_layout, split_fields, strict_integer, unquote
+from shelfrank.limits import SLICE_ROWS
 from shelfrank.schemas import EVENTS
 
 OK = "ok"
 LINE_KEY = ["file_name", "line_no"]
+_BYTES_PER_LINE = 32
 _NUMBERS = [field.name for field in EVENTS if field.dataType == LongType()]
 
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
     """The lines after the header of each (file_name, csv_text), with ``line_no`` and the header's ``layout``.
 
-    They are spread evenly over the tasks, however the files differ in size.
+    Only the lines of large files are shuffled, so that no task has to parse such a file alone.
     """
-    files = deliveries.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
-    files = files.withColumn("layout", header_layout(F.col("lines")[0], EVENTS.names))
-    lines = files.select("file_name", "layout", F.posexplode_outer("lines").alias("place", "line"))
-    return lines.where("place > 0").withColumn("line_no", F.col("place") + 1).drop("place").repartition(*LINE_KEY)
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        split = files.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
+        split = split.withColumn("layout", header_layout(F.col("lines")[0], EVENTS.names))
+        lines = split.select("file_name", "layout", F.posexplode_outer("lines").alias("place", "line"))
+        return lines.where("place > 0").withColumn("line_no", F.col("place") + 1).drop("place")
+
+    large = F.octet_length("csv_text") > _BYTES_PER_LINE * SLICE_ROWS.of(deliveries.sparkSession)
+    return lines_of(deliveries.where(~large)).unionByName(lines_of(deliveries.where(large)).repartition(*LINE_KEY))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Each non-empty line with its ``status`` and, if that is ok, its four typed values."""
+    """Each non-empty line with its ``status`` and either its four typed values or, if rejected, its text."""
     split = lines.where(F.col("line") != "").withColumn("fields", split_fields(F.col("line")))
     texts = split.withColumns({name: unquote(F.get("fields", F.col("layout")[name])) for name in EVENTS.names})
     unreadable = (F.col(name).isNotNull() & strict_integer(F.col(name)).isNull() for name in _NUMBERS)
@@ -43,7 +50,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     values = (F.when(F.col("status") == OK, F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in EVENTS)
     line_no = F.col("line_no").cast("int").alias("line_no")
-    return texts.withColumn("status", status).select("file_name", line_no, "status", *values, "line")
+    raw_text = F.when(F.col("status") != OK, F.col("line")).alias("raw_text")
+    return texts.withColumn("status", status).select("file_name", line_no, "status", *values, raw_text)
 
 
 def accepted_events(judged: DataFrame) -> DataFrame:
@@ -51,4 +59,4 @@ def accepted_events(judged: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("status") != OK).selectExpr(*LINE_KEY, "line AS raw_text", "status AS reason")
+    return judged.where(F.col("status") != OK).selectExpr(*LINE_KEY, "raw_text", "status AS reason")

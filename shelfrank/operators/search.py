@@ -114,7 +114,8 @@ def nearest_items(
     else:
         n_shards = ceil_div(size.n_items, size.items_per_shard * size.n_spaces)
         items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(n_shards)).cast("int"))
-        users = materialize(users).withColumn("shards", F.expr(f"sequence(0, {n_shards - 1})"))
+        every_shard = F.arrays_zip(F.expr(f"sequence(0, {n_shards - 1})").alias("shard"))
+        users = materialize(users).withColumn("visits", every_shard)
         matches = search_shards(users, items, n_shards, search)
     return matches.withColumnRenamed("space", "epoch") if model.keys else matches.drop("space")
 
@@ -150,20 +151,20 @@ def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search:
 
 
 def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: Search, growth: int = 4) -> DataFrame:
-    """Each user's best items in the ``shards`` it lists, of which there are at most ``max_visits``.
+    """Each user's best items among its at most ``max_visits`` ``visits``, each a struct that names a ``shard``.
 
-    ``items`` name their ``shard``. If they also name a ``cell``, a user only sees the ``cells`` it lists.
+    ``items`` name their ``shard``. If they also name a ``cell``, a visit only sees the ``cells`` it lists.
     Each wave multiplies the number of shards visited so far by ``growth``.
     """
     list_key = ["space", "user_id"]
-    first_wave = _visit(users, items, F.slice("shards", 1, 1), search)
+    first_wave = _visit(users, items, F.slice("visits", 1, 1), search)
     if max_visits == 1:
         return first_wave
     best, visited = LoopTable(first_wave), 1
     while True:
         floors = best.rows.where(F.col("rank") == search.k).select(*list_key, F.col("score").alias("floor"))
         visitors = users.join(floors, list_key, "left").fillna(-np.inf, ["floor"])
-        wave = _visit(visitors, items, F.slice("shards", visited + 1, visited * (growth - 1)), search)
+        wave = _visit(visitors, items, F.slice("visits", visited + 1, visited * (growth - 1)), search)
         merged = top_rows(best.rows.unionByName(wave), list_key, best_first("score"), search.k)
         visited *= growth
         if visited >= max_visits:
@@ -171,10 +172,10 @@ def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: S
         best.advance(merged)
 
 
-def _visit(users: DataFrame, items: DataFrame, shards: Column, search: Search) -> DataFrame:
+def _visit(users: DataFrame, items: DataFrame, wave: Column, search: Search) -> DataFrame:
     """One wave: each shard is copied once for every block of the users who visit it."""
     spark, shard_key = users.sparkSession, ["space", "shard"]
-    visits = users.withColumn("shard", F.explode(shards)).drop("shards")
+    visits = users.select("*", F.inline(wave)).drop("visits")
     n_blocks = f"ceil(greatest(count(*) / {BLOCK_ROWS.of(spark)}, least(count(*) / 512, {_MIN_BLOCKS_PER_SHARD})))"
     blocks = visits.groupBy(*shard_key).agg(F.expr(n_blocks).alias("n_blocks"))
     copies = lookup(items, blocks, shard_key).withColumn("user_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
