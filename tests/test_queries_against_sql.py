@@ -1,7 +1,11 @@
 """Every query that SQL can state, against that SQL in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.plans.registry import QUERIES
@@ -12,15 +16,30 @@ def sql_of(name):
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), f"{name.upper()}_SQL", None)
 
 
-STATED = [name for name in QUERIES if sql_of(name)]
+@pytest.fixture(scope="module")
+def empty_dir(odd_dir, tmp_path_factory):
+    """All tables without rows, but for the saved ensemble."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_dir).glob("*.parquet"):
+        rows = pq.read_table(path)
+        pq.write_table(rows if path.stem == "ranker_nodes" else rows[:0], folder / path.name)
+    return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_shop_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(name), small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark, as_if_large):
+    """The selected comparisons, run side by side because each mostly waits for small Spark jobs."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), sql_of(name), folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_as_if_large(spark, odd_dir, as_if_large, name):
-    with as_if_large():
-        assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(name), odd_dir)
+    with as_if_large() if request.param == "odd_dir" else nullcontext(), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
