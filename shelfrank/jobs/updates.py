@@ -11,7 +11,7 @@ from shelfrank.operators.embeddings import Embeddings
 from shelfrank.operators.encoding import fit_encoders, new_codes
 from shelfrank.operators.features import add_up, event_counts, to_statistics
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.properties import merge_latest, to_versions
+from shelfrank.operators.properties import KEY, latest_properties, newer_versions, to_versions
 from shelfrank.operators.search import N_CANDIDATES, nearest_items
 from shelfrank.operators.splits import distinct_ids, to_interactions
 from shelfrank.schemas import CANDIDATES, ITEM, PAIR, USER
@@ -24,32 +24,49 @@ from shelfrank.sources.versioned import VersionedTables
 ACTIVE_DAYS = 7
 
 
+def latest_properties_table(spark: SparkSession, table_dir: str) -> VersionedTables:
+    """Holds ``latest``, the newest value of each item and property."""
+    return VersionedTables(spark, table_dir, {"latest": latest_properties})
+
+
 def upsert_item_properties(spark: SparkSession, export_path: str, table_dir: str) -> DataFrame:
-    """Merge an attribute export into the stored newest values; stale rows never overwrite newer ones."""
-    tables = VersionedTables(spark, table_dir)
-    arrived = to_versions(read_property_export(spark, export_path))
-    stored = tables.read("latest") if tables.parts else arrived.limit(0)
-    tables.replace({"latest": merge_latest(stored, arrived)})
-    return tables.read("latest")
+    """Merge an attribute export into the stored newest values; stale rows never overwrite newer ones.
+
+    Only the changed keys are written. Returns the whole table with each key's ``action`` in this merge.
+    """
+    tables = latest_properties_table(spark, table_dir)
+    arrived = latest_properties(to_versions(read_property_export(spark, export_path)))
+    if not tables.parts:
+        tables.append({"latest": arrived})
+        return tables.read("latest").withColumn("action", F.lit("insert"))
+    changed = materialize(newer_versions(tables.read_unmerged("latest"), arrived))
+    tables.append({"latest": changed.drop("action")})
+    return tables.read("latest").join(changed.select(*KEY, "action"), KEY, "left").fillna("keep", ["action"])
+
+
+def item_counts_table(spark: SparkSession, table_dir: str) -> VersionedTables:
+    """Holds ``counts``, the views and purchases of each item, and the names of the files they include."""
+    return VersionedTables(spark, table_dir, {"counts": lambda counts: add_up(counts, [ITEM.id])})
 
 
 def count_item_events(spark: SparkSession, events_path: str, table_dir: str) -> None:
     """Store the views and purchases of every item in the log, as the start for ``merge_item_stats``."""
     counts = event_counts(read_interactions(spark, events_path), ITEM)
-    VersionedTables(spark, table_dir).replace({"counts": counts, LEDGER: small_table(spark, [], "file_name string")})
+    item_counts_table(spark, table_dir).replace({"counts": counts, LEDGER: small_table(spark, [], "file_name string")})
 
 
 def merge_item_stats(spark: SparkSession, source: str, table_dir: str) -> DataFrame:
-    """Add the event files not merged before to the stored item counts, without reading the log again."""
-    tables = VersionedTables(spark, table_dir)
-    counts = [ITEM.id, ITEM.views, ITEM.buys]
-    stored = tables.read("counts").selectExpr(*counts, "0L AS new_views", "0L AS new_buys")
+    """Add the event files not merged before to the stored item counts, without reading the log again.
+
+    Returns all items' statistics, with the ``new_views`` and ``new_buys`` that these files brought.
+    """
+    tables = item_counts_table(spark, table_dir)
     arrivals = Arrivals.at(source, tables)
-    arrived = event_counts(to_interactions(accepted_events(materialize(judge_lines(arrivals.lines)))), ITEM)
-    arrived = arrived.selectExpr(*counts, f"{ITEM.views} AS new_views", f"{ITEM.buys} AS new_buys")
-    ledger = tables.read(LEDGER).unionByName(arrivals.files)
-    tables.replace({"counts": add_up(stored.unionByName(arrived), [ITEM.id]), LEDGER: ledger})
-    return to_statistics(tables.read("counts"), ITEM).select(*counts, ITEM.buy_rate, "new_views", "new_buys")
+    events = to_interactions(accepted_events(materialize(judge_lines(arrivals.lines))))
+    arrived = event_counts(events, ITEM)
+    tables.append({"counts": arrived, LEDGER: arrivals.files})
+    new = arrived.toDF(ITEM.id, "new_views", "new_buys")
+    return to_statistics(tables.read("counts"), ITEM).join(new, ITEM.id, "left").fillna(0, ["new_views", "new_buys"])
 
 
 def extend_id_encoders(spark: SparkSession, splits_dir: str, period: str, table_dir: str) -> DataFrame:

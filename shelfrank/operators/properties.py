@@ -71,23 +71,14 @@ def pivot_properties(
     return items.select("item_id", *wide, "properties")
 
 
-def merge_latest(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merge versions into a table of newest values, noting each key's ``action``: insert, update or keep."""
-    both = union_all(
-        [
-            stored.select(*KEY, _version().alias("stored")),
-            versions.where("property IS NOT NULL").select(*KEY, _version().alias("arrived")),
-        ]
-    )
-    merged = both.groupBy(*KEY).agg(
-        F.max("stored").alias("stored"), F.max(F.coalesce("stored", "arrived")).alias("newest")
-    )
-    action = (
-        F.when(F.col("stored").isNull(), "insert")
-        .when(F.col("newest") > F.col("stored"), "update")
-        .otherwise("keep")
-    )
-    return merged.select(*KEY, "newest.value", "newest.timestamp", action.alias("action"))
+def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Those of the ``arrived`` newest versions that beat all stored ones, with the ``action``: insert or update.
+
+    Only the stored rows of the arrived keys are compared.
+    """
+    rivals = stored.join(arrived, KEY, "left_semi").groupBy(*KEY).agg(F.max(_version()).alias("rival"))
+    action = F.when(F.col("rival").isNull(), "insert").when(_version() > F.col("rival"), "update")
+    return arrived.join(rivals, KEY, "left").withColumn("action", action).where("action IS NOT NULL").drop("rival")
 
 
 def value_periods(versions: DataFrame) -> DataFrame:

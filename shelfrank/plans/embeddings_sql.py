@@ -21,15 +21,23 @@ batched AS (
     FROM logits GROUP BY sequence, batch, place
 )"""
 
-IN_BATCH_LOSS_SQL = with_shared(f"""
-WITH examples AS (
+_HELD_OUT_EXAMPLES = """
+examples AS (
     SELECT split AS sequence, * FROM modelled_log JOIN users USING (user_id) JOIN items USING (item_id)
     WHERE split <> 'train'
-), {_ROW_LOSSES}
+)"""
+
+IN_BATCH_LOSS_SQL = with_shared(f"""
+WITH {_HELD_OUT_EXAMPLES}, {_ROW_LOSSES}
 SELECT sequence AS split, batch::INT AS batch, count(*)::INT AS n_rows, avg(loss) AS loss
 FROM row_losses GROUP BY ALL
 """)
 
+EVALUATE_LOSS_SQL = with_shared(f"""
+WITH {_HELD_OUT_EXAMPLES}, {_ROW_LOSSES}
+SELECT sequence AS split, count(*) AS n_rows, avg(loss) AS loss FROM row_losses GROUP BY ALL
+""")
+
 BEST_CHECKPOINT_SQL = with_shared(f"""
 WITH examples AS (
     SELECT epoch AS sequence, timestamp, user_id, item_id, a.vec::DOUBLE[] AS u, b.vec::DOUBLE[] AS v

@@ -18,27 +18,43 @@ from shelfrank.sources.parquet import write_table
 
 LARGE_PART_BYTES = 2**30
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class Version(NamedTuple):
     number: int
     part_bytes: dict[str, int]
     schemas: dict[str, dict]
+    keyed: list[str]
     note: dict
 
 
 class VersionedTables:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    """The tables in one folder.
+
+    A table named in ``merges`` is keyed: appending to it is an upsert. Its function reduces any mix of older
+    and newer rows to the current ones, and is applied on reading and whenever parts are rewritten together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merges: Mapping[str, Merge] | None = None):
+        self.spark, self.path, self._merges = spark, path, merges or {}
         self._own_parts: list[OwnFolder] = []
         newest = last_match(spark, join(path, "_versions", "*.json"))
-        self.version = Version(**read_json(spark, newest)) if newest else Version(0, {}, {}, {})
+        self.version = Version(**read_json(spark, newest)) if newest else Version(0, {}, {}, [], {})
 
     @property
     def parts(self) -> list[str]:
         """The part folders of the current version, oldest first; none before the first commit."""
         return list(self.version.part_bytes)
 
-    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
+        if table in self.version.keyed and table not in self._merges:
+            raise ValueError(f"{table!r} in {self.path} is keyed and must be read with its merge function")
+        rows = self.read_unmerged(table)
+        return self._merges[table](rows) if table in self._merges and len(self.parts) > 1 else rows
+
+    def read_unmerged(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are stored, which in a keyed table may include superseded ones."""
         if table not in self.version.schemas:
             raise FileNotFoundError(f"{self.path} holds no published table {table!r}")
         paths = [join(self.path, part, table) for part in parts or self.parts]
@@ -47,30 +63,28 @@ class VersionedTables:
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         self._commit(tables, keep=[])
 
-    def append(
-        self,
-        tables: Mapping[str, DataFrame],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        note: dict | None = None,
-    ) -> None:
+    def append(self, tables: Mapping[str, DataFrame], note: dict | None = None) -> None:
         """Add rows, rewriting with them any run of newest parts that has come to rival its oldest in size.
 
-        That keeps the number of parts, and of rewrites per row, logarithmic. Rewritten rows are reduced by
-        ``merge``; without one there is nothing to gain from rewriting a part that is already large.
+        That keeps the number of parts, and of rewrites per row, logarithmic. Without a keyed table there
+        is nothing to gain from rewriting a part that is already large.
         """
         parts, sizes = self.parts, list(self.version.part_bytes.values())
         n_kept, newer_bytes = len(parts), 0
         for place in reversed(range(len(parts))):
-            if merge is None and sizes[place] > LARGE_PART_BYTES:
+            if not self._merges and sizes[place] > LARGE_PART_BYTES:
                 break
             if 2 * newer_bytes >= sizes[place]:
                 n_kept = place
             newer_bytes += sizes[place]
         if parts[n_kept:]:
-            together = {name: rows.unionByName(self.read(name, parts[n_kept:])) for name, rows in tables.items()}
-            tables = {name: merge(rows) if merge else rows.hint("rebalance") for name, rows in together.items()}
+            tables = {name: self._together(name, rows, parts[n_kept:]) for name, rows in tables.items()}
         self._commit(tables, parts[:n_kept], note)
 
+    def _together(self, table: str, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        rows = rows.unionByName(self.read_unmerged(table, parts))
+        return self._merges[table](rows) if table in self._merges else rows.hint("rebalance")
+
     def _commit(self, tables: Mapping[str, DataFrame], keep: Sequence[str], note: dict | None = None) -> None:
         """Publish a version made of the kept parts and one new part that holds ``tables``."""
         part = OwnFolder(self.spark, self.path, f"part-{self.version.number + 1:010d}")
@@ -81,6 +95,7 @@ class VersionedTables:
             number=self.version.number + 1,
             part_bytes={**kept_bytes, part.name: total_bytes(self.spark, part.path)},
             schemas={name: rows.schema.jsonValue() for name, rows in tables.items()},
+            keyed=list(self._merges),
             note=note or {},
         )
         publish_json(self.spark, join(self.path, "_versions", f"{version.number:010d}.json"), version._asdict())

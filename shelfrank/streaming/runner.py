@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.filesystem import is_file, join
-from shelfrank.sources.versioned import VersionedTables
+from shelfrank.sources.versioned import Merge, VersionedTables
 
 
 @dataclass(frozen=True)
@@ -58,24 +58,22 @@ class LiveTable:
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Merge
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def follow(
         self, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], out_dir: str, pace: Pace
     ) -> DataFrame:
-        """Upsert the ``changes`` of every batch of the stream, and return the table as it then stands."""
-        spark = stream.sparkSession
-        tables = VersionedTables(spark, out_dir)
-        run_stream(stream, tables, lambda batch, number: self.upsert(tables, changes(batch), number), pace)
-        return self.read(spark, out_dir)
+        """Upsert the ``changes`` of every batch, one row per key, and return the table as it then stands."""
+        tables = VersionedTables(stream.sparkSession, out_dir, {self.name: self.merge})
 
-    def upsert(self, tables: VersionedTables, changes: DataFrame, batch: int) -> None:
-        """Store a batch's changes, one row per key, unless a stopped run has stored them already."""
-        if not tables.parts or batch > tables.version.note["batch"]:
-            tables.append({self.name: changes}, self.merge, {"batch": batch})
+        def upsert(batch: DataFrame, number: int) -> None:
+            stored_before_a_stop = tables.parts and number <= tables.version.note["batch"]
+            if not stored_before_a_stop:
+                tables.append({self.name: changes(batch)}, {"batch": number})
+
+        run_stream(stream, tables, upsert, pace)
+        return self.present(tables.read(self.name))
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
-        tables = VersionedTables(spark, out_dir)
-        rows = tables.read(self.name)
-        return self.present(self.merge(rows) if len(tables.parts) > 1 else rows)
+        return self.present(VersionedTables(spark, out_dir, {self.name: self.merge}).read(self.name))

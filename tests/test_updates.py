@@ -26,6 +26,14 @@ def test_a_stopped_commit_leaves_the_old_tables(spark, out_dir, monkeypatch):
     assert [tables.read(name).count() for name in "ab"] == [3, 2]
 
 
+def test_an_upsert_writes_only_its_changes_and_cannot_be_read_unmerged_by_mistake(spark, odd_dir, out_dir):
+    merged = QUERIES["upsert_item_properties"](spark, odd_dir, out_dir)
+    tables = updates.latest_properties_table(spark, out_dir)
+    assert_rows(tables.read_unmerged("latest", tables.parts[-1:]), merged.where("action != 'keep'").drop("action"))
+    with pytest.raises(ValueError, match="keyed"):
+        VersionedTables(spark, out_dir).read("latest")
+
+
 def test_a_second_writer_is_refused(spark, out_dir):
     first, second = VersionedTables(spark, out_dir), VersionedTables(spark, out_dir)
     first.replace({"a": spark.range(1)})
