@@ -50,7 +50,7 @@ def merge_features(
 ) -> DataFrame:
     """Attach the stored statistics to the candidate files that match a name pattern."""
     candidates = read_parts(spark, candidates_dir, CANDIDATES.names, pattern).select(CANDIDATES.names)
-    rows = lookup(candidates, read_statistics(spark, ITEM, item_stats_path), [ITEM.id], "left", candidates)
+    rows = lookup(candidates, read_statistics(spark, ITEM, item_stats_path), [ITEM.id], "left", origin=candidates)
     # The files need each user in one task anyway, so the last join and the write share one shuffle. It has to
     # be an explicit one: adaptive execution may split a join's own shuffle, and with it a user.
     users = read_statistics(spark, USER, user_stats_path)

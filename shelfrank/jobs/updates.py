@@ -105,7 +105,8 @@ def refresh_candidates(
 
     fresh = _list_rows(nearest_items(Embeddings(active, model.items), k), refreshed=True)
     stored = tables.read("lists")
-    kept = _list_rows(lookup(stored, active.select("user_id"), ["user_id"], "left_anti", stored), refreshed=False)
+    inactive = lookup(stored, active.select("user_id"), ["user_id"], "left_anti", origin=stored)
+    kept = _list_rows(inactive, refreshed=False)
     tables.replace({"lists": by_user(kept.unionByName(fresh))})
     return tables.read("lists")
 

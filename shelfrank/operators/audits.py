@@ -45,7 +45,7 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
 def _audit_events(events: DataFrame, history: DataFrame) -> DataFrame:
     listed = history.select("itemid").distinct().withColumn("listed", F.lit(True))
     return _report(
-        lookup(_distinct_rows(events), listed, ["itemid"], "left"),
+        lookup(_distinct_rows(events), listed, ["itemid"], "left", origin=events),
         "events",
         **_null_rules("timestamp", "visitorid", "itemid"),
         unknown_event=_rows_where(F.col("event").isNull() | ~is_event(*POSITIVE_EVENTS)),
@@ -72,7 +72,7 @@ def _audit_properties(history: DataFrame) -> DataFrame:
 
 def _audit_categories(categories: DataFrame) -> DataFrame:
     listed = categories.select(F.col("categoryid").alias("parentid"), F.lit(True).alias("listed")).distinct()
-    rows = lookup(categories.select("parentid", F.lit(1).alias("n")), listed, ["parentid"], "left")
+    rows = lookup(categories.groupBy("parentid").agg(F.count("*").alias("n")), listed, ["parentid"], "left")
     lost = F.col("parentid").isNotNull() & F.col("listed").isNull()
     return _report(rows, "categories", missing_parent=_rows_where(lost))
 

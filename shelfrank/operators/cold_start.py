@@ -8,12 +8,12 @@ from shelfrank.operators.categories import CATEGORY
 from shelfrank.operators.embeddings import Embeddings
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.properties import latest_value
-from shelfrank.operators.splits import with_both_ids
-from shelfrank.schemas import PAIR
+from shelfrank.operators.splits import distinct_pairs
+from shelfrank.sources.scratch import materialize
 
 
 def mean_unit_vectors(members: DataFrame, item_vectors: DataFrame, key: str, count_name: str) -> DataFrame:
-    """Per ``key``, the mean unit-length vector of its member items that have one, and their number.
+    """Per ``key``, the mean unit-length vector of its stored member items that have one, and their number.
 
     Each dimension is its own sum, so groups of any size are reduced before the shuffle.
     """
@@ -21,7 +21,7 @@ def mean_unit_vectors(members: DataFrame, item_vectors: DataFrame, key: str, cou
     means = ", ".join(f"sum(vec[{i}]) / count(*)" for i in range(widths[0][0] if widths else 1))
     units = item_vectors.select("item_id", unit_length("vec").alias("vec"))
     return (
-        lookup(members, units, ["item_id"])
+        lookup(members, units, ["item_id"], origin=members)
         .groupBy(key)
         .agg(F.count("*").alias(count_name), F.expr(f"array({means})").alias("vec"))
     )
@@ -29,13 +29,13 @@ def mean_unit_vectors(members: DataFrame, item_vectors: DataFrame, key: str, cou
 
 def cold_user_vectors(interactions: DataFrame, model: Embeddings) -> DataFrame:
     """Place each unknown visitor at the mean of the distinct items they touched."""
-    touched = with_both_ids(interactions).select(*PAIR).distinct()
-    history = lookup(touched, model.users.select("user_id"), ["user_id"], "left_anti")
+    known = model.users.select("user_id")
+    history = materialize(lookup(distinct_pairs(interactions), known, ["user_id"], "left_anti", origin=interactions))
     return mean_unit_vectors(history, model.items, "user_id", "n_items")
 
 
 def cold_item_vectors(versions: DataFrame, item_vectors: DataFrame) -> DataFrame:
     """Place each unknown item at the mean of the known items with the same category text."""
-    members = latest_value(versions, CATEGORY).where("value IS NOT NULL").withColumnRenamed("value", CATEGORY)
+    members = materialize(latest_value(versions, CATEGORY).dropna().withColumnRenamed("value", CATEGORY))
     means = mean_unit_vectors(members, item_vectors, CATEGORY, "n_peers")
-    return lookup(members.join(item_vectors, "item_id", "left_anti"), means, [CATEGORY])
+    return lookup(members.join(item_vectors, "item_id", "left_anti"), means, [CATEGORY], origin=members)

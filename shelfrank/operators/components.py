@@ -15,25 +15,25 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import to_numpy
 from shelfrank.limits import BLOCK_ROWS
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.retrieval_metrics import distinct_pairs
+from shelfrank.operators.splits import distinct_pairs
 from shelfrank.sources.scratch import LoopTable, materialize
 
 
 def interaction_components(interactions: DataFrame) -> DataFrame:
     """Each linked (side, id) with its ``component``, named by its smallest item, and that component's size."""
     pairs = materialize(distinct_pairs(interactions))
-    anchors = pairs.groupBy("user_id").agg(F.min("item_id").alias("anchor"))
-    links = lookup(pairs, anchors, ["user_id"]).selectExpr("item_id AS high", "anchor AS low")
+    anchors = materialize(pairs.groupBy("user_id").agg(F.min("item_id").alias("anchor")))
+    links = lookup(pairs, anchors, ["user_id"], origin=pairs).selectExpr("item_id AS high", "anchor AS low")
     roots = _stars(links).selectExpr("high AS anchor", "low AS root")
 
     users = anchors.selectExpr("'user' AS side", "user_id AS id", "anchor")
     items = pairs.select("item_id").distinct().selectExpr("'item' AS side", "item_id AS id", "item_id AS anchor")
-    nodes = lookup(users.unionByName(items), roots, ["anchor"], "left")
-    nodes = nodes.selectExpr("side", "id", "coalesce(root, anchor) AS component")
+    nodes = lookup(users.unionByName(items), roots, ["anchor"], "left", origin=users)
+    nodes = materialize(nodes.selectExpr("side", "id", "coalesce(root, anchor) AS component"))
     sizes = nodes.groupBy("component").agg(
         F.count_if(F.col("side") == "user").alias("n_users"), F.count_if(F.col("side") == "item").alias("n_items")
     )
-    return lookup(nodes, sizes, ["component"])
+    return lookup(nodes, sizes, ["component"], origin=nodes)
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end down to that node's smallest neighbour."""
     lower = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, lower, ["low"], "left").selectExpr("high", "coalesce(smallest, low) AS low")
+    return lookup(links, lower, ["low"], "left", origin=links).selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

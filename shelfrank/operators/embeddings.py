@@ -12,6 +12,7 @@ from shelfrank.limits import collect_bounded
 from shelfrank.operators.encoding import as_code
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.ordering import number_rows
+from shelfrank.operators.splits import distinct_pairs
 from shelfrank.schemas import ITEM, SIDES, USER, Side
 
 DIMENSIONS = 64
@@ -55,17 +56,22 @@ class Embeddings(NamedTuple):
         """One epoch's model; an empty one for None."""
         return self.each(lambda vectors: vectors.where(F.col("epoch") == epoch).drop("epoch"))
 
-    def known(self, interactions: DataFrame) -> DataFrame:
-        """The rows whose user and item both have a vector; for snapshots, once per such epoch."""
-        rows = lookup(interactions, self.users.select(USER.id, *self.keys), [USER.id], origin=interactions)
+    def known(self, interactions: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        """The rows whose user and item both have a vector; for snapshots, once per such epoch.
+
+        Rows that are not stored themselves can name the stored ``origin`` in which to look for hot ids.
+        """
+        origin = interactions if origin is None else origin
+        rows = lookup(interactions, self.users.select(USER.id, *self.keys), [USER.id], origin=origin)
         items = self.items.select(ITEM.id, *(F.col(key).alias("_epoch") for key in self.keys))
-        rows = lookup(rows, items, [ITEM.id], origin=interactions)
+        rows = lookup(rows, items, [ITEM.id], origin=origin)
         return rows.where("epoch = _epoch").drop("_epoch") if self.keys else rows
 
-    def score_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``dot_product`` of each pair's two vectors, dropping the pairs that lack one."""
+    def score_pairs(self, interactions: DataFrame) -> DataFrame:
+        """The ``dot_product`` of every distinct pair whose user and item both have a vector."""
+        pairs = distinct_pairs(interactions)
         for side, vectors in zip(SIDES, self, strict=True):
-            pairs = lookup(pairs, vectors.selectExpr(side.id, f"vec AS _{side.name}"), [side.id])
+            pairs = lookup(pairs, vectors.selectExpr(side.id, f"vec AS _{side.name}"), [side.id], origin=interactions)
         return pairs.withColumn("dot_product", dot("_user", "_item")).drop("_user", "_item")
 
 

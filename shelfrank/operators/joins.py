@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.limits import SLICE_ROWS
-from shelfrank.schemas import ITEM, PAIR, USER
+from shelfrank.schemas import ITEM, USER
 
 MAX_SALTED_KEYS = 256
 N_SALTS = 1_024
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, origin: DataFrame | None = None
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table with one row, or a few, per key.
 
@@ -30,7 +30,8 @@ def lookup(
     fact_route = dimension_route = key_hash = F.xxhash64(*keys)
     if origin is not None and not _is_broadcast(dimension) and (hot_keys := _hot_keys(origin, keys)):
         n_salts = F.when(key_hash.isin(hot_keys), N_SALTS).otherwise(1)
-        row_hash = F.xxhash64(*(name for name in (*PAIR, "timestamp") if name in facts.columns))
+        ids = [name for name, kind in origin.dtypes if kind == "bigint" and name in facts.columns]
+        row_hash = F.xxhash64(*keys, *ids)
         fact_route = key_hash.bitwiseXOR(F.pmod(row_hash, n_salts))
         dimension = dimension.withColumn("_route", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         dimension_route = key_hash.bitwiseXOR(F.col("_route"))
@@ -42,7 +43,8 @@ def lookup(
 
 def lookup_both(stored: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Look up the user and the item of each row of a stored table."""
-    return lookup(lookup(stored, users, [USER.id], how, stored), items, [ITEM.id], how, stored)
+    with_users = lookup(stored, users, [USER.id], how, origin=stored)
+    return lookup(with_users, items, [ITEM.id], how, origin=stored)
 
 
 def quoted(name: str) -> str:

@@ -21,7 +21,7 @@ from shelfrank.functions.arrays import spans, to_matrix, to_numpy
 from shelfrank.functions.matching import COSINE, DOT, Probes, Shard, best_matches, build_shard
 from shelfrank.limits import BLOCK_ROWS, SHARD_BYTES, block_count, ceil_div, deal_blocks, shuffle_partitions, task_slots
 from shelfrank.operators.embeddings import Embeddings
-from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.joins import union_all
 from shelfrank.operators.ordering import best_first, top_rows
 from shelfrank.schemas import PAIR
 from shelfrank.sources.scratch import LoopTable, materialize
@@ -177,9 +177,10 @@ def _visit(users: DataFrame, items: DataFrame, wave: Column, search: Search) ->
     spark, shard_key = users.sparkSession, ["space", "shard"]
     visits = users.select("*", F.inline(wave)).drop("visits")
     n_blocks = f"ceil(greatest(count(*) / {BLOCK_ROWS.of(spark)}, least(count(*) / 512, {_MIN_BLOCKS_PER_SHARD})))"
-    blocks = visits.groupBy(*shard_key).agg(F.expr(n_blocks).alias("n_blocks"))
-    copies = lookup(items, blocks, shard_key).withColumn("user_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
-    placed = lookup(visits, blocks, shard_key).withColumn("user_block", F.expr("pmod(xxhash64(user_id), n_blocks)"))
+    # One short row per shard: 100 TB of item vectors would give 750,000 of them.
+    blocks = F.broadcast(visits.groupBy(*shard_key).agg(F.expr(n_blocks).alias("n_blocks")))
+    copies = items.join(blocks, shard_key).withColumn("user_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    placed = visits.join(blocks, shard_key).withColumn("user_block", F.expr("pmod(xxhash64(user_id), n_blocks)"))
     tile_key, item_columns, user_columns = [*shard_key, "user_block"], items.columns, visits.columns
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,10 @@ def with_both_ids(interactions: DataFrame) -> DataFrame:
     return interactions.where("user_id IS NOT NULL AND item_id IS NOT NULL")
 
 
+def distinct_pairs(interactions: DataFrame) -> DataFrame:
+    return with_both_ids(interactions).select(*PAIR).distinct()
+
+
 def time_quantiles(interactions: DataFrame, percents: Sequence[float]) -> list[Fraction | None]:
     times = OrderStatistics(interactions, F.col("timestamp"), _TIME_SPAN_BITS)
     return times.quantiles([Fraction(str(percent)) / 100 for percent in percents])
@@ -128,7 +132,7 @@ def interaction_summary(interactions: DataFrame, periods: Periods) -> DataFrame:
     pairs = periods.assign(interactions).groupBy("split", *PAIR).agg(F.count("*").alias("n"))
     for side in (USER, ITEM):
         known = distinct_ids(interactions.where(periods.holds("train")), side)
-        pairs = lookup(pairs, known.withColumn(f"known_{side.name}", F.lit(True)), [side.id], "left")
+        pairs = lookup(pairs, known.withColumn(f"known_{side.name}", F.lit(True)), [side.id], "left", origin=interactions)
     outcome = (
         F.when(F.col("user_id").isNull() | F.col("item_id").isNull(), "null_id")
         .when(F.col("known_user").isNull(), "cold_user")
