@@ -5,6 +5,7 @@ best is scored again in double precision, pair by pair, so the result is exact a
 the vectors were batched.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ COSINE, DOT = "cosine", "dot"
 COSINE_DECIMALS = 6
 
 _SCORES_PER_PRODUCT = 2**25
+_PAIRS_PER_SORT = 8_192
 _PAIRS_PER_RESCORE = 2_048
 
 
@@ -43,14 +45,16 @@ class Matches(NamedTuple):
     queries: np.ndarray
     items: np.ndarray
     scores: np.ndarray
-    ranks: np.ndarray
+
+    @property
+    def ranks(self) -> np.ndarray:
+        return places_in_runs(np.bincount(self.queries)).astype(np.int32) + 1
 
     def top(self, wanted: np.ndarray, k: int) -> "Matches":
-        """The first ``k`` wanted matches of each query, ranked anew."""
-        places = np.flatnonzero(wanted)
-        ranks = places_in_runs(np.bincount(self.queries[places])).astype(np.int32) + 1
-        places = places[ranks <= k]
-        return Matches(self.queries[places], self.items[places], self.scores[places], ranks[ranks <= k])
+        """The first ``k`` wanted matches of each query."""
+        kept = Matches(*(column[wanted] for column in self))
+        leading = kept.ranks <= k
+        return Matches(*(column[leading] for column in kept))
 
 
 def _divisors(vectors: np.ndarray) -> np.ndarray:
@@ -83,26 +87,31 @@ def best_matches(
     norms = _divisors(queries)
     floors = np.full(len(queries), -np.inf) if floors is None else floors
     screen_floors = floors if metric == COSINE else floors / (norms * shard.norms.max())
-    rows, items = _shortlist(shard.screen, (queries / norms[:, None]).astype(np.float32), k, screen_floors, probes)
+    screen = (queries / norms[:, None]).astype(np.float32)
 
-    scores = np.empty(len(rows))
-    for span in spans(len(rows), _PAIRS_PER_RESCORE):
-        scores[span] = np.einsum("ij,ij->i", queries[rows[span]], shard.vectors[items[span]], dtype=np.float64)
-    if metric == COSINE:
-        scores = _round_half_up(scores / (norms[rows] * shard.norms[items]))
+    def best_of(rows: np.ndarray, items: np.ndarray) -> Matches:
+        scores = np.empty(len(rows))
+        for span in spans(len(rows), _PAIRS_PER_RESCORE):
+            scores[span] = np.einsum("ij,ij->i", queries[rows[span]], shard.vectors[items[span]], dtype=np.float64)
+        if metric == COSINE:
+            scores = _round_half_up(scores / (norms[rows] * shard.norms[items]))
+        order = np.lexsort((shard.ids[items], -scores, rows))
+        ordered = Matches(rows[order], shard.origins[items[order]], scores[order] + 0.0)
+        return ordered.top(ordered.scores >= floors[ordered.queries], k)
 
-    order = np.lexsort((shard.ids[items], -scores, rows))
-    ordered = Matches(rows[order], shard.origins[items[order]], scores[order] + 0.0, ranks=np.empty(0))
-    return ordered.top(ordered.scores >= floors[ordered.queries], k)
+    pieces = [best_of(*shortlist) for shortlist in _shortlists(shard.screen, screen, k, screen_floors, probes)]
+    return Matches(*map(np.concatenate, zip(*pieces, strict=True)))
 
 
-def _shortlist(
+def _shortlists(
     items: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray, probes: Probes | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, item) places that single precision cannot rule out."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The (query, item) places that single precision cannot rule out, for a few whole queries at a time.
+
+    If many items nearly tie, a query's shortlist is long, and it then comes on its own.
+    """
     margin = (queries.shape[1] + 16) * 2.0**-22
     width = len(items) if probes is None else int(np.bincount(probes.queries, probes.sizes).max(initial=1))
-    rows, columns = [], []
     for span in spans(len(queries), max(_SCORES_PER_PRODUCT // width, 1)):
         if probes is None:
             scores = queries[span] @ items.T
@@ -116,11 +125,11 @@ def _shortlist(
         passed = scores >= bars.astype(np.float32)[:, None]
         # A zero vector ties with every item, and ties go to the smaller ids.
         passed[~queries[span].any(axis=1), k:] = False
-        places = np.flatnonzero(passed)
-        runs = np.searchsorted(offsets, places, side="right") - 1
-        rows.append(span.start + places // width)
-        columns.append(starts[runs] + places - offsets[runs])
-    return np.concatenate(rows), np.concatenate(columns)
+        survivors = np.flatnonzero(passed)
+        query_starts = np.searchsorted(survivors, np.arange(len(scores)) * width)
+        for places in np.split(survivors, query_starts[1:][np.diff(query_starts // _PAIRS_PER_SORT) > 0]):
+            runs = np.searchsorted(offsets, places, side="right") - 1
+            yield span.start + places // width, starts[runs] + places - offsets[runs]
 
 
 def _probed_scores(items: np.ndarray, queries: np.ndarray, probes: Probes, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -132,7 +132,8 @@ def interaction_summary(interactions: DataFrame, periods: Periods) -> DataFrame:
     pairs = periods.assign(interactions).groupBy("split", *PAIR).agg(F.count("*").alias("n"))
     for side in (USER, ITEM):
         known = distinct_ids(interactions.where(periods.holds("train")), side)
-        pairs = lookup(pairs, known.withColumn(f"known_{side.name}", F.lit(True)), [side.id], "left", origin=interactions)
+        known = known.withColumn(f"known_{side.name}", F.lit(True))
+        pairs = lookup(pairs, known, [side.id], "left", origin=interactions)
     outcome = (
         F.when(F.col("user_id").isNull() | F.col("item_id").isNull(), "null_id")
         .when(F.col("known_user").isNull(), "cold_user")

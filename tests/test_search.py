@@ -64,7 +64,8 @@ def test_screening_in_single_precision_loses_nothing(metric, k):
     users, items = awkward_vectors(12, 1), awkward_vectors(5_000, 2)
     items[3_000:3_400] = items[7] * (1 + 1e-6 * np.random.default_rng(3).normal(size=(400, 16)))
     found = best_matches(build_shard(np.arange(5_000), np.zeros(5_000), items, k, metric), users, k, metric)
-    assert_rows(zip(*(column.tolist() for column in found), strict=True), brute_force(users, items, k, metric))
+    columns = (column.tolist() for column in (*found, found.ranks))
+    assert_rows(zip(*columns, strict=True), brute_force(users, items, k, metric))
 
 
 @pytest.mark.parametrize("metric", [COSINE, DOT])
