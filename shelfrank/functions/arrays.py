@@ -64,6 +64,23 @@ def places_in_runs(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(run_starts(sizes), sizes)
 
 
+def run_sums(values: np.ndarray, sizes: np.ndarray, dtype: type | None = None) -> np.ndarray:
+    """The sum of each run; an empty run gives 0."""
+    sums = np.zeros(len(sizes), dtype or values.dtype)
+    sums[sizes > 0] = np.add.reduceat(values, run_starts(sizes)[sizes > 0], dtype=sums.dtype)
+    return sums
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge sets along links. ``root`` names the smallest member of each element's set, before and after."""
+    root, ends = root.copy(), np.stack([left, right])
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def add_rows(sums: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
     """Add each of the ``rows`` into the row of ``sums`` that its target names; targets may repeat."""
     width = sums.shape[1]

@@ -1,8 +1,8 @@
-"""Connected components of the user-item graph.
+"""Connected components, of any table of links and of the user-item graph.
 
-Users are first folded into links between items. The links are then rewired by the large-star and small-star
-steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until every item points at
-the smallest item of its component. Neighbourhoods are only ever reduced to their minimum, never collected.
+Links are rewired by the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
+and Beyond" (2014), until every node points at the smallest node of its component. Neighbourhoods are only
+ever reduced to their minimum, never collected.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_numpy
-from shelfrank.limits import BLOCK_ROWS
+from shelfrank.functions.arrays import to_numpy, unite
+from shelfrank.limits import BLOCK_ROWS, ceil_div
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.splits import distinct_pairs
 from shelfrank.sources.scratch import LoopTable, materialize
@@ -23,8 +23,8 @@ def interaction_components(interactions: DataFrame) -> DataFrame:
     """Each linked (side, id) with its ``component``, named by its smallest item, and that component's size."""
     pairs = materialize(distinct_pairs(interactions))
     anchors = materialize(pairs.groupBy("user_id").agg(F.min("item_id").alias("anchor")))
-    links = lookup(pairs, anchors, ["user_id"], origin=pairs).selectExpr("item_id AS high", "anchor AS low")
-    roots = _stars(links).selectExpr("high AS anchor", "low AS root")
+    links = lookup(pairs, anchors, ["user_id"], origin=pairs).select("item_id", "anchor")
+    roots = component_roots(links).withColumnRenamed("node", "anchor")
 
     users = anchors.selectExpr("'user' AS side", "user_id AS id", "anchor")
     items = pairs.select("item_id").distinct().selectExpr("'item' AS side", "item_id AS id", "item_id AS anchor")
@@ -36,12 +36,19 @@ def interaction_components(interactions: DataFrame) -> DataFrame:
     return lookup(nodes, sizes, ["component"], origin=nodes)
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """Rewire (high, low) links until each node but a component's smallest has one link, to that smallest."""
-    state = LoopTable(_collapse(links))
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the ``root``, or smallest node, of its component. Roots themselves have no row.
+
+    ``links`` has two columns of 64-bit ids, in either order and with any repeats.
+    """
+    ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
+    state = LoopTable(links.select(*ends).where("high != low"))
+    n_blocks = max(ceil_div(state.rows.count(), BLOCK_ROWS.of(links.sparkSession)), 1)
+    state.advance(_collapse(state.rows, n_blocks))
     while not _is_star_forest(state.rows):
-        state.advance(_collapse(_small_star(_large_star(state.rows))))
-    return state.rows
+        state.advance(_large_star(state.rows))
+        state.advance(_collapse(_small_star(state.rows), n_blocks))
+    return state.rows.selectExpr("high AS node", "low AS root")
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -56,7 +63,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the smallest of them."""
-    joined = lookup(links, _smallest_neighbours(links), ["high"])
+    joined = lookup(links, _smallest_neighbours(links), ["high"], origin=links)
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
@@ -66,7 +73,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where("as_high > 0 AND degree > 1").isEmpty()
 
 
-def _collapse(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame, n_blocks: int) -> DataFrame:
     """Deduplicate links and collapse those that meet in a task, which saves most of the global passes."""
     block_rows = BLOCK_ROWS.of(links.sparkSession)
 
@@ -80,15 +87,11 @@ def _collapse(links: DataFrame) -> DataFrame:
         if block:
             yield _local_stars(pa.Table.from_batches(block))
 
-    return links.where("high != low").distinct().mapInArrow(collapse, "high long, low long")
+    return links.where("high != low").distinct().coalesce(n_blocks).mapInArrow(collapse, "high long, low long")
 
 
 def _local_stars(links: pa.Table) -> pa.RecordBatch:
     nodes, ends = np.unique(np.stack([to_numpy(links["high"]), to_numpy(links["low"])]), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), *ends)
     linked = nodes != nodes[root]
     return pa.record_batch({"high": nodes[linked], "low": nodes[root][linked]})

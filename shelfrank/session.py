@@ -1,7 +1,8 @@
 """Session defaults, and a way to run independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -18,6 +19,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -28,6 +30,22 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Free each action's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of steps that each store their result. A session's own choice is left alone.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run actions that do not depend on each other, so that one's last tasks overlap the next's first."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
