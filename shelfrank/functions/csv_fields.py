@@ -6,17 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_STRICT_FIELD = rf'"{_IN_QUOTES}"|[^",]*+'
+# A quote that does not begin its field is plain text, as in: 27" monitor
+_FIELD = rf'"{_IN_QUOTES}"|(?!")[^,]*+'
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields, still quoted; null unless each is free of quotes or wholly quoted."""
+def split_fields(line: Column, bare_quotes: bool = False) -> Column:
+    """A line's fields, still quoted; null unless each is wholly quoted or, but for ``bare_quotes``, free of quotes."""
+    field = _FIELD if bare_quotes else _STRICT_FIELD
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+        line.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z"),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),")),
     )
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    whole = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    is_open = whole.rlike(rf'\A(?:(?:{_FIELD}),)*+"{_IN_QUOTES}\z')
+    return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
+
+
 def unquote(field: Column) -> Column:
     """The text of a well-formed field; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -19,6 +19,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_PARALLEL_ACTIONS = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,6 +50,6 @@ def eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run actions that do not depend on each other, so that one's last tasks overlap the next's first."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, action) for action in actions]
         return [future.result() for future in futures]

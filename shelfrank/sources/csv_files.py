@@ -1,6 +1,10 @@
-"""CSV tables with a header. Columns are found by name, types are declared, and empty text is null."""
+"""CSV tables with a header. Columns are found by name, types are declared, and empty text is null.
+
+One grammar holds for files of any size. Each record ends with LF or CRLF, and blank lines are skipped. A field
+that begins with a quote runs to the closing quote and may hold commas, line breaks and doubled quotes; in any
+other field a quote is plain text. Broken quoting and a field count unlike the header's fail the job.
+"""
 
-import csv
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.functions.csv_fields import split_fields, unquote
-from shelfrank.limits import WHOLE_FILE_BYTES
-from shelfrank.operators.joins import quoted
-from shelfrank.sources.filesystem import total_bytes
+from shelfrank.limits import collect_bounded
+from shelfrank.operators.joins import lookup, quoted
+from shelfrank.sources.csv_records import CsvError, join_quoted_lines, traced_lines
 from shelfrank.sources.parquet import replacing_writer, require_columns
-from shelfrank.sources.text_lines import join_quoted_lines, list_files, read_lines, under_headers
+from shelfrank.sources.scratch import materialize
+
+MAX_HEADERS = 10_000
 
 # Quotes inside a field are doubled, and white space is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -30,28 +36,52 @@ def read_csv(
     required: Iterable[str] | None = None,
     keep_others: bool = False,
 ) -> DataFrame:
-    """Read a file, or a folder of files with the same header. Quoted fields may span lines.
+    """Read a file, or a folder of files, each by its own header and with as many tasks as its size calls for.
 
     All declared columns are ``required`` by default; one that is not reads as null where it is missing.
     With ``keep_others``, undeclared columns follow as text. An unreadable number fails the job.
     """
-    first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    header_line = first.value if first else ""
-    header = next(csv.reader([header_line]))
-    require_columns(header, schema.names if required is None else required, path)
-
-    whole_files = not _has_large_file(spark, path)
-    if whole_files or not _has_quoted_line_break(spark, path):
-        line_end = {"lineSep": "\r\n" if header_line.endswith("\r") else "\n"} if whole_files else {}
-        as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-        options = {**_DIALECT, **line_end, "multiLine": whole_files, "enforceSchema": False}
-        texts = spark.read.schema(as_text).options(**options).csv(path)
+    lines = traced_lines(spark, path)
+    header = F.transform(_fields(), unquote).alias("header")
+    notable = lines.where("is_header OR opens").select("is_header", F.when(F.col("is_header"), header).alias("header"))
+    found = collect_bounded(notable.distinct(), MAX_HEADERS, f"different headers in {path}").to_pylist()
+    headers = sorted((row["header"] for row in found if row["is_header"]), key=str)
+    for names in headers or [[]]:
+        if names is None:
+            raise CsvError(f"{path} has a header with broken quoting")
+        require_columns(names, schema.names if required is None else required, path)
+
+    # If no line opens a quote, every line is a record already.
+    records = lines if len(headers) == len(found) else join_quoted_lines(lines, path)
+    body = records.where(~F.col("is_header") & ~F.col("line").isin("", "\r")).select("file", "line")
+    others = (name for names in headers for name in names if keep_others and name)
+    columns = list(dict.fromkeys([*schema.names, *others]))
+    if len(headers) > 1:
+        layouts = records.where("is_header").select("file", header).select("file", _layout(F.col("header"), columns))
+        body = lookup(body, materialize(layouts), ["file"])
     else:
-        texts = _read_across_tasks(spark, path, header)
+        body = body.select("line", _layout(F.lit(headers[0] if headers else []).cast("array<string>"), columns))
+
+    def checked(fields: Column) -> Column:
+        problem = F.format_string("%s has broken quoting or a wrong number of fields in: %.200s", F.lit(path), "line")
+        return F.when(F.array_size(fields) == F.col("layout.width"), fields).otherwise(F.raise_error(problem))
+
+    # As a generator's input, the check runs once for every record, whichever columns are used later.
+    split = body.select("layout.places", F.explode_outer(F.transform(F.array(_fields()), checked)).alias("fields"))
+    raw = split.select(*(F.get("fields", F.col("places")[place]).alias(name) for place, name in enumerate(columns)))
+    texts = raw.select(*(unquote(F.col(quoted(name))).alias(name) for name in columns))
+    return texts.withColumns({field.name: _typed(field, path) for field in schema})
+
+
+def _fields() -> Column:
+    line = F.col("line")
+    return split_fields(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), bare_quotes=True)
+
 
-    others = [quoted(name) for name in header if keep_others and name not in schema.names]
-    declared = (_typed(f, path) if f.name in header else F.lit(None).cast(f.dataType) for f in schema)
-    return texts.select(*(column.alias(name) for column, name in zip(declared, schema.names, strict=True)), *others)
+def _layout(header: Column, columns: list[str]) -> Column:
+    """A header's ``width``, and the first 0-based place in it of each column, -1 if it has none."""
+    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
+    return F.struct(F.array_size(header).alias("width"), places.alias("places")).alias("layout")
 
 
 def _typed(field: T.StructField, path: str) -> Column:
@@ -62,21 +92,3 @@ def _typed(field: T.StructField, path: str) -> Column:
     whole = F.regexp_replace(text, r"\.0+\z", "")
     failure = F.raise_error(F.concat(F.lit(f"{path} holds an unreadable {field.name}: "), text))
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), whole.try_cast(field.dataType), failure))
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = WHOLE_FILE_BYTES.of(spark)
-    return total_bytes(spark, path) > limit and not list_files(spark, path).where(F.col("length") > limit).isEmpty()
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _read_across_tasks(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Spark's own reader gives a whole file to one task if fields may span lines; this does not."""
-    records = under_headers(join_quoted_lines(read_lines(spark, path)), header).where(F.col("line") != "")
-    broken = F.raise_error(F.format_string("broken quoting in %s at line %d", "file_name", "line_no"))
-    split = records.withColumn("fields", F.coalesce(split_fields(F.col("line")), broken))
-    return split.select(*(unquote(F.get("fields", F.col("layout")[name])).alias(name) for name in header))

@@ -1,12 +1,14 @@
 """The shop's raw exports."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.joins import union_all
 from shelfrank.operators.splits import to_interactions
 from shelfrank.schemas import CATEGORIES, EVENTS, PROPERTIES
+from shelfrank.session import in_parallel
 from shelfrank.sources.csv_files import read_csv
 from shelfrank.sources.filesystem import join, list_entries
 from shelfrank.sources.parquet import read_table
@@ -39,7 +41,7 @@ def property_paths(spark: SparkSession, raw_dir: str) -> list[str]:
 
 def read_property_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """All rows of several attribute exports, each read by its own header."""
-    return union_all(read_csv(spark, path, PROPERTIES, required) for path in paths)
+    return union_all(in_parallel(spark, (partial(read_csv, spark, path, PROPERTIES, required) for path in paths)))
 
 
 def read_property_export(spark: SparkSession, path: str) -> DataFrame:

@@ -27,14 +27,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -81,7 +87,6 @@ def as_if_large(configured):
         limits.LIST_ROWS.key: 6,
         limits.BLOCK_ROWS.key: 64,
         limits.SHARD_BYTES.key: 2_560,
-        limits.WHOLE_FILE_BYTES.key: 10,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     return lambda: configured(settings)
