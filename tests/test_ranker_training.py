@@ -14,12 +14,12 @@ from shelfrank.plans import ranking
 from shelfrank.schemas import FEATURES
 from shelfrank.sources.metrics import recorded
 from shelfrank.sources.models import load_trees
-from shelfrank.training import boosting_rows
+from shelfrank.training import boosting_rows, tuning
 from shelfrank.training.lambdarank import NoHeldOutUsers, RankerSettings, train_ranker
-from shelfrank.training.trees import MAX_CELLS, Bins, Grid, TreeShape, grow_tree
-from tests.helpers import mean_ndcg
+from shelfrank.training.trees import BIN_SUMS, Sapling, TreeShape, best_splits
+from tests.helpers import Stopped, mean_ndcg, stop_at
 
-QUICK = RankerSettings(negative_share=0.5, learning_rate=0.3, max_rounds=12, patience=4)
+QUICK = RankerSettings(negative_share=0.5, learning_rate=0.3, max_leaves=7, max_rounds=12, patience=4)
 
 
 @pytest.fixture(scope="module")
@@ -34,19 +34,22 @@ def planted(table):
     return table(rows, f"user_id long, item_id long, {features}, label byte")
 
 
-def test_a_tree_takes_the_best_split_and_the_newton_step():
-    sums = np.array([[-4.0, 1, 30], [-2, 1, 30], [9, 3, 30], [50, 1, 5]])
-    tests = [("score", threshold) for threshold in (0.1, 0.2, 0.3)]
-    tree = grow_tree(sums, Grid({0: np.arange(3)}).goes_left(np.arange(4)), tests, TreeShape(2, 20, 0.5, 0.0))
+def test_a_tree_takes_the_best_allowed_split_and_the_newton_step(table):
+    partial_sums = [(0, -1.0, 0.5, 10), (0, -3, 0.5, 20), (1, -2, 1, 30), (2, 9, 3, 30), (3, 50, 1, 5)]
+    shape = TreeShape(max_leaves=2, min_leaf_rows=20, learning_rate=0.5, l2=0.0)
+    sapling = Sapling([0], shape, [np.array([0.1, 0.2, 0.3])])
+    sapling.grow(best_splits(table([(0, 0, 0, 0, *row) for row in partial_sums], BIN_SUMS), [shape], 2).collect())
+    tree = sapling.tree
     assert (tree[0].threshold, tree[1].value, tree[2].value, len(tree)) == (0.2, 0.5 * 6 / 2, -0.5 * 59 / 4, 3)
 
 
-def test_grids_stay_within_their_bound_and_vary():
-    sizes = [0, 1, *[254] * 5]
-    bins = Bins([np.arange(size) for size in sizes], [np.ones(size) for size in sizes])
-    grids = [Grid.draw(bins, 0.8, np.random.default_rng(seed)) for seed in range(30)]
-    assert all(len(grid.cuts) == 6 and np.prod(grid.shape) <= MAX_CELLS for grid in grids)
-    assert len({cut for grid in grids for cut in grid.cuts.get(3, [])}) > 100
+@pytest.mark.parametrize("edge", [3, 171])
+def test_the_first_tree_finds_a_threshold_planted_at_one_of_254_edges(spark, edge):
+    features = (f"double(pmod(hash(id, '{name}'), 255)) AS {name}" for name in FEATURES)
+    rows = spark.range(6_000).selectExpr("id div 30 AS user_id", "id AS item_id", *features)
+    sample = training_sample(rows.selectExpr("*", f"tinyint(user_buy_rate > {edge}) AS label"), 1.0)
+    (tree,) = train_ranker(sample, replace(QUICK, feature_share=1.0, max_rounds=1)).best_trees
+    assert (tree[0].feature, tree[0].threshold) == ("user_buy_rate", edge)
 
 
 def test_a_planted_signal_is_learned_and_the_history_is_true(spark, planted, tmp_path, out_dir):
@@ -71,7 +74,7 @@ def test_a_planted_signal_is_learned_and_the_history_is_true(spark, planted, tmp
 
 
 def test_long_lists_small_blocks_and_checkpoints_do_not_change_the_model(planted, configured, monkeypatch):
-    sample, settings = training_sample(planted, 0.5), replace(QUICK, max_rounds=3)
+    sample, settings = training_sample(planted, 0.5), replace(QUICK, max_leaves=4, max_rounds=3)
     expected = train_ranker(sample, settings)
     monkeypatch.setattr(boosting_rows, "ROUNDS_PER_CHECKPOINT", 2)
     with configured({limits.LIST_ROWS.key: 14, limits.BLOCK_ROWS.key: 200}):
@@ -96,6 +99,16 @@ def test_tuning_keeps_the_setting_that_can_learn(spark, planted, tmp_path, out_d
     assert first == pytest.approx(second) and first < 0.7
 
 
+def test_the_judged_fold_neither_trains_a_trial_nor_stops_it(planted, monkeypatch):
+    seen = []
+    stop_at(monkeypatch, tuning, "boost", lambda samples, _: not seen.append(samples.toPandas()))
+    with pytest.raises(Stopped):
+        tuning.cross_validate(planted, [QUICK], n_folds=3)
+    users = seen[0][["trial", "user_id", "fold"]].drop_duplicates()
+    assert (users.groupby("user_id").size() == 2).all()
+    assert (users.groupby("trial").fold.nunique() == 2).tolist() == [True] * 3
+
+
 def test_the_reranker_beats_the_retrieval_order_on_held_out_shoppers(spark, medium_dir, out_dir):
     scored = ranking.train_lambdarank(spark, medium_dir, out_dir)
     rows = scored.join(spark.read.parquet(f"{out_dir}/labelled").drop("label"), ["user_id", "item_id"]).collect()
