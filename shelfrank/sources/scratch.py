@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -80,9 +80,9 @@ class LoopTable:
         if rows is not None:
             self.advance(rows)
 
-    def advance(self, rows: DataFrame) -> DataFrame:
+    def advance(self, rows: DataFrame, store: Callable[[OwnFolder, DataFrame], DataFrame] = store_in) -> DataFrame:
         folder = scratch_folder(rows.sparkSession, "state")
-        self.rows = store_in(folder, rows)
+        self.rows = store(folder, rows)
         self.release()
         self._folder = folder
         return self.rows

@@ -1,6 +1,7 @@
 """Checks and stand-ins that several test modules share."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from functools import wraps
 from pathlib import Path
@@ -63,6 +64,12 @@ def largest_partition(rows: DataFrame) -> int:
     return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that the plan sends through a shuffle."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\s*\nInput (.*)", plan))))
+
+
 def files_by_user(folder: str | Path) -> list[list[dict]]:
     """The rows of each Parquet file in or below a folder, checked to be Snappy and to share no user."""
     files = [pq.ParquetFile(path) for path in Path(folder).rglob("part-*.parquet")]

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_matrix
-from shelfrank.operators.batches import training_batches, training_pairs
+from shelfrank.operators.batches import Examples, training_batches, training_pairs
 from shelfrank.operators.embeddings import random_vectors
+from shelfrank.operators.joins import union_all
 from shelfrank.operators.sampling import downsample_negatives, holdout_fold, sample_negatives_per_user
 from shelfrank.plans import embeddings, features, ranking
 from shelfrank.sources.inputs import Inputs
@@ -116,3 +117,30 @@ def test_every_epoch_is_a_new_even_shuffle_of_all_pairs(spark, request, folder,
         assert_rows(epochs[-1], pairs)
     assert epochs[0] != epochs[1]
     assert_rows(training_batches(reordered(train), 2, batch_size), batches)
+
+
+def epoch_orders(spark, n_pairs, n_epochs):
+    """One row per epoch, holding the place of each pair."""
+    examples = Examples(spark.range(n_pairs).selectExpr("id", "id AS position"), n_pairs)
+    epochs = union_all(examples.reshuffled(epoch).rows.withColumn("epoch", F.lit(epoch)) for epoch in range(n_epochs))
+    places = epochs.toPandas().sort_values(["epoch", "id"]).position.to_numpy().reshape(n_epochs, n_pairs)
+    assert (np.sort(places) == np.arange(n_pairs)).all()
+    return places
+
+
+def test_any_two_epochs_share_only_as_many_batch_mates_as_fresh_shuffles_would(spark):
+    n_pairs, batch_size = 20_800, 512
+    batches = epoch_orders(spark, n_pairs, 20) // batch_size
+
+    def n_mates(groups):
+        return (np.bincount(groups) * (np.bincount(groups) - 1)).sum()
+
+    for first, second in zip(*np.triu_indices(20, 1), strict=True):
+        overlap = n_mates(batches[first] * 64 + batches[second]) / n_mates(batches[first])
+        assert overlap == pytest.approx((batch_size - 1) / n_pairs, rel=0.03)
+
+
+@pytest.mark.parametrize("n_pairs", [1, 2, 602])
+def test_a_later_epoch_is_no_rotation_or_stride_of_the_first(spark, n_pairs):
+    first, second = epoch_orders(spark, n_pairs, 2)
+    assert len(set(np.diff(second[np.argsort(first)]) % n_pairs)) >= n_pairs // 2
