@@ -63,17 +63,20 @@ class Clustering(NamedTuple):
 
 
 def fit_clusters(
-    item_vectors: DataFrame, n_clusters: int | None = None, max_moved: float = 0.02, max_passes: int = 100
+    item_vectors: DataFrame, n_clusters: int | None = None, max_moved: float = 0.02, max_passes: int = 1_000
 ) -> Clustering:
     """Lloyd's algorithm from the vectors of the smallest item ids, with ceil(sqrt(n)) clusters by default.
 
-    It ends with a grouping in which at most ``max_moved`` of the items are nearer to another group's mean.
+    It ends with a grouping in which at most ``max_moved`` of the items are nearer to another group's mean, and
+    raises an error if ``max_passes`` do not reach one or if more than ``MAX_CLUSTERS`` are called for.
     """
     ids = OrderStatistics(item_vectors, F.col("item_id"))
     n_items = ids.count
     if not n_items:
         return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
-    n_clusters = min(n_clusters or math.isqrt(n_items - 1) + 1, n_items, MAX_CLUSTERS)
+    n_clusters = min(n_clusters or math.isqrt(n_items - 1) + 1, n_items)
+    if n_clusters > MAX_CLUSTERS:
+        raise ValueError(f"{n_clusters} centres do not fit a task; ask for at most {MAX_CLUSTERS} clusters")
     n_tasks = block_count(item_vectors.sparkSession, n_items)
     items = materialize(item_vectors.select("item_id", "vec").repartition(n_tasks, "item_id"))
 
@@ -83,9 +86,16 @@ def fit_clusters(
     for _ in range(max_passes):
         following, n_moved = _regroup(items, snap(current.means), current.centres)
         if n_moved <= max_moved * n_items:
-            break
+            return current
         current = following
-    return current
+    raise RuntimeError(f"over {max_moved:.0%} of the items still change cluster after {max_passes} passes")
+
+
+def clusters_around(item_vectors: DataFrame, mean_table: DataFrame) -> Clustering:
+    """The grouping of items by the stored means of an earlier clustering, in one pass."""
+    means = collect_bounded(mean_table, MAX_CLUSTERS, "cluster means").sort_by("cluster")
+    centres = snap(to_matrix(means["mean"]))
+    return _regroup(item_vectors, centres, centres[:1])[0]
 
 
 def _regroup(items: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[Clustering, int]:

@@ -28,6 +28,11 @@ def approx_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_nearest_items(Inputs(spark, data_dir).model).select("user_id", "rank", "item_id", "score")
 
 
+def covisit_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every train user's 300 best items among those that visitors touch right before or after theirs."""
+    return retrieval.write_covisit_candidates(Inputs(spark, data_dir).splits, output_folder(spark, out_dir))
+
+
 def top_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test user's top 50 by raw dot product, the score that training uses, with the hits marked."""
     inputs = Inputs(spark, data_dir)

@@ -151,3 +151,19 @@ SELECT user_id, item_id, score, true AS refreshed FROM cosine_lists SEMI JOIN ac
 UNION ALL
 SELECT user_id, item_id, score::DOUBLE, false FROM candidate_lists ANTI JOIN active USING (user_id)
 """)
+
+COVISIT_CANDIDATES_SQL = with_shared("""
+WITH steps AS (
+    SELECT user_id, item_id, lag(item_id) OVER (PARTITION BY user_id ORDER BY timestamp, item_id) AS other_id
+    FROM split_log WHERE split = 'train' AND user_id IS NOT NULL AND item_id IS NOT NULL
+), neighbours AS (
+    SELECT item_id, other_id, count(DISTINCT user_id) AS weight
+    FROM (FROM steps UNION ALL SELECT user_id, other_id, item_id FROM steps)
+    WHERE item_id <> other_id GROUP BY item_id, other_id
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY weight DESC, other_id) <= 50
+)
+SELECT user_id, other_id AS item_id, sum(weight)::BIGINT AS score,
+       row_number() OVER (PARTITION BY user_id ORDER BY sum(weight) DESC, other_id)::INT AS rank
+FROM (SELECT DISTINCT user_id, item_id FROM steps) JOIN neighbours USING (item_id)
+GROUP BY user_id, other_id QUALIFY rank <= 300
+""")

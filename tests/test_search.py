@@ -7,7 +7,8 @@ from shelfrank import limits
 from shelfrank.functions.arrays import to_matrix, unit_rows
 from shelfrank.functions.matching import COSINE, DOT, best_matches, build_shard
 from shelfrank.jobs.retrieval import build_candidates, cluster_items
-from shelfrank.operators.approximate_search import approximate_nearest_items
+from shelfrank.operators import clustering
+from shelfrank.operators.approximate_search import SAMPLE_USERS, approximate_nearest_items, checked_budget
 from shelfrank.operators.clustering import fit_clusters
 from shelfrank.operators.embeddings import Embeddings
 from shelfrank.operators.retrieval_metrics import recall_at_k
@@ -137,3 +138,24 @@ def test_clusters_do_not_depend_on_partitioning(model_of, configured):
     whole = fit_clusters(items)
     with configured({limits.BLOCK_ROWS.key: 30}):
         np.testing.assert_array_equal(fit_clusters(items.repartition(3)).means, whole.means)
+
+
+def test_clustering_raises_rather_than_return_less_than_was_asked(model_of, monkeypatch):
+    items = model_of([], awkward_vectors(200, 4)).items
+    with pytest.raises(RuntimeError, match="still change cluster"):
+        fit_clusters(items, max_moved=0, max_passes=1)
+    monkeypatch.setattr(clustering, "MAX_CLUSTERS", 10)
+    with pytest.raises(ValueError, match="at most 10 clusters"):
+        fit_clusters(items, 11)
+
+
+def test_the_probe_budget_widens_if_other_users_need_more():
+    easy = np.tile(np.arange(1, 101), (SAMPLE_USERS, 1))
+    assert checked_budget(np.vstack([easy, easy]), 0.95, 0.9) in (95, 96)
+    assert checked_budget(np.vstack([easy, 10 * easy]), 0.95, 0.9) in (940, 950)
+
+
+def test_approximate_lists_can_reuse_stored_clusters(spark, small_dir, tmp_path, out_dir):
+    cluster_items(spark, small_dir, str(tmp_path))
+    found = build_candidates(spark, small_dir, out_dir, k=5, approximate=True, clusters_dir=str(tmp_path))
+    assert_nearly_exact(found, *(dict(side.collect()) for side in load_embeddings(spark, small_dir)), 5)
