@@ -21,12 +21,14 @@ JOBS = (
     retraining.retrain_end_to_end,
     preparation.prepare_data,
     preparation.split_events,
+    preparation.wide_item_table,
     ingestion.ingest_event_files,
     retrieval.train_two_tower,
     retrieval.resume_two_tower,
     retrieval.select_checkpoint,
     retrieval.evaluate_recall,
     retrieval.build_candidates,
+    retrieval.covisit_candidates,
     retrieval.export_item_vectors,
     retrieval.cluster_items,
     retrieval.train_factor_baseline,

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.limits import collect_bounded
-from shelfrank.operators.joins import union_all
+from shelfrank.operators.joins import quoted, union_all
 from shelfrank.operators.ordering import BEFORE, as_of, highest, lowest, running
+from shelfrank.sources.parquet import small_table
 
 KEY = ["item_id", "property"]
 CATALOG_COLUMNS = ("categoryid", "available", "price", "brand", "color")
@@ -49,26 +50,53 @@ def property_names(versions: DataFrame) -> list[str]:
     return sorted(collect_bounded(names, MAX_PROPERTY_COLUMNS, "properties as columns")["property"].to_pylist())
 
 
-def pivot_properties(
-    versions: DataFrame, columns: Sequence[str] = CATALOG_COLUMNS, reserved: Sequence[str] = ()
-) -> DataFrame:
-    """One row per item: the chosen properties as columns, and all non-null newest values in ``properties``.
+def property_maps(versions: DataFrame) -> DataFrame:
+    """One row per item, with all its non-null newest values in ``properties``."""
+    entry = F.when(F.col("property").isNotNull() & F.col("value").isNotNull(), F.struct("property", "value"))
+    entries = F.sort_array(F.collect_list(entry))
+    return _newest(versions).groupBy("item_id").agg(F.map_from_entries(entries).alias("properties"))
+
 
-    Column names must differ by more than case, so a name that is taken or ``reserved`` gains underscores.
+def pivot_properties(items: DataFrame, names: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
+    """Items with the named entries of their ``properties`` as columns, right after the id.
+
+    Column names must differ by more than case, so a name that is taken or empty gains underscores. Each column's
+    metadata, which Parquet keeps, holds the exact name of its property.
     """
-    entry = F.when(F.col("property").isNotNull() & F.col("value").isNotNull(), F.struct("property", "value"))
-    items = _newest(versions).groupBy("item_id").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("properties")
-    )
-    taken = {"item_id", "properties", *(name.lower() for name in reserved)}
-    wide = []
-    for name in columns:
+    taken, wide = {"", *(name.upper().lower() for name in items.columns)}, []
+    for name in names:
         column_name = name
-        while column_name.lower() in taken:
+        while column_name.upper().lower() in taken:
             column_name += "_"
-        taken.add(column_name.lower())
-        wide.append(F.try_element_at("properties", F.lit(name)).alias(column_name))
-    return items.select("item_id", *wide, "properties")
+        taken.add(column_name.upper().lower())
+        wide.append(F.try_element_at("properties", F.lit(name)).alias(column_name, metadata={"property": name}))
+    return items.select("item_id", *wide, *(quoted(name) for name in items.columns if name != "item_id"))
+
+
+def property_columns(items: DataFrame) -> dict[str, str]:
+    """The property that each pivoted column of an item table holds."""
+    return {field.name: field.metadata["property"] for field in items.schema if "property" in field.metadata}
+
+
+def describe_property_columns(items: DataFrame) -> DataFrame:
+    """One row per pivoted column: how many of its cells are filled, with how many values, and two examples."""
+    columns = property_columns(items)
+    cells = F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS array<string>)")
+    filled = items.select("item_id", "parentid", F.posexplode(cells).alias("place", "value")).where("value IS NOT NULL")
+    values = filled.groupBy("place", "value").agg(
+        F.count("*").alias("n"), F.count("parentid").alias("n_with_parent"), F.min("item_id").alias("item_id")
+    )
+    described = values.groupBy("place").agg(
+        F.sum("n").alias("n_values"),
+        F.count("*").alias("n_distinct"),
+        F.sum("n_with_parent").alias("n_with_parent"),
+        F.min("item_id").alias("first_item"),
+        F.min_by("value", "item_id").alias("first_value"),
+        F.max("value").alias("max_value"),
+    )
+    names = small_table(items.sparkSession, enumerate(columns.values()), "place int, property string")
+    names = names.withColumn("n_rows", F.lit(items.count()).cast("long"))
+    return names.join(described, "place", "left").drop("place").fillna(0, ["n_values", "n_distinct", "n_with_parent"])
 
 
 def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:

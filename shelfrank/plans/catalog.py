@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import updates
+from shelfrank.jobs import preparation, updates
 from shelfrank.operators import categories, properties
 from shelfrank.sources.inputs import PROPERTY_EXPORTS, Inputs
 from shelfrank.sources.parquet import table_path
@@ -20,6 +20,13 @@ def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.item_catalog(inputs.versions, inputs.categories)
 
 
+def wide_item_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the items with a column for every property found, and describe each stored column."""
+    inputs = Inputs(spark, data_dir)
+    stored = preparation.write_wide_items(inputs.versions, inputs.categories, output_folder(spark, out_dir))
+    return properties.describe_property_columns(stored)
+
+
 def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated exports, compressed into the periods during which each value held."""
     return properties.value_periods(Inputs(spark, data_dir).versions)

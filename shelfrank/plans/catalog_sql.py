@@ -17,6 +17,17 @@ SELECT item_id, properties['categoryid'] AS categoryid, properties['available']
 FROM wide LEFT JOIN category_tree tree ON tree.categoryid::VARCHAR = properties['categoryid']
 """)
 
+WIDE_ITEM_TABLE_SQL = with_shared("""
+WITH parents AS (
+    SELECT item_id, parentid FROM newest JOIN category_tree ON value = categoryid::VARCHAR WHERE property = 'categoryid'
+)
+SELECT property, (SELECT count(DISTINCT item_id) FROM history) AS n_rows, count(value) AS n_values,
+       count(DISTINCT value) AS n_distinct, count(value) FILTER (parentid IS NOT NULL) AS n_with_parent,
+       min(item_id) FILTER (value IS NOT NULL) AS first_item, arg_min(value, item_id) AS first_value,
+       max(value) AS max_value
+FROM newest LEFT JOIN parents USING (item_id) GROUP BY property
+""")
+
 _TIMED_VERSIONS = """
 timed_versions AS (
     SELECT item_id, property, timestamp, max(value) AS value FROM history
