@@ -10,7 +10,7 @@ from shelfrank.functions.events import POSITIVE_EVENTS
 from shelfrank.operators.chunks import USERS_PER_CHUNK, with_chunk
 from shelfrank.operators.features import compact_features, statistics
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.labels import label_by_user, positive_pairs
+from shelfrank.operators.labels import label_candidates, positive_pairs
 from shelfrank.operators.sampling import HOLDOUT_SHARE, holdout_fold
 from shelfrank.schemas import CANDIDATES, FEATURED, ITEM, LABELLED, USER, Side, statistics_file_schema
 from shelfrank.sources.csv_files import read_csv, write_csv
@@ -20,6 +20,8 @@ from shelfrank.sources.parquet import PARQUET_FILES, read_parts, write_table, wr
 from shelfrank.sources.raw import read_interactions
 from shelfrank.sources.scratch import materialize
 
+CHUNKS_FOLDER = "chunks"
+
 
 def user_stats(spark: SparkSession, events_path: str, out_dir: str) -> None:
     """Write each visitor's views, purchases and buy rate as CSV, from a CSV or Parquet log."""
@@ -69,7 +71,7 @@ def build_labels(
     """Mark the featured candidates that their user interacted with, and record the number of positive pairs."""
     positives = materialize(positive_pairs(read_interactions(spark, events_path), positive_events))
     candidates = read_parts(spark, features_dir, FEATURED, pattern)
-    labelled = write_user_parts(label_by_user(candidates, positives), out_dir)
+    labelled = write_user_parts(label_candidates(candidates, positives), out_dir)
     summary = {"positive_events": list(positive_events), "n_positive_pairs": positives.count()}
     record(spark, out_dir, "labels", [summary])
     return labelled
@@ -93,13 +95,18 @@ def write_folds(labelled: DataFrame, out_dir: str, share: float = HOLDOUT_SHARE,
 def chunk_candidates(
     spark: SparkSession, candidates_dir: str, out_dir: str, users_per_chunk: int = USERS_PER_CHUNK
 ) -> DataFrame:
-    """Lay stored lists out in ``chunk=N`` folders of whole users, one file each."""
+    """Lay stored lists out in ``chunks/chunk=N`` folders of whole users, one file each.
+
+    A rerun replaces ``chunks`` and leaves everything else in ``out_dir`` alone.
+    """
     chunked = with_chunk(read_parts(spark, candidates_dir, CANDIDATES.names), users_per_chunk)
-    written = write_table(chunked.repartition("chunk").sortWithinPartitions("chunk", "user_id"), out_dir, ["chunk"])
-    return read_chunks(spark, out_dir) if last_match(spark, join(out_dir, "chunk=*")) else written
+    path = join(out_dir, CHUNKS_FOLDER)
+    written = write_table(chunked.repartition("chunk").sortWithinPartitions("chunk", "user_id"), path, ["chunk"])
+    return read_chunks(spark, out_dir) if last_match(spark, join(path, "chunk=*")) else written
 
 
-def read_chunks(spark: SparkSession, chunks_dir: str, chunks: str = "*") -> DataFrame:
+def read_chunks(spark: SparkSession, out_dir: str, chunks: str = "*") -> DataFrame:
     """The chunks whose number matches a glob pattern. Anything else in the folder is ignored."""
-    reader = spark.read.options(basePath=chunks_dir, pathGlobFilter=PARQUET_FILES)
-    return reader.parquet(join(chunks_dir, f"chunk={chunks}")).withColumn("chunk", F.col("chunk").cast("int"))
+    path = join(out_dir, CHUNKS_FOLDER)
+    reader = spark.read.options(basePath=path, pathGlobFilter=PARQUET_FILES)
+    return reader.parquet(join(path, f"chunk={chunks}")).withColumn("chunk", F.col("chunk").cast("int"))

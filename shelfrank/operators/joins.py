@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from shelfrank.schemas import ITEM, USER
 
 MAX_SALTED_KEYS = 256
 N_SALTS = 1_024
+# The types of the ids and times that tell the rows of a hot key apart.
+_SALT_TYPES = ("bigint", "int", "timestamp", "timestamp_ntz", "date")
+
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -30,7 +35,7 @@ def lookup(
     fact_route = dimension_route = key_hash = F.xxhash64(*keys)
     if origin is not None and not _is_broadcast(dimension) and (hot_keys := _hot_keys(origin, keys)):
         n_salts = F.when(key_hash.isin(hot_keys), N_SALTS).otherwise(1)
-        ids = [name for name, kind in origin.dtypes if kind == "bigint" and name in facts.columns]
+        ids = [name for name, kind in origin.dtypes if kind in _SALT_TYPES and name in facts.columns]
         row_hash = F.xxhash64(*keys, *ids)
         fact_route = key_hash.bitwiseXOR(F.pmod(row_hash, n_salts))
         dimension = dimension.withColumn("_route", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -59,9 +64,13 @@ def _is_broadcast(dimension: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys among those with more rows than a slice."""
-    sizes = estimated_sizes(rows, keys).where(F.col("size") > SLICE_ROWS.of(rows.sparkSession))
-    return [key for (key,) in sizes.orderBy(F.desc("size")).select(F.xxhash64(*keys)).head(MAX_SALTED_KEYS)]
+    """The hashes of the most frequent keys among those with more rows than a slice. A table is sampled once."""
+    known = _known_hot_keys.setdefault(rows, {})
+    if tuple(keys) not in known:
+        sizes = estimated_sizes(rows, keys).where(F.col("size") > SLICE_ROWS.of(rows.sparkSession))
+        hottest = sizes.orderBy(F.desc("size")).select(F.xxhash64(*keys)).head(MAX_SALTED_KEYS)
+        known[tuple(keys)] = [key for (key,) in hottest]
+    return known[tuple(keys)]
 
 
 def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def top_per_user(rows: DataFrame, score: str = "gbm_score", n: int = N_RECOMMEND
 
 
 def servable(candidates: DataFrame, interactions: DataFrame, versions: DataFrame) -> DataFrame:
-    """Leave out what the user has already bought and what is known to be out of stock."""
+    """Leave out of stored candidates what the user has already bought and what is known to be out of stock."""
     sold_out = latest_value(versions, "available").where(F.col("value") == "0").select("item_id")
-    in_stock = lookup(candidates, sold_out, ["item_id"], "left_anti")
+    in_stock = lookup(candidates, sold_out, ["item_id"], "left_anti", origin=candidates)
     return in_stock.join(positive_pairs(interactions, [PURCHASE]), PAIR, "left_anti")

@@ -13,7 +13,7 @@ from shelfrank.schemas import PAIR
 from shelfrank.sources.filesystem import join
 from shelfrank.sources.inputs import EVENT_LOG, Inputs
 from shelfrank.sources.parquet import table_path, write_table
-from shelfrank.sources.scratch import output_folder
+from shelfrank.sources.scratch import materialize, output_folder
 
 
 def _scored(inputs: Inputs) -> DataFrame:
@@ -63,7 +63,8 @@ def recommend_from_saved_models(spark: SparkSession, data_dir: str, out_dir: str
 def servable_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's re-ranked top ten, without what they have bought and what is out of stock."""
     inputs = Inputs(spark, data_dir)
-    candidates = servable(with_features(inputs.candidates, inputs.interactions), inputs.interactions, inputs.versions)
+    candidates = materialize(servable(inputs.candidates, inputs.interactions, inputs.versions))
+    candidates = with_features(candidates, inputs.interactions)
     return top_per_user(with_gbm_score(candidates, inputs.ranker)).select(*PAIR, "rank", "gbm_score")
 
 
@@ -97,7 +98,8 @@ def candidate_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieval_ndcg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """NDCG@10 of the retrieval order, over the users whose whole list is eligible."""
     folder = output_folder(spark, out_dir)
-    return jobs.retrieval_ndcg(spark, store_ranking_rows(Inputs(spark, data_dir), folder), folder)
+    write_table(labelled_lists(Inputs(spark, data_dir)), join(folder, "labelled"))
+    return jobs.retrieval_ndcg(spark, join(folder, "labelled"), folder)
 
 
 def reranker_ndcg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

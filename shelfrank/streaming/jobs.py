@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.events import POSITIVE_EVENTS, buy_rate, utc_day
 from shelfrank.jobs.ingestion import Arrivals, append_arrivals
+from shelfrank.limits import shuffle_partitions
 from shelfrank.operators.features import add_up, event_counts, join_statistics, statistics, to_statistics
-from shelfrank.operators.joins import lookup, union_all
-from shelfrank.operators.labels import label_candidates, positive_events
+from shelfrank.operators.joins import union_all
+from shelfrank.operators.labels import positive_events
 from shelfrank.operators.properties import latest_properties, to_versions
 from shelfrank.operators.scoring import top_per_user, with_gbm_score
 from shelfrank.operators.splits import distinct_ids, to_interactions
 from shelfrank.schemas import CANDIDATES, DELIVERIES, EVENTS, ITEM, PAIR, PROPERTIES, SIDES, USER
+from shelfrank.sources.buckets import Buckets
 from shelfrank.sources.models import load_ranker
 from shelfrank.sources.parquet import read_table
 from shelfrank.sources.raw import read_interactions
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.versioned import VersionedTables
 from shelfrank.streaming.runner import LiveTable, Pace, read_stream, run_stream
 
@@ -51,6 +53,12 @@ def _interaction_stream(spark: SparkSession, events_path: str, pace: Pace) -> Da
     return to_interactions(read_stream(spark, events_path, EVENTS, pace))
 
 
+def _bucketed(fixed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table that every batch is joined to, stored once so that only the batches are ever shuffled."""
+    buckets = Buckets.about(keys, shuffle_partitions(fixed.sparkSession))
+    return buckets.store(scratch_folder(fixed.sparkSession, "fixed"), buckets.arrange(fixed))
+
+
 def stream_event_files(spark: SparkSession, deliveries_path: str, out_dir: str, pace: Pace = Pace()) -> VersionedTables:
     """Put each line of the arriving event files into the ``events`` table or the ``quarantine``, once."""
     tables = VersionedTables(spark, out_dir)
@@ -90,7 +98,7 @@ def stream_candidate_labels(
     spark: SparkSession, events_path: str, candidates_path: str, out_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Turn stored candidates positive as matching events arrive, noting the strongest and the first."""
-    candidates = read_table(spark, candidates_path, CANDIDATES).select(CANDIDATES.names)
+    candidates = _bucketed(read_table(spark, candidates_path, CANDIDATES).select(CANDIDATES.names), PAIR)
 
     def changes(batch: DataFrame) -> DataFrame:
         matches = positive_events(batch).selectExpr(*PAIR, "event AS strongest_event", "timestamp AS first_timestamp")
@@ -128,16 +136,19 @@ def stream_daily_hit_rate(
 ) -> DataFrame:
     """Count, per UTC day and kind of event, how often users touch their stored list and its top ten."""
     candidates = read_table(spark, candidates_path, CANDIDATES).select(CANDIDATES.names)
-    top_tens = materialize(top_per_user(candidates, "score").select(*PAIR))
+    top_tens = materialize(top_per_user(candidates, "score").select(*PAIR, "rank"))
+    lists = _bucketed(candidates.join(top_tens, PAIR, "left").selectExpr(*PAIR, "rank IS NOT NULL AS top_ten"), PAIR)
+    listed_users = _bucketed(distinct_ids(top_tens, USER), [USER.id])
 
     def changes(batch: DataFrame) -> DataFrame:
         timed = positive_events(batch).where("timestamp IS NOT NULL")
         touches = timed.groupBy(utc_day(F.col("timestamp")).alias("day"), "event", *PAIR).count()
-        touches = lookup(touches, distinct_ids(top_tens, USER), [USER.id], "left_semi")
-        marked = label_candidates(label_candidates(touches, candidates, "listed"), top_tens, "top_ten")
-        return marked.groupBy("day", "event").agg(
+        # Before the join by user, even a crawler is down to one row per day and kind of event.
+        by_user = touches.join(lists, PAIR, "left").groupBy("day", "event", USER.id).agg(
             F.sum("count").alias("n_events"),
-            *(F.sum(F.col("count") * F.col(mark)).alias(f"n_{mark}") for mark in ("listed", "top_ten")),
+            F.expr("sum(if(top_ten IS NOT NULL, count, 0)) AS n_listed"),
+            F.expr("sum(if(top_ten, count, 0)) AS n_top_ten"),
         )
+        return add_up(by_user.join(listed_users, USER.id, "left_semi").drop(USER.id), ["day", "event"])
 
     return DAILY_HITS.follow(_interaction_stream(spark, events_path, pace), changes, out_dir, pace)

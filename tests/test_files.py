@@ -137,13 +137,13 @@ def test_chunks_can_be_read_alone_and_a_rerun_leaves_none_stale(spark, odd_dir,
     path = table_path(odd_dir, "candidate_lists")
     lists = spark.read.parquet(path)
     features.chunk_candidates(spark, path, out_dir, users_per_chunk=3)
+    notes = write(Path(out_dir, "notes.txt"), "not a chunk")
     features.chunk_candidates(spark, path, out_dir, users_per_chunk=12)
-    write(Path(out_dir, "notes.txt"), "not a chunk")
-    write(Path(out_dir, "chunk=0/notes.txt"), "not a chunk")
-    assert len(files_by_user(out_dir)) == 3
+    write(Path(out_dir, "chunks/chunk=0/notes.txt"), "not a chunk")
+    assert len(files_by_user(out_dir)) == 3 and Path(notes).exists()
     assert_rows(features.read_chunks(spark, out_dir).drop("chunk"), lists)
     assert_rows(features.read_chunks(spark, out_dir, "[01]").drop("chunk"), first_chunks(lists, 2, 12))
-    first = spark.read.parquet(f"{out_dir}/chunk=0", pathGlobFilter="*.parquet")
+    first = spark.read.parquet(f"{out_dir}/chunks/chunk=0", pathGlobFilter="*.parquet")
     first_users = {row.user_id for row in first.collect()}
     assert sorted(first_users) == sorted({row.user_id for row in lists.collect()})[:12]
 

@@ -1,14 +1,18 @@
 """Properties of the plans that small results alone would not show."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import limits
+from shelfrank.jobs import features
 from shelfrank.jobs.features import merge_features, write_statistics
 from shelfrank.operators.joins import lookup
 from shelfrank.plans.registry import QUERIES
-from shelfrank.schemas import SIDES
-from tests.helpers import assert_rows, files_by_user, largest_partition
+from shelfrank.schemas import SIDES, STATISTICS
+from shelfrank.sources.versioned import VersionedTables
+from tests.helpers import assert_rows, files_by_user, largest_partition, shuffled_columns, stop_at
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 EAGER_SPLITS = {
@@ -60,6 +64,39 @@ def test_adaptive_execution_never_splits_a_user_over_feature_files(
     assert len(files_by_user(out_dir)) > 1
 
 
+def test_a_pair_repeated_at_many_times_is_salted_by_its_time(spark, configured):
+    time = "CAST(timestamp_seconds(id) AS timestamp_ntz) AS timestamp"
+    events = spark.range(8_000).selectExpr("0L AS user_id", "0L AS item_id", time)
+    with configured({**NO_BROADCAST, limits.SLICE_ROWS.key: 100}):
+        assert largest_partition(lookup(events, spark.range(5).toDF("user_id"), ["user_id"], origin=events)) < 3_000
+
+
+def test_a_crawlers_positive_pairs_are_spread_over_the_labelling_tasks(
+    spark, facts, tmp_path, out_dir, configured, monkeypatch
+):
+    lists, log, plans = str(tmp_path / "lists"), str(tmp_path / "log.parquet"), []
+    facts.dropna().limit(50).withColumns(dict.fromkeys(["score", *STATISTICS], F.lit(0.5))).write.parquet(lists)
+    events = facts.selectExpr("0L AS timestamp", "user_id AS visitorid", "'view' AS event", "item_id AS itemid")
+    events.write.parquet(log)
+    stop_at(monkeypatch, features, "write_user_parts", lambda rows, _: plans.append(plan_of(rows)))
+    with configured(NO_BROADCAST):
+        assert features.build_labels(spark, lists, log, out_dir).where("label = 1").count() == 50
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plans[0])
+    assert keys and all("item_id" in key for key in keys)
+
+
+@pytest.mark.parametrize("name", ["stream_candidate_labels", "stream_daily_hit_rate"])
+def test_a_stream_does_not_shuffle_the_fixed_lists(spark, small_dir, configured, monkeypatch, name):
+    def note_shuffles(_self, tables, _note):
+        moved.update(*map(shuffled_columns, tables.values()))
+
+    moved = set()
+    stop_at(monkeypatch, VersionedTables, "append", note_shuffles)
+    with configured(NO_BROADCAST):
+        QUERIES[name](spark, small_dir)
+    assert "item_id" in moved and not {"score", "top_ten"} & moved
+
+
 def test_keys_of_different_types_are_refused(table):
     with pytest.raises(TypeError, match="user_id"):
         lookup(table([], "user_id int"), table([], "user_id long"), ["user_id"])

@@ -1,11 +1,13 @@
 """Stored tables change atomically, repeatably, and without the library removing anything it did not make."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from shelfrank.jobs import updates
+from shelfrank.jobs import ranking, updates
 from shelfrank.plans.registry import QUERIES
 from shelfrank.sources import versioned
 from shelfrank.sources.inputs import Inputs
@@ -69,12 +71,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
-def test_stopped_recommendations_are_not_published(spark, odd_dir, out_dir, monkeypatch):
-    stop_at(monkeypatch, versioned, "publish_json")
-    with pytest.raises(Stopped):
-        QUERIES["recommend_from_saved_models"](spark, odd_dir, out_dir)
-    with pytest.raises(FileNotFoundError):
-        VersionedTables(spark, out_dir).read("recommendations")
+def test_recommendations_are_one_plain_table_that_a_failed_rerun_leaves_whole(spark, odd_dir, out_dir, monkeypatch):
+    recommend = partial(ranking.recommend, spark, odd_dir, odd_dir, table_path(odd_dir, "visitor_events"), out_dir)
+    recommend(n=5)
+    latest = recommend(n=2).collect()
+    monkeypatch.setattr(ranking, "with_gbm_score", lambda rows, _: rows.selectExpr("*", "score / 0 AS gbm_score"))
+    with pytest.raises(PySparkException):
+        recommend(n=3)
+    assert_rows(spark.read.option("recursiveFileLookup", True).parquet(out_dir), latest)
 
 
 def test_merging_an_export_again_changes_no_value(spark, odd_dir, out_dir):
