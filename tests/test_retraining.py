@@ -1,11 +1,13 @@
 """The whole flow, the backtest and the command line."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from shelfrank import cli
+from shelfrank.functions.events import STRONG_EVENTS
 from shelfrank.jobs import features, preparation, ranking, retrieval
 from shelfrank.jobs.backtest import backtest_retraining
 from shelfrank.jobs.retraining import Stages, retrain_end_to_end
@@ -20,7 +22,7 @@ from shelfrank.training.two_tower import TowerSettings
 from tests.helpers import Stopped, assert_rows, stop_at
 
 TOWERS = TowerSettings(dimensions=8, epochs=2, learning_rate=0.1)
-RANKER = RankerSettings(max_rounds=3, negative_share=0.5, min_leaf_rows=2)
+RANKER = RankerSettings(max_rounds=3, max_leaves=4, negative_share=0.5, min_leaf_rows=2)
 
 
 def test_the_flow_skips_finished_stages_after_a_stop(spark, odd_dir, tmp_path, out_dir, monkeypatch):
@@ -29,16 +31,18 @@ def test_the_flow_skips_finished_stages_after_a_stop(spark, odd_dir, tmp_path, o
     for name, rows in exports.items():
         write_csv(rows, f"{raw_dir}/{name}.csv")
 
+    settings = {"towers": TOWERS, "ranker": RANKER, "positive_events": STRONG_EVENTS}
+    retrain = partial(retrain_end_to_end, spark, raw_dir, out_dir, **settings)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, ranking, "save_ranker")
-        retrain_end_to_end(spark, raw_dir, out_dir, towers=TOWERS, ranker=RANKER)
+        retrain()
     for finished in [(preparation, "prepare_data"), (retrieval, "train_two_tower"), (features, "build_labels")]:
         stop_at(monkeypatch, *finished)
-    rows = retrain_end_to_end(spark, raw_dir, out_dir, towers=TOWERS, ranker=RANKER).collect()
+    rows = retrain().collect()
 
     users = {row.user_id for row in inputs.splits.train.collect()} - {None}
     assert_rows([row[:2] for row in rows], [(user, rank) for user in users for rank in range(1, 11)])
-    positives = {row[:2] for row in positive_pairs(inputs.interactions).collect()}
+    positives = {row[:2] for row in positive_pairs(inputs.interactions, STRONG_EVENTS).collect()}
     assert all(row.label == ((row.user_id, row.item_id) in positives) and abs(row.score) <= 1 for row in rows)
     for metric in ("recall_at_50", "retrieval_ndcg", "reranker_ndcg"):
         assert recorded(spark, out_dir, metric)[0]["n_users"]
@@ -71,6 +75,17 @@ def test_the_backtest_trains_only_on_the_past_and_judges_the_next_period(spark,
     assert 0 < next(row.n_users for row in report if row.cutoff_percent == 75) <= returning
 
 
+def test_the_backtest_gives_no_figures_for_a_reranker_it_could_not_train(spark, tmp_path, out_dir):
+    event = "if(hash(id) % 4 = 0, 'transaction', 'view') AS event"
+    log = spark.range(120).selectExpr("id AS timestamp", "id % 6 AS visitorid", event, "id % 19 AS itemid")
+    log.write.parquet(path := str(tmp_path / "log.parquet"))
+    report = backtest_retraining(spark, path, out_dir, [60], 30, towers=TOWERS, positive_events=["transaction"])
+    rows = {row.ranker: row for row in report.collect()}
+    assert rows["reranker"].ndcg is None and rows["reranker"].n_trees is None and rows["retrieval"].ndcg > 0
+    n_bought = log.where("timestamp BETWEEN 36 AND 71 AND event = 'transaction'").count()
+    assert spark.read.parquet(f"{out_dir}/cutoff-60/labelled").where("label = 1").count() == n_bought
+
+
 def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, out_dir, capsys):
     cli.main(["job", "build_candidates", "--model-dir", odd_dir, "--out-dir", out_dir, "--k", "2"])
     assert {row.rank for row in spark.read.parquet(out_dir).collect()} == {1, 2}
