@@ -36,8 +36,9 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.merges = Merges([(_token_bytes(left), _token_bytes(right)) for left, right in pairs])
         self.special_ids = {token["content"].encode(): token["id"] for token in description.get("added_tokens", [])}
-        ids = {_token_bytes(token): id_ for token, id_ in model["vocab"].items() if token.encode() not in self.special_ids}
-        self._ids = pa.array([(self.special_ids if token not in ids else ids)[token] for token in self.merges.tokens], pa.int32())
+        ordinary = {token: id_ for token, id_ in model["vocab"].items() if token.encode() not in self.special_ids}
+        ids = {_token_bytes(token): id_ for token, id_ in ordinary.items()}
+        self._ids = pa.array(map((self.special_ids | ids).__getitem__, self.merges.tokens), pa.int32())
         spellings = {id_: token for token, id_ in [*ids.items(), *self.special_ids.items()]}
         self._spellings = pa.array([spellings.get(id_, b"") for id_ in range(max(spellings) + 2)], pa.large_binary())
 
@@ -94,7 +95,8 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(ids: pa.Array) -> pa.Array:
         return vocabulary.decode(ids)
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(F.coalesce("token_ids", F.array()).cast("array<int>")))
+    token_ids = F.coalesce("token_ids", F.array()).cast("array<int>")
+    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(token_ids))
 
 
 def _token_bytes(spelling: str) -> bytes:
@@ -103,12 +105,13 @@ def _token_bytes(spelling: str) -> bytes:
 
 def _require_plain_byte_level(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
+    special_tokens = description.get("added_tokens", [])
     extras = [
         description.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token.get(key) for token in description.get("added_tokens", []) for key in ("single_word", "lstrip", "rstrip")),
+        *(token.get(key) for token in special_tokens for key in ("single_word", "lstrip", "rstrip")),
     ]
     if model.get("type", "BPE") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only plain byte-level BPE is supported: no normaliser, prefix space, dropout or word marks")

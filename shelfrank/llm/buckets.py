@@ -5,7 +5,7 @@ connect the similar ones. A bucket too heavy for one task is cut into blocks, an
 comparing meet in a tile of their own, so no pair is skipped and no task holds more than two blocks at once.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from shelfrank.functions.arrays import to_numpy, unite
 from shelfrank.llm.documents import bound_batches
 from shelfrank.operators.joins import lookup
 
-# Given whole tiles and the position at which each ends, yields the positions of similar pairs.
-Compare = Callable[[pa.RecordBatch, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
+# The positions of similar members, some at a time.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+# Takes whole tiles, and the position at which each ends.
+Compare = Callable[[pa.RecordBatch, np.ndarray], Pairs]
 
 
 def into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -60,7 +62,8 @@ def link_tiles(tiles: DataFrame, compare: Compare) -> DataFrame:
             linked = nodes != nodes[root]
             yield pa.record_batch({"node": nodes[linked], "other": nodes[root][linked]})
 
-    return tiles.repartition("tile").sortWithinPartitions("tile", F.desc("lead")).mapInArrow(link, "node long, other long")
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("lead"))
+    return in_order.mapInArrow(link, "node long, other long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

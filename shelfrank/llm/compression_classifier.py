@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
+from zstandard import ZstdCompressionDict, ZstdCompressor, ZstdError, train_dictionary
 
 from shelfrank.llm.documents import per_text
 from shelfrank.llm.labelled import Calibration, Sample, SampleBound, labelled_sample
@@ -35,7 +35,7 @@ class Dictionaries(NamedTuple):
         return (bad - good) / np.fromiter((max(len(text), 1) for text in encoded), np.int64)
 
     def _sizes(self, dictionary: bytes, texts: list[bytes]) -> np.ndarray:
-        compressor = zstandard.ZstdCompressor(self.level, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        compressor = ZstdCompressor(self.level, ZstdCompressionDict(dictionary), write_dict_id=False)
         return np.fromiter((len(compressor.compress(text)) for text in texts), np.int64)
 
 
@@ -74,7 +74,7 @@ def score_by_compression(docs: DataFrame, classifier: CompressionClassifier) ->
 def _dictionary(texts: pa.Array, settings: CompressionSettings) -> bytes:
     samples = [text for text in texts.unique().cast(pa.large_binary()).to_pylist() if text]
     try:
-        return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=200, d=6, level=settings.level).as_bytes()
-    except zstandard.ZstdError:
+        return train_dictionary(settings.dictionary_bytes, samples, k=200, d=6, level=settings.level).as_bytes()
+    except ZstdError:
         # Too little text to choose from: all of it is the dictionary.
         return b"\n".join(samples)[-settings.dictionary_bytes :]

@@ -68,7 +68,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     similarity 0.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id")).alias("closest")
-    by_item = _matches(docs, benchmark, settings).groupBy(*ROW_KEY, "item_id").agg(F.max("similarity").alias("similarity"))
+    matches = _matches(docs, benchmark, settings)
+    by_item = matches.groupBy(*ROW_KEY, "item_id").agg(F.max("similarity").alias("similarity"))
     found = materialize(by_item.groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), closest))
     results = {
         "contaminated": F.col("n_items").isNotNull(),
@@ -138,7 +139,8 @@ class SeedTable:
         seeds, owners = gram_hashes(words.hashes, n)[starts[rarest_first[rare]]], owners[rare]
 
         distinct, self.n_holders = np.unique(seeds, return_counts=True)
-        self.seeds, self.first_holders, self.holders = pd.Index(distinct), run_starts(self.n_holders), owners[np.argsort(seeds)]
+        self.seeds = pd.Index(distinct)
+        self.holders, self.first_holders = owners[np.argsort(seeds)], run_starts(self.n_holders)
         self.needed_hits = np.minimum(np.bincount(owners, minlength=len(items)), settings.min_seeds)
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -152,14 +154,21 @@ class SeedTable:
 
         texts, items, scores, starts, ends = np.array(found, np.int64).reshape(-1, 5).T
         continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
-        origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (words.text_starts[texts], starts, ends))
-        columns = {name: docs[name].take(texts) for name in ("doc_id", *ROW_KEY)}
-        columns |= {"item_id": self.item_ids.take(items), "score": scores}
-        columns |= {"similarity": scores / (MATCH * self.item_sizes[items]), "start": starts - origins, "end": ends - origins}
-        return pa.record_batch(columns)
+        offsets = np.stack([words.text_starts[texts], starts, ends])
+        origins, starts, ends = offsets - np.searchsorted(continuations, offsets)
+        return pa.record_batch(
+            {
+                **{name: docs[name].take(texts) for name in ("doc_id", *ROW_KEY)},
+                "item_id": self.item_ids.take(items),
+                "score": scores,
+                "similarity": scores / (MATCH * self.item_sizes[items]),
+                "start": starts - origins,
+                "end": ends - origins,
+            }
+        )
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, first word, end) of every stretch with enough hits, wide enough for any alignment through them."""
+        """(text, item, first word, end) of each stretch with enough hits, wide enough for any alignment."""
         seeds = self.seeds.get_indexer(gram_hashes(words.hashes, self.settings.seed_words))
         places = np.flatnonzero((seeds >= 0) & (words.remaining() >= self.settings.seed_words))
         fan_out = self.n_holders[seeds[places]]
@@ -170,13 +179,14 @@ class SeedTable:
 
         # An alignment that scores at all spans fewer words than this.
         reach = self.item_sizes[items] * (1 + MATCH // -GAP)
-        apart = (np.diff(items, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0) | (np.diff(places, prepend=0) > reach)
-        firsts = np.flatnonzero(apart)
+        other_pair = (np.diff(items, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
+        firsts = np.flatnonzero(other_pair | (np.diff(places, prepend=0) > reach))
         n_hits = np.diff(firsts, append=len(places))
         enough = n_hits >= self.needed_hits[items[firsts]]
         firsts, lasts = firsts[enough], (firsts + n_hits - 1)[enough]
         starts = np.maximum(places - reach, (text_ends - words.counts)[texts])
-        return zip(texts[firsts], items[firsts], starts[firsts], np.minimum(places + reach, text_ends[texts])[lasts], strict=True)
+        ends = np.minimum(places + reach, text_ends[texts])
+        return zip(texts[firsts], items[firsts], starts[firsts], ends[lasts], strict=True)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_numpy
@@ -42,11 +42,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sam
     chosen = present.withColumn("draw", draw(bound.seed, "sample", "doc_id")).orderBy("draw").limit(bound.max_rows)
     with scratch_scope():
         rows = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(materialize(chosen)), "doc_id")
-        rows = materialize(rows.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")}).distinct())
+        rows = materialize(rows.distinct().withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")}))
         order = ["draw", "digest"]
-        sizes = rows.where(F.col("size") <= bound.max_bytes).select(*order, "size").orderBy(*order).limit(bound.max_rows)
-        fitting = sizes.withColumn("total", F.sum("size").over(Window.partitionBy(F.col("size") < 0).orderBy(*order)))
-        fitting = fitting.where(F.col("total") <= bound.max_bytes)
+        sizes = rows.where(F.col("size") <= bound.max_bytes).select(*order, "size")
+        sizes = sizes.orderBy(*order).limit(bound.max_rows).toArrow()
+        fitting = docs.sparkSession.createDataFrame(sizes.filter(np.cumsum(sizes["size"]) <= bound.max_bytes))
         table = rows.join(F.broadcast(fitting), order, "left_semi").toArrow()
     table = table.sort_by([(name, "ascending") for name in order])
     return Sample(table["text"].combine_chunks(), to_numpy(table["label"]) == 1, to_numpy(table["digest"]) % N_FOLDS)

@@ -44,18 +44,21 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     )
 
     def closest(bigrams: Column) -> Column:
-        def reaches(shared: Column, template: Column) -> Column:
+        def dice(shared: Column, template: Column) -> Column:
             return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
 
+        def within_size_bounds(template: Column) -> Column:
+            return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= min_dice
+
         def match(template: Column) -> Column:
-            dice = reaches(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-            return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            return F.struct((-dice(shared, template)).alias("negated_dice"), template["license"].alias("license"))
 
-        sized = F.filter(table, lambda other: reaches(F.least(F.size(bigrams), F.size(other["bigrams"])), other) >= min_dice)
-        return F.array_min(F.transform(sized, match))
+        return F.array_min(F.transform(F.filter(table, within_size_bounds), match))
 
     cued = F.filter(F.transform(_passages(F.col("text")), _words), lambda words: F.arrays_overlap(words, cues))
-    matches = F.filter(F.transform(F.transform(cued, _bigrams), closest), lambda best: -best["negated_dice"] >= min_dice)
+    candidates = F.transform(F.transform(cued, _bigrams), closest)
+    matches = F.filter(candidates, lambda best: -best["negated_dice"] >= min_dice)
     matches = F.when(F.arrays_overlap(_words(F.col("text")), cues), matches).otherwise(F.array())
     found = docs.select(packed(docs), text_of().alias("text")).select("row", matches.alias("matches"))
     best = F.array_min("matches")

@@ -48,7 +48,8 @@ class Merges:
         tokens, owners = self.propose(words)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
         failing = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-        exact = [known.get(word) or known.setdefault(word, self.merge(word)) for word in words.take(failing).to_pylist()]
+        misses = words.take(failing).to_pylist()
+        exact = [known.get(word) or known.setdefault(word, self.merge(word)) for word in misses]
         proposed = to_lists(tokens, np.bincount(owners, minlength=len(words)))
         source = np.arange(len(words))
         source[failing] = len(words) + np.arange(len(failing))

@@ -6,7 +6,6 @@ of their bucket inside tasks, so no link between colliding sets is lost.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import run_starts, spans, to_numpy
 from shelfrank.limits import Limit
-from shelfrank.llm.buckets import into_tiles, link_tiles
+from shelfrank.llm.buckets import Pairs, into_tiles, link_tiles
 from shelfrank.llm.words import GOLDEN, mix
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
@@ -55,7 +54,8 @@ class Banding(NamedTuple):
         factors = (mix(np.arange(1, math.prod(self) + 1, dtype=np.uint64) * GOLDEN) >> 32).astype(np.uint32) | 1
         keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(sizes), 1))
         for row in factors.reshape(self.rows, self.bands):
-            keys = mix(keys * GOLDEN + np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in row]))
+            minima = np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in row])
+            keys = mix(keys * GOLDEN + minima)
         return keys.view(np.int64)
 
 
@@ -81,16 +81,16 @@ def verified_links(members: DataFrame, shingles: DataFrame, min_jaccard: float)
     pairs = lookup(pairs.join(shingles, "node"), shingles.selectExpr("node AS pivot", "hashes AS others"), ["pivot"])
     shared = F.size(F.array_intersect("hashes", "others"))
     jaccard = shared / (F.size("hashes") + F.size("others") - shared)
-    verdicts = materialize(pairs.select("node", "pivot", (jaccard >= min_jaccard).alias("similar"), F.size("hashes").alias("size")))
+    weight = F.ceil(F.size("hashes") / _SHINGLES_PER_SET).alias("weight")
+    verdicts = materialize(pairs.select("node", "pivot", (jaccard >= min_jaccard).alias("similar"), weight))
 
-    weight = F.ceil(F.col("size") / _SHINGLES_PER_SET).alias("weight")
-    unsettled = members.join(verdicts, ["node", "pivot"]).select("bucket", "node", (~F.col("similar")).alias("lead"), weight)
+    unsettled = members.join(verdicts, ["node", "pivot"]).selectExpr("bucket", "node", "NOT similar AS lead", "weight")
     tiles = lookup(into_tiles(materialize(unsettled), BLOCK_SETS.of(members.sparkSession)), shingles, ["node"])
     other_links = link_tiles(tiles, partial(_similar_pairs, min_jaccard=min_jaccard))
     return verdicts.where("similar").select("node", "pivot").union(other_links)
 
 
-def _similar_pairs(members: pa.RecordBatch, ends: np.ndarray, min_jaccard: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _similar_pairs(members: pa.RecordBatch, ends: np.ndarray, min_jaccard: float) -> Pairs:
     """Count the shingles that a tile's leads share with all its members, as a product of incidence matrices."""
     is_lead, all_sizes = to_numpy(members["lead"]), to_numpy(members["hashes"].value_lengths())
     for start, end in zip([0, *ends[:-1]], ends, strict=True):
@@ -98,7 +98,8 @@ def _similar_pairs(members: pa.RecordBatch, ends: np.ndarray, min_jaccard: float
         hashes = to_numpy(members["hashes"][start:end].flatten())
         _, columns, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
         is_common = n_holders > 1
-        rows, columns = np.repeat(np.arange(len(sizes)), sizes), np.where(is_common, np.cumsum(is_common) - 1, -1)[columns]
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        columns = np.where(is_common, np.cumsum(is_common) - 1, -1)[columns]
         shared = np.zeros((n_leads, len(sizes)))
         for span in spans(is_common.sum(), _MATRIX_COLUMNS):
             inside = (columns >= span.start) & (columns < span.stop)

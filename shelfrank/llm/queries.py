@@ -138,5 +138,6 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the base rules and the n-gram model keep it."""
-    judged = judge_quality(read_input(spark, data_dir, "documents").select("doc_id", "text"), quality_model(spark, data_dir))
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    judged = judge_quality(docs, quality_model(spark, data_dir))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "probability")

@@ -6,7 +6,6 @@ filed under its segments and looks up the small Hamming ball around each; the ma
 all 64 bits. The search is exact, and equal fingerprints take part in it only once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -19,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from shelfrank.functions.arrays import run_starts, to_numpy
 from shelfrank.limits import Limit
-from shelfrank.llm.buckets import into_tiles, link_tiles
+from shelfrank.llm.buckets import Pairs, into_tiles, link_tiles
 from shelfrank.llm.documents import ROW_KEY, packed, per_text, row_key, unpacked
 from shelfrank.llm.words import Words
 from shelfrank.operators.components import component_roots
@@ -58,8 +57,8 @@ def simhash_components(docs: DataFrame, settings: SimHashSettings = SimHashSetti
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Keep exactly one row of each component: that with the smallest id, and one only if it is repeated."""
     firsts = _grouped(docs, settings).where("doc_id <=> component_id")
-    keepers = firsts.groupBy("root").agg(F.min("doc").alias("doc"), F.min("variant").alias("variant"), F.count("*").alias("n"))
-    keepers = materialize(keepers)
+    smallest_key = (F.min(name).alias(name) for name in ROW_KEY)
+    keepers = materialize(firsts.groupBy("root").agg(*smallest_key, F.count("*").alias("n")))
     kept = docs.select(packed(docs), *row_key()).join(keepers, ROW_KEY, "left_semi")
     if not keepers.where("n > 1").isEmpty():
         kept = top_rows(kept, ROW_KEY, [F.xxhash64(F.col("row").cast("string"))], 1)
@@ -131,7 +130,7 @@ def _ball_probes(settings: SimHashSettings) -> Column:
     return F.expr(f"array({', '.join(probes)})")
 
 
-def _near_pairs(members: pa.RecordBatch, ends: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _near_pairs(members: pa.RecordBatch, ends: np.ndarray, max_distance: int) -> Pairs:
     """Compare the leads of all tiles at once with the member one place on, then two places on, and so forth."""
     nodes, tile_ends = to_numpy(members["node"]).view(np.uint64), np.repeat(ends, np.diff(ends, prepend=0))
     leads, gap = np.flatnonzero(to_numpy(members["lead"])), 1

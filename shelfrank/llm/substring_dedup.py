@@ -78,22 +78,26 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     sketches = materialize(map_texts(texts, sketcher, SKETCHES))
 
     paragraphs = sketches.select(*ROW_KEY, F.inline("paragraphs"))
-    distinct = paragraphs.groupBy("digest", "bands").agg(F.count("*").alias("copies"), F.min(F.struct(*_RANGE)).alias("first"))
+    first = F.min(F.struct(*_RANGE)).alias("first")
+    distinct = paragraphs.groupBy("digest", "bands").agg(F.count("*").alias("copies"), first)
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(collisions(distinct))
     stretches = materialize(_shared_stretches(sketches.select(*ROW_KEY, F.inline("stretches"))))
 
-    wanted_paragraphs = distinct.join(members, "node", "left_semi").selectExpr("first.*", "node AS key", f"{settings.shingle_words} AS width")
-    wanted_stretches = stretches.where("NOT alike").selectExpr(*_RANGE, "anchor AS key", f"{settings.min_words} AS width")
-    excerpts = _excerpts(texts, wanted_paragraphs.unionByName(wanted_stretches))
-    shingles = excerpts.where(F.col("width") == settings.shingle_words).selectExpr("key AS node", "array_distinct(hashes) AS hashes")
+    is_paragraph, colliding = F.col("width") == settings.shingle_words, distinct.join(members, "node", "left_semi")
+    wanted = [
+        colliding.selectExpr("first.*", "node AS key", f"{settings.shingle_words} AS width"),
+        stretches.where("NOT alike").selectExpr(*_RANGE, "anchor AS key", f"{settings.min_words} AS width"),
+    ]
+    excerpts = _excerpts(texts, union_all(wanted))
+    shingles = excerpts.where(is_paragraph).selectExpr("key AS node", "array_distinct(hashes) AS hashes")
 
     roots = component_roots(verified_links(members, shingles, settings.min_jaccard))
     return union_all(
         [
             _later_paragraphs(paragraphs, distinct, roots),
             stretches.where("alike AND doc > first_doc").select(*_RANGE),
-            _later_windows(excerpts.where(F.col("width") == settings.min_words), settings.min_words),
+            _later_windows(excerpts.where(~is_paragraph), settings.min_words),
         ]
     )
 
@@ -116,7 +120,9 @@ def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, roots: DataFra
 def _shared_stretches(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor several documents hold. If all of those are ``alike``, no closer look is needed."""
     holders = stretches.groupBy("anchor").agg(
-        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), (F.min("digest") == F.max("digest")).alias("alike")
+        F.min("doc").alias("first_doc"),
+        F.max("doc").alias("last_doc"),
+        (F.min("digest") == F.max("digest")).alias("alike"),
     )
     return lookup(stretches.drop("digest"), holders.where("first_doc < last_doc").drop("last_doc"), ["anchor"])
 

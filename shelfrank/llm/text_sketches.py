@@ -3,6 +3,8 @@
 Ranges are ``start`` and ``end`` in words of their own text, counted from 0, with the end excluded.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
@@ -23,8 +25,10 @@ CUTS = "text string, n_removed_words long, removed_spans array<struct<start: lon
 def sketch(docs: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding) -> pa.RecordBatch:
     """Each text's long ``paragraphs`` with their band keys, and its ``stretches`` with their anchors."""
     words = Words(docs["text"])
-    sketches = {"paragraphs": _paragraphs(words, min_words, shingle_words, banding), "stretches": _stretches(words, min_words)}
-    return pa.record_batch({name: docs[name] for name in ROW_KEY} | sketches)
+    columns = {name: docs[name] for name in ROW_KEY}
+    columns["paragraphs"] = _paragraphs(words, min_words, shingle_words, banding)
+    columns["stretches"] = _stretches(words, min_words)
+    return pa.record_batch(columns)
 
 
 def _paragraphs(words: Words, min_words: int, shingle_words: int, banding: Banding) -> pa.ListArray:
@@ -57,7 +61,9 @@ def _stretches(words: Words, min_words: int) -> pa.ListArray:
     return _ranges_by_text(words, starts, starts + n_windows + min_words - 1, **hashes)
 
 
-def _ranges_by_text(words: Words, starts: np.ndarray, ends: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+def _ranges_by_text(
+    words: Words, starts: np.ndarray, ends: np.ndarray, **fields: np.ndarray | pa.Array
+) -> pa.ListArray:
     texts = np.searchsorted(np.cumsum(words.counts), starts, "right")
     origins = run_starts(words.counts)[texts]
     columns = {"start": (starts - origins).astype(np.int32), "end": (ends - origins).astype(np.int32), **fields}
@@ -82,25 +88,31 @@ def excerpt(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def cut(texts: pa.Array, ranges: pa.ListArray) -> pa.StructArray:
-    """Each text without the words of its ranges, which may overlap, and the character spans that went.
-
-    Of the white space before and after a cut, that with more line breaks stays; at either end of a text, none does.
-    """
+    """Each text without the words of its ranges, which may overlap, and the character spans that went."""
     words, flat = Words(texts), ranges.flatten()
-    origins = np.repeat(run_starts(words.counts), to_numpy(ranges.value_lengths()))
-    opened, closed = (np.bincount(origins + to_numpy(flat.field(name)), minlength=len(words.starts) + 1) for name in ("start", "end"))
-    is_removed, results = np.cumsum(opened - closed)[:-1] > 0, []
-    text_ends = np.append(words.text_starts[1:], len(words.data)) - 1
-    for first, count, position, text_end in zip(run_starts(words.counts), words.counts, words.text_starts, text_ends, strict=True):
-        removed, starts, ends = (column[first : first + count] for column in (is_removed, words.starts, words.ends))
-        kept, spans, n_chars = [], [], 0
-        for start, end in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2):
-            marks = [position, ends[start - 1] if start else position, starts[start], ends[end - 1]]
-            marks.append(position := starts[end] if end < count else text_end)
-            stays, before, goes, after = (words.data[a:b].decode() for a, b in zip(marks, marks[1:], strict=False))
-            kept += [stays, max(before, after, key=lambda gap: gap.count("\n")) if start and end < count else ""]
-            spans.append((n_chars := n_chars + len(stays) + len(before), n_chars + len(goes)))
-            n_chars += len(goes) + len(after)
-        results.append(("".join(kept) + words.data[position:text_end].decode(), removed.sum(), spans))
-    span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array(results, pa.struct({"text": pa.string(), "n_removed_words": pa.int64(), "removed_spans": pa.list_(span_type)}))
+    firsts, depth = run_starts(words.counts), np.zeros(len(words.starts) + 1, np.int64)
+    origins = np.repeat(firsts, to_numpy(ranges.value_lengths()))
+    np.add.at(depth, origins + to_numpy(flat.field("start")), 1)
+    np.add.at(depth, origins + to_numpy(flat.field("end")), -1)
+    is_removed, results = np.cumsum(depth) > 0, []
+    for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
+        own, origin = slice(firsts[row], firsts[row] + words.counts[row]), words.text_starts[row]
+        kept, spans = _without(text, is_removed[own], words.starts[own] - origin, words.ends[own] - origin)
+        results.append((kept, is_removed[own].sum(), spans))
+    spans_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    return pa.array(results, pa.struct({"text": pa.utf8(), "n_removed_words": pa.int64(), "removed_spans": spans_type}))
+
+
+def _without(text: bytes, removed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[str, list[tuple]]:
+    """Of the white space before and after a cut, that with more line breaks stays; at either end, none does."""
+    kept, spans, position, n_chars = [], [], 0, 0
+    for first, end in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2):
+        gap_start, gap_end = ends[first - 1] if first else 0, starts[end] if end < len(starts) else len(text)
+        marks = position, gap_start, starts[first], ends[end - 1], gap_end
+        stays, before, goes, after = (text[start:stop].decode() for start, stop in pairwise(marks))
+        is_inner = first > 0 and end < len(starts)
+        kept += [stays, max(before, after, key=lambda gap: gap.count("\n")) if is_inner else ""]
+        span_start = n_chars + len(stays) + len(before)
+        spans.append((span_start, span_start + len(goes)))
+        position, n_chars = gap_end, span_start + len(goes) + len(after)
+    return "".join(kept) + text[position:].decode(), spans

@@ -121,7 +121,8 @@ def _possible_rules(index: RuleIndex) -> Column:
     lengths = F.filter(F.lit(index.path_lengths).cast("array<int>"), lambda n: n <= F.length("path"))
 
     def rule(n_labels: Column, length: Column) -> Column:
-        return F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels), F.left("path", length))
+        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+        return F.concat(suffix, F.left("path", length))
 
     return F.flatten(F.transform(labels, lambda n_labels: F.transform(lengths, partial(rule, n_labels))))
 

@@ -95,7 +95,8 @@ def write_archives(pages: DataFrame, out_dir: str | None = None, min_revisit_byt
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each revisit its ``original``, and each response its payload. Only digests are grouped."""
     payload, page_id = F.encode(text_of("html"), "UTF-8"), F.col("page_id").cast("long")
-    page = F.struct(F.coalesce(page_id, F.lit(NULL_ID)).alias("rank"), page_id.alias("id"), F.col("url").cast("string").alias("url"))
+    rank, url = F.coalesce(page_id, F.lit(NULL_ID)), F.col("url").cast("string")
+    page = F.struct(rank.alias("rank"), page_id.alias("id"), F.make_valid_utf8(url).alias("url"))
     rows = pages.select(page.alias("page"), payload.alias("payload")).withColumns(
         {"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload")}
     )
@@ -183,7 +184,8 @@ def _normalise_file(source: str, folder: str, level: int) -> int:
 
 def _inflated(raw: pa.NativeFile) -> BinaryIO:
     stream = io.BufferedReader(raw, PIECE_BYTES)
-    return io.BufferedReader(gzip.GzipFile(fileobj=stream), PIECE_BYTES) if stream.peek(2)[:2] == _GZIP_MAGIC else stream
+    is_gzip = stream.peek(2).startswith(_GZIP_MAGIC)
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), PIECE_BYTES) if is_gzip else stream
 
 
 def _identity(fields: dict[str, str]) -> dict[str, str | None]:
@@ -207,7 +209,8 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for path, entries in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("archive")):
+        wanted = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for path, entries in groupby(wanted, itemgetter("archive")):
             with io.BufferedReader(open_file(path), PIECE_BYTES) as archive:
                 for entry in entries:
                     archive.seek(entry["offset"])

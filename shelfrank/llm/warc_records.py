@@ -40,7 +40,8 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 def parse_fields(head: bytes) -> dict[str, str]:
     """The fields after the first line of a WARC or HTTP header; folded lines are joined."""
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")[1:]
-    return {name.lower(): value.strip(" \t\r") for name, colon, value in (line.partition(":") for line in lines) if colon}
+    parts = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t\r") for name, colon, value in parts if colon}
 
 
 def read_head(stream: BinaryIO) -> Head | None:
