@@ -34,7 +34,8 @@ def into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
         F.ceil(F.sum(weight * lead.cast("int")) / block_weight).alias("lead_blocks"),
         F.ceil(F.sum(weight * (~lead).cast("int")) / block_weight).alias("other_blocks"),
     )
-    placed = lookup(members.drop("weight"), layouts.where("size > 1 AND lead_blocks > 0").drop("size"), ["bucket"])
+    layouts = layouts.where("size > 1 AND lead_blocks > 0").drop("size")
+    placed = lookup(members.drop("weight"), layouts, ["bucket"], origin=members)
     block = F.expr("if(lead, pmod(xxhash64(node), lead_blocks), lead_blocks + pmod(xxhash64(node), other_blocks))")
     partners = F.expr("sequence(0L, lead_blocks + if(lead, other_blocks, 0) - 1)")
     # Leads also meet each other in any tile with a later block, so only the last block needs a tile alone.

@@ -1,7 +1,7 @@
 """Linking similar shingle sets: MinHash bands find candidates, and their exact Jaccard similarity decides.
 
 The sets that collide in a band are not joined pair by pair. Each is first verified against its bucket's pivot,
-which settles a group of near copies of any size in linear work. Those that fail are then compared with the rest
+which settles close copies of it in linear work, however many. Those that fail are then compared with the rest
 of their bucket inside tasks, so no link between colliding sets is lost.
 """
 
@@ -68,7 +68,7 @@ def collisions(sets: DataFrame) -> DataFrame:
     entries = sets.select("node", "copies", F.explode("bands").alias("band"))
     precedence = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
     buckets = entries.groupBy("band").agg(F.count("*").alias("size"))
-    colliding = materialize(lookup(entries, buckets.where("size > 1"), ["band"], "left_semi"))
+    colliding = materialize(lookup(entries, buckets.where("size > 1"), ["band"], "left_semi", origin=entries))
     named = colliding.groupBy("band").agg(
         F.bit_xor(F.xxhash64("node")).alias("bucket"), F.max_by("node", precedence).alias("pivot")
     )
@@ -78,7 +78,8 @@ def collisions(sets: DataFrame) -> DataFrame:
 def verified_links(members: DataFrame, shingles: DataFrame, min_jaccard: float) -> DataFrame:
     """Links that connect all similar sets of each bucket. ``shingles`` has each ``node``'s distinct ``hashes``."""
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    pairs = lookup(pairs.join(shingles, "node"), shingles.selectExpr("node AS pivot", "hashes AS others"), ["pivot"])
+    pivots = shingles.selectExpr("node AS pivot", "hashes AS others")
+    pairs = lookup(pairs.join(shingles, "node"), pivots, ["pivot"], origin=members)
     shared = F.size(F.array_intersect("hashes", "others"))
     jaccard = shared / (F.size("hashes") + F.size("others") - shared)
     weight = F.ceil(F.size("hashes") / _SHINGLES_PER_SET).alias("weight")

@@ -5,8 +5,9 @@ but the first of each connected component go. A passage pasted into the middle o
 resembles no whole paragraph. So every sliding window of ``min_words`` words is sketched as well, and goes if a
 document with a smaller id holds the same words.
 
-Texts are read three times: to sketch them, to fetch the shingles of what collided, and to cut. Equal paragraphs
-and windows are aggregated before any join, so a passage that a third of the corpus shares is no hot key.
+Texts are read three times: to sketch them, to fetch the shingles of what collided, and to cut. The holders
+of a paragraph or window are only ever reduced to their first, which a salted join hands back to them, so even
+a passage that a third of the corpus shares is spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -113,7 +114,7 @@ def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, roots: DataFra
     repeated = distinct.join(linked, "node", "left").where("root IS NOT NULL OR copies > 1")
     repeated = materialize(repeated.selectExpr("node", "digest", "first", "coalesce(root, node) AS root"))
     keepers = lookup(repeated, repeated.groupBy("root").agg(F.min("first").alias("keeper")), ["root"], origin=repeated)
-    placed = lookup(paragraphs.select(*_RANGE, "digest"), keepers.select("digest", "keeper"), ["digest"])
+    placed = lookup(paragraphs.drop("bands"), keepers.select("digest", "keeper"), ["digest"], origin=paragraphs)
     return placed.where(F.struct(*_RANGE) != F.col("keeper")).select(*_RANGE)
 
 
@@ -124,7 +125,7 @@ def _shared_stretches(stretches: DataFrame) -> DataFrame:
         F.max("doc").alias("last_doc"),
         (F.min("digest") == F.max("digest")).alias("alike"),
     )
-    return lookup(stretches.drop("digest"), holders.where("first_doc < last_doc").drop("last_doc"), ["anchor"])
+    return lookup(stretches.drop("digest"), holders.where("first_doc < last_doc"), ["anchor"], origin=stretches)
 
 
 def _later_windows(excerpts: DataFrame, width: int) -> DataFrame:
@@ -132,5 +133,5 @@ def _later_windows(excerpts: DataFrame, width: int) -> DataFrame:
     windows = excerpts.select(*ROW_KEY, "key", "start", F.posexplode("hashes").alias("place", "hash"))
     windows = windows.selectExpr(*ROW_KEY, "key", "hash", "start + place AS start")
     holders = windows.groupBy("key", "hash").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    later = lookup(windows, holders.where("first_doc < last_doc"), ["key", "hash"]).where("doc > first_doc")
-    return later.selectExpr(*ROW_KEY, "start", f"start + {width} AS end")
+    shared = lookup(windows, holders.where("first_doc < last_doc"), ["key", "hash"], origin=windows)
+    return shared.where("doc > first_doc").selectExpr(*ROW_KEY, "start", f"start + {width} AS end")

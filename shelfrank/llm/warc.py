@@ -102,14 +102,15 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     narrow = materialize(rows.drop("payload"))
     firsts = narrow.groupBy("sha1").agg(F.min("page").alias("original"), F.count("*").alias("n"))
-    firsts = materialize(firsts.where("n > 1").drop("n"))
-    repeated = materialize(number_copies(lookup(narrow, firsts, ["sha1"], origin=narrow)))
-    is_revisit = (F.col("size") >= min_revisit_bytes) & F.expr("page != original OR copy > 0")
+    repeated = materialize(number_copies(lookup(narrow, firsts.where("n > 1").drop("n"), ["sha1"], origin=narrow)))
+    is_original = F.expr("page = original AND copy = 0")
+    is_revisit = (F.col("size") >= min_revisit_bytes) & ~is_original
 
-    # Each task passes on one copy of a repeated payload, so a page with a billion copies is no hot key.
-    payloads = lookup(rows.select("sha1", "payload"), firsts, ["sha1"], "left_semi").dropDuplicates(["sha1"])
+    # Payloads are matched by page and not by digest alone, so one with a billion copies is no hot key.
+    key = ["sha1", "page"]
+    payloads = rows.join(repeated.where(is_original), key, "left_semi").select("sha1", "payload").distinct()
     responses = lookup(repeated.where(~is_revisit).drop("original"), payloads, ["sha1"])
-    return union_all([lookup(rows, firsts, ["sha1"], "left_anti"), responses, repeated.where(is_revisit)])
+    return union_all([rows.join(repeated, key, "left_anti"), responses, repeated.where(is_revisit)])
 
 
 def _record_id(page: dict, sha1: bytes, copy: int) -> str:

@@ -60,7 +60,8 @@ def test_cases_worked_by_hand(documents):
         (6, edited(paragraph, 20, 60, mark="y")): edited(paragraph, 20, 60, mark="y"),
         (7, f"{own}\nbetween\n{own}\n"): f"{own}\nbetween",
         (7, "same id, other text"): "same id, other text",
-        (None, f" {passage} tail"): "tail",
+        (None, f" {passage} {prose(30, 6)}"): prose(30, 6),
+        (None, f"{passage} nearly-the-same-paragraph"): "",
         (8, None): None,
         (9, ""): "",
     }
