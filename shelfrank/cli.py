@@ -79,7 +79,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     parser.add_argument("--" + name.replace("_", "-"), **options)
 
 
-def _add_command(commands: Any, function: Callable) -> None:
+def add_command(commands: Any, function: Callable) -> None:
     description = inspect.getdoc(function)
     summary = description.splitlines()[0].replace("%", "%%")
     parser = commands.add_parser(function.__name__, help=summary, description=description)
@@ -103,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
         for function in functions:
-            _add_command(commands, function)
+            add_command(commands, function)
     return parser
 
 
@@ -114,8 +114,8 @@ def _argument(parameter: inspect.Parameter, given: dict[str, Any]) -> Any:
     return dataclasses.replace(parameter.default, **{name: given[f"{parameter.name}.{name}"] for name in names})
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    given = (parser or build_parser()).parse_args(argv)
     arguments = {parameter.name: _argument(parameter, vars(given)) for parameter in _parameters(given.function)}
     result = given.function(create_session(), **arguments)
     if isinstance(result, DataFrame):
