@@ -39,10 +39,10 @@ _WORD_BYTES = bytes(value >= 0x80 or bytes([value]).isalnum() for value in range
 class LeakSettings:
     """When a passage counts as a copy of an item.
 
-    An n-gram is a seed if its words' frequencies multiply to ``max_seed_rate`` or less, or if it is in the rarer
-    half of its item. A passage is aligned once it holds ``min_seeds`` hits, or as many as a short item can give.
-    It is a copy if it scores ``min_similarity`` of what the whole item would, or as much as ``min_run_words``
-    equal words do, which catches excerpts of long items.
+    An n-gram's rate of chance hits is the product of its words' frequencies and its uses in the benchmark. It is a
+    seed if that is ``max_seed_rate`` or less, or if it is in the rarer half of its item. A passage is aligned once
+    it holds ``min_seeds`` hits, or as many as a short item can give. It is a copy if it scores ``min_similarity``
+    of what the whole item would, or as much as ``min_run_words`` equal words do, which catches excerpts.
     """
 
     seed_words: int = 3
@@ -132,11 +132,14 @@ class SeedTable:
 
         vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         starts = np.flatnonzero(words.remaining() >= n)
+        grams = gram_hashes(words.hashes, n)[starts]
+        _, kinds, n_uses = np.unique(grams, return_inverse=True, return_counts=True)
         rates = word_rates(docs, pd.Index(vocabulary))[codes[starts[:, None] + np.arange(n)]].prod(axis=1)
+        rates *= n_uses[kinds]
         owners, n_grams = words.owners()[starts], np.maximum(words.counts - n + 1, 0)
         rarest_first = np.lexsort((rates, owners))
         rare = (rates[rarest_first] <= settings.max_seed_rate) | (2 * places_in_runs(n_grams) < n_grams[owners])
-        seeds, owners = gram_hashes(words.hashes, n)[starts[rarest_first[rare]]], owners[rare]
+        seeds, owners = grams[rarest_first[rare]], owners[rare]
 
         distinct, self.n_holders = np.unique(seeds, return_counts=True)
         self.seeds = pd.Index(distinct)

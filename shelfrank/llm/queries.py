@@ -141,3 +141,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
     judged = judge_quality(docs, quality_model(spark, data_dir))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "probability")
+
+
+QUERIES = (
+    benchmark_contamination,
+    repeated_passages,
+    warc_round_trip,
+    rendezvous_shards,
+    simhash_components,
+    url_verdicts,
+    license_scan,
+    compression_quality,
+    bpe_round_trip,
+    quality_verdicts,
+)
