@@ -40,7 +40,7 @@ def test_any_text_survives_a_round_trip(spark, table, out_dir, either_size):
 def test_property_files_are_read_by_their_own_headers(spark, tmp_path, configured, either_size):
     first = write(tmp_path / "a.csv", '\ufefftimestamp,itemid,property,value\r\n1,2,p,"x\r\ny"\r\n\r\n3,4.0,q,z\r\n')
     second = write(tmp_path / "b.csv", ',value,itemid,property\n0,"a ""b""\n\nc",5,012\n' + "1,v,6,p\n" * 20)
-    with configured({"spark.sql.files.maxPartitionBytes": 25}):
+    with configured({"spark.sql.files.maxPartitionBytes": 25, "spark.sql.files.maxPartitionNum": 4}):
         expected = [(1, 2, "p", "x\r\ny"), (3, 4, "q", "z"), (None, 5, "012", 'a "b"\n\nc')]
         expected += [(None, 6, "p", "v")] * 20
         assert_rows(read_property_files(spark, [first, second]), expected)
@@ -80,7 +80,7 @@ def test_preparation_of_a_folder_worked_by_hand(spark, tmp_path, out_dir):
 
 def test_a_folder_of_deliveries_loads_like_the_table_and_only_once(spark, odd_dir, tmp_path, configured, either_size):
     folder, out_dir = tmp_path / "deliveries", str(tmp_path / "from_folder")
-    with configured({"spark.sql.files.maxPartitionBytes": 64}):
+    with configured({"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 4}):
         for names in (list(DELIVERIES)[:3], DELIVERIES, DELIVERIES):
             for name in names:
                 write(folder / name, DELIVERIES[name])
