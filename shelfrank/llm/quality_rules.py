@@ -7,11 +7,11 @@ computed out of fold.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import run_starts, run_sums
@@ -26,6 +26,8 @@ REPEAT_WINDOW = 5
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_WORD_CHARS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -33,6 +35,9 @@ class Thresholds:
     max_repeat_percent: int = 20
     min_probability: float = 0.5
 
+    def base_failed(self, n_words: Counts, n_repeat_words: Counts) -> Counts:
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
+
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -69,9 +74,18 @@ class NgramModel(NamedTuple):
         return self.calibration.probabilities(sum(means))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
-    """Learn from a bounded sample of the documents that ``labels`` (``doc_id``, ``quality``) covers."""
-    return NgramModel.fit(labelled_sample(docs, labels, settings.sample), settings)
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, settings: NgramSettings = NgramSettings(), thresholds: Thresholds = Thresholds()
+) -> NgramModel:
+    """Learn from a bounded sample of the documents that ``labels`` (``doc_id``, ``quality``) covers.
+
+    The model only ever decides on texts that pass the base rules, so it is fitted and calibrated on those.
+    """
+    sample = labelled_sample(docs, labels, settings.sample)
+    pieces = (sample.texts[chunk] for chunk in chunks(sample.texts))
+    n_words, *_, n_repeat_words = np.hstack([text_statistics(texts, Words(texts)) for texts in pieces])
+    passing = ~thresholds.base_failed(n_words, n_repeat_words)
+    return NgramModel.fit(Sample(sample.texts.filter(passing), sample.labels[passing], sample.folds[passing]), settings)
 
 
 def judge_quality(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -98,8 +112,7 @@ def _judged(docs: DataFrame, model: NgramModel, thresholds: Thresholds) -> DataF
 
     fields = ", ".join(f"{name} long" for name in STATISTICS) + ", probability double"
     measured = docs.select(packed(docs), per_text(docs, measure, fields).alias("measured")).select("row", "measured.*")
-    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (n_words < thresholds.min_words) | (100 * n_repeated > thresholds.max_repeat_percent * n_words)
+    failed = thresholds.base_failed(F.col("n_words"), F.col("n_repeat_words"))
     kept = ~failed & (F.col("probability") >= thresholds.min_probability)
     return measured.withColumns({"base_failed": failed, "kept": kept})
 
