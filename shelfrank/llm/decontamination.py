@@ -55,8 +55,9 @@ class LeakSettings:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row per copy of an item (``item_id``, ``text``): ``doc_id``, ``item_id``, ``score`` and ``similarity``.
 
-    ``start`` and ``end`` are the 0-based character range of the copy in the document. Items with fewer words than
-    a seed, null and empty ones among them, match nothing; nor do such documents.
+    ``start`` and ``end`` are the 0-based character range of the copy in the document; of copies of one item that
+    lie close together, the best is given. Items with fewer words than a seed, null and empty ones among them, match
+    nothing; nor do such documents.
     """
     return _matches(docs, benchmark, settings).drop(*ROW_KEY)
 

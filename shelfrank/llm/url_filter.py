@@ -22,11 +22,13 @@ from shelfrank.functions.arrays import places_in_runs, to_numpy
 from shelfrank.limits import Limit, ceil_div, deal_blocks
 from shelfrank.llm.documents import bound_batches, packed, text_of, unpacked
 from shelfrank.llm.task_files import create_file, mounted_path, new_folder
-from shelfrank.sources.filesystem import join, publish_json, qualified, read_json
+from shelfrank.sources.filesystem import join, publish_json, qualified, read_json, total_bytes
 from shelfrank.sources.scratch import materialize
 
 # More rules than this are split by digest into several arrays, each built by one task.
 PART_RULES = Limit("spark.shelfrank.llm.partRules", 2**21)
+# An index that is not in a mounted folder is copied to every machine, and may then be this large.
+COPIED_INDEX_BYTES = Limit("spark.shelfrank.llm.copiedIndexBytes", 8 * 2**30)
 _DESCRIPTION = "_index.json"
 
 
@@ -89,8 +91,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     """
     bound_batches(pages.sparkSession)
     if not mounted_path(index.folder):
-        for name in filter(None, index.files):
-            pages.sparkSession.sparkContext.addFile(join(index.folder, name))
+        _copy_to_machines(pages.sparkSession, index)
     host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     parsed = pages.select(packed(pages), _lower_ascii(host).alias("host"), path.alias("path"))
     parsed = parsed.withColumn("keys", _possible_rules(index))
@@ -106,6 +107,13 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     return unpacked(parsed.withColumn("hit", hit), results)
 
 
+def _copy_to_machines(spark: SparkSession, index: RuleIndex) -> None:
+    if total_bytes(spark, index.folder) > COPIED_INDEX_BYTES.of(spark):
+        raise ValueError(f"{index.folder} is too large to copy; build it in a folder that all machines mount")
+    for name in filter(None, index.files):
+        spark.sparkContext.addFile(join(index.folder, name))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
