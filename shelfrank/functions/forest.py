@@ -89,6 +89,17 @@ class LeafTable(NamedTuple):
     def scores(self, bins: np.ndarray, start: np.ndarray) -> np.ndarray:
         return self.scores_after(bins, start, slice(-1, None))[0]
 
+    def leaf_values(self, bins: np.ndarray) -> np.ndarray:
+        """What a table of a single tree gives each row. Features that the tree does not test are not read."""
+        values = np.zeros(bins.shape[1])
+        for word, word_values in enumerate(self.values):
+            reached = np.full(bins.shape[1], np.bitwise_or.reduce(self.masks[0][:, word]))
+            for masks, feature_bins in zip(self.masks, bins, strict=True):
+                if (masks[:, word] != masks[0, word]).any():
+                    reached &= masks[:, word].take(feature_bins)
+            values += word_values.take(np.bitwise_count(reached - np.uint64(1)))
+        return values
+
 
 def _leaf_boxes(tree: Tree) -> Iterator[tuple[list[float], list[float], float]]:
     """Each leaf's exclusive lower and inclusive upper bound per feature, and its value."""
