@@ -139,16 +139,15 @@ def stream_daily_hit_rate(
     top_tens = materialize(top_per_user(candidates, "score").select(*PAIR, "rank"))
     lists = _bucketed(candidates.join(top_tens, PAIR, "left").selectExpr(*PAIR, "rank IS NOT NULL AS top_ten"), PAIR)
     listed_users = _bucketed(distinct_ids(top_tens, USER), [USER.id])
+    key = ["day", "event"]
 
     def changes(batch: DataFrame) -> DataFrame:
         timed = positive_events(batch).where("timestamp IS NOT NULL")
         touches = timed.groupBy(utc_day(F.col("timestamp")).alias("day"), "event", *PAIR).count()
+        # Both joins are inner ones, so that a small batch can be broadcast and the fixed side is not even sorted.
+        hits = touches.join(lists, PAIR).selectExpr(*key, "count AS n_listed", "if(top_ten, count, 0) AS n_top_ten")
         # Before the join by user, even a crawler is down to one row per day and kind of event.
-        by_user = touches.join(lists, PAIR, "left").groupBy("day", "event", USER.id).agg(
-            F.sum("count").alias("n_events"),
-            F.expr("sum(if(top_ten IS NOT NULL, count, 0)) AS n_listed"),
-            F.expr("sum(if(top_ten, count, 0)) AS n_top_ten"),
-        )
-        return add_up(by_user.join(listed_users, USER.id, "left_semi").drop(USER.id), ["day", "event"])
+        by_user = touches.groupBy(*key, USER.id).agg(F.sum("count").alias("n_events"))
+        return add_up(union_all([by_user.join(listed_users, USER.id).drop(USER.id), hits]), key).fillna(0)
 
     return DAILY_HITS.follow(_interaction_stream(spark, events_path, pace), changes, out_dir, pace)
