@@ -4,8 +4,12 @@ The search follows Norouzi, Punjani and Fleet, "Fast Search in Hamming Space wit
 Fingerprints within a few bits of each other must nearly agree on one of their segments. Each fingerprint is
 filed under its segments and looks up the small Hamming ball around each; the matches are then verified on
 all 64 bits. The search is exact, and equal fingerprints take part in it only once.
+
+A segment's table is sharded by its leading bits. A fingerprint travels to its own shard and to the few that
+its ball reaches, and the rest of the ball is enumerated there, so matches never become rows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfrank.functions.arrays import run_starts, to_numpy
-from shelfrank.limits import Limit
+from shelfrank.limits import Limit, ceil_div
 from shelfrank.llm.buckets import Pairs, into_tiles, link_tiles
 from shelfrank.llm.documents import ROW_KEY, packed, per_text, row_key, unpacked
 from shelfrank.llm.words import Words
@@ -28,7 +32,7 @@ from shelfrank.session import eager_shuffle_cleanup
 from shelfrank.sources.scratch import materialize
 
 HASH_SEED = 42
-# More fingerprints than this under one segment value are compared by several tasks.
+# Shards are sized for an eighth of this many fingerprints; one that still gets more is searched by several tasks.
 BLOCK_FINGERPRINTS = Limit("spark.shelfrank.llm.blockFingerprints", 8_192)
 
 
@@ -103,38 +107,57 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 
 def hamming_links(nodes: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """Links that connect all distinct fingerprints, given as ``node``, that differ in ``max_distance`` bits or less."""
-    probes = nodes.select("node", F.inline(_ball_probes(settings)))
-    value = F.expr("shiftrightunsigned(node, shift) & mask")
-    probed = value.bitwiseXOR(F.col("flips"))
-    # Of two different segment values only the larger looks up the smaller, which halves the lookups.
-    members = probes.where(probed <= value).select(
-        (probed * 64 + F.col("shift")).alias("bucket"), "node", F.expr("flips = 0 AS lead"), F.lit(1).alias("weight")
+    """Links that connect the stored, distinct fingerprints (``node``) that are ``max_distance`` bits apart or less."""
+    block = BLOCK_FINGERPRINTS.of(nodes.sparkSession)
+    shard_bits = min((8 * nodes.count() // block).bit_length(), 64 // settings.segments)
+    visits = nodes.select("node", F.inline(_shard_visits(settings, shard_bits)))
+    home = F.expr(f"shiftrightunsigned(node, shift + key_bits) & {2**shard_bits - 1}")
+    visited = home.bitwiseXOR(F.col("flips"))
+    # Of two different shards only the higher visits the lower, which halves the traffic.
+    members = visits.where(visited <= home).select(
+        (visited * 64 + F.col("shift")).alias("bucket"),
+        "node",
+        F.expr("shiftrightunsigned(node, shift) & (shiftleft(1L, key_bits) - 1) AS key"),
+        "radius",
+        F.expr("flips = 0 AS lead"),
+        F.lit(1).alias("weight"),
     )
-    tiles = into_tiles(members, BLOCK_FINGERPRINTS.of(nodes.sparkSession))
-    return link_tiles(tiles, partial(_near_pairs, max_distance=settings.max_distance))
+    key_bits = ceil_div(64, settings.segments) - shard_bits
+    search = partial(_near_pairs, key_bits=key_bits, max_distance=settings.max_distance)
+    return link_tiles(into_tiles(members, block), search)
 
 
-def _ball_probes(settings: SimHashSettings) -> Column:
-    """Each segment with every pattern of bit flips in its ball.
+def _ball(n_bits: int, radius: int) -> Iterator[int]:
+    """Every way to flip at most ``radius`` of ``n_bits`` bits."""
+    return (sum(2**bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(n_bits), n))
 
-    The radii, plus one each, add up to one more than the distance, so near fingerprints cannot miss all balls.
-    """
-    edges = [64 * (settings.segments - segment) // settings.segments for segment in range(settings.segments + 1)]
-    probes = [
-        f"named_struct('shift', {low}, 'mask', {2 ** (high - low) - 1}L, 'flips', {sum(2**bit for bit in bits)}L)"
-        for segment, (high, low) in enumerate(pairwise(edges))
-        for n_flips in range((settings.max_distance - segment) // settings.segments + 1)
-        for bits in combinations(range(high - low), n_flips)
-    ]
-    return F.expr(f"array({', '.join(probes)})")
 
+def _shard_visits(settings: SimHashSettings, shard_bits: int) -> Column:
+    """Each segment with every flip of its leading bits within its ball, and the radius left for its other bits.
 
-def _near_pairs(members: pa.RecordBatch, ends: np.ndarray, max_distance: int) -> Pairs:
-    """Compare the leads of all tiles at once with the member one place on, then two places on, and so forth."""
-    nodes, tile_ends = to_numpy(members["node"]).view(np.uint64), np.repeat(ends, np.diff(ends, prepend=0))
-    leads, gap = np.flatnonzero(to_numpy(members["lead"])), 1
-    while len(leads := leads[leads + gap < tile_ends[leads]]):
-        near = leads[np.bitwise_count(nodes[leads] ^ nodes[leads + gap]) <= max_distance]
-        yield near, near + gap
-        gap += 1
+    The radii, plus one each, add up to one more than the distance, so near fingerprints cannot miss all balls.
+    """
+    edges, visits = [64 * segment // settings.segments for segment in range(settings.segments + 1)], []
+    for segment, (low, high) in enumerate(pairwise(edges)):
+        radius = (settings.max_distance - segment) // settings.segments
+        for flips in _ball(shard_bits, radius):
+            place = f"{low} AS shift, {high - low - shard_bits} AS key_bits"
+            visits.append(f"struct({place}, {flips}L AS flips, {radius - flips.bit_count()} AS radius)")
+    return F.expr(f"array({', '.join(visits)})")
+
+
+def _near_pairs(members: pa.RecordBatch, ends: np.ndarray, key_bits: int, max_distance: int) -> Pairs:
+    """Look the rest of each member's ball up among the leads of its tile, and verify the matches on all bits."""
+    nodes, radii = to_numpy(members["node"]).view(np.uint64), to_numpy(members["radius"])
+    keys = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) << key_bits | to_numpy(members["key"])
+    by_key = np.argsort(keys)
+    table = by_key[to_numpy(members["lead"])[by_key]]
+    table_keys = keys[table]
+    for flips in _ball(key_bits, radii.max()):
+        asking = by_key[radii[by_key] >= flips.bit_count()]
+        places, stops = (np.searchsorted(table_keys, keys[asking] ^ flips, side) for side in ("left", "right"))
+        # One match per member at a time, so that memory does not grow with the number of pairs.
+        while len(going := np.flatnonzero(places < stops)):
+            asking, matches, places, stops = asking[going], table[places[going]], places[going] + 1, stops[going]
+            near = np.bitwise_count(nodes[asking] ^ nodes[matches]) <= max_distance
+            yield asking[near], matches[near]
