@@ -17,8 +17,7 @@ from shelfrank.llm.documents import bound_batches, packed, per_text, unpacked
 from shelfrank.llm.merges import Merges
 from shelfrank.llm.pretokenizer import SEPARATOR, split_words
 
-# A task forgets the words it has merged exactly once it knows this many bytes of them.
-KNOWN_BYTES = 2**21
+# The larger a chunk, the more often its words repeat.
 _CHUNK_BYTES = 2**22
 
 # Vocabulary files spell these byte values as themselves, and the others, in order, as characters from U+0100 on.
@@ -42,10 +41,10 @@ class Vocabulary:
         spellings = {id_: token for token, id_ in [*ids.items(), *self.special_ids.items()]}
         self._spellings = pa.array([spellings.get(id_, b"") for id_ in range(max(spellings) + 2)], pa.large_binary())
 
-    def encode(self, texts: pa.Array, known: dict[bytes, list[int]]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         words, text_starts = split_words(texts, self.special_ids)
         coded = words.dictionary_encode()
-        tokens = self.merges.encode(coded.dictionary, known)
+        tokens = self.merges.encode(coded.dictionary)
         by_word = pa.ListArray.from_arrays(tokens.offsets, self._ids.take(tokens.values))
 
         reserved = {SEPARATOR: [], **{token: [id_] for token, id_ in self.special_ids.items()}}
@@ -71,12 +70,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fal
     same pass also adds the text ``decoded`` from those ids.
     """
     fields = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
-    known: dict[bytes, list[int]] = {}
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        if sum(map(len, known)) > KNOWN_BYTES:
-            known.clear()
-        ids = vocabulary.encode(texts, known)
+        ids = vocabulary.encode(texts)
         return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)] if round_trip else [ids], list(fields))
 
     encoded = per_text(docs, encode, ", ".join(map(" ".join, fields.items())), chunk_bytes=_CHUNK_BYTES)

@@ -5,16 +5,19 @@ neighbours encode to themselves (Berglund and van der Merwe, "Formalizing BPE To
 guess can be verified pair by pair, and only words with a failing pair have to be merged step by step.
 """
 
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shelfrank.functions.arrays import to_lists
+from shelfrank.functions.arrays import to_lists, to_vectors
 from shelfrank.llm.words import joined_bytes
 
 _NEVER = np.iinfo(np.int64).max
+# Merging words side by side takes steps in the square of their length, so longer ones go through a heap.
+_SHORT_WORD_BYTES = 64
 
 
 class Merges:
@@ -43,17 +46,18 @@ class Merges:
         self._edges = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
         self._node_tokens = np.array([proposable.get(prefix, -1) for prefix in prefixes])
 
-    def encode(self, words: pa.Array, known: dict[bytes, list[int]]) -> pa.ListArray:
-        """The tokens of each non-empty word. ``known`` holds exact results so far, and gains the new ones."""
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of each non-empty word."""
         tokens, owners = self.propose(words)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
         failing = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-        misses = words.take(failing).to_pylist()
-        exact = [known.get(word) or known.setdefault(word, self.merge(word)) for word in misses]
-        proposed = to_lists(tokens, np.bincount(owners, minlength=len(words)))
-        source = np.arange(len(words))
-        source[failing] = len(words) + np.arange(len(failing))
-        return pa.concat_arrays([proposed, pa.array(exact, proposed.type)]).take(source)
+        results, latest = [to_lists(tokens, np.bincount(owners, minlength=len(words)))], np.arange(len(words))
+        n_results = len(words)
+        for merged_words, rows in self.merge_all(words.take(failing)):
+            latest[failing[merged_words]] = n_results + np.arange(len(rows))
+            results.append(to_vectors(rows))
+            n_results += len(rows)
+        return pa.concat_arrays(results).take(latest)
 
     def propose(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest matches, for all words at once: the tokens in order, and the word of each."""
@@ -90,6 +94,27 @@ class Merges:
             left, right = np.where(undo_left, self._right[left], left), np.where(undo_left, right, self._left[right])
         return verdicts
 
+    def merge_all(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Exact BPE of many words: the positions of some of them at a time, with a row of tokens for each.
+
+        The words that have equally many tokens left form a matrix, and all make their earliest merge in one step.
+        """
+        data, starts = joined_bytes(words, b" ")
+        raw, sizes = np.frombuffer(data, np.uint8), np.diff(starts, append=len(data)) - 1
+        for word in np.flatnonzero(sizes > _SHORT_WORD_BYTES):
+            yield np.array([word]), np.array([self.merge(words[word].as_py())])
+        owners = tokens = np.empty(0, np.int64)
+        for width in range(min(sizes.max(initial=0), _SHORT_WORD_BYTES), 0, -1):
+            joining, columns = np.flatnonzero(sizes == width), np.arange(width)
+            owners, tokens = np.append(owners, joining), np.append(tokens, raw[starts[joining, None] + columns])
+            ranks = self._pairs.get_indexer(tokens << 32 | np.roll(tokens, -1)).reshape(-1, width)
+            rows, ranks[:, -1] = tokens.reshape(-1, width), -1
+            earliest = np.arange(len(rows)), ranks.view(np.uint64).argmin(axis=1)
+            is_done = ranks[earliest] < 0
+            yield owners[is_done], rows[is_done]
+            rows[earliest] = 256 + ranks[earliest]
+            owners, tokens = owners[~is_done], rows[~is_done[:, None] & (columns != earliest[1][:, None] + 1)]
+
     def merge(self, word: bytes) -> list[int]:
         """Exact BPE of one word, with a heap so that a word of any length takes n log n steps."""
         merged, spelled, tokens = self.merged.get, self.tokens, [*word, -1]

@@ -4,8 +4,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums
+from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_numpy
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -25,9 +26,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def joined_bytes(texts: pa.Array, separator: bytes) -> tuple[bytes, np.ndarray]:
     """The texts with a one-byte separator before and after each, and the offset at which each begins."""
-    parts = texts.cast(pa.large_binary()).to_pylist()
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    return separator.join([b"", *parts, b""]), run_starts(sizes + 1) + 1
+    ends = pa.array([b""], pa.large_binary())
+    parts = pa.ListArray.from_arrays([0, len(texts) + 2], pa.concat_arrays([ends, texts.cast(ends.type), ends]))
+    sizes = to_numpy(pc.binary_length(texts)).astype(np.int64)
+    return pc.binary_join(parts, pa.scalar(separator, ends.type))[0].as_py(), run_starts(sizes + 1) + 1
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

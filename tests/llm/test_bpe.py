@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from shelfrank.llm import queries
 from shelfrank.llm.bpe import Vocabulary, decode_ids, encode_texts
 from shelfrank.llm.merges import Merges
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, stop_at
 from tests.llm.texts import ODD_TEXTS
 
 AWKWARD = [*"' s t d S a 7 ½ é . ! 中 🧦".split(), " ", " ", "\n", "\u00a0", "\u3000", "\x1c", "\x85", "\u0301"]
@@ -26,7 +26,7 @@ def library(vocabulary_path):
 
 
 def assert_encodes_like(library, vocabulary, texts):
-    ids = vocabulary.encode(pa.array(texts, pa.string()), {})
+    ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert vocabulary.decode(ids).to_pylist() == texts
 
@@ -59,13 +59,14 @@ def test_a_pair_is_compatible_exactly_if_it_encodes_to_itself(seed):
     exact = [*map(merges.merge, words)]
     stays_apart = [ids == pair for ids, *pair in zip(exact, left, right, strict=True)]
     assert merges.compatible(left, right).tolist() == stays_apart
-    assert merges.encode(pa.array(words), {}).to_pylist() == exact
+    assert merges.encode(pa.array(words)).to_pylist() == exact
 
 
-def test_only_words_whose_guess_fails_are_merged(vocabulary):
-    merged = {}
-    vocabulary.encode(pa.array(["the quick tokenization of thonanthing"]), merged)
-    assert set(merged) == {b" thonanthing"}
+def test_only_words_whose_guess_fails_are_merged(vocabulary, monkeypatch):
+    merged = []
+    stop_at(monkeypatch, Merges, "merge_all", lambda _, words: merged.extend(words.to_pylist()))
+    vocabulary.encode(pa.array(["the quick tokenization of thonanthing"]))
+    assert merged == [b" thonanthing"]
 
 
 def test_decoding_any_ids_equals_the_library(library, vocabulary, table):
