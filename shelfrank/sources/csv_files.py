@@ -1,6 +1,6 @@
 """CSV tables with a header. Columns are found by name, types are declared, and empty text is null.
 
-One grammar holds for files of any size. Each record ends with LF or CRLF, and blank lines are skipped. A field
+One grammar holds for files of any size. Each record ends with LF or CRLF, and blank ones are skipped. A field
 that begins with a quote runs to the closing quote and may hold commas, line breaks and doubled quotes; in any
 other field a quote is plain text. Broken quoting and a field count unlike the header's fail the job.
 """
