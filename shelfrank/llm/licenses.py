@@ -23,6 +23,8 @@ MAX_TEMPLATE_CHARS = 2**24
 _BREAKS = (r"\n[ \t\r]*\n", r"\n", r"[.!?]\s|\n")
 # Consecutive lines that each start with a comment mark.
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?+)++"
+# English function words, which almost any text holds and which are therefore the last choice for a cue.
+_FUNCTION_WORDS = frozenset("a and any as at be by for from in is it not of on or that the this to under with".split())
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
@@ -68,8 +70,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
 def cue_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
     """Long words of a template, so many that a passage without any of them shares too few bigrams to match."""
-    cues, reachable = [], bigrams
-    for word in sorted({word for bigram in bigrams for word in bigram}, key=lambda word: (-len(word), word)):
+    cues, reachable, words = [], bigrams, {word for bigram in bigrams for word in bigram}
+    for word in sorted(words, key=lambda word: (word in _FUNCTION_WORDS, -len(word), word)):
         if 2 * len(reachable) / (len(reachable) + len(bigrams)) < min_dice:
             break
         cues.append(word)
