@@ -44,7 +44,7 @@ from shelfrank.llm.warc_records import (
     read_head,
 )
 from shelfrank.operators.joins import lookup, union_all
-from shelfrank.operators.ordering import number_copies
+from shelfrank.operators.ordering import number_copies, number_rows
 from shelfrank.session import eager_shuffle_cleanup
 from shelfrank.sources.filesystem import join, qualified
 from shelfrank.sources.scratch import materialize
@@ -155,7 +155,8 @@ def normalise_archives(spark: SparkSession, in_dir: str, out_dir: str | None = N
 
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     listing = reader.load(in_dir)
-    sources = listing.select("path").repartition(max(len(listing.inputFiles()), 1))
+    numbered = number_rows(listing.select("path"), [], ["path"], "place")
+    sources = numbered.repartitionById(max(len(listing.inputFiles()), 1), F.col("place").cast("int"))
     materialize(sources.mapInArrow(normalise, "n_records long"))
     return folder
 
