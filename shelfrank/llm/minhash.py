@@ -1,8 +1,9 @@
 """Linking similar shingle sets: MinHash bands find candidates, and their exact Jaccard similarity decides.
 
 The sets that collide in a band are not joined pair by pair. Each is first verified against its bucket's pivot,
-which settles close copies of it in linear work, however many. Those that fail are then compared with the rest
-of their bucket inside tasks, so no link between colliding sets is lost.
+which settles close copies of it in linear work, however many. Of those that fail, any with too many shingles of
+its own can match nothing. The others are compared with the rest of their bucket inside tasks, so no link between
+colliding sets is lost.
 """
 
 import math
@@ -86,11 +87,21 @@ def verified_links(members: DataFrame, shingles: DataFrame, min_jaccard: float)
     verdicts = materialize(pairs.select("node", "pivot", (jaccard >= min_jaccard).alias("similar"), weight))
 
     unsettled = members.join(verdicts, ["node", "pivot"]).selectExpr("bucket", "node", "NOT similar AS lead", "weight")
+    loners = _loners(shingles.join(verdicts, "node", "left_semi"), min_jaccard)
+    unsettled = unsettled.join(loners, "node", "left_anti")
     tiles = lookup(into_tiles(materialize(unsettled), BLOCK_SETS.of(members.sparkSession)), shingles, ["node"])
     other_links = link_tiles(tiles, partial(_similar_pairs, min_jaccard=min_jaccard))
     return verdicts.where("similar").select("node", "pivot").union(other_links)
 
 
+def _loners(shingles: DataFrame, min_jaccard: float) -> DataFrame:
+    """The sets that share too little with all others together, as when only a common passage made them collide."""
+    held = shingles.select("node", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    holders = held.groupBy("hash").agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("node", "size")))
+    own = holders.where("n = 1").groupBy("node", "size").count()
+    return own.where((F.col("size") - F.col("count")) / F.col("size") < min_jaccard).select("node")
+
+
 def _similar_pairs(members: pa.RecordBatch, ends: np.ndarray, min_jaccard: float) -> Pairs:
     """Count the shingles that a tile's leads share with all its members, as a product of incidence matrices."""
     is_lead, all_sizes = to_numpy(members["lead"]), to_numpy(members["hashes"].value_lengths())

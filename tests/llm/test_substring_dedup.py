@@ -8,7 +8,7 @@ from shelfrank.llm import minhash, queries
 from shelfrank.llm.minhash import Banding, verified_links
 from shelfrank.llm.substring_dedup import RepeatSettings, cut_repeats, drop_repeats
 from shelfrank.operators.components import component_roots
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, stop_at
 from tests.llm.texts import edited, prose, smallest_linked, windows, words_of
 
 
@@ -70,7 +70,7 @@ def test_cases_worked_by_hand(documents):
     rows = cut_repeats(docs).collect()
     assert_rows([row[:2] for row in rows], expected)
     assert [row[2:] for row in rows if row.doc_id == 3] == [(80, [(7, 7 + len(edited(paragraph, 40)))])]
-    assert_rows(drop_repeats(docs), [row for row in expected if row[0] != 2])
+    assert_rows(drop_repeats(docs), [row for row in expected if row not in [(2, ""), (None, "")]])
 
 
 def test_a_crowd_of_edited_copies_is_split_over_tasks_and_loses_no_link(documents, configured):
@@ -91,6 +91,15 @@ def test_sets_that_fail_against_the_pivot_are_still_linked(table):
     assert_rows(component_roots(verified_links(members, shingles, 0.8)), [(2, 1), (3, 1), (5, 4)])
 
 
+def test_sets_that_share_only_a_common_passage_are_never_compared(table, monkeypatch):
+    sets = {node: [*range(60), *range(100 * node, 100 * node + 40)] for node in range(1, 200)}
+    sets[200], compared = sets[199][:80], []
+    members = table([(node, 0, 1) for node in sets], "node long, bucket long, pivot long")
+    stop_at(monkeypatch, minhash, "link_tiles", lambda tiles, _: compared.extend(row.node for row in tiles.collect()))
+    assert_rows(verified_links(members, table(sets.items(), "node long, hashes array<long>"), 0.8), [(200, 199)])
+    assert sorted(compared) == [199, 200]
+
+
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, n_pairs = Banding.tuned(0.8, 0.995, 96), 5_000
     hashes = np.random.default_rng(0).integers(2**64, size=(n_pairs, 100), dtype=np.uint64)
