@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,9 @@ def add_rows(sums: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
 def spans(length: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` elements that cover ``length``."""
     return (slice(start, min(start + size, length)) for start in range(0, length, size))
+
+
+def weighted_spans(weights: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive non-empty slices that cover the weights. Each exceeds ``size`` by less than its last weight."""
+    starts = np.flatnonzero(np.diff(run_starts(weights) // size, prepend=-1))
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(weights)]))
