@@ -91,13 +91,13 @@ class LeafTable(NamedTuple):
 
     def leaf_values(self, bins: np.ndarray) -> np.ndarray:
         """What a table of a single tree gives each row. Features that the tree does not test are not read."""
-        values = np.zeros(bins.shape[1])
+        values, allowed = np.zeros(bins.shape[1]), np.empty(bins.shape[1], np.uint64)
         for word, word_values in enumerate(self.values):
             reached = np.full(bins.shape[1], np.bitwise_or.reduce(self.masks[0][:, word]))
             for masks, feature_bins in zip(self.masks, bins, strict=True):
                 if (masks[:, word] != masks[0, word]).any():
-                    reached &= masks[:, word].take(feature_bins)
-            values += word_values.take(np.bitwise_count(reached - np.uint64(1)))
+                    reached &= masks[:, word].take(feature_bins, out=allowed, mode="clip")
+            values += word_values.take(np.bitwise_count(reached - np.uint64(1)), mode="clip")
         return values
 
 

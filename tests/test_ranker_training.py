@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from shelfrank import limits
-from shelfrank.functions.forest import Forest
+from shelfrank.functions.forest import LEAF, Forest, LeafTable, Node
 from shelfrank.jobs import ranking as jobs
 from shelfrank.operators.sampling import training_sample
 from shelfrank.plans import ranking
@@ -43,6 +43,23 @@ def test_a_tree_takes_the_best_allowed_split_and_the_newton_step(table):
     assert (tree[0].threshold, tree[1].value, tree[2].value, len(tree)) == (0.2, 0.5 * 6 / 2, -0.5 * 59 / 4, 3)
 
 
+def test_bin_sums_are_exact_whether_or_not_a_feature_has_a_usual_bin():
+    chance, n_rows = np.random.default_rng(0), 400
+    usual = chance.random((len(FEATURES), n_rows)) < np.linspace(0, 1, len(FEATURES))[:, None]
+    bins = np.where(usual, 3, chance.integers(0, 9, usual.shape))
+    gradient, hessian = chance.integers(-999, 999, (2, n_rows)) / 1_024
+    tree = {0: Node(FEATURES[0], 4.0, 1, 2, 0), **{leaf: Node(LEAF, 0.0, -1, -1, leaf) for leaf in (1, 2)}}
+    numbering = LeafTable.of(tree, [np.arange(8.0)] * len(FEATURES))
+    sums = boosting_rows._TaskSums({0: boosting_rows.Request([], [numbering], [[*range(len(FEATURES))]])})
+    sums.add_gradients(0, bins, gradient, hessian)
+
+    (batch,) = sums.batches()
+    assert sum(batch["n_rows"].to_pylist()) == bins.size
+    for row in batch.to_pandas().itertuples():
+        own = (1 + (bins[0] > 4) == row.node) & (bins[row.feature] == row.bin)
+        assert (row.gradient, row.hessian, row.n_rows) == (gradient[own].sum(), hessian[own].sum(), own.sum())
+
+
 @pytest.mark.parametrize("edge", [3, 171])
 def test_the_first_tree_finds_a_threshold_planted_at_one_of_254_edges(spark, edge):
     features = (f"double(pmod(hash(id, '{name}'), 255)) AS {name}" for name in FEATURES)
