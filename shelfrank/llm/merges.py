@@ -12,12 +12,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shelfrank.functions.arrays import to_lists, to_vectors
+from shelfrank.functions.arrays import places_in_runs, to_lists, to_vectors
+from shelfrank.limits import ceil_div
 from shelfrank.llm.words import joined_bytes
 
 _NEVER = np.iinfo(np.int64).max
 # Merging words side by side takes steps in the square of their length, so longer ones go through a heap.
 _SHORT_WORD_BYTES = 64
+# Guessing takes a step per byte of the longest word, so a longer one is guessed in pieces of this size.
+_PIECE_BYTES = 256
 
 
 class Merges:
@@ -60,10 +63,16 @@ class Merges:
         return pa.concat_arrays(results).take(latest)
 
     def propose(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Greedy longest matches, for all words at once: the tokens in order, and the word of each."""
+        """Greedy longest matches, for all words at once: the tokens in order, and the word of each.
+
+        No match reaches across two pieces of a long word. Such a seam is verified like any other pair.
+        """
         data, word_starts = joined_bytes(words, b" ")
         raw, found = np.frombuffer(data, np.uint8), np.full(len(data), -1)
-        starts, ends = word_starts, np.append(word_starts[1:], len(data)) - 1
+        word_ends = np.append(word_starts, len(data))[1:] - 1
+        n_pieces = ceil_div(word_ends - word_starts, _PIECE_BYTES)
+        starts = np.repeat(word_starts, n_pieces) + _PIECE_BYTES * places_in_runs(n_pieces)
+        ends = np.minimum(starts + _PIECE_BYTES, np.repeat(word_ends, n_pieces))
         while len(starts):
             resume, active, places, nodes = starts.copy(), np.arange(len(starts)), starts, np.full(len(starts), -1)
             while len(active):

@@ -62,6 +62,11 @@ def test_a_pair_is_compatible_exactly_if_it_encodes_to_itself(seed):
     assert merges.encode(pa.array(words)).to_pylist() == exact
 
 
+@pytest.mark.parametrize("length", [255, 256, 257, 512, 513])
+def test_a_word_guessed_in_pieces_gets_the_ids_of_the_library(library, vocabulary, length):
+    assert_encodes_like(library, vocabulary, [(unit * length)[:length] for unit in ("x", "nation", "é", "中", "\0")])
+
+
 def test_only_words_whose_guess_fails_are_merged(vocabulary, monkeypatch):
     merged = []
     stop_at(monkeypatch, Merges, "merge_all", lambda _, words: merged.extend(words.to_pylist()))
