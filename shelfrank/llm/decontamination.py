@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import places_in_runs, run_starts, to_numpy
+from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_numpy, weighted_spans
 from shelfrank.limits import Limit, ceil_div
+from shelfrank.llm.alignment import GAP, MATCH, Sequences, align
 from shelfrank.llm.documents import ROW_KEY, bound_batches, chunks, map_texts, packed, row_key, text_of, unpacked
 from shelfrank.llm.words import Words, gram_hashes
 from shelfrank.operators.joins import lookup, union_all
@@ -28,8 +29,8 @@ from shelfrank.sources.scratch import materialize
 
 # A benchmark with more text than this is searched for in several shards.
 BENCHMARK_SHARD_BYTES = Limit("spark.shelfrank.llm.benchmarkShardBytes", 16 * 2**20)
-
-MATCH, MISMATCH, GAP = 2, -1, -1
+# A task pairs about this many hits with their items at a time, however many items share a seed.
+HITS_PER_STEP = 2**17
 
 _MATCHES = "doc_id long, doc long, variant int, item_id long, score long, similarity double, start long, end long"
 _WORD_BYTES = bytes(value >= 0x80 or bytes([value]).isalnum() for value in range(256))
@@ -129,7 +130,7 @@ class SeedTable:
     def __init__(self, items: pa.Table, docs: DataFrame, settings: LeakSettings):
         words, n = normalised_words(items["text"].combine_chunks()), settings.seed_words
         self.settings, self.item_ids = settings, items["item_id"].combine_chunks()
-        self.item_words, self.item_sizes, self.item_starts = words.hashes, words.counts, run_starts(words.counts)
+        self.items = Sequences(words.hashes, run_starts(words.counts), words.counts)
 
         vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         starts = np.flatnonzero(words.remaining() >= n)
@@ -140,23 +141,18 @@ class SeedTable:
         owners, n_grams = words.owners()[starts], np.maximum(words.counts - n + 1, 0)
         rarest_first = np.lexsort((rates, owners))
         rare = (rates[rarest_first] <= settings.max_seed_rate) | (2 * places_in_runs(n_grams) < n_grams[owners])
-        seeds, owners = grams[rarest_first[rare]], owners[rare]
+        distinct, seeds = np.unique(grams[rarest_first[rare]], return_inverse=True)
 
-        distinct, self.n_holders = np.unique(seeds, return_counts=True)
-        self.seeds = pd.Index(distinct)
-        self.holders, self.first_holders = owners[np.argsort(seeds)], run_starts(self.n_holders)
-        self.needed_hits = np.minimum(np.bincount(owners, minlength=len(items)), settings.min_seeds)
+        seeds, self.holders = np.divmod(np.unique(seeds * 2**32 + owners[rare]), 2**32)
+        self.seeds, self.n_holders = pd.Index(distinct), np.bincount(seeds)
+        self.first_holders = run_starts(self.n_holders)
+        self.needed_hits = np.minimum(np.bincount(self.holders, minlength=len(items)), settings.min_seeds)
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """Align every passage that holds enough seeds of an item with that item, and keep the copies."""
-        words, found = normalised_words(docs["text"]), []
-        for text, item, first, end in self._passages(words):
-            size = self.item_sizes[item]
-            score, start, stop = align(self.item_words[self.item_starts[item] :][:size], words.hashes[first:end])
-            if score >= MATCH * min(self.settings.min_similarity * size, self.settings.min_run_words):
-                found.append((text, item, score, words.starts[first + start], words.ends[first + stop - 1]))
-
-        texts, items, scores, starts, ends = np.array(found, np.int64).reshape(-1, 5).T
+        words = normalised_words(docs["text"])
+        found = [self._copies(words, items, places) for items, places in self._hits(words)]
+        texts, items, scores, starts, ends = np.hstack([np.empty((5, 0), np.int64), *found])
         continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
         offsets = np.stack([words.text_starts[texts], starts, ends])
         origins, starts, ends = offsets - np.searchsorted(continuations, offsets)
@@ -165,47 +161,54 @@ class SeedTable:
                 **{name: docs[name].take(texts) for name in ("doc_id", *ROW_KEY)},
                 "item_id": self.item_ids.take(items),
                 "score": scores,
-                "similarity": scores / (MATCH * self.item_sizes[items]),
+                "similarity": scores / (MATCH * self.items.sizes[items]),
                 "start": starts - origins,
                 "end": ends - origins,
             }
         )
 
-    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, first word, end) of each stretch with enough hits, wide enough for any alignment."""
-        seeds = self.seeds.get_indexer(gram_hashes(words.hashes, self.settings.seed_words))
-        places = np.flatnonzero((seeds >= 0) & (words.remaining() >= self.settings.seed_words))
-        fan_out = self.n_holders[seeds[places]]
-        items = self.holders[np.repeat(self.first_holders[seeds[places]], fan_out) + places_in_runs(fan_out)]
-        order = np.argsort(items, kind="stable")
-        items, places, text_ends = items[order], np.repeat(places, fan_out)[order], np.cumsum(words.counts)
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each item with every word at which one of its seeds begins, in that order and some whole items at a time."""
+        found = self.seeds.get_indexer(gram_hashes(words.hashes, self.settings.seed_words))
+        places = np.flatnonzero((found >= 0) & (words.remaining() >= self.settings.seed_words))
+        places = places[np.argsort(found[places])]
+        seeds, first_places, n_places = np.unique(found[places], return_index=True, return_counts=True)
+
+        # A use is a seed in an item, so there are never more of them than the table holds.
+        fan_out = self.n_holders[seeds]
+        users = self.holders[np.repeat(self.first_holders[seeds], fan_out) + places_in_runs(fan_out)]
+        by_item = np.argsort(users)
+        users, used = users[by_item], np.repeat(np.arange(len(seeds)), fan_out)[by_item]
+        _, first_uses, n_uses = np.unique(users, return_index=True, return_counts=True)
+        for span in weighted_spans(run_sums(n_places[used], n_uses), HITS_PER_STEP):
+            uses = first_uses[span.start] + np.arange(n_uses[span].sum())
+            n_hits = n_places[used[uses]]
+            items = np.repeat(users[uses], n_hits)
+            hits = places[np.repeat(first_places[used[uses]], n_hits) + places_in_runs(n_hits)]
+            yield items, hits[np.lexsort((hits, items))]
+
+    def _copies(self, words: Words, items: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Five rows: the text, item, score, first byte and end of each copy around these hits."""
+        texts, items, passages = self._passages(words, items, places)
+        scores, starts, ends = align(self.items.take(items), passages)
+        needed = MATCH * np.minimum(self.settings.min_similarity * self.items.sizes[items], self.settings.min_run_words)
+        byte_range = words.starts[passages.starts + starts], words.ends[passages.starts + ends - 1]
+        return np.stack([texts, items, scores, *byte_range])[:, scores >= needed]
+
+    def _passages(
+        self, words: Words, items: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, Sequences]:
+        """The text, item and words of each stretch with enough hits, wide enough for any alignment."""
+        text_ends = np.cumsum(words.counts)
         texts = np.searchsorted(text_ends, places, "right")
 
         # An alignment that scores at all spans fewer words than this.
-        reach = self.item_sizes[items] * (1 + MATCH // -GAP)
+        reach = self.items.sizes[items] * (1 + MATCH // -GAP)
         other_pair = (np.diff(items, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
         firsts = np.flatnonzero(other_pair | (np.diff(places, prepend=0) > reach))
         n_hits = np.diff(firsts, append=len(places))
         enough = n_hits >= self.needed_hits[items[firsts]]
         firsts, lasts = firsts[enough], (firsts + n_hits - 1)[enough]
-        starts = np.maximum(places - reach, (text_ends - words.counts)[texts])
-        ends = np.minimum(places + reach, text_ends[texts])
-        return zip(texts[firsts], items[firsts], starts[firsts], ends[lasts], strict=True)
-
-
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best Smith-Waterman score of two word sequences, and the range of the passage that it covers.
-
-    The table is filled row by row. A cell holds its score above the place where its alignment began, so one
-    maximum carries both, and a running maximum settles all gaps along a row at once.
-    """
-    unit = 2**32
-    fresh = np.arange(len(passage) + 1)
-    gaps, row, best, end = fresh * (GAP * unit), fresh, 0, 0
-    for word in item:
-        cells = np.maximum(fresh, row + GAP * unit)
-        np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * unit, MISMATCH * unit), out=cells[1:])
-        row = np.maximum.accumulate(cells - gaps) + gaps
-        if row[top := row.argmax()] // unit > best // unit:
-            best, end = int(row[top]), int(top)
-    return *divmod(best, unit), end
+        starts = np.maximum(places - reach, (text_ends - words.counts)[texts])[firsts]
+        ends = np.minimum(places + reach, text_ends[texts])[lasts]
+        return texts[firsts], items[firsts], Sequences(words.hashes, starts, ends - starts)
