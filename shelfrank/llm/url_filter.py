@@ -2,12 +2,14 @@
 
 A rule is a host and a path. It fits that host and all its subdomains if the URL's path starts with its own.
 The rules are hashed, sorted and written by Spark. Tasks map the files into memory, so all workers of a machine
-share one copy and read only the pages they probe. A digest hit counts only if the stored rule text is equal.
+share one copy and read only the pages they probe. A digest hit counts only if the stored text is equal.
+
+Beside its rules, every host has an entry that lists the lengths of their paths. A URL first looks up its host's
+suffixes, and then only the path prefixes that those list, so its cost does not grow with other hosts' rules.
 """
 
 import posixpath
 from collections.abc import Iterator
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -17,28 +19,33 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shelfrank.functions.arrays import places_in_runs, to_numpy
 from shelfrank.limits import Limit, ceil_div, deal_blocks
 from shelfrank.llm.documents import bound_batches, packed, text_of, unpacked
 from shelfrank.llm.task_files import create_file, mounted_path, new_folder
+from shelfrank.operators.joins import union_all
 from shelfrank.sources.filesystem import join, publish_json, qualified, read_json, total_bytes
 from shelfrank.sources.scratch import materialize
 
-# More rules than this are split by digest into several arrays, each built by one task.
+# More entries than this are split by digest into several arrays, each built by one task.
 PART_RULES = Limit("spark.shelfrank.llm.partRules", 2**21)
 # An index that is not in a mounted folder is copied to every machine, and may then be this large.
 COPIED_INDEX_BYTES = Limit("spark.shelfrank.llm.copiedIndexBytes", 8 * 2**30)
 _DESCRIPTION = "_index.json"
+# Follows the host in the text of its own entry, where no rule can have it.
+_HOST_MARK = "?"
+# The seed of Spark's ``xxhash64``.
+_SEED = 42
 
 
 class RuleIndex(NamedTuple):
-    """Where the arrays lie, and which shapes of rule they hold, so that no other shape is probed."""
+    """Where the arrays lie, and how many labels their hosts have, so that no other suffix is probed."""
 
     folder: str
     files: list[str | None]
     host_labels: list[int]
-    path_lengths: list[int]
     digest_bits: int
 
 
@@ -53,13 +60,13 @@ def build_rule_index(rules: DataFrame, out_dir: str | None = None, digest_bits:
     is_valid = "host RLIKE '^[^/?#]+$' AND (path = '' OR path LIKE '/%') AND verdict IN ('allow', 'block')"
     merged = F.expr("bool_or(verdict = 'block') AS blocks"), F.expr(f"bool_and(({is_valid}) IS TRUE) AS is_valid")
     distinct = materialize(named.groupBy("host", "path").agg(*merged))
-    n_rules, n_invalid, host_labels, path_lengths = distinct.selectExpr(
-        "count(*)", "count_if(NOT is_valid)", "collect_set(size(split(host, '[.]')))", "collect_set(length(path))"
+    n_rules, n_invalid, host_labels = distinct.selectExpr(
+        "count(*)", "count_if(NOT is_valid)", "collect_set(size(split(host, '[.]')))"
     ).first()
     if n_invalid:
         raise ValueError(f"{n_invalid} unusable URL rule(s), such as {distinct.where('NOT is_valid').first()[:2]}")
 
-    folder, n_parts = new_folder(spark, out_dir, "rules"), max(ceil_div(n_rules, PART_RULES.of(spark)), 1)
+    folder, n_parts = new_folder(spark, out_dir, "rules"), max(ceil_div(2 * n_rules, PART_RULES.of(spark)), 1)
 
     def write_part(part: pa.Table) -> pa.Table:
         number, entries = part["block"][0].as_py(), part.drop_columns("block").sort_by("digest").combine_chunks()
@@ -68,11 +75,14 @@ def build_rule_index(rules: DataFrame, out_dir: str | None = None, digest_bits:
             writer.write_table(entries)
         return pa.table({"number": [number], "name": [name]})
 
-    rule = F.concat("host", "path")
-    entries = distinct.select(_digest(rule, digest_bits).alias("digest"), rule.alias("rule"), "blocks")
+    hosts = distinct.groupBy("host").agg(F.collect_set(F.length("path")).alias("path_lengths"))
+    text = F.concat("host", F.coalesce("path", F.lit(_HOST_MARK)))
+    entries = union_all([distinct, hosts]).select(
+        _digest(text, digest_bits).alias("digest"), text.alias("text"), "blocks", "path_lengths"
+    )
     parts = deal_blocks(entries, F.pmod("digest", F.lit(n_parts)), n_parts).groupBy("block")
     names = dict(parts.applyInArrow(write_part, "number long, name string").collect())
-    index = RuleIndex(folder, [*map(names.get, range(n_parts))], sorted(host_labels), sorted(path_lengths), digest_bits)
+    index = RuleIndex(folder, [*map(names.get, range(n_parts))], sorted(host_labels), digest_bits)
     publish_json(spark, join(folder, _DESCRIPTION), index._asdict())
     return index
 
@@ -94,14 +104,14 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
         _copy_to_machines(pages.sparkSession, index)
     host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     parsed = pages.select(packed(pages), _lower_ascii(host).alias("host"), path.alias("path"))
-    parsed = parsed.withColumn("keys", _possible_rules(index))
+    parsed = parsed.withColumn("keys", _host_keys(index))
     digests = F.transform("keys", lambda key: _digest(key, index.digest_bits))
 
-    def probe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def probe(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parts = [name and _map_part(index.folder, name) for name in index.files]
-        return (_longest_hits(parts, *batch) for batch in batches)
+        return (_longest_rules(parts, index.digest_bits, *batch) for batch in batches)
 
-    hit = F.arrow_udf(probe, "rule string, blocks boolean").asNondeterministic()("keys", digests)
+    hit = F.arrow_udf(probe, "rule string, blocks boolean").asNondeterministic()("keys", digests, "path")
     verdict = F.when(F.col("hit.blocks"), "block").when(~F.col("hit.blocks"), "allow").otherwise(default)
     results = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("hit.rule"), "verdict": verdict}
     return unpacked(parsed.withColumn("hit", hit), results)
@@ -122,17 +132,14 @@ def _digest(rule: Column, bits: int) -> Column:
     return F.shiftright(F.xxhash64(rule), 64 - bits)
 
 
-def _possible_rules(index: RuleIndex) -> Column:
-    """Every host suffix, longest first, joined to every path prefix, as far as some rule has that shape."""
+def _host_keys(index: RuleIndex) -> Column:
+    """The entry text of every host suffix, longest first, that has as many labels as some rule's host."""
     labels = F.lit(index.host_labels[::-1]).cast("array<int>")
-    labels = F.filter(labels, lambda n: n <= F.size(F.split("host", "[.]")))
-    lengths = F.filter(F.lit(index.path_lengths).cast("array<int>"), lambda n: n <= F.length("path"))
 
-    def rule(n_labels: Column, length: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
-        return F.concat(suffix, F.left("path", length))
+    def key(n_labels: Column) -> Column:
+        return F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels), F.lit(_HOST_MARK))
 
-    return F.flatten(F.transform(labels, lambda n_labels: F.transform(lengths, partial(rule, n_labels))))
+    return F.transform(F.filter(labels, lambda n: n <= F.size(F.split("host", "[.]"))), key)
 
 
 def _map_part(folder: str, name: str) -> pa.RecordBatch:
@@ -140,19 +147,37 @@ def _map_part(folder: str, name: str) -> pa.RecordBatch:
     return pa.ipc.open_file(pa.memory_map(mounted_path(join(folder, name)) or SparkFiles.get(name))).get_batch(0)
 
 
-def _longest_hits(parts: list[pa.RecordBatch | None], keys: pa.ListArray, digests: pa.ListArray) -> pa.StructArray:
-    """For each list of possible rules, the first of the longest that the index holds."""
-    texts, wanted = keys.flatten(), to_numpy(digests.flatten())
-    found, blocks = np.zeros((2, len(texts)), np.bool_)
+def _find(parts: list[pa.RecordBatch | None], texts: pa.Array, digests: np.ndarray, field: pa.Field) -> pa.Array:
+    """One field of each text's entry, or null if the index has none."""
+    values, choices = [pa.nulls(1, field.type)], np.zeros(len(texts), np.int64)
     for number, part in enumerate(parts):
         if part:
-            asked, stored = np.flatnonzero(wanted % len(parts) == number), to_numpy(part["digest"])
-            first, end = (np.searchsorted(stored, wanted[asked], side) for side in ("left", "right"))
+            asked, stored = np.flatnonzero(digests % len(parts) == number), to_numpy(part["digest"])
+            first, end = (np.searchsorted(stored, digests[asked], side) for side in ("left", "right"))
             asked, places = np.repeat(asked, end - first), np.repeat(first, end - first) + places_in_runs(end - first)
-            equal = to_numpy(pc.equal(texts.take(asked), part["rule"].take(places)))
-            found[asked[equal]], blocks[asked[equal]] = True, to_numpy(part["blocks"].take(places[equal]))
-
-    hits, rows = np.flatnonzero(found), np.repeat(np.arange(len(keys)), to_numpy(keys.value_lengths()))
-    hits = hits[np.argsort(-to_numpy(pc.utf8_length(texts.take(hits))), kind="stable")]
+            equal = to_numpy(pc.equal(texts.take(asked), part["text"].take(places)))
+            choices[asked[equal]] = sum(map(len, values)) + np.arange(equal.sum())
+            values.append(part[field.name].take(places[equal]).cast(field.type))
+    return pa.concat_arrays(values).take(choices)
+
+
+def _longest_rules(
+    parts: list[pa.RecordBatch | None], digest_bits: int, keys: pa.ListArray, digests: pa.ListArray, paths: pa.Array
+) -> pa.StructArray:
+    """For each URL, given by its host keys with their digests and by its path, the first of its longest rules."""
+    listed = _find(parts, keys.flatten(), to_numpy(digests.flatten()), pa.field("path_lengths", pa.list_(pa.int32())))
+    lengths, hosts = to_numpy(listed.flatten()), to_numpy(pc.list_parent_indices(listed))
+    rows = np.repeat(np.arange(len(keys)), to_numpy(keys.value_lengths()))[hosts]
+    fitting = lengths <= to_numpy(pc.utf8_length(paths))[rows]
+    rows, host_keys, whole_paths = rows[fitting], to_numpy(keys.flatten().take(hosts[fitting])), to_numpy(paths)
+
+    pieces = zip(host_keys, whole_paths[rows], lengths[fitting].tolist(), strict=True)
+    texts = [key.removesuffix(_HOST_MARK) + path[:length] for key, path, length in pieces]
+    wanted = np.array([xxh64_intdigest(text.encode(), _SEED) for text in texts], np.uint64).view(np.int64)
+    rules = pa.array(texts, pa.string())
+    blocks = _find(parts, rules, wanted >> (64 - digest_bits), pa.field("blocks", pa.bool_()))
+
+    hits = np.flatnonzero(to_numpy(blocks.is_valid()))
+    hits = hits[np.argsort(-to_numpy(pc.utf8_length(rules))[hits], kind="stable")]
     best = pa.array(hits).take(pc.index_in(pa.array(np.arange(len(keys))), pa.array(rows[hits])))
-    return pa.StructArray.from_arrays([texts.take(best), pa.array(blocks).take(best)], ["rule", "blocks"])
+    return pa.StructArray.from_arrays([rules.take(best), blocks.take(best)], ["rule", "blocks"])

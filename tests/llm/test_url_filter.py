@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from shelfrank.llm import queries, url_filter
@@ -59,6 +60,25 @@ def test_many_rules_equal_a_plain_search_even_if_digests_collide(
     assert_rows(judge_urls(pages, index, default="block").drop("url"), expected)
 
 
+def test_a_url_is_hashed_only_for_the_rules_of_its_own_host(table, monkeypatch):
+    rules = [(f"site{n}.test", "/" + "a" * n, "block") for n in range(200)]
+    index, hashed, digest = build_rule_index(table(rules, RULES)), [], url_filter.xxh64_intdigest
+    monkeypatch.setattr(url_filter, "xxh64_intdigest", lambda text, seed: hashed.append(text) or digest(text, seed))
+    hosts = table([("site3.test",), ("other.test",)], "host string").select(url_filter._host_keys(index).alias("keys"))
+    probes = hosts.selectExpr("keys", "transform(keys, key -> xxhash64(key))").orderBy("keys").toArrow()
+    parts = [url_filter._map_part(index.folder, name) for name in index.files]
+    columns = [column.combine_chunks() for column in probes.columns]
+    found = url_filter._longest_rules(parts, 64, *columns, pa.array(["/" + "a" * 300] * 2))
+    assert found.field("rule").to_pylist() == [None, "site3.test/aaa"] and hashed == [b"site3.test/aaa"]
+
+
+def test_a_rule_without_a_path_fits_every_url_of_its_host(table):
+    index = build_rule_index(table([("a.test", None, "block"), ("a.test", "/open", "allow")], RULES))
+    expected = [("x://a.test?", "a.test", "block"), ("x://b.a.test/opener", "a.test/open", "allow")]
+    pages = table([row[:1] for row in expected], "url string")
+    assert_rows(judge_urls(pages, index).drop("host", "path"), expected)
+
+
 def test_no_rules_and_no_pages(table):
     index = build_rule_index(table([], RULES))
     assert judge_urls(table([("http://a/",)], "url string"), index).first().verdict == "allow"
