@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,6 +41,11 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a lost or repeated task does no harm."""
     system, path = _locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
-    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    system.move(draft, path)
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+            yield stream
+        system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
