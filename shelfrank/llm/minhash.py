@@ -1,9 +1,9 @@
 """Linking similar shingle sets: MinHash bands find candidates, and their exact Jaccard similarity decides.
 
 The sets that collide in a band are not joined pair by pair. Each is first verified against its bucket's pivot,
-which settles close copies of it in linear work, however many. Of those that fail, any with too many shingles of
-its own can match nothing. The others are compared with the rest of their bucket inside tasks, so no link between
-colliding sets is lost.
+which settles close copies of it in linear work, however many. Any link that is still missing has an end that
+failed, and an end with few shingles of its own. Whichever of these two kinds is rarer in a bucket is compared with
+the rest of it inside tasks, so no link between colliding sets is lost.
 """
 
 import math
@@ -83,23 +83,43 @@ def verified_links(members: DataFrame, shingles: DataFrame, min_jaccard: float)
     pairs = lookup(pairs.join(shingles, "node"), pivots, ["pivot"], origin=members)
     shared = F.size(F.array_intersect("hashes", "others"))
     jaccard = shared / (F.size("hashes") + F.size("others") - shared)
-    weight = F.ceil(F.size("hashes") / _SHINGLES_PER_SET).alias("weight")
-    verdicts = materialize(pairs.select("node", "pivot", (jaccard >= min_jaccard).alias("similar"), weight))
-
-    unsettled = members.join(verdicts, ["node", "pivot"]).selectExpr("bucket", "node", "NOT similar AS lead", "weight")
-    loners = _loners(shingles.join(verdicts, "node", "left_semi"), min_jaccard)
-    unsettled = unsettled.join(loners, "node", "left_anti")
-    tiles = lookup(into_tiles(materialize(unsettled), BLOCK_SETS.of(members.sparkSession)), shingles, ["node"])
-    other_links = link_tiles(tiles, partial(_similar_pairs, min_jaccard=min_jaccard))
-    return verdicts.where("similar").select("node", "pivot").union(other_links)
-
-
-def _loners(shingles: DataFrame, min_jaccard: float) -> DataFrame:
-    """The sets that share too little with all others together, as when only a common passage made them collide."""
-    held = shingles.select("node", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
-    holders = held.groupBy("hash").agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("node", "size")))
-    own = holders.where("n = 1").groupBy("node", "size").count()
-    return own.where((F.col("size") - F.col("count")) / F.col("size") < min_jaccard).select("node")
+    is_settled = (jaccard >= min_jaccard).alias("settled")
+    verdicts = materialize(pairs.select("node", "pivot", is_settled, F.size("hashes").alias("size")))
+
+    own_counts = _own_counts(shingles.join(verdicts, "node", "left_semi"))
+    judged = members.join(verdicts, ["node", "pivot"]).join(own_counts, "node", "left")
+    tiles = into_tiles(_with_leads(judged, min_jaccard), BLOCK_SETS.of(members.sparkSession))
+    other_links = link_tiles(lookup(tiles, shingles, ["node"]), partial(_similar_pairs, min_jaccard=min_jaccard))
+    return verdicts.where("settled").select("node", "pivot").union(other_links)
+
+
+def _own_counts(shingles: DataFrame) -> DataFrame:
+    """How many shingles each set holds that no other does (``n_own``), if any."""
+    held = shingles.select("node", F.explode("hashes").alias("hash"))
+    holders = held.groupBy("hash").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    return holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+
+
+def _with_leads(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """The members that may lack a link, with enough of them marked ``lead`` that each such link has one as an end.
+
+    A set with too many shingles of its own matches nothing, as when only a common passage made it collide. A set is
+    plain if it could match a partner with as many own shingles as it has. Of two similar sets, that with fewer is
+    always plain, while the filled-in copies of a form, which differ from each other in several fields, are not.
+    """
+    size, n_own = F.col("size"), F.coalesce("n_own", F.lit(0))
+    hopeful = members.where((size - n_own) / size >= min_jaccard).select(
+        "bucket",
+        "node",
+        F.ceil(size / _SHINGLES_PER_SET).alias("weight"),
+        (~F.col("settled")).alias("unsettled"),
+        ((size - n_own) / (size + n_own) >= min_jaccard).alias("plain"),
+    )
+    hopeful = materialize(hopeful)
+    counts = hopeful.groupBy("bucket").agg(*(F.count_if(kind).alias(f"n_{kind}") for kind in ("unsettled", "plain")))
+    counted = lookup(hopeful, counts.where("least(n_unsettled, n_plain) > 0"), ["bucket"], origin=hopeful)
+    lead = "if(n_plain < n_unsettled, plain, unsettled) AS lead"
+    return materialize(counted.selectExpr("bucket", "node", "weight", lead))
 
 
 def _similar_pairs(members: pa.RecordBatch, ends: np.ndarray, min_jaccard: float) -> Pairs:

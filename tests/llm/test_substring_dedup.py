@@ -100,6 +100,31 @@ def test_sets_that_share_only_a_common_passage_are_never_compared(table, monkeyp
     assert sorted(compared) == [199, 200]
 
 
+def test_filled_in_copies_of_a_form_are_compared_only_with_the_few_that_share_a_field(table, monkeypatch):
+    sets = {node: [*range(56), *range(100 * node, 100 * node + 10)] for node in range(1, 300)}
+    sets[300], compared = sets[299][:61] + [-1, -2, -3, -4, -5], []
+    members = table([(node, 0, 1) for node in sets], "node long, bucket long, pivot long")
+    stop_at(monkeypatch, minhash, "link_tiles", lambda tiles, _: compared.extend(tiles.collect()))
+    assert_rows(verified_links(members, table(sets.items(), "node long, hashes array<long>"), 0.8), [(300, 299)])
+    assert sorted(row.node for row in compared if row.lead) == [299, 300]
+
+
+def test_whichever_members_lead_a_bucket_its_components_are_those_of_all_pairs(table, configured):
+    chance, sets, expected = random.Random(1), {}, {}
+    for first in range(0, 1_200, 20):
+        fewest_own, family = chance.randint(0, 7), {}
+        for node in range(first, first + 20):
+            common = chance.sample(range(-100 * first - 50, -100 * first), chance.randint(46, 50))
+            family[node] = {*common, *range(100 * node, 100 * node + chance.randint(fewest_own, fewest_own + 7))}
+        sets |= family
+        expected |= smallest_linked(family, similar)
+    members = table([(node, node // 20, node // 20 * 20) for node in sets], "node long, bucket long, pivot long")
+    shingles = table([(node, list(hashes)) for node, hashes in sets.items()], "node long, hashes array<long>")
+    with configured({minhash.BLOCK_SETS.key: 6}):
+        roots = component_roots(verified_links(members, shingles, 0.8))
+    assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
+
+
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, n_pairs = Banding.tuned(0.8, 0.995, 96), 5_000
     hashes = np.random.default_rng(0).integers(2**64, size=(n_pairs, 100), dtype=np.uint64)
