@@ -102,8 +102,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> D
 
 
 def normalised_words(texts: pa.Array) -> Words:
-    """Lower-cased runs of letters and digits. Every character keeps its position."""
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " "), _WORD_BYTES)
+    """Lower-cased runs of letters and digits, and single Chinese or Japanese characters, all in their old places."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
+    return Words(letters, _WORD_BYTES, split_ideographs=True)
 
 
 def word_rates(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:

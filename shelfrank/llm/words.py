@@ -15,6 +15,8 @@ _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 # Which byte values belong to a word: all but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_BLANK = bytes(not bytes([value]).isspace() for value in range(256))
+# The first UTF-8 bytes of U+3000 to U+9FFF: kana and the Chinese characters in common use, three bytes each.
+_IDEOGRAPH_LEADS = bytes(0xE3 <= value <= 0xE9 for value in range(256))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -42,12 +44,20 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 class Words:
-    """Words numbered through all texts of a chunk, with their byte ranges in ``data`` and their ``counts`` by text."""
+    """Words numbered through all texts of a chunk, with their byte ranges in ``data`` and their ``counts`` by text.
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_BLANK):
+    With ``split_ideographs``, each Chinese character and each kana is a word, as those scripts leave no spaces.
+    """
+
+    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_BLANK, split_ideographs: bool = False):
         self.data, self.text_starts = joined_bytes(texts, b"\n")
         inside = np.frombuffer(self.data.translate(word_bytes), np.bool_)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if split_ideographs:
+            leads = np.flatnonzero(np.frombuffer(self.data.translate(_IDEOGRAPH_LEADS), np.bool_))
+            borders = np.union1d(leads, leads + 3)
+            inner = np.repeat(borders[inside[borders - 1] & inside[borders]], 2)
+            edges = np.insert(edges, np.searchsorted(edges, inner), inner)
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.counts = np.diff(np.searchsorted(self.starts, self.text_starts), append=len(self.starts))
 
