@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate of a task claims a whole page, 64 MB on a large heap, even for a handful of rows.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_PARALLEL_ACTIONS = 16

@@ -17,8 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.unix.domain.socket.enabled": "true",
-        # The tests run thousands of tiny jobs, whose time goes into compiling code and making files.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+        # The tests run thousands of tiny jobs, whose time goes into compiling code, making files and claiming memory.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -Djdk.lang.Process.launchMechanism=vfork",
         "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
