@@ -60,24 +60,37 @@ class Banding(NamedTuple):
         return keys.view(np.int64)
 
 
-def collisions(sets: DataFrame) -> DataFrame:
+def collisions(sets: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """The members of all buckets that hold several of the sets (``node``, ``copies``, ``bands``).
 
     Each row has a ``node``, its ``bucket`` and that bucket's ``pivot``: the set with the most copies, which is most
-    likely the one that the others derive from. Buckets with the same members are given once.
+    likely the one that the others derive from. Buckets with the same members are given once. With ``bands``, only
+    the buckets whose ``band`` key it lists are looked at.
     """
     entries = sets.select("node", "copies", F.explode("bands").alias("band"))
     precedence = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
-    buckets = entries.groupBy("band").agg(F.count("*").alias("size"))
-    colliding = materialize(lookup(entries, buckets.where("size > 1"), ["band"], "left_semi", origin=entries))
+    bands = shared_bands(entries) if bands is None else bands
+    colliding = materialize(lookup(entries, bands, ["band"], "left_semi", origin=entries))
     named = colliding.groupBy("band").agg(
         F.bit_xor(F.xxhash64("node")).alias("bucket"), F.max_by("node", precedence).alias("pivot")
     )
+    # A bucket that holds nothing but its pivot is named by that pivot's hash.
+    named = named.where(F.col("bucket") != F.xxhash64("pivot"))
     return lookup(colliding, named, ["band"], origin=colliding).select("node", "bucket", "pivot").distinct()
 
 
-def verified_links(members: DataFrame, shingles: DataFrame, min_jaccard: float) -> DataFrame:
-    """Links that connect all similar sets of each bucket. ``shingles`` has each ``node``'s distinct ``hashes``."""
+def shared_bands(entries: DataFrame) -> DataFrame:
+    """The ``band`` keys that several rows hold."""
+    return entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+
+
+def verified_links(
+    members: DataFrame, shingles: DataFrame, min_jaccard: float, own_counts: DataFrame | None = None
+) -> DataFrame:
+    """Links that connect all similar sets of each bucket. ``shingles`` has each ``node``'s distinct ``hashes``.
+
+    ``own_counts`` may say how many shingles (``n_own``) a node shares with none of the partners that matter.
+    """
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
     pivots = shingles.selectExpr("node AS pivot", "hashes AS others")
     pairs = lookup(pairs.join(shingles, "node"), pivots, ["pivot"], origin=members)
@@ -86,7 +99,8 @@ def verified_links(members: DataFrame, shingles: DataFrame, min_jaccard: float)
     is_settled = (jaccard >= min_jaccard).alias("settled")
     verdicts = materialize(pairs.select("node", "pivot", is_settled, F.size("hashes").alias("size")))
 
-    own_counts = _own_counts(shingles.join(verdicts, "node", "left_semi"))
+    if own_counts is None:
+        own_counts = _own_counts(shingles.join(verdicts, "node", "left_semi"))
     judged = members.join(verdicts, ["node", "pivot"]).join(own_counts, "node", "left")
     tiles = into_tiles(_with_leads(judged, min_jaccard), BLOCK_SETS.of(members.sparkSession))
     other_links = link_tiles(lookup(tiles, shingles, ["node"]), partial(_similar_pairs, min_jaccard=min_jaccard))

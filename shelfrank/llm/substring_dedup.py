@@ -5,19 +5,25 @@ but the first of each connected component go. A passage pasted into the middle o
 resembles no whole paragraph. So every sliding window of ``min_words`` words is sketched as well, and goes if a
 document with a smaller id holds the same words.
 
+An edited passage may also span several lines. So lines are joined into overlapping blocks of at least ``min_words``
+words, which are clustered in the same way, together with the paragraphs. A block may reach beyond the passage and
+resembles its own neighbours, so only that part of it goes which repeats earlier text of its cluster.
+
 Texts are read three times: to sketch them, to fetch the shingles of what collided, and to cut. The holders
 of a paragraph or window are only ever reduced to their first, which a salted join hands back to them, so even
 a passage that a third of the corpus shares is spread over many tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.limits import BLOCK_ROWS
 from shelfrank.llm.documents import ROW_KEY, map_texts, packed, per_text, row_key, text_of, unpacked
-from shelfrank.llm.minhash import Banding, collisions, verified_links
+from shelfrank.llm.minhash import Banding, collisions, shared_bands, verified_links
 from shelfrank.llm.text_sketches import CUTS, EXCERPTS, SKETCHES, cut, excerpt, sketch
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.joins import lookup, union_all
@@ -25,6 +31,8 @@ from shelfrank.session import eager_shuffle_cleanup
 from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope, store_in
 
 _RANGE = [*ROW_KEY, "start", "end"]
+# On a large corpus, the widest shuffles of blocks are made in this many parts, so that they take less disk at a time.
+_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -78,31 +86,77 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     sketcher = partial(sketch, min_words=settings.min_words, shingle_words=settings.shingle_words, banding=banding)
     sketches = materialize(map_texts(texts, sketcher, SKETCHES))
 
-    paragraphs = sketches.select(*ROW_KEY, F.inline("paragraphs"))
-    first = F.min(F.struct(*_RANGE)).alias("first")
-    distinct = paragraphs.groupBy("digest", "bands").agg(F.count("*").alias("copies"), first)
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(collisions(distinct))
+    spark, blocks = texts.sparkSession, sketches.select(*ROW_KEY, F.inline("blocks"))
+    n_passes = _PASSES if sketches.select(F.explode("blocks.start")).count() > BLOCK_ROWS.of(spark) else 1
+    block_members = _stored(spark, lambda: _block_collisions(sketches, blocks, n_passes))
+    paragraphs = blocks.where("is_line")
+    distinct = _distinct(paragraphs)
+    members = _stored(spark, lambda: collisions(distinct))
     stretches = materialize(_shared_stretches(sketches.select(*ROW_KEY, F.inline("stretches"))))
 
-    is_paragraph, colliding = F.col("width") == settings.shingle_words, distinct.join(members, "node", "left_semi")
+    # The nodes of blocks are stored inverted, which keeps them apart from those of paragraphs.
+    width = f"{settings.shingle_words} AS width"
     wanted = [
-        colliding.selectExpr("first.*", "node AS key", f"{settings.shingle_words} AS width"),
+        distinct.join(members, "node", "left_semi").selectExpr("first.*", "node AS key", width),
+        block_members.selectExpr("first.*", "~node AS key", width),
         stretches.where("NOT alike").selectExpr(*_RANGE, "anchor AS key", f"{settings.min_words} AS width"),
     ]
-    excerpts = _excerpts(texts, union_all(wanted))
-    shingles = excerpts.where(is_paragraph).selectExpr("key AS node", "array_distinct(hashes) AS hashes")
-
+    excerpts, has_shingles = _excerpts(texts, union_all(wanted)), F.col("width") == settings.shingle_words
+    shingles = excerpts.where(has_shingles).where("key >= 0")
+    shingles = shingles.selectExpr("key AS node", "array_distinct(hashes) AS hashes")
+    block_excerpts = excerpts.where(has_shingles).where("key < 0").withColumn("node", F.bitwise_not("key"))
+
+    block_roots = _stored(spark, lambda: _block_roots(block_excerpts, block_members.drop("first"), settings, n_passes))
+    later_blocks = _in_passes(
+        spark, n_passes, lambda is_due: _later_blocks(block_excerpts, block_roots.where(is_due("root")), settings)
+    )
     roots = component_roots(verified_links(members, shingles, settings.min_jaccard))
     return union_all(
         [
             _later_paragraphs(paragraphs, distinct, roots),
+            later_blocks,
             stretches.where("alike AND doc > first_doc").select(*_RANGE),
-            _later_windows(excerpts.where(~is_paragraph), settings.min_words),
+            _later_windows(excerpts.where(~has_shingles), settings.min_words),
         ]
     )
 
 
+def _stored(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store a result, and free the working tables that led to it."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return store_in(folder, compute())
+
+
+def _in_passes(spark: SparkSession, n_passes: int, compute: Callable[[Callable], DataFrame]) -> DataFrame:
+    """The rows of all passes. ``compute`` is given a test for keys, which each key meets in exactly one pass."""
+
+    def part(turn: int) -> DataFrame:
+        return compute(lambda key: F.pmod(F.xxhash64(key), n_passes) == turn)
+
+    return union_all([_stored(spark, partial(part, turn)) for turn in range(n_passes)])
+
+
+def _block_collisions(sketches: DataFrame, blocks: DataFrame, n_passes: int) -> DataFrame:
+    """Bucket members with their ``first`` occurrence. Buckets of blocks that merely overlap are left out."""
+    distinct = _distinct(blocks)
+    held = sketches.select(F.explode(F.concat(F.array_distinct(F.flatten("blocks.bands")), "recurring")).alias("band"))
+
+    def collide(is_due: Callable[[Column | str], Column]) -> DataFrame:
+        bands = materialize(shared_bands(held.where(is_due("band"))))
+        return collisions(distinct.withColumn("bands", F.filter("bands", is_due)), bands)
+
+    members = _in_passes(sketches.sparkSession, n_passes, collide).distinct()
+    return members.join(distinct.select("node", "first"), "node")
+
+
+def _distinct(blocks: DataFrame) -> DataFrame:
+    """One ``node`` for each wording, with its number of ``copies`` and the ``first`` of them."""
+    first = F.min(F.struct(*_RANGE)).alias("first")
+    distinct = blocks.groupBy("digest", "bands").agg(F.count("*").alias("copies"), first)
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     ranges = wanted.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("key", "width", "start", "end")).alias("ranges"))
     return materialize(map_texts(lookup(texts, materialize(ranges), ROW_KEY), excerpt, EXCERPTS))
@@ -118,6 +172,46 @@ def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, roots: DataFra
     return placed.where(F.struct(*_RANGE) != F.col("keeper")).select(*_RANGE)
 
 
+def _placed(excerpts: DataFrame) -> DataFrame:
+    """One row for each ``hash`` of an excerpt, with the ``place`` of its first word in the text."""
+    hashes = excerpts.select("*", F.posexplode("hashes").alias("place", "hash")).drop("hashes")
+    return hashes.withColumn("place", F.col("start") + F.col("place"))
+
+
+def _block_roots(excerpts: DataFrame, members: DataFrame, settings: RepeatSettings, n_passes: int) -> DataFrame:
+    """The clusters of blocks. A shingle found in one place only is no sign of a repeat, however many blocks hold it."""
+
+    def count_own(is_due: Callable[[Column | str], Column]) -> DataFrame:
+        spot = F.xxhash64(*ROW_KEY, "place").alias("spot")
+        spots = _placed(excerpts).where(is_due("hash")).select("node", "hash", spot)
+        repeated = spots.groupBy("hash").agg((F.min("spot") < F.max("spot")).alias("repeated")).where("repeated")
+        own = lookup(spots.drop("spot"), materialize(repeated), ["hash"], "left_anti", origin=spots)
+        return own.groupBy("node").agg(F.count("*").alias("n_own"))
+
+    own_counts = _in_passes(excerpts.sparkSession, n_passes, count_own)
+    own_counts = own_counts.groupBy("node").agg(F.sum("n_own").alias("n_own"))
+    shingles = excerpts.select("node", F.array_distinct("hashes").alias("hashes"))
+    return component_roots(verified_links(members, shingles, settings.min_jaccard, own_counts))
+
+
+def _later_blocks(excerpts: DataFrame, roots: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Each block from the first to the last shingle that its cluster holds before it, if those make up enough of it.
+
+    They always do if a similar block ends before it, and never if its cluster has only its neighbours and later text.
+    """
+    shingles = _placed(materialize(excerpts.join(roots.union(roots.select("root", "root").distinct()), "node")))
+    first_end = F.min(F.struct(*ROW_KEY, (F.col("place") + settings.shingle_words).alias("start")))
+    holders = shingles.groupBy("root", "hash").agg(first_end.alias("first_end"))
+    is_repeat = F.col("first_end") <= F.struct(*ROW_KEY, "start")
+    blocks = lookup(shingles, holders, ["root", "hash"], origin=shingles).groupBy(*ROW_KEY, "node")
+    repeats = blocks.agg(
+        F.min(F.when(is_repeat, F.col("place"))).alias("start"),
+        (F.max(F.when(is_repeat, F.col("place"))) + settings.shingle_words).alias("end"),
+        (F.size(F.collect_set(F.when(is_repeat, F.col("hash")))) / F.size(F.collect_set("hash"))).alias("share"),
+    )
+    return repeats.where(F.col("share") >= settings.min_jaccard).select(*_RANGE)
+
+
 def _shared_stretches(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor several documents hold. If all of those are ``alike``, no closer look is needed."""
     holders = stretches.groupBy("anchor").agg(

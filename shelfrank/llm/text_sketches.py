@@ -15,7 +15,9 @@ from shelfrank.llm.minhash import Banding
 from shelfrank.llm.words import GOLDEN, Words, gram_hashes, mix
 
 SKETCHES = (
-    "doc long, variant int, paragraphs array<struct<start: int, end: int, digest: binary, bands: array<long>>>, "
+    "doc long, variant int, "
+    "blocks array<struct<start: int, end: int, is_line: boolean, digest: binary, bands: array<long>>>, "
+    "recurring array<long>, "
     "stretches array<struct<start: int, end: int, anchor: long, digest: long>>"
 )
 EXCERPTS = "doc long, variant int, key long, width int, start int, hashes array<long>"
@@ -23,23 +25,52 @@ CUTS = "text string, n_removed_words long, removed_spans array<struct<start: lon
 
 
 def sketch(docs: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding) -> pa.RecordBatch:
-    """Each text's long ``paragraphs`` with their band keys, and its ``stretches`` with their anchors."""
+    """Each text's ``blocks`` with their band keys, the keys ``recurring`` in it, and its anchored ``stretches``."""
     words = Words(docs["text"])
     columns = {name: docs[name] for name in ROW_KEY}
-    columns["paragraphs"] = _paragraphs(words, min_words, shingle_words, banding)
+    columns["blocks"], columns["recurring"] = _blocks(words, min_words, shingle_words, banding)
     columns["stretches"] = _stretches(words, min_words)
     return pa.record_batch(columns)
 
 
-def _paragraphs(words: Words, min_words: int, shingle_words: int, banding: Banding) -> pa.ListArray:
-    edges = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")))
-    long = np.flatnonzero(np.diff(edges) >= min_words)
-    starts, ends = edges[long], edges[long + 1]
+def _blocks(words: Words, min_words: int, shingle_words: int, banding: Banding) -> tuple[pa.ListArray, pa.ListArray]:
+    starts, ends, is_line = _block_ranges(words, min_words)
     n_shingles = ends - starts - shingle_words + 1
     shingles = gram_hashes(words.hashes, shingle_words)[np.repeat(starts, n_shingles) + places_in_runs(n_shingles)]
     digests = [xxh3_128_digest(words.hashes[start:end]) for start, end in zip(starts, ends, strict=True)]
-    bands = to_vectors(banding.keys(shingles, n_shingles))
-    return _ranges_by_text(words, starts, ends, digest=pa.array(digests, pa.binary()), bands=bands)
+    bands = banding.keys(shingles, n_shingles)
+    fields = {"is_line": is_line, "digest": pa.array(digests, pa.binary()), "bands": to_vectors(bands)}
+    return _ranges_by_text(words, starts, ends, **fields), _recurring(words, starts, ends, bands)
+
+
+def _block_ranges(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping runs of whole lines with at least ``min_words`` words, and which of them are a single line.
+
+    They are the shortest such run from each line on, the shortest up to each line, and all that lies between two
+    blank lines, which is the same however it is wrapped. So every word of a text that long lies in some block.
+    """
+    breaks = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")))
+    (edges, n_breaks), text_ends = np.unique(breaks, return_counts=True), np.cumsum(words.counts)
+    every, blanks = np.arange(len(edges)), np.flatnonzero((n_breaks > 1) | (edges == 0) | np.isin(edges, text_ends))
+    firsts = np.concatenate([every, np.searchsorted(edges, edges - min_words, "right") - 1, blanks[:-1]])
+    lasts = np.concatenate([np.searchsorted(edges, edges + min_words), every, blanks[1:]])
+    exists = (firsts >= 0) & (lasts < len(edges))
+    firsts, lasts = np.divmod(np.unique((firsts * len(edges) + lasts)[exists]), len(edges))
+    starts, ends = edges[firsts], edges[lasts]
+    fits = (ends - starts >= min_words) & (ends <= text_ends[np.searchsorted(text_ends, starts, "right")])
+    return starts[fits], ends[fits], (lasts - firsts == 1)[fits]
+
+
+def _recurring(words: Words, starts: np.ndarray, ends: np.ndarray, bands: np.ndarray) -> pa.ListArray:
+    """For each text, the band keys that two of its blocks share without overlapping."""
+    order = np.argsort(bands.ravel(), kind="stable")
+    keys, blocks = bands.ravel()[order], order // bands.shape[1]
+    texts = np.searchsorted(np.cumsum(words.counts), starts, "right")[blocks]
+    is_first = np.ones(len(keys), np.bool_)
+    is_first[1:] = (np.diff(keys) != 0) | (np.diff(texts) != 0)
+    firsts = np.flatnonzero(is_first)
+    apart = firsts[np.maximum.reduceat(starts[blocks], firsts) >= np.minimum.reduceat(ends[blocks], firsts)]
+    return to_lists(keys[apart][np.argsort(texts[apart])], np.bincount(texts[apart], minlength=len(words.counts)))
 
 
 def _stretches(words: Words, min_words: int) -> pa.ListArray:

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -17,8 +18,33 @@ def similar(left, right):
     return shared / (len(left) + len(right) - shared) >= 0.8
 
 
+def wrapped(text, n_words):
+    words = text.split(" ")
+    return "\n".join(" ".join(words[start : start + n_words]) for start in range(0, len(words), n_words))
+
+
+def plain_blocks(text, min_words):
+    edges = sorted({0, *accumulate(len(words_of(line)) for line in text.split("\n"))})
+    blocks = set(pairwise([0, *accumulate(len(words_of(part)) for part in re.split(r"(?a)\n\s*\n", text))]))
+    for edge in edges:
+        blocks.add((edge, min((end for end in edges if end - edge >= min_words), default=edge)))
+        blocks.add((max((start for start in edges if edge - start >= min_words), default=edge), edge))
+    return [(start, end) for start, end in blocks if end - start >= min_words]
+
+
+def plain_block_removals(texts, min_words):
+    shingles, first_ends = {doc: windows(words_of(text), 5) for doc, text in texts.items()}, {}
+    ranges = [(doc, *block) for doc, text in texts.items() for block in plain_blocks(text or "", min_words)]
+    blocks = {(doc, start, end): set(shingles[doc][start : end - 4]) for doc, start, end in ranges}
+    for (doc, start, end), root in sorted(smallest_linked(blocks, similar).items()):
+        placed = enumerate(shingles[doc][start : end - 4], start)
+        known = {at: gram for at, gram in placed if first_ends.setdefault((root, gram), (doc, at + 5)) <= (doc, start)}
+        if len(set(known.values())) / len(blocks[doc, start, end]) >= 0.8:
+            yield doc, range(min(known), max(known) + 5)
+
+
 def plain_removals(texts, min_words=50):
-    """The places of the words to remove from each text, by comparing all paragraphs and all windows."""
+    """The places of the words to remove from each text, by comparing all paragraphs, blocks and windows."""
     removed, first_holder, paragraphs = {doc: set() for doc in texts}, {}, {}
     for doc, text in sorted(texts.items()):
         for start, window in enumerate(windows(words_of(text), min_words)):
@@ -32,6 +58,8 @@ def plain_removals(texts, min_words=50):
     for (doc, start, end), keeper in smallest_linked(paragraphs, similar).items():
         if (doc, start, end) != keeper:
             removed[doc].update(range(start, end))
+    for doc, places in plain_block_removals(texts, min_words):
+        removed[doc].update(places)
     return removed
 
 
@@ -73,6 +101,19 @@ def test_cases_worked_by_hand(documents):
     assert_rows(drop_repeats(docs), [row for row in expected if row not in [(2, ""), (None, "")]])
 
 
+def test_an_edited_passage_in_short_lines_goes_and_the_text_around_it_stays(documents, either_size):
+    passage, line, column, own = prose(80, 11), prose(80, 12), prose(200, 13), prose(80, 14)
+    sources = [wrapped(passage, 10), line, wrapped(column, 1), wrapped(prose(200, 15), 2)]
+    cases = {text: text for text in sources} | {
+        f"title\n{wrapped(edited(passage, 40), 10)}\nend": "title\nend",
+        wrapped(edited(passage, 35), 47): "",
+        f"other title\n\n{wrapped(edited(line, 40), 7)}\n\nlast": "other title\n\nlast",
+        f"top\n{wrapped(edited(column, 45, 100, 155), 1)}\nbottom": "top\nbottom",
+        f"{wrapped(own, 10)}\nbetween\n{wrapped(edited(own, 40), 10)}": f"{wrapped(own, 10)}\nbetween",
+    }
+    assert_rows(cut_repeats(documents(cases)).select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_a_crowd_of_edited_copies_is_split_over_tasks_and_loses_no_link(documents, configured):
     chance, base = random.Random(0), prose(64, 5)
     texts = {doc: edited(base, *chance.sample(range(64), chance.randint(1, 3))) for doc in range(150)}
