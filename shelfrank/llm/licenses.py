@@ -1,12 +1,13 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in Spark functions only.
 
-A licence may be a whole file, a comment header, or one sentence in a long page. So a text is compared as a whole
-and by its comment blocks, paragraphs, lines and sentences. Two tests that lose no match come before any bigrams
-are intersected: a passage must hold one of the cue words, and its size must be close enough to the template's.
+A licence may be a whole file, a comment header, or some paragraphs or one sentence in a long page. So a text is split
+at every line break and sentence end, and each run of consecutive pieces is a passage. Three tests that lose no match
+keep that cheap: a text must hold a cue word of a template, it must hold enough of its bigrams, and a run is only
+extended while it can still become a better match.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,8 @@ from shelfrank.sources.parquet import small_table
 # The templates are part of the plan. All SPDX licence texts together are about a third of this.
 MAX_TEMPLATE_CHARS = 2**24
 
-# What ends a paragraph, a line and a sentence.
-_BREAKS = (r"\n[ \t\r]*\n", r"\n", r"[.!?]\s|\n")
-# Consecutive lines that each start with a comment mark.
-_COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?+)++"
+# What ends a sentence or a line.
+_BREAK = r"[.!?]\s|\R"
 # English function words, which almost any text holds and which are therefore the last choice for a cue.
 _FUNCTION_WORDS = frozenset("a and any as at be by for from in is it not of on or that the this to under with".split())
 
@@ -30,7 +29,8 @@ _FUNCTION_WORDS = frozenset("a and any as at be by for from in is it not of on o
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """Add ``licenses``, all that a text holds in name order, and the best ``license`` with its ``dice``.
 
-    Each passage is given to its closest template if that reaches ``min_dice``; ties go to the first name. Case,
+    Each passage is given to its closest template if that reaches ``min_dice``; ties go to the first name. Of
+    overlapping matches, only that with the most shared bigrams, weighted by its Dice coefficient, counts. Case,
     punctuation and spacing are ignored. Texts without a match, null and empty ones among them, get an empty
     array and two nulls. Every row is scanned on its own and in full, without a shuffle.
     """
@@ -38,30 +38,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("min_dice must be above 0 and at most 1")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold {MAX_TEMPLATE_CHARS} characters in all; scan for the rest separately")
-    known = _template_bigrams(docs.sparkSession, templates)
-    cues = _constant(sorted({cue for _, bigrams in known for cue in cue_words(bigrams, min_dice)}), "array<string>")
-    table = _constant(
-        [{"license": license, "bigrams": [*map(" ".join, sorted(bigrams))]} for license, bigrams in known],
-        "array<struct<license: string, bigrams: array<string>>>",
-    )
-
-    def closest(bigrams: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-
-        def within_size_bounds(template: Column) -> Column:
-            return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= min_dice
-
-        def match(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            return F.struct((-dice(shared, template)).alias("negated_dice"), template["license"].alias("license"))
-
-        return F.array_min(F.transform(F.filter(table, within_size_bounds), match))
-
-    cued = F.filter(F.transform(_passages(F.col("text")), _words), lambda words: F.arrays_overlap(words, cues))
-    candidates = F.transform(F.transform(cued, _bigrams), closest)
-    matches = F.filter(candidates, lambda best: -best["negated_dice"] >= min_dice)
-    matches = F.when(F.arrays_overlap(_words(F.col("text")), cues), matches).otherwise(F.array())
+    known = [
+        {"license": license, "bigrams": [*map(" ".join, sorted(bigrams))], "cues": cue_words(bigrams, min_dice)}
+        for license, bigrams in _template_bigrams(docs.sparkSession, templates)
+    ]
+    table = _constant(known, "array<struct<license: string, bigrams: array<string>, cues: array<string>>>")
+    cues = _constant(sorted({cue for template in known for cue in template["cues"]}), "array<string>")
+
+    def scan(held_cues: Column) -> Column:
+        cued = F.filter(table, lambda template: F.arrays_overlap(template["cues"], held_cues))
+        return _matches(F.col("text"), cued, min_dice)
+
+    words = _words(F.col("text"))
+    matches = F.when(F.arrays_overlap(words, cues), _let(F.array_intersect(cues, words), scan)).otherwise(F.array())
     found = docs.select(packed(docs), text_of().alias("text")).select("row", matches.alias("matches"))
     best = F.array_min("matches")
     licenses = F.array_sort(F.array_distinct("matches.license"))
@@ -89,9 +78,144 @@ def _constant(value: list, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
-def _passages(text: Column) -> Column:
-    comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
-    return F.array_distinct(F.concat(F.array(text), comments, *(F.split(text, pattern) for pattern in _BREAKS)))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template["bigrams"]))
+
+
+def _matches(text: Column, templates: Column, min_dice: float) -> Column:
+    """The ``negated_dice`` and ``license`` of each matching passage."""
+
+    def within_reach(bigrams: Column) -> Column:
+        def with_held(template: Column) -> Column:
+            return template.withField("held", F.array_intersect(bigrams, template["bigrams"]))
+
+        def suffice(shared: Column, template: Column) -> Column:
+            return _dice(F.size(shared), F.size(shared), template) >= min_dice
+
+        short_enough = F.filter(templates, lambda template: suffice(bigrams, template))
+        return F.filter(F.transform(short_enough, with_held), lambda template: suffice(template["held"], template))
+
+    def search(words: Column, hopeful: Column) -> Column:
+        def runs(pieces: Column) -> Column:
+            return F.flatten(F.transform(hopeful, lambda template: _best_runs(pieces, template, min_dice)))
+
+        def judge(run: Column) -> Column:
+            return _closest(F.slice(words, run["start"] + 1, run["length"]), hopeful)
+
+        return F.when(F.size(hopeful) > 0, F.transform(_apart(_let(_pieces(text, words), runs)), judge))
+
+    def scan(words: Column) -> Column:
+        return _let(_let(_bigrams(words), within_reach), lambda hopeful: search(words, hopeful))
+
+    return F.coalesce(_let(_words(text), scan), F.array())
+
+
+def _pieces(text: Column, words: Column) -> Column:
+    """The words of each sentence or line, as ``_links`` gives them."""
+    opens = F.transform(F.split(text, _BREAK), lambda piece: F.transform(_words(piece), lambda _, at: at == 0))
+    starts = F.array_compact(F.transform(F.flatten(opens), lambda is_first, place: F.when(is_first, place)))
+
+    def split(links: Column, starts: Column) -> Column:
+        def piece(start: Column, at: Column) -> Column:
+            return F.slice(links, start + 1, F.coalesce(F.get(starts, at + 1), F.size(links)) - start)
+
+        return F.transform(starts, piece)
+
+    return _let(_links(words), lambda links: _let(starts, lambda starts: split(links, starts)))
+
+
+def _links(words: Column) -> Column:
+    """Each word's ``place``, the ``bigram`` that it ends, and the ``previous`` place of that bigram or else 0."""
+
+    def link(word: Column, place: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.get(words, place - 1), word).alias("bigram"), place.alias("place"))
+
+    def chained(ordered: Column) -> Column:
+        def with_previous(link: Column, at: Column) -> Column:
+            before = F.get(ordered, at - 1)
+            previous = F.when(before["bigram"] == link["bigram"], before["place"]).otherwise(0)
+            return F.struct(link["place"].alias("place"), previous.alias("previous"), link["bigram"].alias("bigram"))
+
+        return F.sort_array(F.transform(ordered, with_previous))
+
+    return _let(F.sort_array(F.transform(words, link)), chained)
+
+
+def _best_runs(pieces: Column, template: Column, min_dice: float) -> Column:
+    """For each piece, the run from it on that is closest to the template, if that reaches ``min_dice``."""
+    n_held = F.size(template["held"])
+
+    def marked(piece: Column) -> Column:
+        shared = F.filter(piece, lambda link: F.array_contains(template["held"], link["bigram"]))
+        return F.struct(piece.alias("all"), shared.alias("shared"))
+
+    def state(size: Column, shared: Column, dice: Column, run: Column) -> Column:
+        """The distinct bigrams so far and how many are shared, then the best run so far."""
+        return F.struct(size.alias("size"), shared.alias("shared"), dice.alias("dice"), run.alias("run"))
+
+    def best_from(steps: Column, first: Column, start: Column) -> Column:
+        def n_new(links: Column) -> Column:
+            return F.size(F.filter(links, lambda link: (link["previous"] <= start) & (link["place"] > start)))
+
+        def extend(old: Column, step: Column) -> Column:
+            def scored(counts: Column) -> Column:
+                size, shared = counts[0], counts[1]
+                dice, length = _dice(shared, size, template), F.element_at(step["all"], -1)["place"] + 1 - start
+                run = F.when(dice > old["dice"], _run(start, length, shared * dice)).otherwise(old["run"])
+                return state(size, shared, F.greatest(dice, old["dice"]), run)
+
+            return _let(F.array(old["size"] + n_new(step["all"]), old["shared"] + n_new(step["shared"])), scored)
+
+        def advance(old: Column, stride: Column) -> Column:
+            bound = _dice(n_held, old["size"] - old["shared"] + n_held, template)
+            extended = F.aggregate(F.slice(steps, first + stride, stride), old, extend)
+            return F.when((bound >= min_dice) & (bound > old["dice"]), extended).otherwise(old)
+
+        # An aggregate cannot stop early, so the pieces come in doubling strides, which can be skipped whole.
+        powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(steps) - first)))
+        strides = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+        return F.aggregate(strides, state(F.lit(0), F.lit(0), F.lit(0.0), _run(start, F.lit(0), F.lit(0.0))), advance)
+
+    def from_each(steps: Column) -> Column:
+        def attempt(step: Column, at: Column) -> Column:
+            # A run only gains by losing a first piece that has no part in a shared bigram.
+            has_part = (F.size(step["shared"]) > 0) | (F.size(F.get(steps, at + 1)["shared"]) > 0)
+            return F.when(has_part, _let(step["all"][0]["place"], lambda start: best_from(steps, at, start)))
+
+        return F.filter(F.transform(steps, attempt), lambda best: best["dice"] >= min_dice)
+
+    return F.transform(_let(F.transform(pieces, marked), from_each), lambda best: best["run"])
+
+
+def _run(start: Column, length: Column, weight: Column) -> Column:
+    """A range of words. Runs sort with the heaviest first, and then the shortest."""
+    return F.struct((-weight).cast("double").alias("negated_weight"), length.alias("length"), start.alias("start"))
+
+
+def _apart(runs: Column) -> Column:
+    """The runs in their order, without those that overlap one already taken."""
+
+    def take(taken: Column, run: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (run["start"] < other["start"] + other["length"]) & (other["start"] < run["start"] + run["length"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(run)))
+
+    none = F.array().cast("array<struct<negated_weight: double, length: int, start: int>>")
+    return F.aggregate(F.sort_array(runs), none, take)
+
+
+def _closest(words: Column, templates: Column) -> Column:
+    def match(bigrams: Column, template: Column) -> Column:
+        dice = _dice(F.size(F.array_intersect(bigrams, template["held"])), F.size(bigrams), template)
+        return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
+
+    return F.array_min(_let(_bigrams(words), lambda own: F.transform(templates, lambda other: match(own, other))))
 
 
 def _words(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """The copyright holders and files here are made up."""
 
+import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -51,6 +52,28 @@ def test_licences_are_found_however_they_are_laid_out(documents):
     assert_rows(scan_licenses(documents(cases)).select("text", "licenses"), cases.items())
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_the_middle_of_a_long_page(documents):
+    before, after = ("\n\n".join(f"{prose(60, seed)}." for seed in seeds) for seeds in (range(9), range(9, 18)))
+    groups = [[name] for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-or-later")]
+    groups += [["BSD-2-Clause", "BSD-3-Clause", "MIT"]]
+    pages = ["\n\n".join([before, *map(FULL_TEXTS.get, names), after]) for names in groups]
+    found = scan_licenses(documents(pages + [page.replace("\n", " ") for page in pages]))
+    assert_rows(found.select("doc_id", "licenses", "dice"), [(*row, 1.0) for row in enumerate(groups * 2)])
+
+
+def test_a_text_matches_exactly_if_some_run_of_its_lines_does(documents):
+    chance, template = random.Random(0), "a b c d e a c e b"
+    lines = ["a b c", "d", "e a", "c e b", "x", "a b", "c d e", "", "y z", "a c", "e"]
+    texts, expected = [chance.choices(lines, k=chance.randint(1, 24)) for _ in range(300)], []
+    for doc_id, text in enumerate(texts):
+        runs = (" ".join(text[start:end]) for start, end in combinations(range(len(text) + 1), 2))
+        if any(dice(bigrams_of(run), bigrams_of(template)) >= 0.8 for run in runs):
+            expected.append((doc_id,))
+    assert 10 < len(expected) < 290
+    found = scan_licenses(documents(map("\n".join, texts)), [Template("letters", template)])
+    assert_rows(found.where("license IS NOT NULL").select("doc_id"), expected)
+
+
 def test_matches_on_the_size_bounds_are_kept_and_ties_go_to_the_first_name(documents):
     templates = [Template("second", "a b c d e f g"), Template("first", "a b c d e f g"), Template("none", "a")]
     found = scan_licenses(documents(["a b c d e", "a b c d e f g h i j", "a b c d", "a"]), templates)
