@@ -1,9 +1,10 @@
 """The wording of common licences and licence notices, under their SPDX identifiers.
 
-Short licences are given in full. Long ones are given by the notices that put a work under them; pass their
-full texts to the scanner as further templates if copies of those are to be found too.
+Licences are given in full, the long ones as files in ``license_texts``, and by the notices that put a work under
+them. Those in ``_SIGNATURES`` have no text here: a copy matches a close relative's and is told from it by its name.
 """
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -12,6 +13,14 @@ class Template(NamedTuple):
     text: str
 
 
+class Phrase(Template):
+    """Wording that counts wherever it stands in a sentence, but only word for word."""
+
+
+class Signature(Phrase):
+    """The phrase by which a licence text names itself. It decides the licence of a matching passage that holds it."""
+
+
 # The names under which one-sentence notices mention each licence.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -22,6 +31,7 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0-only": ["the GNU General Public License, version 2"],
     "GPL-3.0-only": ["the GNU General Public License, version 3"],
+    "LGPL-2.1-only": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0-only": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0-only": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
@@ -31,6 +41,22 @@ _NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 _NOTICE_OPENINGS = ["Licensed under", "Released under", "This work is licensed under"]
+# What stands before the name in a notice, however that begins.
+_NOTICE_LINKS = ["under", "under the terms of"]
+_OR_LATER = ["or later", "or any later version", "or (at your option) any later version"]
+_OR_LATER_NAMES = {
+    license.replace("-only", "-or-later"): [f"{name} {ending}" for name in names for ending in _OR_LATER]
+    for license, names in _NAMES.items()
+    if license.endswith("-only")
+}
+_SIGNATURES = {
+    "AGPL-3.0-only": '"This License" refers to version 3 of the GNU Affero General Public License',
+    "CC-BY-4.0": "this Creative Commons Attribution 4.0 International Public License",
+    "CC-BY-NC-4.0": "this Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    "CC-BY-ND-4.0": "this Creative Commons Attribution-NoDerivatives 4.0 International Public License",
+    "CC-BY-NC-SA-4.0": "this Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License",
+    "CC-BY-NC-ND-4.0": "this Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Public License",
+}
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -109,4 +135,16 @@ TEMPLATES = (
         for name in names
         for opening in _NOTICE_OPENINGS
     ),
+    *(
+        Phrase(license, f"{link} {name}")
+        for license, names in (_NAMES | _OR_LATER_NAMES).items()
+        for name in names
+        for link in _NOTICE_LINKS
+    ),
+    *(Signature(license, text) for license, text in _SIGNATURES.items()),
+    *sorted(
+        Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+        for file in (files(__package__) / "license_texts").iterdir()
+        if file.name.endswith(".txt")
+    ),
 )

@@ -3,7 +3,7 @@
 A licence may be a whole file, a comment header, or some paragraphs or one sentence in a long page. So a text is split
 at every line break and sentence end, and each run of consecutive pieces is a passage. Three tests that lose no match
 keep that cheap: a text must hold a cue word of a template, it must hold enough of its bigrams, and a run is only
-extended while it can still become a better match.
+extended while it can still become a better match. A ``Phrase`` is looked for at every word instead.
 """
 
 import json
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.documents import packed, text_of, unpacked
-from shelfrank.llm.license_templates import TEMPLATES, Template
+from shelfrank.llm.license_templates import TEMPLATES, Phrase, Signature, Template
 from shelfrank.sources.parquet import small_table
 
 # The templates are part of the plan. All SPDX licence texts together are about a third of this.
@@ -22,6 +22,7 @@ MAX_TEMPLATE_CHARS = 2**24
 
 # What ends a sentence or a line.
 _BREAK = r"[.!?]\s|\R"
+_PREPARED = "license: string, bigrams: array<string>, cues: array<string>, phrase: array<string>, signs: boolean"
 # English function words, which almost any text holds and which are therefore the last choice for a cue.
 _FUNCTION_WORDS = frozenset("a and any as at be by for from in is it not of on or that the this to under with".split())
 
@@ -38,11 +39,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("min_dice must be above 0 and at most 1")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold {MAX_TEMPLATE_CHARS} characters in all; scan for the rest separately")
-    known = [
-        {"license": license, "bigrams": [*map(" ".join, sorted(bigrams))], "cues": cue_words(bigrams, min_dice)}
-        for license, bigrams in _template_bigrams(docs.sparkSession, templates)
-    ]
-    table = _constant(known, "array<struct<license: string, bigrams: array<string>, cues: array<string>>>")
+    known = _prepared(docs.sparkSession, templates, min_dice)
+    table = _constant(known, f"array<struct<{_PREPARED}>>")
     cues = _constant(sorted({cue for template in known for cue in template["cues"]}), "array<string>")
 
     def scan(held_cues: Column) -> Column:
@@ -68,10 +66,20 @@ def cue_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
     return cues
 
 
-def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[tuple[str, set[tuple[str, str]]]]:
+def _prepared(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> list[dict]:
     """Templates are normalised by the very expression that the texts are. One word alone can match nothing."""
-    rows = small_table(spark, templates, "license string, text string").select("license", _words(F.col("text")))
-    return [(license, set(pairwise(words))) for license, words in rows.collect() if len(words) > 1]
+    rows = small_table(spark, [(at, template.text) for at, template in enumerate(templates)], "at int, text string")
+    return [
+        {
+            "license": templates[at].license,
+            "bigrams": sorted({*map(" ".join, pairwise(words))}),
+            "cues": cue_words(set(pairwise(words)), min_dice),
+            "phrase": words if isinstance(templates[at], Phrase) else None,
+            "signs": isinstance(templates[at], Signature),
+        }
+        for at, words in rows.select("at", _words(F.col("text"))).collect()
+        if len(words) > 1
+    ]
 
 
 def _constant(value: list, ddl: str) -> Column:
@@ -102,7 +110,11 @@ def _matches(text: Column, templates: Column, min_dice: float) -> Column:
 
     def search(words: Column, hopeful: Column) -> Column:
         def runs(pieces: Column) -> Column:
-            return F.flatten(F.transform(hopeful, lambda template: _best_runs(pieces, template, min_dice)))
+            def of(template: Column) -> Column:
+                is_phrase = template["phrase"].isNotNull()
+                return F.when(is_phrase, _quotes(words, template)).otherwise(_best_runs(pieces, template, min_dice))
+
+            return F.flatten(F.transform(hopeful, of))
 
         def judge(run: Column) -> Column:
             return _closest(F.slice(words, run["start"] + 1, run["length"]), hopeful)
@@ -192,6 +204,17 @@ def _best_runs(pieces: Column, template: Column, min_dice: float) -> Column:
     return F.transform(_let(F.transform(pieces, marked), from_each), lambda best: best["run"])
 
 
+def _quotes(words: Column, template: Column) -> Column:
+    """The runs of words that equal the template's phrase."""
+    phrase = template["phrase"]
+
+    def quote(word: Column, start: Column) -> Column:
+        is_equal = (word == phrase[0]) & (F.slice(words, start + 1, F.size(phrase)) == phrase)
+        return F.when(is_equal, _run(start, F.size(phrase), F.size(template["bigrams"])))
+
+    return F.array_compact(F.transform(words, quote))
+
+
 def _run(start: Column, length: Column, weight: Column) -> Column:
     """A range of words. Runs sort with the heaviest first, and then the shortest."""
     return F.struct((-weight).cast("double").alias("negated_weight"), length.alias("length"), start.alias("start"))
@@ -211,11 +234,15 @@ def _apart(runs: Column) -> Column:
 
 
 def _closest(words: Column, templates: Column) -> Column:
+    """A passage's best match, under the licence of its signature if it has one."""
+
     def match(bigrams: Column, template: Column) -> Column:
         dice = _dice(F.size(F.array_intersect(bigrams, template["held"])), F.size(bigrams), template)
         return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
 
-    return F.array_min(_let(_bigrams(words), lambda own: F.transform(templates, lambda other: match(own, other))))
+    best = F.array_min(_let(_bigrams(words), lambda own: F.transform(templates, lambda other: match(own, other))))
+    signed = F.filter(templates, lambda template: template["signs"] & (F.size(_quotes(words, template)) > 0))
+    return _let(best, lambda best: best.withField("license", F.nvl(F.array_min(signed["license"]), best["license"])))
 
 
 def _words(text: Column) -> Column:

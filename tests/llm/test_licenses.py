@@ -61,6 +61,29 @@ def test_a_licence_of_several_paragraphs_is_found_in_the_middle_of_a_long_page(d
     assert_rows(found.select("doc_id", "licenses", "dice"), [(*row, 1.0) for row in enumerate(groups * 2)])
 
 
+def test_the_text_of_a_long_licence_gets_that_licence_and_not_those_it_quotes(documents):
+    names = ["Apache-2.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    names += [f"{name}-only" for name in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0")]
+    texts = {name: text for name, text in TEMPLATES if len(text) > 5_000}
+    pages = {name: f"{prose(300, 1)}\n\n{texts[name]}\n\n{prose(300, 2)}" for name in names}
+    # Made up for the test: a relative's text under another name stands in for each of these two.
+    pages["AGPL-3.0-only"] = texts["GPL-3.0-only"].replace("GNU General", "GNU Affero General")
+    pages["CC-BY-NC-4.0"] = texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")
+    found = scan_licenses(documents(pages.values())).select("doc_id", "licenses")
+    assert_rows(found, enumerate([name] for name in pages))
+
+
+def test_a_notice_is_found_however_its_sentence_begins_and_ends(documents):
+    cases = {
+        "This project is licensed under the MIT License": ["MIT"],
+        "All of our code is available under the terms of the ISC\nlicence - see the file for details.": ["ISC"],
+        "Maps are under CC BY-SA 4.0 and tools under the Apache License 2.0": ["Apache-2.0", "CC-BY-SA-4.0"],
+        "Use it under the GNU General Public License, version 2 or later.": ["GPL-2.0-or-later"],
+        "It is sold under the terms of the\nNobody License, and was written under the MIT dome.": [],
+    }
+    assert_rows(scan_licenses(documents(cases)).select("text", "licenses"), cases.items())
+
+
 def test_a_text_matches_exactly_if_some_run_of_its_lines_does(documents):
     chance, template = random.Random(0), "a b c d e a c e b"
     lines = ["a b c", "d", "e a", "c e b", "x", "a b", "c d e", "", "y z", "a c", "e"]
