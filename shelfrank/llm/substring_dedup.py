@@ -3,7 +3,7 @@
 Paragraphs, which are the lines of a text, are clustered by MinHash banding and exact Jaccard similarity, and all
 but the first of each connected component go. A passage pasted into the middle of a paragraph, or across several,
 resembles no whole paragraph. So every sliding window of ``min_words`` words is sketched as well, and goes if a
-document with a smaller id holds the same words.
+document with a smaller id holds the same words, or its own does before the window begins.
 
 An edited passage may also span several lines. So lines are joined into overlapping blocks of at least ``min_words``
 words, which are clustered in the same way, together with the paragraphs. A block may reach beyond the passage and
@@ -92,7 +92,7 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     paragraphs = blocks.where("is_line")
     distinct = _distinct(paragraphs)
     members = _stored(spark, lambda: collisions(distinct))
-    stretches = materialize(_shared_stretches(sketches.select(*ROW_KEY, F.inline("stretches"))))
+    stretches = materialize(_shared_stretches(sketches.select(*ROW_KEY, F.inline("stretches")), settings.min_words))
 
     # The nodes of blocks are stored inverted, which keeps them apart from those of paragraphs.
     width = f"{settings.shingle_words} AS width"
@@ -115,7 +115,7 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         [
             _later_paragraphs(paragraphs, distinct, roots),
             later_blocks,
-            stretches.where("alike AND doc > first_doc").select(*_RANGE),
+            stretches.where("alike AND is_later").select(*_RANGE),
             _later_windows(excerpts.where(~has_shingles), settings.min_words),
         ]
     )
@@ -212,20 +212,33 @@ def _later_blocks(excerpts: DataFrame, roots: DataFrame, settings: RepeatSetting
     return repeats.where(F.col("share") >= settings.min_jaccard).select(*_RANGE)
 
 
-def _shared_stretches(stretches: DataFrame) -> DataFrame:
-    """The stretches whose anchor several documents hold. If all of those are ``alike``, no closer look is needed."""
+def _spot(place: Column) -> Column:
+    """A place in a row's text, in the order of the whole corpus."""
+    return F.struct(*ROW_KEY, place.alias("place"))
+
+
+def _shared_stretches(stretches: DataFrame, width: int) -> DataFrame:
+    """The stretches whose anchor two separate windows hold. If all of those are ``alike``, no closer look is needed.
+
+    A stretch that is long enough to hold two separate windows itself always needs that look.
+    """
+    start, end = F.col("start"), F.col("end")
     holders = stretches.groupBy("anchor").agg(
-        F.min("doc").alias("first_doc"),
-        F.max("doc").alias("last_doc"),
-        (F.min("digest") == F.max("digest")).alias("alike"),
+        F.min(_spot(start + width)).alias("first_end"),
+        F.max(_spot(end - width)).alias("last_start"),
+        ((F.min("digest") == F.max("digest")) & (F.max(end - start) < 2 * width)).alias("alike"),
     )
-    return lookup(stretches.drop("digest"), holders.where("first_doc < last_doc"), ["anchor"], origin=stretches)
+    holders = materialize(holders.where("first_end <= last_start").drop("last_start"))
+    shared = lookup(stretches.drop("digest"), holders, ["anchor"], origin=stretches)
+    return shared.withColumn("is_later", F.col("first_end") <= _spot(start)).drop("first_end")
 
 
 def _later_windows(excerpts: DataFrame, width: int) -> DataFrame:
-    """The windows that a document with a smaller id holds too."""
-    windows = excerpts.select(*ROW_KEY, "key", "start", F.posexplode("hashes").alias("place", "hash"))
-    windows = windows.selectExpr(*ROW_KEY, "key", "hash", "start + place AS start")
-    holders = windows.groupBy("key", "hash").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    shared = lookup(windows, holders.where("first_doc < last_doc"), ["key", "hash"], origin=windows)
-    return shared.where("doc > first_doc").selectExpr(*ROW_KEY, "start", f"start + {width} AS end")
+    """The windows that begin after the first occurrence of their words has ended."""
+    windows, place = _placed(excerpts).select(*ROW_KEY, "key", "hash", "place"), F.col("place")
+    holders = windows.groupBy("key", "hash").agg(
+        F.min(_spot(place + width)).alias("first_end"), F.max(_spot(place)).alias("last_start")
+    )
+    shared = lookup(windows, holders.where("first_end <= last_start"), ["key", "hash"], origin=windows)
+    later = shared.where(F.col("first_end") <= _spot(place))
+    return later.selectExpr(*ROW_KEY, "place AS start", f"place + {width} AS end")

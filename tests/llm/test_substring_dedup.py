@@ -48,7 +48,7 @@ def plain_removals(texts, min_words=50):
     removed, first_holder, paragraphs = {doc: set() for doc in texts}, {}, {}
     for doc, text in sorted(texts.items()):
         for start, window in enumerate(windows(words_of(text), min_words)):
-            if first_holder.setdefault(window, doc) != doc:
+            if first_holder.setdefault(window, (doc, start + min_words)) <= (doc, start):
                 removed[doc].update(range(start, start + min_words))
         end = 0
         for words in map(words_of, (text or "").split("\n")):
@@ -114,6 +114,18 @@ def test_an_edited_passage_in_short_lines_goes_and_the_text_around_it_stays(docu
     assert_rows(cut_repeats(documents(cases)).select("doc_id", "text"), enumerate(cases.values()))
 
 
+def test_a_passage_repeated_inside_one_document_stays_only_once(documents):
+    passage, other, short = prose(60, 21), prose(50, 22), prose(49, 23)
+    cases = {
+        f"one {passage} two {passage} three {passage}": f"one {passage} two three",
+        f"{other} {other}": other,
+        f"one {short} two {short} three": f"one {short} two {short} three",
+        "same " * 400: " ".join(["same"] * 50),
+        "echo " * 99: "echo " * 99,
+    }
+    assert_rows(cut_repeats(documents(cases)).select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_a_crowd_of_edited_copies_is_split_over_tasks_and_loses_no_link(documents, configured):
     chance, base = random.Random(0), prose(64, 5)
     texts = {doc: edited(base, *chance.sample(range(64), chance.randint(1, 3))) for doc in range(150)}
