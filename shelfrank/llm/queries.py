@@ -10,10 +10,13 @@ from shelfrank.llm.bpe import Vocabulary, encode_texts
 from shelfrank.llm.compression_classifier import score_by_compression, train_compression_classifier
 from shelfrank.llm.decontamination import flag_contaminated
 from shelfrank.llm.documents import text_of
+from shelfrank.llm.filter_audit import audit_filters
 from shelfrank.llm.licenses import scan_licenses
+from shelfrank.llm.prefix_trie import prefix_trie
 from shelfrank.llm.quality_rules import STATISTICS, NgramModel, judge_quality, train_quality_model
 from shelfrank.llm.sharding import assign_shards, shard_of
 from shelfrank.llm.substring_dedup import cut_repeats
+from shelfrank.llm.toxicity import score_toxicity, train_toxicity_model
 from shelfrank.llm.url_filter import build_rule_index, judge_urls
 from shelfrank.llm.warc import normalise_archives, read_index, read_records, write_archives
 from shelfrank.sources.parquet import require_columns, small_table, table_path
@@ -23,6 +26,7 @@ REQUIRED_COLUMNS = {
     "labels": ("doc_id", "quality"),
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 VOCABULARY_FILE = "byte_bpe_50k.json"
 URL_RULES = (
@@ -143,6 +147,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "probability")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, at every step of all 120 orders of the filters."""
+    return audit_filters(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
+    """Each document's chance of being toxic, by a weakly supervised classifier that has not seen held-out labels."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= min_score).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and how much text that could save."""
+    return prefix_trie(read_input(spark, data_dir, "conversations"))
+
+
 QUERIES = (
     benchmark_contamination,
     repeated_passages,
@@ -154,4 +176,7 @@ QUERIES = (
     compression_quality,
     bpe_round_trip,
     quality_verdicts,
+    filter_interactions,
+    toxicity_scores,
+    conversation_prefixes,
 )
