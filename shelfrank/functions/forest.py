@@ -89,16 +89,15 @@ class LeafTable(NamedTuple):
     def scores(self, bins: np.ndarray, start: np.ndarray) -> np.ndarray:
         return self.scores_after(bins, start, slice(-1, None))[0]
 
-    def leaf_values(self, bins: np.ndarray) -> np.ndarray:
-        """What a table of a single tree gives each row. Features that the tree does not test are not read."""
-        values, allowed = np.zeros(bins.shape[1]), np.empty(bins.shape[1], np.uint64)
+    def add_leaf_values(self, bins: np.ndarray, scores: np.ndarray) -> None:
+        """Add to the scores what a table of a single tree gives each row, reading only the features it needs."""
         for word, word_values in enumerate(self.values):
-            reached = np.full(bins.shape[1], np.bitwise_or.reduce(self.masks[0][:, word]))
-            for masks, feature_bins in zip(self.masks, bins, strict=True):
-                if (masks[:, word] != masks[0, word]).any():
-                    reached &= masks[:, word].take(feature_bins, out=allowed, mode="clip")
-            values += word_values.take(np.bitwise_count(reached - np.uint64(1)), mode="clip")
-        return values
+            reached = self.masks[0][:, word].take(bins[0], mode="clip")
+            for masks, feature_bins in zip(self.masks[1:], bins[1:], strict=True):
+                if (masks[0] != masks[-1]).any():
+                    reached &= masks[:, word].take(feature_bins, mode="clip")
+            reached -= np.uint64(1)
+            scores += word_values.take(np.bitwise_count(reached), mode="clip")
 
 
 def _leaf_boxes(tree: Tree) -> Iterator[tuple[list[float], list[float], float]]:

@@ -6,13 +6,15 @@ The gradients are those of Burges, "From RankNet to LambdaRank to LambdaMART" (2
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import places_in_runs, run_starts, to_numpy
+from shelfrank.functions.arrays import run_starts, run_sums, to_numpy
 from shelfrank.functions.lambda_sweeps import row_points, stretch_lambdas
 
 NDCG_K = 10
 _PAIRS_PER_STEP = 2**17
 # With more pairs than this for each of its rows, sweeping a list is cheaper than going through them.
 _MAX_PAIRS_PER_ROW = 100
+# Many lists of up to this length are ranked faster by comparing all their rows at once than by sorting each.
+_MAX_COUNTED_ROWS = 64
 
 
 def discounts(n_ranks: int) -> np.ndarray:
@@ -27,24 +29,36 @@ def arrange(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return rows.take(np.lexsort((to_numpy(rows["item_id"]), users, sizes[owners]))), np.sort(sizes)
 
 
+def _counted_ranks(columns: np.ndarray) -> np.ndarray:
+    """The ranks of lists that each fill a column, as the number of rows that come before each."""
+    ranks = np.zeros(columns.shape, np.uint8)
+    for gap in range(1, len(columns)):
+        overtakes = (columns[gap:] > columns[:-gap]).view(np.uint8)
+        ranks[:-gap] += overtakes
+        ranks[gap:] += 1 - overtakes
+    return ranks
+
+
 class Lists:
     """Lists laid end to end as by ``arrange``, so that those of one length form a matrix."""
 
     def __init__(self, sizes: np.ndarray, labels: np.ndarray):
         self.sizes, self.positive = sizes, labels > 0
         self.owners = np.repeat(np.arange(len(sizes)), sizes)
-        self.n_positive = np.bincount(self.owners[self.positive], minlength=len(sizes))
+        self.n_positive = np.bincount(self.owners.compress(self.positive), minlength=len(sizes))
         self._discounts = discounts(sizes.max(initial=1))
 
     def ranks(self, scores: np.ndarray) -> np.ndarray:
         """0-based ranks by descending score, ties to the smaller item."""
-        ranked_rows, start = np.repeat(run_starts(self.sizes), self.sizes), 0
+        ranks, start = np.empty(len(scores), np.int64), 0
         for size, n_lists in zip(*np.unique(self.sizes, return_counts=True), strict=True):
             span = slice(start, start + size * n_lists)
-            ranked_rows[span] += np.argsort(-scores[span].reshape(n_lists, size), axis=1, kind="stable").ravel()
+            own_scores, own_ranks = (values[span].reshape(n_lists, size) for values in (scores, ranks))
+            if size <= _MAX_COUNTED_ROWS <= n_lists:
+                own_ranks[:] = _counted_ranks(own_scores.T.copy()).T
+            else:
+                np.put_along_axis(own_ranks, np.argsort(-own_scores, axis=1, kind="stable"), np.arange(size), axis=1)
             start = span.stop
-        ranks = np.empty_like(ranked_rows)
-        ranks[ranked_rows] = places_in_runs(self.sizes)
         return ranks
 
     def _ideal(self, n_positive: np.ndarray) -> np.ndarray:
@@ -53,7 +67,7 @@ class Lists:
     def ndcg(self, ranks: np.ndarray, k: int = NDCG_K, n_positive: np.ndarray | None = None) -> np.ndarray:
         """Each list's NDCG@k; 1 without positives. Give ``n_positive`` if some of them are not among the rows."""
         n_positive = self.n_positive if n_positive is None else n_positive
-        hits = self.positive & (ranks < k)
+        hits = np.flatnonzero(self.positive & (ranks < k))
         dcg = np.bincount(self.owners[hits], self._discounts[ranks[hits]], len(self.sizes))
         return np.where(n_positive > 0, dcg / self._ideal(np.minimum(n_positive, k)), 1.0)
 
@@ -77,14 +91,14 @@ class Lists:
         steps = np.cumsum(n_negative[self.owners[positives]]) // _PAIRS_PER_STEP
         for some in np.split(positives, np.flatnonzero(np.diff(steps)) + 1):
             owners = self.owners[some]
-            good = np.repeat(some, n_negative[owners])
-            bad = negatives[np.repeat(first_negative[owners], n_negative[owners]) + places_in_runs(n_negative[owners])]
+            n_pairs = n_negative[owners]
+            good = np.repeat(some, n_pairs)
+            bad = negatives[np.repeat(first_negative[owners] - run_starts(n_pairs), n_pairs) + np.arange(len(good))]
             with np.errstate(over="ignore"):
                 misorder = 1 / (1 + np.exp(scores[good] - scores[bad]))
             pull = misorder * np.abs(weights[good] - weights[bad])
             curvature = pull * (1 - misorder)
-            np.add.at(gradient, good, -pull)
+            gradient[some], hessian[some] = 0.0 - run_sums(pull, n_pairs), run_sums(curvature, n_pairs)
             np.add.at(gradient, bad, pull)
-            np.add.at(hessian, good, curvature)
             np.add.at(hessian, bad, curvature)
         return gradient, hessian

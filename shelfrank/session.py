@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -23,7 +23,6 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_PARALLEL_ACTIONS = 16
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -35,19 +34,29 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
 
 
 @contextmanager
-def eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Free each action's shuffle files when it ends, not at some later garbage collection.
-
-    This suits a chain of steps that each store their result. A session's own choice is left alone.
-    """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+def _unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting within the block. A session's own choice is left alone."""
+    if spark.conf.get(key, None) is not None:
         yield
         return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        spark.conf.unset(key)
+
+
+def eager_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
+    """Free each action's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of steps that each store their result.
+    """
+    return _unless_chosen(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand large rows to Python a few at a time, so that both sides work at once and within the processor's cache."""
+    return _unless_chosen(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**20))
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from shelfrank import limits
-from shelfrank.functions.forest import LEAF, Forest, LeafTable, Node
+from shelfrank.functions.forest import Forest
+from shelfrank.functions.histograms import MAX_BINS, Histograms, Leaves
 from shelfrank.jobs import ranking as jobs
 from shelfrank.operators.sampling import training_sample
 from shelfrank.plans import ranking
@@ -16,7 +17,7 @@ from shelfrank.sources.metrics import recorded
 from shelfrank.sources.models import load_trees
 from shelfrank.training import boosting_rows, tuning
 from shelfrank.training.lambdarank import NoHeldOutUsers, RankerSettings, train_ranker
-from shelfrank.training.trees import BIN_SUMS, Sapling, TreeShape, best_splits
+from shelfrank.training.trees import Sapling, TreeShape
 from tests.helpers import Stopped, mean_ndcg, stop_at
 
 QUICK = RankerSettings(negative_share=0.5, learning_rate=0.3, max_leaves=7, max_rounds=12, patience=4)
@@ -34,30 +35,40 @@ def planted(table):
     return table(rows, f"user_id long, item_id long, {features}, label byte")
 
 
-def test_a_tree_takes_the_best_allowed_split_and_the_newton_step(table):
-    partial_sums = [(0, -1.0, 0.5, 10), (0, -3, 0.5, 20), (1, -2, 1, 30), (2, 9, 3, 30), (3, 50, 1, 5)]
-    shape = TreeShape(max_leaves=2, min_leaf_rows=20, learning_rate=0.5, l2=0.0)
-    sapling = Sapling([0], shape, [np.array([0.1, 0.2, 0.3])])
-    sapling.grow(best_splits(table([(0, 0, 0, 0, *row) for row in partial_sums], BIN_SUMS), [shape], 2).collect())
-    tree = sapling.tree
+def test_a_tree_takes_the_best_allowed_split_and_the_newton_step():
+    histograms = np.zeros((3, len(FEATURES), 1, MAX_BINS))
+    histograms[:, 0, 0, :4] = np.transpose([(-4, 1, 30), (-2, 1, 30), (9, 3, 30), (50, 1, 5)])
+    sapling = Sapling([0], TreeShape(max_leaves=2, min_leaf_rows=20, learning_rate=0.5, l2=0.0))
+    sapling.grow(histograms)
+    tree = sapling.tree([np.array([0.1, 0.2, 0.3])])
     assert (tree[0].threshold, tree[1].value, tree[2].value, len(tree)) == (0.2, 0.5 * 6 / 2, -0.5 * 59 / 4, 3)
 
 
-def test_bin_sums_are_exact_whether_or_not_a_feature_has_a_usual_bin():
-    chance, n_rows = np.random.default_rng(0), 400
-    usual = chance.random((len(FEATURES), n_rows)) < np.linspace(0, 1, len(FEATURES))[:, None]
-    bins = np.where(usual, 3, chance.integers(0, 9, usual.shape))
-    gradient, hessian = chance.integers(-999, 999, (2, n_rows)) / 1_024
-    tree = {0: Node(FEATURES[0], 4.0, 1, 2, 0), **{leaf: Node(LEAF, 0.0, -1, -1, leaf) for leaf in (1, 2)}}
-    numbering = LeafTable.of(tree, [np.arange(8.0)] * len(FEATURES))
-    sums = boosting_rows._TaskSums({0: boosting_rows.Request([], [numbering], [[*range(len(FEATURES))]])})
-    sums.add_gradients(0, bins, gradient, hessian)
+def test_bin_sums_are_exact_for_sparse_and_dense_features_and_any_number_of_leaves():
+    def boxes(feature, ranges):
+        return np.array([[own if other == feature else (0, 254) for other in range(len(FEATURES))] for own in ranges])
 
-    (batch,) = sums.batches()
-    assert sum(batch["n_rows"].to_pylist()) == bins.size
-    for row in batch.to_pandas().itertuples():
-        own = (1 + (bins[0] > 4) == row.node) & (bins[row.feature] == row.bin)
-        assert (row.gradient, row.hessian, row.n_rows) == (gradient[own].sum(), hessian[own].sum(), own.sum())
+    chance, n_rows, every = np.random.default_rng(0), 400, [*range(len(FEATURES))]
+    usual = chance.random((len(FEATURES), n_rows)) < np.linspace(0, 1, len(FEATURES))[:, None]
+    bins = np.where(usual, 0, chance.integers(0, MAX_BINS, usual.shape)).astype(np.uint8)
+    values = np.vstack([chance.integers(-999, 999, (2, n_rows)) / 1_024, np.ones(n_rows)])
+    trees = [
+        (boxes(0, [(0, 99), (100, 254)]), every),
+        (boxes(1, [(0, 254)]), [6, 4, 5]),
+        (boxes(0, [(bin_, bin_ + 1) for bin_ in range(0, 210, 3)]), every),
+    ]
+    histograms = Histograms(Leaves.of(trees))
+    for rows in (slice(150), slice(150, None), slice(0)):
+        histograms.add(bins[:, rows], (values[0] + 1j * values[1])[rows])
+
+    leaves = [(box, features) for own, features in trees for box in own]
+    expected = np.zeros((len(FEATURES), len(leaves), MAX_BINS, 3))
+    for leaf, (box, features) in enumerate(leaves):
+        for row in np.flatnonzero(((box[:, :1] <= bins) & (bins <= box[:, 1:])).all(axis=0)):
+            expected[features, leaf, bins[features, row]] += values[:, row]
+    cells, sums = histograms.occupied()
+    assert cells.tolist() == np.flatnonzero(expected[..., 2]).tolist()
+    assert sums.T.tolist() == expected.reshape(-1, 3)[cells].tolist()
 
 
 @pytest.mark.parametrize("edge", [3, 171])
@@ -90,14 +101,33 @@ def test_a_planted_signal_is_learned_and_the_history_is_true(spark, planted, tmp
         assert len(tree) < 2 * QUICK.max_leaves and min(leaf_sizes.values()) >= QUICK.min_leaf_rows
 
 
-def test_long_lists_small_blocks_and_checkpoints_do_not_change_the_model(planted, configured, monkeypatch):
-    sample, settings = training_sample(planted, 0.5), replace(QUICK, max_leaves=4, max_rounds=3)
+@pytest.mark.parametrize("best_first", [False, True])
+def test_long_lists_small_blocks_and_checkpoints_do_not_change_the_model(planted, configured, monkeypatch, best_first):
+    sample, settings = training_sample(planted, 0.5), replace(QUICK, max_leaves=4, max_rounds=3, best_first=best_first)
     expected = train_ranker(sample, settings)
-    monkeypatch.setattr(boosting_rows, "ROUNDS_PER_CHECKPOINT", 2)
+    for name, value in {"ROUNDS_PER_CARRY": 1, "ROUNDS_PER_CHECKPOINT": 2, "FAN_IN": 2}.items():
+        monkeypatch.setattr(boosting_rows, name, value)
     with configured({limits.LIST_ROWS.key: 14, limits.BLOCK_ROWS.key: 200}):
         found = train_ranker(sample, settings)
-    assert found.history == [pytest.approx(row) for row in expected.history]
-    assert found.best_trees == expected.best_trees
+    assert found.history == [pytest.approx(row) for row in expected.history] and len(found.history) == 3
+    assert (found.best_trees, found.size) == (expected.best_trees, expected.size)
+
+
+def test_carried_scores_that_are_lost_are_computed_again(spark, planted, monkeypatch):
+    sample, settings = training_sample(planted, 0.5), replace(QUICK, max_rounds=8, patience=8)
+    expected, measure = train_ranker(sample, settings), boosting_rows.BoostingRows.measure
+
+    def forgetful(*arguments):
+        """Drop every cached block behind Spark's back, as the loss of all executors would."""
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs().keys():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return measure(*arguments)
+
+    monkeypatch.setattr(boosting_rows.BoostingRows, "measure", forgetful)
+    for name, value in {"ROUNDS_PER_CARRY": 2, "ROUNDS_PER_CHECKPOINT": 6}.items():
+        monkeypatch.setattr(boosting_rows, name, value)
+    found = train_ranker(sample, settings)
+    assert (found.best_trees, found.history) == (expected.best_trees, [*map(pytest.approx, expected.history)])
 
 
 def test_too_few_users_fail_clearly(planted):
