@@ -39,6 +39,7 @@ JOBS = (
     features.holdout_users,
     features.chunk_candidates,
     ranking.train_lambdarank,
+    ranking.extend_ranker,
     ranking.tune_ranker,
     ranking.train_pointwise_ranker,
     ranking.score_candidates,

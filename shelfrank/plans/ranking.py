@@ -26,6 +26,12 @@ def train_lambdarank(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return jobs.train_lambdarank(spark, store_ranking_rows(Inputs(spark, data_dir), folder), folder)
 
 
+def extend_ranker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append ten trees that fit the present labels to the saved ensemble, and return their nodes."""
+    folder = output_folder(spark, out_dir)
+    return jobs.extend_ranker(spark, data_dir, store_ranking_rows(Inputs(spark, data_dir), folder), folder)
+
+
 def train_pointwise_ranker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a classifier as a baseline, and give every candidate its probability."""
     folder = output_folder(spark, out_dir)

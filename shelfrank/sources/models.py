@@ -1,7 +1,7 @@
 """Saved models. Each is a folder of plain Parquet tables, readable without this library."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,19 +57,26 @@ def load_encoders(spark: SparkSession, folder: str) -> list[DataFrame]:
     return _read_sides(spark, folder, "encoder", encoder_schema)
 
 
-def save_ranker(spark: SparkSession, trees: Sequence[Tree], folder: str) -> DataFrame:
-    rows = [(place, number, *node) for place, tree in enumerate(trees) for number, node in tree.items()]
+def save_ranker(spark: SparkSession, trees: Sequence[Tree] | Mapping[int, Tree], folder: str) -> DataFrame:
+    """Write the trees under the numbers they are given by, or else numbered from 0."""
+    numbered = trees.items() if isinstance(trees, Mapping) else enumerate(trees)
+    rows = [(place, number, *node) for place, tree in numbered for number, node in tree.items()]
     nodes = small_table(spark, rows, TREE_NODES.toDDL())
     return write_table(nodes.coalesce(1), table_path(folder, "ranker_nodes"))
 
 
-def load_trees(spark: SparkSession, folder: str) -> list[Tree]:
+def load_numbered_trees(spark: SparkSession, folder: str) -> dict[int, Tree]:
+    """A saved ensemble's trees by their number, ascending."""
     nodes = read_table(spark, table_path(folder, "ranker_nodes"), TREE_NODES).select(TREE_NODES.names)
     columns = collect_bounded(nodes, MAX_TREE_NODES, "tree nodes").to_pydict().values()
     trees = defaultdict(dict)
     for tree, number, *node in zip(*columns, strict=True):
         trees[tree][number] = Node(*node)
-    return [trees[tree] for tree in sorted(trees)]
+    return dict(sorted(trees.items()))
+
+
+def load_trees(spark: SparkSession, folder: str) -> list[Tree]:
+    return list(load_numbered_trees(spark, folder).values())
 
 
 def load_ranker(spark: SparkSession, folder: str) -> Forest:
