@@ -21,6 +21,12 @@ def split_fields(line: Column, bare_quotes: bool = False) -> Column:
     )
 
 
+def record_fields(record: Column) -> Column:
+    """The fields of a record that may end in CR and hold bare quotes."""
+    trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return split_fields(trimmed, bare_quotes=True)
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     whole = F.concat(F.lit('"'), line) if starts_in_quotes else line

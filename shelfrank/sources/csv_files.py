@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.functions.csv_fields import split_fields, unquote
-from shelfrank.limits import collect_bounded
+from shelfrank.functions.csv_fields import record_fields, unquote
 from shelfrank.operators.joins import lookup, quoted
-from shelfrank.sources.csv_records import CsvError, join_quoted_lines, traced_lines
+from shelfrank.sources.csv_records import CsvError, find_records
 from shelfrank.sources.parquet import replacing_writer, require_columns
 from shelfrank.sources.scratch import materialize
 
-MAX_HEADERS = 10_000
-
 # Quotes inside a field are doubled, and white space is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -41,43 +38,32 @@ def read_csv(
     All declared columns are ``required`` by default; one that is not reads as null where it is missing.
     With ``keep_others``, undeclared columns follow as text. An unreadable number fails the job.
     """
-    lines = traced_lines(spark, path)
-    header = F.transform(_fields(), unquote).alias("header")
-    notable = lines.where("is_header OR opens").select("is_header", F.when(F.col("is_header"), header).alias("header"))
-    found = collect_bounded(notable.distinct(), MAX_HEADERS, f"different headers in {path}").to_pylist()
-    headers = sorted((row["header"] for row in found if row["is_header"]), key=str)
+    required = list(schema.names if required is None else required)
+    records = find_records(spark, path, required[:1] or schema.names)
+    if None in records.names:
+        raise CsvError(f"{path} has a header with broken quoting")
+    headers = sorted(map(list, set(map(tuple, records.names))), key=str)
     for names in headers or [[]]:
-        if names is None:
-            raise CsvError(f"{path} has a header with broken quoting")
-        require_columns(names, schema.names if required is None else required, path)
+        require_columns(names, required, path)
 
-    # If no line opens a quote, every line is a record already.
-    records = lines if len(headers) == len(found) else join_quoted_lines(lines, path)
-    body = records.where(~F.col("is_header") & ~F.col("line").isin("", "\r")).select("file", "line")
     others = (name for names in headers for name in names if keep_others and name)
-    columns = list(dict.fromkeys([*schema.names, *others]))
+    columns, fields = list(dict.fromkeys([*schema.names, *others])), record_fields(F.col("line"))
     if len(headers) > 1:
-        layouts = records.where("is_header").select("file", header).select("file", _layout(F.col("header"), columns))
-        body = lookup(body, materialize(layouts), ["file"])
+        layouts = records.headers.select("file", _layout(F.transform(fields, unquote), columns))
+        body, layout = lookup(records.body, materialize(layouts), ["file"]), F.col("layout")
     else:
-        body = body.select("line", _layout(F.lit(headers[0] if headers else []).cast("array<string>"), columns))
-
-    def checked(fields: Column) -> Column:
-        problem = F.format_string("%s has broken quoting or a wrong number of fields in: %.200s", F.lit(path), "line")
-        return F.when(F.array_size(fields) == F.col("layout.width"), fields).otherwise(F.raise_error(problem))
+        body, layout = records.body, _layout(F.lit(headers[0] if headers else []).cast("array<string>"), columns)
 
-    # As a generator's input, the check runs once for every record, whichever columns are used later.
-    split = body.select("layout.places", F.explode_outer(F.transform(F.array(_fields()), checked)).alias("fields"))
+    # As a generator's input, each step runs once for every record, whichever columns are used later.
+    problem = F.format_string("%s has broken quoting or a wrong number of fields in: %.200s", F.lit(path), "line")
+    checked = F.when(F.array_size("unchecked") == layout["width"], F.col("unchecked")).otherwise(F.raise_error(problem))
+    split = body.withColumn("unchecked", F.explode_outer(F.array(fields)))
+    split = split.select(layout["places"].alias("places"), F.explode_outer(F.array(checked)).alias("fields"))
     raw = split.select(*(F.get("fields", F.col("places")[place]).alias(name) for place, name in enumerate(columns)))
     texts = raw.select(*(unquote(F.col(quoted(name))).alias(name) for name in columns))
     return texts.withColumns({field.name: _typed(field, path) for field in schema})
 
 
-def _fields() -> Column:
-    line = F.col("line")
-    return split_fields(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), bare_quotes=True)
-
-
 def _layout(header: Column, columns: list[str]) -> Column:
     """A header's ``width``, and the first 0-based place in it of each column, -1 if it has none."""
     places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))

@@ -1,54 +1,153 @@
-"""Finding the records of CSV files whose quoted fields may span lines, with many tasks to a file.
+"""Finding the header and the records of each CSV file, with many tasks to a file.
 
-A task cannot know whether its split of a file begins inside quotes, so it traces its lines under both
-assumptions. Chaining the ends of the splits then tells which one holds. Only lines of multi-line records are shuffled.
+A first scan in the JVM finds each file's first line, and whether any of its lines leaves a quote open. If none does,
+every other line is a record, and that is all there is to do.
+
+Only the remaining files are traced. A task cannot know whether its split of a file begins inside quotes, so it follows
+both assumptions, and chaining the ends of the splits tells which one holds. Just the lines of multi-line records are
+stored and joined. The file's other records are all its lines less those, so they are read straight from the file too.
 """
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_numpy
-from shelfrank.functions.csv_fields import ends_in_quotes
-from shelfrank.limits import RECORD_BYTES
-from shelfrank.operators.joins import lookup
+from shelfrank.functions.csv_fields import ends_in_quotes, record_fields, unquote
+from shelfrank.limits import RECORD_BYTES, collect_bounded
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.sources.scratch import materialize
 
-_SPLIT = ["file", "split"]
+MAX_HEADERS = 10_000
+# Up to this many chosen files are named in the plan, so that no other is opened.
+_MAX_NAMED_FILES = 50_000
+# So much of a split's beginning is kept in case it lies inside quotes. If that proves too little, it is traced again.
+LOOKAHEAD_BYTES = 2**16
+
+_SPLIT, _LINE = ["file", "split"], ["file", "line"]
 # For a split that begins outside quotes (0) or inside them (1): whether a line ends inside quotes, and the place
-# of its record's first line, which is -1 if that lies in an earlier split.
-_TRACES = "open_0 boolean, open_1 boolean, first_0 long, first_1 long"
+# of its record's first line, which is -1 if that lies in an earlier split. Then whether lines that the second
+# assumption needs have been left out so far.
+_TRACES = "open_0 boolean, open_1 boolean, first_0 long, first_1 long, cut_short boolean"
 
 
 class CsvError(ValueError):
     """A file cannot be cut into records."""
 
 
-def traced_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` up to its LF, with a hash of its ``file``, ``is_header``, and whether it ``opens`` a quote."""
+class Records(NamedTuple):
+    """The (``file``, ``line``) of every header and every other record, and the distinct headers' column names."""
+
+    headers: DataFrame
+    body: DataFrame
+    names: list[list[str | None] | None]
+
+
+def find_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Records:
+    """Cut files into records, without the blank ones. A header is expected to name at least one of the ``columns``."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("opens"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=True).alias("stays_open"),
     )
-    traced = lines.mapInArrow(_trace, f"{lines.schema.toDDL()}, place long, {_TRACES}")
-    return traced.withColumn("is_header", F.expr("split = 0 AND place = 0"))
+    files = materialize(_survey(lines, columns))
+    kinds = _distinct_headers(files.select("line", "is_plain", "needs_trace"), path)
+    headers, filled = files.select(_LINE), lines.where(~F.col("line").isin("", "\r")).select(_LINE)
+    if [kind["is_plain"] for kind in kinds] == [True]:
+        return Records(headers, filled.where(F.col("line") != kinds[0]["line"]), [kinds[0]["names"]])
+
+    plain = files.where("is_plain")
+    parts = [lookup(_of_files(filled, plain), plain.select(_LINE), _LINE, "left_anti")]
+    if not all(kind["is_plain"] for kind in kinds):
+        taken = files.where("NOT is_plain AND NOT needs_trace").select(_LINE)
+        if any(kind["needs_trace"] for kind in kinds):
+            pieces = _traced_pieces(_of_files(lines, files.where("needs_trace")))
+            joined, taken = _join_pieces(pieces, path), taken.union(pieces.select(_LINE))
+            headers = files.where("NOT needs_trace").select(_LINE).union(joined.where("is_header").select(_LINE))
+            parts.append(joined.where("NOT is_header").select(_LINE))
+            kinds = _distinct_headers(headers, path)
+        parts.append(_without(_of_files(filled, files.where("NOT is_plain")), taken))
+    return Records(headers, union_all(parts), [kind["names"] for kind in kinds])
+
+
+def _survey(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``file`` with its first ``line``. It ``is_plain`` if every line that differs from that one is a record.
+
+    Only lines that mention a column are told apart, so nearly all rows fall into one group per file and task.
+    """
+    line = F.col("line")
+    mentions_column = reduce(operator.or_, map(line.contains, columns))
+    marked = lines.select(
+        "file",
+        F.when(mentions_column, line).alias("line"),
+        F.when(F.col("split") == 0, F.monotonically_increasing_id()).alias("place"),
+        ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
+    )
+    texts = marked.groupBy(_LINE).agg(*map(F.expr, ("count(*) AS n", "min(place) AS place", "bool_or(opens) AS opens")))
+    first, opens = F.expr("min_by(struct(line, n), place) AS first"), F.bool_or("opens").alias("opens")
+    files = texts.groupBy("file").agg(first, opens).withColumn("needs_trace", F.expr("opens OR first.line IS NULL"))
+    return files.selectExpr("file", "first.line", "needs_trace", "NOT needs_trace AND first.n = 1 AS is_plain")
+
+
+def _distinct_headers(headers: DataFrame, path: str) -> list[dict]:
+    named = headers.distinct().withColumn("names", F.transform(record_fields(F.col("line")), unquote))
+    return collect_bounded(named, MAX_HEADERS, f"different headers in {path}").to_pylist()
+
+
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    hashes = [f"{file}L" for (file,) in files.select("file").head(_MAX_NAMED_FILES + 1)]
+    if len(hashes) > _MAX_NAMED_FILES:
+        return lookup(lines, files.select("file"), ["file"], "left_semi")
+    return lines.where(f"file IN ({', '.join(hashes) or 'NULL'})")
+
+
+def _without(lines: DataFrame, taken: DataFrame) -> DataFrame:
+    """The lines less one copy for each taken one. Only those that equal a taken line are counted and stored."""
+    texts = materialize(taken.distinct())
+    surplus = materialize(lookup(lines, texts, _LINE, "left_semi").exceptAll(taken))
+    return lookup(lines, texts, _LINE, "left_anti").union(surplus)
+
+
+def _traced_pieces(lines: DataFrame) -> DataFrame:
+    """The lines of headers and of multi-line records, with their record's ``origin`` and whether it is ``open``."""
+    effects = {name: ends_in_quotes(F.col("line"), inside) for name, inside in (("opens", False), ("stays_open", True))}
+    lines, lookahead = lines.withColumns(effects), LOOKAHEAD_BYTES
+    while True:
+        schema = f"{lines.schema.toDDL()}, place long, {_TRACES}"
+        stored = materialize(lines.mapInArrow(partial(_trace, lookahead=lookahead), schema))
+        ends = stored.groupBy(*_SPLIT).agg(*(F.max_by(name, "place").alias(name) for name in _TRACES.split()[::2]))
+        schema = "file long, split long, inside boolean, cut_short boolean, origin array<long>"
+        starts = materialize(ends.groupBy("file").applyInArrow(_chain_splits, schema))
+        if starts.where("inside AND cut_short").isEmpty():
+            break
+        lookahead *= 256
+
+    placed = lookup(stored, starts.drop("cut_short"), _SPLIT)
+    placed = placed.withColumns({name: F.expr(f"if(inside, {name}_1, {name}_0)") for name in ("open", "first")})
+    placed = placed.withColumn("origin", F.expr("if(first < 0, origin, array(split, first))"))
+    return placed.where("first != place OR open OR origin = array(0L, 0L)")
 
 
-def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A line keeps the quoting state, flips it, or sets it outright, so no loop over the lines is needed."""
+def _trace(batches: Iterator[pa.RecordBatch], lookahead: int) -> Iterator[pa.RecordBatch]:
+    """The first and last lines of each split, and those that may be part of a longer record.
+
+    A line keeps the quoting state, flips it, or sets it outright, so no loop over the lines is needed.
+    """
     current = None
     for batch in filter(len, batches):
         splits = np.column_stack([to_numpy(batch[name]) for name in _SPLIT])
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(splits, axis=0).any(axis=1)) + 1), len(batch)]):
             if current != (current := splits[start].tolist()):
                 places, is_open, firsts = [-1], np.array([[False], [True]]), np.full((2, 1), -1)
+                n_bytes, cut_short = [0], [False]
             lines, steps = batch[start:end], np.arange(end - start)
             opens, stays_open = to_numpy(lines["opens"]), to_numpy(lines["stays_open"])
             flipped = np.logical_xor.accumulate(opens & ~stays_open)
@@ -57,39 +156,36 @@ def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_open = np.where(last_set >= 0, (opens ^ flipped)[last_set], was_open) ^ flipped
             continues = np.hstack([was_open, is_open[:, :-1]])
             firsts = np.maximum.accumulate(np.where(continues, firsts[:, -1:], places), axis=1)
-            names = [*lines.schema.names, "place", "open_0", "open_1", "first_0", "first_1"]
-            yield pa.record_batch([*lines.columns, places, *is_open, *firsts], names)
 
-
-def join_quoted_lines(lines: DataFrame, path: str) -> DataFrame:
-    """(file, is_header, line) of traced lines, in which a line break inside quotes no longer ends the line.
-
-    A quote that is not closed, or not within the record size limit, raises an error before any lines are gathered.
-    """
-    stored = materialize(lines)
-    ends = stored.groupBy(*_SPLIT).agg(*(F.max_by(name, "place").alias(name) for name in _TRACES.split()[::2]))
-    schema = "file long, split long, inside boolean, origin_split long, origin_place long"
-    placed = lookup(stored, materialize(ends.groupBy("file").applyInArrow(_chain_splits, schema)), _SPLIT)
-    placed = placed.withColumns({name: F.expr(f"if(inside, {name}_1, {name}_0)") for name in ("open", "first")})
-    is_whole = F.expr("first = place AND NOT open")
-
-    origin = F.expr("if(first < 0, array(origin_split, origin_place), array(split, first))")
-    records = placed.where(~is_whole).groupBy("file", origin.alias("origin"))
-    too_long = F.sum(F.octet_length("line") + 1) > RECORD_BYTES.of(lines.sparkSession)
-    beginning = F.max(F.when(F.col("first") == F.col("place"), F.left("line", F.lit(200))))
-    if broken := records.agg(beginning, (F.bool_and("open") | too_long).alias("broken")).where("broken").first():
-        raise CsvError(f"{path} has a quote that is not closed, or not within {RECORD_BYTES.key}: {broken[2]}")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
-    joined = records.agg(F.bool_or("is_header").alias("is_header"), text.alias("line")).drop("origin")
-    return placed.where(is_whole).select(joined.columns).union(joined)
+            n_bytes = n_bytes[-1] + np.cumsum(to_numpy(pc.binary_length(lines["line"])) + 1)
+            (is_piece_0, is_piece_1), is_near = is_open | continues, n_bytes <= lookahead
+            kept = is_piece_0 | (is_piece_1 & is_near & (current[1] > 0)) | (places == 0) | (places == places[-1])
+            cut_short = cut_short[-1] | np.logical_or.accumulate(is_piece_1 & ~kept)
+            names = [*lines.schema.names, "place", *_TRACES.split()[::2]]
+            yield pa.record_batch([*lines.columns, places, *is_open, *firsts, cut_short], names).filter(kept)
 
 
 def _chain_splits(ends: pa.Table) -> pa.Table:
     """Whether each split of a file begins ``inside`` quotes, and where the record that it then continues began."""
-    starts, inside, origin = [], False, {"origin_split": 0, "origin_place": 0}
+    starts, inside, origin = [], False, [0, 0]
     for end in ends.sort_by("split").to_pylist():
-        starts.append({"file": end["file"], "split": end["split"], "inside": inside, **origin})
+        starts.append({**{name: end[name] for name in (*_SPLIT, "cut_short")}, "inside": inside, "origin": origin})
         if (first := end[f"first_{inside:d}"]) >= 0:
-            origin = {"origin_split": end["split"], "origin_place": first}
+            origin = [end["split"], first]
         inside = end[f"open_{inside:d}"]
     return pa.Table.from_pylist(starts)
+
+
+def _join_pieces(pieces: DataFrame, path: str) -> DataFrame:
+    """(file, is_header, line) of the pieces' records.
+
+    A quote that is not closed, or not within the record size limit, raises an error before any lines are gathered.
+    """
+    records = pieces.groupBy("file", "origin")
+    too_long = F.bool_or("open") & (F.sum(F.octet_length("line") + 1) > RECORD_BYTES.of(pieces.sparkSession))
+    beginning = F.max(F.when(F.col("first") == F.col("place"), F.left("line", F.lit(200))))
+    if broken := records.agg(beginning, (F.bool_and("open") | too_long).alias("broken")).where("broken").first():
+        raise CsvError(f"{path} has a quote that is not closed, or not within {RECORD_BYTES.key}: {broken[2]}")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
+    joined = records.agg(text.alias("line"))
+    return materialize(joined.selectExpr("file", "origin = array(0L, 0L) AS is_header", "line"))
