@@ -3,6 +3,9 @@
 Single-precision matrix products screen the items. Whatever comes within their rounding error of the k-th
 best is scored again in double precision, pair by pair, so the result is exact and does not depend on how
 the vectors were batched.
+
+In a shard that is ordered by cones, a query first scores its most promising ones, which gives it a floor. It skips the
+cones that cannot reach that floor, and within the others stops at the first item that is too short to reach it.
 """
 
 from collections.abc import Iterator
@@ -11,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from shelfrank.functions.arrays import places_in_runs, row_norms, run_starts, spans
+from shelfrank.functions.cones import RING_WIDTH, Cones, fit_axes, nearest_axes, rounding_margin
 
 COSINE, DOT = "cosine", "dot"
 COSINE_DECIMALS = 6
@@ -18,10 +22,14 @@ COSINE_DECIMALS = 6
 _SCORES_PER_PRODUCT = 2**25
 _PAIRS_PER_SORT = 8_192
 _PAIRS_PER_RESCORE = 2_048
+# A query that needs more than this share of the items is faster in one product with all of them.
+_MAX_PROBED_SHARE = 0.4
+# For dot products, so many of the longest items for each match wanted also help to set the floor.
+_LONGEST_PER_MATCH = 8
 
 
 class Probes(NamedTuple):
-    """The runs of a shard's items that queries are compared with, ordered by query. Runs are whole cells."""
+    """The runs of a shard's items that queries are compared with, ordered by query. Equal starts have equal sizes."""
 
     queries: np.ndarray
     starts: np.ndarray
@@ -29,7 +37,10 @@ class Probes(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """Items by cell and id, with the row each came from. ``screen`` has them at no more than unit length."""
+    """Items by cell and id, with the row each came from. ``screen`` has them at no more than unit length.
+
+    If the cells are ``cones``, each has its longest items first.
+    """
 
     origins: np.ndarray
     ids: np.ndarray
@@ -37,6 +48,7 @@ class Shard(NamedTuple):
     vectors: np.ndarray
     norms: np.ndarray
     screen: np.ndarray
+    cones: Cones | None = None
 
 
 class Matches(NamedTuple):
@@ -75,6 +87,44 @@ def build_shard(ids: np.ndarray, cells: np.ndarray, vectors: np.ndarray, k: int,
     return Shard(order, ids[order], cells[order], vectors, norms, screen.astype(np.float32))
 
 
+def in_cones(shard: Shard) -> Shard:
+    """The same items in cells that a search can skip."""
+    units = (shard.vectors / shard.norms[:, None]).astype(np.float32)
+    axes = fit_axes(units)
+    nearest, cosines = nearest_axes(units, axes)
+    rings, lengths = np.floor(cosines / RING_WIDTH), row_norms(shard.screen)
+    order = np.lexsort((-shard.norms, rings, nearest))
+    is_first = np.r_[True, (np.diff(nearest[order]) != 0) | (np.diff(rings[order]) != 0)]
+    starts = np.flatnonzero(is_first)
+    extents = np.minimum.reduceat(cosines[order], starts), np.maximum.reduceat(lengths[order], starts)
+    cones = Cones(axes, nearest[order[starts]], *(extent.astype(np.float32) for extent in extents))
+    return Shard(*(column[order] for column in shard[:-1]), cones)._replace(cells=np.cumsum(is_first) - 1)
+
+
+def unskippable(shard: Shard, queries: np.ndarray, k: int, metric: str, floors: np.ndarray) -> Probes:
+    """The runs of a shard in cones that may hold one of a unit query's ``k`` best, at or above its floor."""
+    cones, sizes = shard.cones, np.bincount(shard.cells)
+    (to_axis, bounds), starts = cones.reach(queries), run_starts(sizes)
+    n_first = min(3 * k * len(sizes) // len(shard.ids) + 4, len(sizes))
+    first = np.argpartition(-to_axis * cones.longest, n_first - 1, axis=1)[:, :n_first].ravel()
+    scouted = Probes(np.repeat(np.arange(len(queries)), n_first), starts[first], sizes[first])
+    reached = [_kth_best_bound(scores, k) for _, scores, _, _ in _screened(shard.screen, queries, scouted)]
+    floors, margin = np.maximum(np.concatenate(reached), floors), 2 * rounding_margin(queries.shape[1])
+    if metric == COSINE:
+        owners, cells = np.nonzero(bounds >= floors[:, None] - margin)
+        return Probes(owners, starts[cells], sizes[cells])
+
+    lengths, bounds = shard.norms / shard.norms.max(), np.maximum(bounds, 0)
+    longest_items = np.argpartition(-lengths, min(_LONGEST_PER_MATCH * k, len(lengths)) - 1)[: _LONGEST_PER_MATCH * k]
+    floors = np.maximum(_kth_best_bound(queries @ shard.screen[longest_items].T, k), floors) - margin
+    owners, cells = np.nonzero(bounds * cones.longest >= floors[:, None])
+    # Each cone is cut before the first item that is too short for all of its visitors.
+    shortest = np.full(len(sizes), np.inf)
+    np.minimum.at(shortest, cells, np.maximum(floors, 0)[owners] / np.maximum(bounds[owners, cells], 1e-30))
+    sizes = np.add.reduceat(lengths >= shortest[shard.cells], starts, dtype=np.int64)
+    return Probes(*(column[sizes[cells] > 0] for column in (owners, starts[cells], sizes[cells])))
+
+
 def best_matches(
     shard: Shard,
     queries: np.ndarray,
@@ -99,8 +149,29 @@ def best_matches(
         ordered = Matches(rows[order], shard.origins[items[order]], scores[order] + 0.0)
         return ordered.top(ordered.scores >= floors[ordered.queries], k)
 
-    pieces = [best_of(*shortlist) for shortlist in _shortlists(shard.screen, screen, k, screen_floors, probes)]
-    return Matches(*map(np.concatenate, zip(*pieces, strict=True)))
+    if shard.cones is None:
+        shortlists = _shortlists(shard.screen, screen, k, screen_floors, probes)
+    else:
+        shortlists = _pruned_shortlists(shard, screen, k, metric, screen_floors)
+    found = Matches(*map(np.concatenate, zip(*(best_of(*shortlist) for shortlist in shortlists), strict=True)))
+    by_query = np.argsort(found.queries, kind="stable")
+    return Matches(*(column[by_query] for column in found))
+
+
+def _pruned_shortlists(
+    shard: Shard, queries: np.ndarray, k: int, metric: str, floors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    probes, is_zero = unskippable(shard, queries, k, metric, floors), ~queries.any(axis=1)
+    needs_most = np.bincount(probes.queries, probes.sizes, len(queries)) > _MAX_PROBED_SHARE * len(shard.ids)
+    is_narrow = ~needs_most & ~is_zero
+    narrow = Probes(*(column[is_narrow[probes.queries]] for column in probes))
+    narrow = narrow._replace(queries=(np.cumsum(is_narrow) - 1)[narrow.queries])
+    for chosen, own_probes in ((np.flatnonzero(is_narrow), narrow), (np.flatnonzero(needs_most & ~is_zero), None)):
+        for rows, items in _shortlists(shard.screen, queries[chosen], k, floors[chosen], own_probes):
+            yield chosen[rows], items
+    if is_zero.any():
+        smallest_ids = np.argpartition(shard.ids, min(k, len(shard.ids)) - 1)[:k]
+        yield np.repeat(np.flatnonzero(is_zero), len(smallest_ids)), np.tile(smallest_ids, is_zero.sum())
 
 
 def _shortlists(
@@ -110,19 +181,9 @@ def _shortlists(
 
     If many items nearly tie, a query's shortlist is long, and it then comes on its own.
     """
-    margin = (queries.shape[1] + 16) * 2.0**-22
-    width = len(items) if probes is None else int(np.bincount(probes.queries, probes.sizes).max(initial=1))
-    for span in spans(len(queries), max(_SCORES_PER_PRODUCT // width, 1)):
-        if probes is None:
-            scores = queries[span] @ items.T
-            offsets, starts = np.arange(len(scores)) * width, np.zeros(len(scores), np.int64)
-        else:
-            own = slice(*np.searchsorted(probes.queries, [span.start, span.stop]))
-            starts = probes.starts[own]
-            own_probes = Probes(probes.queries[own] - span.start, starts, probes.sizes[own])
-            scores, offsets = _probed_scores(items, queries[span], own_probes, width)
-        bars = np.maximum(np.maximum(_kth_best_bound(scores, k), floors[span]), -1) - margin
-        passed = scores >= bars.astype(np.float32)[:, None]
+    for span, scores, offsets, starts in _screened(items, queries, probes):
+        bars = np.maximum(np.maximum(_kth_best_bound(scores, k), floors[span]), -1) - rounding_margin(queries.shape[1])
+        passed, width = scores >= bars.astype(np.float32)[:, None], scores.shape[1]
         # A zero vector ties with every item, and ties go to the smaller ids.
         passed[~queries[span].any(axis=1), k:] = False
         survivors = np.flatnonzero(passed)
@@ -132,6 +193,21 @@ def _shortlists(
             yield span.start + places // width, starts[runs] + places - offsets[runs]
 
 
+def _screened(
+    items: np.ndarray, queries: np.ndarray, probes: Probes | None
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some queries at a time with their scores, and where each run begins among those scores and among the items."""
+    width = len(items) if probes is None else int(np.bincount(probes.queries, probes.sizes).max(initial=1))
+    for span in spans(len(queries), max(_SCORES_PER_PRODUCT // width, 1)):
+        if probes is None:
+            scores = queries[span] @ items.T
+            yield span, scores, np.arange(len(scores)) * width, np.zeros(len(scores), np.int64)
+        else:
+            own = slice(*np.searchsorted(probes.queries, [span.start, span.stop]))
+            own_probes = Probes(probes.queries[own] - span.start, probes.starts[own], probes.sizes[own])
+            yield span, *_probed_scores(items, queries[span], own_probes, width), own_probes.starts
+
+
 def _probed_scores(items: np.ndarray, queries: np.ndarray, probes: Probes, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A row per query with the scores of its runs end to end, and where each run begins in that matrix."""
     ends_before = run_starts(probes.sizes)

@@ -5,7 +5,7 @@ exact in double precision, so neither batching nor the order of partial sums can
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import add_rows, spans, to_matrix, to_numpy, to_vectors, unit_rows
+from shelfrank.functions.arrays import add_rows, run_starts, spans, to_matrix, to_numpy, to_vectors, unit_rows
 from shelfrank.limits import block_count, collect_bounded
 from shelfrank.operators.quantiles import OrderStatistics
 from shelfrank.sources.scratch import materialize
@@ -41,8 +41,8 @@ class Clustering(NamedTuple):
     means: np.ndarray
     sizes: np.ndarray
 
-    def assign(self, item_vectors: DataFrame) -> DataFrame:
-        """(item_id, vec) with its ``cluster`` and the squared ``distance`` to that cluster's mean."""
+    def assign(self, item_vectors: DataFrame, keep: Sequence[str] = ("item_id", "vec")) -> DataFrame:
+        """Each item with its ``cluster`` and the squared ``distance`` to that cluster's mean."""
         centres, means = self.centres, self.means
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +53,18 @@ class Clustering(NamedTuple):
                 batch = batch.append_column("cluster", pa.array(clusters, pa.int32()))
                 yield batch.append_column("distance", pa.array(distances))
 
-        items = item_vectors.select("item_id", "vec")
+        items = item_vectors.select(*keep)
         return items.mapInArrow(place, f"{items.schema.toDDL()}, cluster int, distance double")
 
+    def in_shards(self, items: DataFrame, items_per_shard: int) -> DataFrame:
+        """Add each item's ``cell`` and ``shard``. Cells lie end to end, so a huge one simply spans several shards."""
+        layout = {"cell": np.arange(len(self.sizes), dtype=np.int32), "_size": self.sizes}
+        layout = items.sparkSession.createDataFrame(pa.table({**layout, "_start": run_starts(self.sizes)}))
+        place = F.col("_start") + F.pmod(F.xxhash64("space", "item_id"), "_size")
+        placed = self.assign(items, items.columns).withColumnRenamed("cluster", "cell")
+        placed = placed.join(F.broadcast(layout), "cell")
+        return placed.select(*items.columns, "cell", F.floor(place / items_per_shard).cast("int").alias("shard"))
+
     def mean_table(self, spark: SparkSession) -> DataFrame:
         used = np.flatnonzero(self.sizes)
         columns = {"cluster": used.astype(np.int32), "n_items": self.sizes[used], "mean": to_vectors(self.means[used])}

@@ -5,24 +5,30 @@ is broadcast and the users stream past it. A larger one is cut into shards that
 a shuffle. Shards are visited in waves of growing size, and a user's k-th best score so far is a floor that
 later shards must reach, so a wave passes on a few times k rows per user however many shards it covers.
 
+Given enough users to repay it, items are grouped into cones, and a user skips every group whose best possible score is
+below its floor: whole shards before the shuffle, and groups within a shard inside the task. No result changes by that.
+
 Several models, such as the epochs of a run, can be searched at once. Inside this module each is a ``space``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from shelfrank.functions.arrays import spans, to_matrix, to_numpy
-from shelfrank.functions.matching import COSINE, DOT, Probes, Shard, best_matches, build_shard
+from shelfrank.functions.cones import Cones, is_worth_grouping
+from shelfrank.functions.matching import COSINE, DOT, Probes, Shard, best_matches, build_shard, in_cones
 from shelfrank.limits import BLOCK_ROWS, SHARD_BYTES, block_count, ceil_div, deal_blocks, shuffle_partitions, task_slots
 from shelfrank.operators.embeddings import Embeddings
 from shelfrank.operators.joins import union_all
 from shelfrank.operators.ordering import best_first, top_rows
+from shelfrank.operators.shard_routing import shard_by_cluster
 from shelfrank.schemas import PAIR
 from shelfrank.sources.scratch import LoopTable, materialize
 
@@ -32,6 +38,8 @@ RECALL_K = 50
 
 _QUERIES_PER_BATCH = 1_024
 _MIN_BLOCKS_PER_SHARD = 8
+# In a smaller shard, bounding the groups takes as long as scoring their items.
+MIN_GROUPED_ITEMS = 16_384
 
 
 class SearchSize(NamedTuple):
@@ -50,8 +58,11 @@ class SearchSize(NamedTuple):
             F.max(F.when(is_item, F.length("vec") if is_packed else 4 * F.size("vec"))).alias("width"),
         )
         users, items, spaces, width = per_space.selectExpr("sum(users)", "sum(items)", "count(*)", "max(width)").first()
-        shard_items = SHARD_BYTES.of(model.items.sparkSession) // (width or 1)
-        return cls(users or 0, items or 0, max(spaces, 1), max(shard_items, 1))
+        return cls.given(model.items.sparkSession, users or 0, items or 0, width or 1)._replace(n_spaces=max(spaces, 1))
+
+    @classmethod
+    def given(cls, spark: SparkSession, n_users: int, n_items: int, vector_bytes: int) -> "SearchSize":
+        return cls(n_users, n_items, 1, max(SHARD_BYTES.of(spark) // vector_bytes, 1))
 
 
 class Search(NamedTuple):
@@ -72,9 +83,14 @@ class Search(NamedTuple):
         carried = (f"{name} {types[name]}" for name in self.carry)
         return ", ".join(["space int, user_id long, item_id long, score double, rank int", *carried])
 
-    def index(self, items: pa.Table) -> Shard:
-        cells = to_numpy(items["cell"]) if "cell" in items.column_names else np.zeros(items.num_rows, np.int32)
-        return build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), self.depth, self.metric)
+    def index(self, items: pa.Table, n_users: int) -> Shard:
+        """The items made ready for about this many users."""
+        has_cells = "cell" in items.column_names
+        cells = to_numpy(items["cell"]) if has_cells else np.zeros(items.num_rows, np.int32)
+        shard = build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), self.depth, self.metric)
+        if has_cells or len(shard.ids) < MIN_GROUPED_ITEMS or not is_worth_grouping(n_users, len(shard.ids)):
+            return shard
+        return in_cones(shard)
 
     def run(self, shard: Shard, items: pa.Table, users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The matches of some users in the shard made from ``items``."""
@@ -94,29 +110,30 @@ class Search(NamedTuple):
 
 
 def nearest_items(
-    model: Embeddings, k: int = N_CANDIDATES, metric: str = COSINE, carry: Sequence[str] = (), skip_own_id: bool = False
+    model: Embeddings,
+    k: int = N_CANDIDATES,
+    metric: str = COSINE,
+    carry: Sequence[str] = (),
+    skip_own_id: bool = False,
+    size: SearchSize | None = None,
 ) -> DataFrame:
     """Every user's ``k`` best items (all, if fewer) as (user_id, item_id, score, rank), per epoch if any.
 
     ``metric`` is the cosine, rounded to 6 decimals and 0 with a zero vector, or the raw dot product.
     Ties go to the smaller item id. Each list lies within one partition of the result. The columns in
     ``carry`` are copied from the model's tables, which spares a join with a table k times their size.
-    With ``skip_own_id``, no user is given the item of the same id.
+    With ``skip_own_id``, no user is given the item of the same id. A known ``size`` is not measured again.
     """
     if metric not in (COSINE, DOT) or k < 1:
         raise ValueError(f"need a positive k and the metric {COSINE!r} or {DOT!r}, got {k} and {metric!r}")
-    search, size = Search(k, metric, carry, skip_own_id), SearchSize.of(model)
+    search, size = Search(k, metric, carry, skip_own_id), size or SearchSize.of(model)
     space = (F.col("epoch") if model.keys else F.lit(0)).alias("space")
     needed = (*PAIR, "vec", *carry)
     users, items = model.each(lambda side: side.select(space, *(name for name in side.columns if name in needed)))
     if size.n_items <= size.items_per_shard:
         matches = _search_broadcast(users, items, size.n_users, search)
     else:
-        n_shards = ceil_div(size.n_items, size.items_per_shard * size.n_spaces)
-        items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(n_shards)).cast("int"))
-        every_shard = F.arrays_zip(F.expr(f"sequence(0, {n_shards - 1})").alias("shard"))
-        users = materialize(users).withColumn("visits", every_shard)
-        matches = search_shards(users, items, n_shards, search)
+        matches = _search_sharded(materialize(users), items, size, search)
     return matches.withColumnRenamed("space", "epoch") if model.keys else matches.drop("space")
 
 
@@ -135,36 +152,64 @@ def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table |
 def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search: Search) -> DataFrame:
     """Search a catalogue that was measured to fit one shard."""
     spark = users.sparkSession
-    shared = spark.sparkContext.broadcast(
-        {space: (tuple(search.index(rows)), rows.drop_columns("vec")) for space, rows in _by_space(items.toArrow())}
-    )
+    by_space = dict(_by_space(items.toArrow()))
+
+    def in_plain_tuples(rows: pa.Table) -> tuple:
+        """Executors need no copy of this package to read those."""
+        *shard, cones = search.index(rows, n_users // len(by_space))
+        return shard, cones and tuple(cones), rows.drop_columns("vec")
+
+    shared = spark.sparkContext.broadcast({space: in_plain_tuples(rows) for space, rows in by_space.items()})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space, queries in _by_space(batch):
                 if space in shared.value:
-                    shard, details = shared.value[space]
-                    yield from search.run(Shard(*shard), details, queries)
+                    shard, cones, details = shared.value[space]
+                    yield from search.run(Shard(*shard, cones and Cones(*cones)), details, queries)
 
     n_tasks = block_count(spark, n_users, min_rows=256)
     return users.repartition(n_tasks, "user_id").mapInArrow(match, search.schema(users, items))
 
 
-def search_shards(users: DataFrame, items: DataFrame, max_visits: int, search: Search, growth: int = 4) -> DataFrame:
-    """Each user's best items among its at most ``max_visits`` ``visits``, each a struct that names a ``shard``.
+def _search_sharded(users: DataFrame, items: DataFrame, size: SearchSize, search: Search) -> DataFrame:
+    """Shard by cluster, or if the users are too few to repay that, by hash, so that each visits every shard."""
+    if is_worth_grouping(size.n_users // size.n_spaces, size.n_items):
+        items, shard_map = shard_by_cluster(items, size.items_per_shard)
+        return search_shards(users, items, partial(shard_map.visits, search.metric), len(shard_map.shards), search)
+
+    n_shards = ceil_div(size.n_items, size.items_per_shard * size.n_spaces)
+
+    def in_turn(start: int, count: int) -> Column:
+        return F.arrays_zip(F.expr(f"sequence({start}, {min(start + count, n_shards) - 1})").alias("shard"))
+
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(n_shards)).cast("int"))
+    return search_shards(users, items, in_turn, n_shards, search)
+
+
+def search_shards(
+    users: DataFrame,
+    items: DataFrame,
+    visits: Callable[[int, int], Column],
+    max_visits: int,
+    search: Search,
+    growth: int = 4,
+) -> DataFrame:
+    """Each user's best items among its at most ``max_visits`` visits, each a struct that names a ``shard``.
 
+    ``visits`` gives so many of them from a 0-based place on, and may leave out those below the user's ``floor``.
     ``items`` name their ``shard``. If they also name a ``cell``, a visit only sees the ``cells`` it lists.
     Each wave multiplies the number of shards visited so far by ``growth``.
     """
     list_key = ["space", "user_id"]
-    first_wave = _visit(users, items, F.slice("visits", 1, 1), search)
+    first_wave = _visit(users.withColumn("floor", F.lit(-np.inf)), items, visits(0, 1), search)
     if max_visits == 1:
         return first_wave
     best, visited = LoopTable(first_wave), 1
     while True:
         floors = best.rows.where(F.col("rank") == search.k).select(*list_key, F.col("score").alias("floor"))
         visitors = users.join(floors, list_key, "left").fillna(-np.inf, ["floor"])
-        wave = _visit(visitors, items, F.slice("visits", visited + 1, visited * (growth - 1)), search)
+        wave = _visit(visitors, items, visits(visited, visited * (growth - 1)), search)
         merged = top_rows(best.rows.unionByName(wave), list_key, best_first("score"), search.k)
         visited *= growth
         if visited >= max_visits:
@@ -178,7 +223,8 @@ def _visit(users: DataFrame, items: DataFrame, wave: Column, search: Search) ->
     visits = users.select("*", F.inline(wave)).drop("visits")
     n_blocks = f"ceil(greatest(count(*) / {BLOCK_ROWS.of(spark)}, least(count(*) / 512, {_MIN_BLOCKS_PER_SHARD})))"
     # One short row per shard: 100 TB of item vectors would give 750,000 of them.
-    blocks = F.broadcast(visits.groupBy(*shard_key).agg(F.expr(n_blocks).alias("n_blocks")))
+    blocks = visits.groupBy(*shard_key).agg(F.expr(n_blocks).alias("n_blocks"), F.count("*").alias("n_visits"))
+    blocks = F.broadcast(blocks)
     copies = items.join(blocks, shard_key).withColumn("user_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
     placed = visits.join(blocks, shard_key).withColumn("user_block", F.expr("pmod(xxhash64(user_id), n_blocks)"))
     tile_key, item_columns, user_columns = [*shard_key, "user_block"], items.columns, visits.columns
@@ -194,7 +240,7 @@ def _visit(users: DataFrame, items: DataFrame, wave: Column, search: Search) ->
             elif item_batches:
                 if shard is None:
                     details = pa.Table.from_batches(item_batches).combine_chunks()
-                    shard = search.index(details)
+                    shard = search.index(details, rows["n_visits"][0].as_py() // rows["n_blocks"][0].as_py())
                 yield from search.run(shard, details, rows.select(user_columns))
 
     tiles = union_all([copies, placed]).withColumn("is_user", F.col("user_id").isNotNull())

@@ -2,12 +2,15 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.arrays import to_matrix, unit_rows
-from shelfrank.functions.matching import COSINE, DOT, best_matches, build_shard
+from shelfrank.functions.matching import COSINE, DOT, best_matches, build_shard, in_cones, unskippable
 from shelfrank.jobs.retrieval import build_candidates, cluster_items
-from shelfrank.operators import clustering
+from shelfrank.operators import clustering, search
 from shelfrank.operators.approximate_search import SAMPLE_USERS, approximate_nearest_items, checked_budget
 from shelfrank.operators.clustering import fit_clusters
 from shelfrank.operators.embeddings import Embeddings
@@ -16,7 +19,7 @@ from shelfrank.operators.search import nearest_items, similar_items
 from shelfrank.plans.retrieval import approx_candidates
 from shelfrank.sources.models import load_embeddings
 from shelfrank.sources.parquet import table_path
-from tests.helpers import assert_rows, files_by_user
+from tests.helpers import assert_rows, files_by_user, stop_at
 
 
 def brute_force(users, items, k, metric=COSINE):
@@ -61,10 +64,12 @@ def test_a_case_worked_by_hand(model_of, table):
 
 @pytest.mark.parametrize("metric", [COSINE, DOT])
 @pytest.mark.parametrize("k", [1, 50, 6_000])
-def test_screening_in_single_precision_loses_nothing(metric, k):
+@pytest.mark.parametrize("pruned", [False, True])
+def test_screening_in_single_precision_and_pruning_lose_nothing(metric, k, pruned):
     users, items = awkward_vectors(12, 1), awkward_vectors(5_000, 2)
     items[3_000:3_400] = items[7] * (1 + 1e-6 * np.random.default_rng(3).normal(size=(400, 16)))
-    found = best_matches(build_shard(np.arange(5_000), np.zeros(5_000), items, k, metric), users, k, metric)
+    shard = build_shard(np.arange(5_000), np.zeros(5_000), items, k, metric)
+    found = best_matches(in_cones(shard) if pruned else shard, users, k, metric)
     columns = (column.tolist() for column in (*found, found.ranks))
     assert_rows(zip(*columns, strict=True), brute_force(users, items, k, metric))
 
@@ -75,6 +80,68 @@ def test_broadcast_and_sharded_search_are_exact(model_of, either_size, metric):
     assert_rows(nearest_items(model_of(users, items), 7, metric), brute_force(users, items, 7, metric))
 
 
+def tastes(count, seed, n_tastes=12):
+    chance, centres = np.random.default_rng(seed), np.random.default_rng(0).normal(size=(n_tastes, 32))
+    return (centres[chance.integers(n_tastes, size=count)] + 0.2 * chance.normal(size=(count, 32))).astype(np.float32)
+
+
+def pruned_search(users, items, k, metric):
+    """The rows that a search in cones finds, and the share of all pairs that it cannot skip."""
+    shard = in_cones(build_shard(np.arange(len(items)), np.zeros(len(items)), items, k, metric))
+    found = best_matches(shard, users, k, metric)
+    probes = unskippable(shard, unit_rows(users).astype(np.float32), k, metric, np.full(len(users), -np.inf))
+    rows = zip(*(column.tolist() for column in (*found, found.ranks)), strict=True)
+    return list(rows), probes.sizes.sum() / len(users) / len(items)
+
+
+@given(st.integers(0, 10**6), st.integers(1, 4), st.integers(1, 12), st.sampled_from([COSINE, DOT]))
+@settings(deadline=None)
+def test_pruning_keeps_ties_zero_vectors_and_negative_scores(seed, dimensions, k, metric):
+    chance = np.random.default_rng(seed)
+    users = chance.integers(-3, 3, (20, dimensions))
+    items = chance.integers(-1, 4, (chance.integers(1, 300), dimensions))
+    found, _ = pruned_search(users.astype(np.float32), items.astype(np.float32), k, metric)
+    assert found == brute_force(users, items, k, metric)
+
+
+@pytest.mark.parametrize("metric", [COSINE, DOT])
+def test_items_of_other_tastes_are_skipped(metric):
+    users, items = tastes(100, 1), tastes(4_000, 2)
+    found, share = pruned_search(users, items, 20, metric)
+    assert_rows(found, brute_force(users, items, 20, metric))
+    assert share < 0.12
+
+
+def test_without_any_clusters_short_items_are_still_skipped():
+    chance = np.random.default_rng(0)
+    users, items = chance.normal(size=(100, 32)), chance.normal(size=(4_000, 32)) * chance.lognormal(size=(4_000, 1))
+    found, share = pruned_search(users.astype(np.float32), items.astype(np.float32), 5, DOT)
+    assert_rows(found, brute_force(users.astype(np.float32), items.astype(np.float32), 5, DOT))
+    assert share < 0.4
+
+
+@pytest.mark.parametrize("metric", [COSINE, DOT])
+def test_users_are_sent_only_to_the_shards_that_can_matter(model_of, configured, monkeypatch, metric):
+    users, items, n_visits = tastes(200, 1, n_tastes=6), tastes(600, 2, n_tastes=6), []
+
+    def count_visits(visitors, _items, wave, _search):
+        n_visits.append(visitors.select(F.explode(wave)).count())
+
+    stop_at(monkeypatch, search, "_visit", count_visits)
+    with configured({limits.SHARD_BYTES.key: 40 * 128}):
+        assert_rows(nearest_items(model_of(users, items), 5, metric), brute_force(users, items, 5, metric))
+    assert n_visits[0] == len(users) and sum(n_visits) < 0.5 * 15 * len(users)
+
+
+def test_cones_are_broadcast_with_the_items_and_few_users_need_no_clusters(model_of, as_if_large, monkeypatch):
+    users, items = awkward_vectors(150, 1), awkward_vectors(200, 2)
+    monkeypatch.setattr(search, "MIN_GROUPED_ITEMS", 1)
+    assert_rows(nearest_items(model_of(users, items), 7), brute_force(users, items, 7))
+    stop_at(monkeypatch, search, "shard_by_cluster")
+    with as_if_large():
+        assert_rows(nearest_items(model_of(users[:9], items), 7), brute_force(users[:9], items, 7))
+
+
 def test_an_item_among_many_copies_is_never_its_own_neighbour(model_of):
     neighbours = similar_items(model_of([], [[1, 1]] * 5).items, 2).select("item_id", "neighbor_id")
     assert_rows(neighbours, [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 0), (3, 1), (4, 0), (4, 1)])
