@@ -28,8 +28,6 @@ BLOCK_ROWS = Limit("spark.shelfrank.blockRows", 131_072)
 SHARD_BYTES = Limit("spark.shelfrank.shardBytes", 128 * 2**20)
 # A CSV record that spans lines may be this long. A longer one is taken for a stray quote, and raises an error.
 RECORD_BYTES = Limit("spark.shelfrank.recordBytes", 64 * 2**20)
-# Checkpoints wait to be evaluated together only while they are smaller than this in all.
-WAITING_CHECKPOINT_BYTES = Limit("spark.shelfrank.waitingCheckpointBytes", 2**30)
 
 
 def ceil_div(amount: int, size: int) -> int:

@@ -107,5 +107,8 @@ class OwnFolder:
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
+    def remove_entry(self, name: str) -> None:
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._location)

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,17 +59,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark, "output").path
 
 
-def store_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def store_in(folder: OwnFolder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     A written table, unlike ``checkpoint()``, keeps column pruning and gives the planner its real size.
     """
-    return store_in(scratch_folder(rows.sparkSession, "table"), rows)
+    return store_in(scratch_folder(rows.sparkSession, "table"), rows, partition_by)
 
 
 class LoopTable:
