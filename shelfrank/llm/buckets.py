@@ -53,7 +53,7 @@ def link_tiles(tiles: DataFrame, compare: Compare) -> DataFrame:
     bound_batches(tiles.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _whole_tiles(batches):
+        for members in whole_tiles(batches):
             ends = np.append(np.flatnonzero(np.diff(to_numpy(members["tile"]))) + 1, len(members))
             nodes, codes = np.unique(to_numpy(members["node"]), return_inverse=True)
             root = np.arange(len(nodes))
@@ -67,7 +67,7 @@ def link_tiles(tiles: DataFrame, compare: Compare) -> DataFrame:
     return in_order.mapInArrow(link, "node long, other long")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by tile, so that none ends inside a tile."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):

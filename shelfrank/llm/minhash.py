@@ -7,6 +7,7 @@ the rest of it inside tasks, so no link between colliding sets is lost.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -51,26 +52,27 @@ class Banding(NamedTuple):
 
     def keys(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One row of band keys for each of the non-empty sets whose shingle hashes are given end to end."""
-        values, starts = (shingles >> 32).astype(np.uint32) | 1, run_starts(sizes)
+        return np.column_stack([*self.keys_by_band(shingles, run_starts(sizes), np.cumsum(sizes))])
+
+    def keys_by_band(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """Band by band, the key of each non-empty range of the shingles. Ranges may overlap, and are never copied."""
+        values, borders = np.append(shingles >> 32, np.uint64(0)).astype(np.uint32) | 1, np.c_[starts, ends].ravel()
         factors = (mix(np.arange(1, math.prod(self) + 1, dtype=np.uint64) * GOLDEN) >> 32).astype(np.uint32) | 1
-        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(sizes), 1))
-        for row in factors.reshape(self.rows, self.bands):
-            minima = np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in row])
-            keys = mix(keys * GOLDEN + minima)
-        return keys.view(np.int64)
+        for band, own_factors in enumerate(factors.reshape(self.rows, self.bands).T):
+            keys = np.full(len(starts), band, np.uint64)
+            for factor in own_factors:
+                keys = mix(keys * GOLDEN + np.minimum.reduceat(values * factor, borders)[::2])
+            yield keys.view(np.int64)
 
 
-def collisions(sets: DataFrame, bands: DataFrame | None = None) -> DataFrame:
-    """The members of all buckets that hold several of the sets (``node``, ``copies``, ``bands``).
+def bucket_members(collisions: DataFrame) -> DataFrame:
+    """The members of all buckets with several sets, from a row (``band``, ``node``) for each copy of a set in one.
 
     Each row has a ``node``, its ``bucket`` and that bucket's ``pivot``: the set with the most copies, which is most
-    likely the one that the others derive from. Buckets with the same members are given once. With ``bands``, only
-    the buckets whose ``band`` key it lists are looked at.
+    likely the one that the others derive from. Buckets with the same members are given once.
     """
-    entries = sets.select("node", "copies", F.explode("bands").alias("band"))
-    precedence = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
-    bands = shared_bands(entries) if bands is None else bands
-    colliding = materialize(lookup(entries, bands, ["band"], "left_semi", origin=entries))
+    colliding = materialize(collisions.groupBy("band", "node").agg(F.count("*").alias("copies")))
+    precedence = F.shiftleft(F.least("copies", F.lit(2**22)), 40) + F.shiftrightunsigned(F.xxhash64("node"), 24)
     named = colliding.groupBy("band").agg(
         F.bit_xor(F.xxhash64("node")).alias("bucket"), F.max_by("node", precedence).alias("pivot")
     )
@@ -79,20 +81,20 @@ def collisions(sets: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     return lookup(colliding, named, ["band"], origin=colliding).select("node", "bucket", "pivot").distinct()
 
 
-def shared_bands(entries: DataFrame) -> DataFrame:
-    """The ``band`` keys that several rows hold."""
-    return entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-
-
 def verified_links(
-    members: DataFrame, shingles: DataFrame, min_jaccard: float, own_counts: DataFrame | None = None
+    members: DataFrame,
+    shingles: DataFrame,
+    min_jaccard: float,
+    own_counts: DataFrame | None = None,
+    pivot_shingles: DataFrame | None = None,
 ) -> DataFrame:
     """Links that connect all similar sets of each bucket. ``shingles`` has each ``node``'s distinct ``hashes``.
 
-    ``own_counts`` may say how many shingles (``n_own``) a node shares with none of the partners that matter.
+    ``own_counts`` may say how many shingles (``n_own``) a node shares with none of the partners that matter. If those
+    of the pivots are given as ``pivot_shingles``, then ``shingles`` may lack the nodes that are nothing but pivots.
     """
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    pivots = shingles.selectExpr("node AS pivot", "hashes AS others")
+    pivots = (shingles if pivot_shingles is None else pivot_shingles).selectExpr("node AS pivot", "hashes AS others")
     pairs = lookup(pairs.join(shingles, "node"), pivots, ["pivot"], origin=members)
     shared = F.size(F.array_intersect("hashes", "others"))
     jaccard = shared / (F.size("hashes") + F.size("others") - shared)

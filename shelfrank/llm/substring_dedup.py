@@ -9,9 +9,9 @@ An edited passage may also span several lines. So lines are joined into overlapp
 words, which are clustered in the same way, together with the paragraphs. A block may reach beyond the passage and
 resembles its own neighbours, so only that part of it goes which repeats earlier text of its cluster.
 
-Texts are read three times: to sketch them, to fetch the shingles of what collided, and to cut. The holders
-of a paragraph or window are only ever reduced to their first, which a salted join hands back to them, so even
-a passage that a third of the corpus shares is spread over many tasks.
+Texts are read four times: to list their blocks and windows, for the band keys, which are never stored, to fetch the
+shingles of what collided, and to cut. The holders of a paragraph or window are only ever reduced to their first, so
+even a passage that a third of the corpus shares is spread over many tasks.
 """
 
 from collections.abc import Callable
@@ -21,18 +21,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.limits import BLOCK_ROWS
 from shelfrank.llm.documents import ROW_KEY, map_texts, packed, per_text, row_key, text_of, unpacked
-from shelfrank.llm.minhash import Banding, collisions, shared_bands, verified_links
-from shelfrank.llm.text_sketches import CUTS, EXCERPTS, SKETCHES, cut, excerpt, sketch
+from shelfrank.llm.excerpts import excerpts_of, listed_parts, overlap_links, own_counts, read_regions, with_parts
+from shelfrank.llm.first_holders import later_blocks, later_windows
+from shelfrank.llm.key_sieve import KeySieve
+from shelfrank.llm.minhash import Banding, bucket_members, verified_links
+from shelfrank.llm.text_sketches import BAND_ENTRY, CUTS, SKETCHES, band_entries, cut, sketch
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.session import eager_shuffle_cleanup
 from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope, store_in
 
 _RANGE = [*ROW_KEY, "start", "end"]
-# On a large corpus, the widest shuffles of blocks are made in this many parts, so that they take less disk at a time.
-_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,10 @@ class RepeatSettings:
 def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Every row with its repeats cut from ``text``, and ``n_removed_words`` and ``removed_spans`` added.
 
-    The spans are 0-based character ranges of the original text. Words are runs without ASCII white space and are
-    compared exactly. A text without repeats, such as a null, empty or short one, is returned as it is; a full copy
-    becomes empty. Rows that repeat both id and text count as one document and are cut alike.
+    The spans are 0-based character ranges of the original text. Words are runs without ASCII white space, or single
+    Chinese or Japanese characters, and are compared exactly. A text without repeats, such as a null, empty or short
+    one, is returned as it is; a full copy becomes empty. Rows that repeat both id and text count as one document and
+    are cut alike. A very long text takes memory in proportion to its words, however short its lines are.
     """
     results = {name: F.col(name) for name in ("text", "n_removed_words", "removed_spans")}
     return unpacked(_cut(docs, settings), results)
@@ -67,10 +68,12 @@ def drop_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
 
 
 def _cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
-    folder = scratch_folder(docs.sparkSession, "repeats")
-    with scratch_scope(), eager_shuffle_cleanup(docs.sparkSession):
-        by_row = _repeated_ranges(docs.select(*row_key(), text_of().alias("text")), settings).groupBy(*ROW_KEY)
-        ranges = store_in(folder, by_row.agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    def by_row() -> DataFrame:
+        found = find_repeats(docs, settings)
+        return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+
+    with eager_shuffle_cleanup(docs.sparkSession):
+        ranges = _stored(docs.sparkSession, by_row)
     rows = lookup(docs.select(packed(docs), *row_key()), ranges, ROW_KEY, "left")
     # Python sees only the texts that it has to cut.
     is_cut = F.col("ranges").isNotNull()
@@ -80,45 +83,37 @@ def _cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     return rows.select("row", text.alias("text"), "cut.n_removed_words", "cut.removed_spans")
 
 
-def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The word ranges to remove; they may overlap."""
-    banding = Banding.tuned(settings.min_jaccard, settings.recall, settings.max_hashes)
-    sketcher = partial(sketch, min_words=settings.min_words, shingle_words=settings.shingle_words, banding=banding)
-    sketches = materialize(map_texts(texts, sketcher, SKETCHES))
-
-    spark, blocks = texts.sparkSession, sketches.select(*ROW_KEY, F.inline("blocks"))
-    n_passes = _PASSES if sketches.select(F.explode("blocks.start")).count() > BLOCK_ROWS.of(spark) else 1
-    block_members = _stored(spark, lambda: _block_collisions(sketches, blocks, n_passes))
-    paragraphs = blocks.where("is_line")
-    distinct = _distinct(paragraphs)
-    members = _stored(spark, lambda: collisions(distinct))
+def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+    """The word ranges that ``cut_repeats`` removes, by ``ROW_KEY``. They may overlap.
+
+    ``found_as`` says whether a range is a repeated ``paragraph``, part of a ``block`` of lines, or ``verbatim``.
+    """
+    spark, texts = docs.sparkSession, docs.select(*row_key(), text_of().alias("text"))
+    sketches = materialize(map_texts(texts, partial(sketch, min_words=settings.min_words), SKETCHES))
+    blocks = _with_paragraphs(sketches.select(*ROW_KEY, F.inline("blocks")), "node")
+    n_blocks = sketches.select(F.explode("blocks.start")).count()
+    members = _stored(spark, lambda: bucket_members(_collisions(texts, n_blocks, settings)))
+    wordings = materialize(_wordings(blocks, members))
     stretches = materialize(_shared_stretches(sketches.select(*ROW_KEY, F.inline("stretches")), settings.min_words))
 
-    # The nodes of blocks are stored inverted, which keeps them apart from those of paragraphs.
-    width = f"{settings.shingle_words} AS width"
-    wanted = [
-        distinct.join(members, "node", "left_semi").selectExpr("first.*", "node AS key", width),
-        block_members.selectExpr("first.*", "~node AS key", width),
+    colliding = wordings.where("leads OR follows").selectExpr("first.*", "node AS key", "leads", "follows")
+    parts = [
+        colliding.drop("digest").withColumn("width", F.lit(settings.shingle_words)),
         stretches.where("NOT alike").selectExpr(*_RANGE, "anchor AS key", f"{settings.min_words} AS width"),
     ]
-    excerpts, has_shingles = _excerpts(texts, union_all(wanted)), F.col("width") == settings.shingle_words
-    shingles = excerpts.where(has_shingles).where("key >= 0")
-    shingles = shingles.selectExpr("key AS node", "array_distinct(hashes) AS hashes")
-    block_excerpts = excerpts.where(has_shingles).where("key < 0").withColumn("node", F.bitwise_not("key"))
-
-    block_roots = _stored(spark, lambda: _block_roots(block_excerpts, block_members.drop("first"), settings, n_passes))
-    later_blocks = _in_passes(
-        spark, n_passes, lambda is_due: _later_blocks(block_excerpts, block_roots.where(is_due("root")), settings)
-    )
-    roots = component_roots(verified_links(members, shingles, settings.min_jaccard))
-    return union_all(
-        [
-            _later_paragraphs(paragraphs, distinct, roots),
-            later_blocks,
-            stretches.where("alike AND is_later").select(*_RANGE),
-            _later_windows(excerpts.where(~has_shingles), settings.min_words),
-        ]
-    )
+    regions = read_regions(texts, union_all(parts))
+    shingles, windows = (regions.where(F.col("width") == n) for n in (settings.shingle_words, settings.min_words))
+
+    clusters = _stored(spark, lambda: _clusters(members, shingles, settings.min_jaccard))
+    # Stretches share no window, so each is a region of its own.
+    windows = windows.select(*ROW_KEY, F.col("parts")[0]["key"].alias("key"), "start", "size", "hashes")
+    verbatim = stretches.where("alike AND is_later").select(*_RANGE).union(later_windows(windows, settings.min_words))
+    found = {
+        "paragraph": _later_paragraphs(blocks.where("node < 0"), wordings.where("node < 0"), clusters),
+        "block": _later_blocks(shingles, clusters.where("node >= 0"), settings),
+        "verbatim": verbatim,
+    }
+    return union_all(ranges.withColumn("found_as", F.lit(kind)) for kind, ranges in found.items())
 
 
 def _stored(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -128,88 +123,67 @@ def _stored(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
         return store_in(folder, compute())
 
 
-def _in_passes(spark: SparkSession, n_passes: int, compute: Callable[[Callable], DataFrame]) -> DataFrame:
-    """The rows of all passes. ``compute`` is given a test for keys, which each key meets in exactly one pass."""
+def _with_paragraphs(blocks: DataFrame, *keys: str) -> DataFrame:
+    """Add every single line once more with these keys inverted, so that one search also clusters paragraphs alone."""
+    twins = blocks.withColumn("flip", F.explode(F.expr("if(is_line, array(0L, -1L), array(0L))")))
+    return twins.withColumns({key: F.col(key).bitwiseXOR(F.col("flip")) for key in keys}).drop("flip", "is_line")
 
-    def part(turn: int) -> DataFrame:
-        return compute(lambda key: F.pmod(F.xxhash64(key), n_passes) == turn)
 
-    return union_all([_stored(spark, partial(part, turn)) for turn in range(n_passes)])
+def _collisions(texts: DataFrame, n_blocks: int, settings: RepeatSettings) -> DataFrame:
+    """The ``band`` key and ``node`` of every block and paragraph that shares that key with a separate one."""
+    banding = Banding.tuned(settings.min_jaccard, settings.recall, settings.max_hashes)
+    entries = partial(band_entries, min_words=settings.min_words, shingle_words=settings.shingle_words, banding=banding)
+    repeated = KeySieve(texts, ROW_KEY, entries, BAND_ENTRY, n_blocks * banding.bands).repeated()
+    return _with_paragraphs(repeated.withColumnRenamed("key", "band"), "band", "node")
 
 
-def _block_collisions(sketches: DataFrame, blocks: DataFrame, n_passes: int) -> DataFrame:
-    """Bucket members with their ``first`` occurrence. Buckets of blocks that merely overlap are left out."""
-    distinct = _distinct(blocks)
-    held = sketches.select(F.explode(F.concat(F.array_distinct(F.flatten("blocks.bands")), "recurring")).alias("band"))
+def _wordings(blocks: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``first`` occurrence and the ``copies`` of each node that collides or is a copied paragraph.
 
-    def collide(is_due: Callable[[Column | str], Column]) -> DataFrame:
-        bands = materialize(shared_bands(held.where(is_due("band"))))
-        return collisions(distinct.withColumn("bands", F.filter("bands", is_due)), bands)
+    A node ``leads`` if it is the pivot of some bucket, and ``follows`` if it is another member of one.
+    """
+    is_pivot = F.col("node") == F.col("pivot")
+    roles = members.groupBy("node").agg(F.bool_or(is_pivot).alias("leads"), F.bool_or(~is_pivot).alias("follows"))
+    nodes = blocks.groupBy("node").agg(F.min(F.struct(*_RANGE, "digest")).alias("first"), F.count("*").alias("copies"))
+    return nodes.join(roles, "node", "left").where("leads OR follows OR (node < 0 AND copies > 1)")
 
-    members = _in_passes(sketches.sparkSession, n_passes, collide).distinct()
-    return members.join(distinct.select("node", "first"), "node")
 
+def _clusters(members: DataFrame, regions: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each linked ``node`` with its cluster's ``root``.
+
+    Overlapping blocks are compared where they lie. For all other pairs, a shingle found in one place only cannot be
+    shared, however many blocks hold it.
+    """
 
-def _distinct(blocks: DataFrame) -> DataFrame:
-    """One ``node`` for each wording, with its number of ``copies`` and the ``first`` of them."""
-    first = F.min(F.struct(*_RANGE)).alias("first")
-    distinct = blocks.groupBy("digest", "bands").agg(F.count("*").alias("copies"), first)
-    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    def only(condition: str) -> DataFrame:
+        return regions.withColumn("parts", F.expr(f"filter(parts, part -> part.{condition})"))
 
+    def sets(role: str) -> DataFrame:
+        return excerpts_of(only(role)).selectExpr("key AS node", "array_distinct(hashes) AS hashes")
 
-def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    ranges = wanted.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("key", "width", "start", "end")).alias("ranges"))
-    return materialize(map_texts(lookup(texts, materialize(ranges), ROW_KEY), excerpt, EXCERPTS))
+    n_own = materialize(own_counts(regions).withColumnRenamed("key", "node"))
+    links = verified_links(members, sets("follows"), min_jaccard, n_own, sets("leads"))
+    roots = component_roots(links.union(overlap_links(only("key >= 0"), min_jaccard)))
+    return roots.union(roots.select("root", "root").distinct())
 
 
-def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+def _later_paragraphs(paragraphs: DataFrame, wordings: DataFrame, clusters: DataFrame) -> DataFrame:
     """Every occurrence of a paragraph but the first one of its whole cluster."""
-    linked = roots.union(roots.select("root", "root").distinct())
-    repeated = distinct.join(linked, "node", "left").where("root IS NOT NULL OR copies > 1")
-    repeated = materialize(repeated.selectExpr("node", "digest", "first", "coalesce(root, node) AS root"))
+    repeated = wordings.join(clusters, "node", "left").where("root IS NOT NULL OR copies > 1")
+    repeated = materialize(repeated.selectExpr("node", "first.digest", "first", "coalesce(root, node) AS root"))
     keepers = lookup(repeated, repeated.groupBy("root").agg(F.min("first").alias("keeper")), ["root"], origin=repeated)
-    placed = lookup(paragraphs.drop("bands"), keepers.select("digest", "keeper"), ["digest"], origin=paragraphs)
-    return placed.where(F.struct(*_RANGE) != F.col("keeper")).select(*_RANGE)
+    placed = lookup(paragraphs, keepers.select("node", "digest", "keeper"), ["node", "digest"], origin=paragraphs)
+    return placed.where(F.struct(*_RANGE, "digest") != F.col("keeper")).select(*_RANGE)
 
 
-def _placed(excerpts: DataFrame) -> DataFrame:
-    """One row for each ``hash`` of an excerpt, with the ``place`` of its first word in the text."""
-    hashes = excerpts.select("*", F.posexplode("hashes").alias("place", "hash")).drop("hashes")
-    return hashes.withColumn("place", F.col("start") + F.col("place"))
+def _later_blocks(regions: DataFrame, clusters: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The part of each block that repeats earlier text of its cluster, if that is enough of it.
 
-
-def _block_roots(excerpts: DataFrame, members: DataFrame, settings: RepeatSettings, n_passes: int) -> DataFrame:
-    """The clusters of blocks. A shingle found in one place only is no sign of a repeat, however many blocks hold it."""
-
-    def count_own(is_due: Callable[[Column | str], Column]) -> DataFrame:
-        spot = F.xxhash64(*ROW_KEY, "place").alias("spot")
-        spots = _placed(excerpts).where(is_due("hash")).select("node", "hash", spot)
-        repeated = spots.groupBy("hash").agg((F.min("spot") < F.max("spot")).alias("repeated")).where("repeated")
-        own = lookup(spots.drop("spot"), materialize(repeated), ["hash"], "left_anti", origin=spots)
-        return own.groupBy("node").agg(F.count("*").alias("n_own"))
-
-    own_counts = _in_passes(excerpts.sparkSession, n_passes, count_own)
-    own_counts = own_counts.groupBy("node").agg(F.sum("n_own").alias("n_own"))
-    shingles = excerpts.select("node", F.array_distinct("hashes").alias("hashes"))
-    return component_roots(verified_links(members, shingles, settings.min_jaccard, own_counts))
-
-
-def _later_blocks(excerpts: DataFrame, roots: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Each block from the first to the last shingle that its cluster holds before it, if those make up enough of it.
-
-    They always do if a similar block ends before it, and never if its cluster has only its neighbours and later text.
+    It always is if a similar block ends before it, and never if its cluster has only its neighbours and later text.
     """
-    shingles = _placed(materialize(excerpts.join(roots.union(roots.select("root", "root").distinct()), "node")))
-    first_end = F.min(F.struct(*ROW_KEY, (F.col("place") + settings.shingle_words).alias("start")))
-    holders = shingles.groupBy("root", "hash").agg(first_end.alias("first_end"))
-    is_repeat = F.col("first_end") <= F.struct(*ROW_KEY, "start")
-    blocks = lookup(shingles, holders, ["root", "hash"], origin=shingles).groupBy(*ROW_KEY, "node")
-    repeats = blocks.agg(
-        F.min(F.when(is_repeat, F.col("place"))).alias("start"),
-        (F.max(F.when(is_repeat, F.col("place"))) + settings.shingle_words).alias("end"),
-        (F.size(F.collect_set(F.when(is_repeat, F.col("hash")))) / F.size(F.collect_set("hash"))).alias("share"),
-    )
-    return repeats.where(F.col("share") >= settings.min_jaccard).select(*_RANGE)
+    parts = listed_parts(regions).join(clusters.selectExpr("node AS key", "root"), "key")
+    excerpts = materialize(excerpts_of(with_parts(regions, parts.withColumn("key", F.col("root")))))
+    return later_blocks(excerpts, settings.shingle_words, settings.min_jaccard)
 
 
 def _spot(place: Column) -> Column:
@@ -231,14 +205,3 @@ def _shared_stretches(stretches: DataFrame, width: int) -> DataFrame:
     holders = materialize(holders.where("first_end <= last_start").drop("last_start"))
     shared = lookup(stretches.drop("digest"), holders, ["anchor"], origin=stretches)
     return shared.withColumn("is_later", F.col("first_end") <= _spot(start)).drop("first_end")
-
-
-def _later_windows(excerpts: DataFrame, width: int) -> DataFrame:
-    """The windows that begin after the first occurrence of their words has ended."""
-    windows, place = _placed(excerpts).select(*ROW_KEY, "key", "hash", "place"), F.col("place")
-    holders = windows.groupBy("key", "hash").agg(
-        F.min(_spot(place + width)).alias("first_end"), F.max(_spot(place)).alias("last_start")
-    )
-    shared = lookup(windows, holders.where("first_end <= last_start"), ["key", "hash"], origin=windows)
-    later = shared.where(F.col("first_end") <= _spot(place))
-    return later.selectExpr(*ROW_KEY, "place AS start", f"place + {width} AS end")

@@ -3,44 +3,69 @@
 Ranges are ``start`` and ``end`` in words of their own text, counted from 0, with the end excluded.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_lists, to_numpy, to_vectors
-from shelfrank.llm.documents import ROW_KEY
+from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_lists, to_numpy
+from shelfrank.llm.documents import ROW_KEY, chunks
+from shelfrank.llm.key_sieve import entry_type
 from shelfrank.llm.minhash import Banding
 from shelfrank.llm.words import GOLDEN, Words, gram_hashes, mix
 
 SKETCHES = (
     "doc long, variant int, "
-    "blocks array<struct<start: int, end: int, is_line: boolean, digest: binary, bands: array<long>>>, "
-    "recurring array<long>, "
+    "blocks array<struct<start: int, end: int, is_line: boolean, node: long, digest: long>>, "
     "stretches array<struct<start: int, end: int, anchor: long, digest: long>>"
 )
-EXCERPTS = "doc long, variant int, key long, width int, start int, hashes array<long>"
+BAND_ENTRY = entry_type(node=np.int64, is_line=np.bool_)
 CUTS = "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>"
 
 
-def sketch(docs: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding) -> pa.RecordBatch:
-    """Each text's ``blocks`` with their band keys, the keys ``recurring`` in it, and its anchored ``stretches``."""
-    words = Words(docs["text"])
+def words_of(texts: pa.Array) -> Words:
+    """Runs without ASCII white space, and single Chinese or Japanese characters."""
+    return Words(texts, split_ideographs=True)
+
+
+def sketch(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Each text's ``blocks`` of lines and its anchored ``stretches``."""
+    words = words_of(docs["text"])
+    starts, ends, is_line = _block_ranges(words, min_words)
+    nodes, digests = _wordings(words, starts, ends)
     columns = {name: docs[name] for name in ROW_KEY}
-    columns["blocks"], columns["recurring"] = _blocks(words, min_words, shingle_words, banding)
+    columns["blocks"] = _ranges_by_text(words, starts, ends, is_line=is_line, node=nodes, digest=digests)
     columns["stretches"] = _stretches(words, min_words)
     return pa.record_batch(columns)
 
 
-def _blocks(words: Words, min_words: int, shingle_words: int, banding: Banding) -> tuple[pa.ListArray, pa.ListArray]:
-    starts, ends, is_line = _block_ranges(words, min_words)
-    n_shingles = ends - starts - shingle_words + 1
-    shingles = gram_hashes(words.hashes, shingle_words)[np.repeat(starts, n_shingles) + places_in_runs(n_shingles)]
-    digests = [xxh3_128_digest(words.hashes[start:end]) for start, end in zip(starts, ends, strict=True)]
-    bands = banding.keys(shingles, n_shingles)
-    fields = {"is_line": is_line, "digest": pa.array(digests, pa.binary()), "bands": to_vectors(bands)}
-    return _ranges_by_text(words, starts, ends, **fields), _recurring(words, starts, ends, bands)
+def band_entries(docs: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding) -> Iterator[np.ndarray]:
+    """A ``BAND_ENTRY`` for every block and band, one band at a time, so that memory follows the number of words.
+
+    Of a text's blocks with the same key, only the first weighs anything, and those that begin after one has ended.
+    A key is thus not repeated if its blocks merely overlap.
+    """
+    for chunk in chunks(docs["text"]):
+        words = words_of(docs["text"][chunk])
+        starts, ends, is_line = _block_ranges(words, min_words)
+        blocks, texts = np.zeros(len(starts), BAND_ENTRY), np.searchsorted(np.cumsum(words.counts), starts, "right")
+        blocks["node"], blocks["is_line"] = _wordings(words, starts, ends)[0], is_line
+        for keys in banding.keys_by_band(gram_hashes(words.hashes, shingle_words), starts, ends - shingle_words + 1):
+            codes, first_ends, entries = pd.factorize(keys + texts)[0], np.full(len(keys), 2**62), blocks.copy()
+            np.minimum.at(first_ends, codes, ends)
+            is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+            entries["key"], entries["weight"] = keys, is_first | (starts >= first_ends[codes])
+            yield entries
+
+
+def _wordings(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The halves of a 128-bit hash of each range's words: a ``node`` that is never negative, and a ``digest``."""
+    hashes, ranges = memoryview(words.hashes), zip(starts.tolist(), ends.tolist(), strict=True)
+    halves = np.frombuffer(b"".join([xxh3_128_digest(hashes[start:end]) for start, end in ranges]), np.int64)
+    return halves[::2] & (2**63 - 1), halves[1::2].copy()
 
 
 def _block_ranges(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,18 +86,6 @@ def _block_ranges(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray,
     return starts[fits], ends[fits], (lasts - firsts == 1)[fits]
 
 
-def _recurring(words: Words, starts: np.ndarray, ends: np.ndarray, bands: np.ndarray) -> pa.ListArray:
-    """For each text, the band keys that two of its blocks share without overlapping."""
-    order = np.argsort(bands.ravel(), kind="stable")
-    keys, blocks = bands.ravel()[order], order // bands.shape[1]
-    texts = np.searchsorted(np.cumsum(words.counts), starts, "right")[blocks]
-    is_first = np.ones(len(keys), np.bool_)
-    is_first[1:] = (np.diff(keys) != 0) | (np.diff(texts) != 0)
-    firsts = np.flatnonzero(is_first)
-    apart = firsts[np.maximum.reduceat(starts[blocks], firsts) >= np.minimum.reduceat(ends[blocks], firsts)]
-    return to_lists(keys[apart][np.argsort(texts[apart])], np.bincount(texts[apart], minlength=len(words.counts)))
-
-
 def _stretches(words: Words, min_words: int) -> pa.ListArray:
     """Runs of consecutive ``min_words``-word windows with the same anchor.
 
@@ -102,25 +115,9 @@ def _ranges_by_text(
     return to_lists(ranges, np.bincount(texts, minlength=len(words.counts)))
 
 
-def excerpt(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """For each of a text's ``ranges``, the ``hashes`` of all its ``width``-word windows in order."""
-    words, ranges = Words(docs["text"]), docs["ranges"].flatten()
-    texts = np.repeat(np.arange(len(docs)), to_numpy(docs["ranges"].value_lengths()))
-    starts, ends, widths = (to_numpy(ranges.field(name)).astype(np.int64) for name in ("start", "end", "width"))
-    sizes = ends - starts - widths + 1
-    places = np.repeat(run_starts(words.counts)[texts] + starts, sizes) + places_in_runs(sizes)
-    hashes = np.empty(len(places), np.uint64)
-    for width in np.unique(widths):
-        chosen = np.repeat(widths == width, sizes)
-        hashes[chosen] = gram_hashes(words.hashes, width)[places[chosen]]
-    columns = {name: docs[name].take(texts) for name in ROW_KEY}
-    columns |= {name: ranges.field(name) for name in ("key", "width", "start")}
-    return pa.record_batch(columns | {"hashes": to_lists(hashes.view(np.int64), sizes)})
-
-
 def cut(texts: pa.Array, ranges: pa.ListArray) -> pa.StructArray:
     """Each text without the words of its ranges, which may overlap, and the character spans that went."""
-    words, flat = Words(texts), ranges.flatten()
+    words, flat = words_of(texts), ranges.flatten()
     firsts, depth = run_starts(words.counts), np.zeros(len(words.starts) + 1, np.int64)
     origins = np.repeat(firsts, to_numpy(ranges.value_lengths()))
     np.add.at(depth, origins + to_numpy(flat.field("start")), 1)

@@ -1,13 +1,16 @@
 import random
 import re
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.llm import minhash, queries
 from shelfrank.llm.minhash import Banding, verified_links
-from shelfrank.llm.substring_dedup import RepeatSettings, cut_repeats, drop_repeats
+from shelfrank.llm.substring_dedup import RepeatSettings, cut_repeats, drop_repeats, find_repeats
+from shelfrank.llm.text_sketches import band_entries, sketch
 from shelfrank.operators.components import component_roots
 from tests.helpers import assert_rows, stop_at
 from tests.llm.texts import edited, prose, smallest_linked, windows, words_of
@@ -126,6 +129,42 @@ def test_a_passage_repeated_inside_one_document_stays_only_once(documents):
     assert_rows(cut_repeats(documents(cases)).select("doc_id", "text"), enumerate(cases.values()))
 
 
+def test_repeats_in_a_script_without_spaces_go(documents):
+    # Chinese characters drawn at random for the test; they mean nothing.
+    chance = random.Random(0)
+    paragraph, before, after = ("".join(map(chr, chance.choices(range(0x4E00, 0x5600), k=n))) for n in (2_000, 900, 9))
+    reworded = "の".join(paragraph[start : start + 49] for start in range(0, 2_000, 50))
+    cases = {paragraph: paragraph, f"題\n{paragraph}": "題", before + paragraph + after: before + after, reworded: ""}
+    assert_rows(cut_repeats(documents(cases)).select("doc_id", "text"), enumerate(cases.values()))
+
+
+def test_each_range_says_which_search_found_it(documents):
+    line, lines, passage = prose(80, 31), prose(80, 32), prose(50, 33)
+    texts = [f"{line}\n\n{wrapped(lines, 40)}\n\n{passage}", edited(line, 40), wrapped(edited(lines, 40), 40)]
+    found = find_repeats(documents([*texts, f"{prose(30, 34)} {passage}"])).drop("variant").distinct()
+    assert_rows(found, [(1, 0, 80, "paragraph"), (1, 0, 80, "block"), (2, 0, 80, "block"), (3, 30, 80, "verbatim")])
+
+
+def test_a_megabyte_with_one_word_per_line_is_sketched_in_bounded_memory():
+    docs = pa.record_batch({"doc": [0], "variant": [0], "text": [wrapped(prose(112_000, 41), 1)]})
+    tracemalloc.start()
+    n_blocks = len(sketch(docs, 50)["blocks"][0])
+    n_entries = sum(map(len, band_entries(docs, 50, 5, Banding(14, 5))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert docs.nbytes > 2**20 and n_blocks == 112_000 - 48 and n_entries == 14 * n_blocks
+    assert peak < 40 * docs.nbytes
+
+
+def test_edited_and_rewrapped_copies_equal_comparing_everything_however_the_work_is_split(documents, either_size):
+    chance, bases = random.Random(2), [prose(130, seed) for seed in (51, 52, 53)]
+    copies = (edited(chance.choice(bases), *chance.sample(range(130), chance.randint(0, 4))) for _ in range(24))
+    texts = {doc: wrapped(text, chance.choice([7, 9, 30, 65])) for doc, text in enumerate(copies)}
+    rows = cut_repeats(documents([*texts.items()] * 2), RepeatSettings(recall=1 - 1e-9, max_hashes=128)).collect()
+    assert len(rows) == 2 * len(texts)
+    assert {row.doc_id: places_in(texts[row.doc_id], row.removed_spans) for row in rows} == plain_removals(texts)
+
+
 def test_a_crowd_of_edited_copies_is_split_over_tasks_and_loses_no_link(documents, configured):
     chance, base = random.Random(0), prose(64, 5)
     texts = {doc: edited(base, *chance.sample(range(64), chance.randint(1, 3))) for doc in range(150)}
