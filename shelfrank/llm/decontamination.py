@@ -6,11 +6,13 @@ n-grams' own counts, so an item that has leaked into a million documents does no
 
 In a second pass every task joins its documents' n-grams to the seeds, and aligns each item with the passages
 around its hits. The seed table is the small side of that join and is shipped to the tasks, so the documents are
-never shuffled. A benchmark too large for that is cut into shards, with a pair of passes for each.
+never shuffled. A benchmark too large for that is cut into shards, with a second pass for each. All counts cover the
+whole benchmark, so the seeds are the same however it is cut.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_
 from shelfrank.limits import Limit, ceil_div
 from shelfrank.llm.alignment import GAP, MATCH, Sequences, align
 from shelfrank.llm.documents import ROW_KEY, bound_batches, chunks, map_texts, packed, row_key, text_of, unpacked
-from shelfrank.llm.words import Words, gram_hashes
+from shelfrank.llm.words import GOLDEN, Words, gram_hashes, mix
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.sources.scratch import materialize
 
@@ -33,6 +35,8 @@ BENCHMARK_SHARD_BYTES = Limit("spark.shelfrank.llm.benchmarkShardBytes", 16 * 2*
 HITS_PER_STEP = 2**17
 
 _MATCHES = "doc_id long, doc long, variant int, item_id long, score long, similarity double, start long, end long"
+# The first pass skips words by a bitmap of this many bits, in which those of the benchmark are set.
+_FILTER_BITS = 2**23
 _WORD_BYTES = bytes(value >= 0x80 or bytes([value]).isalnum() for value in range(256))
 
 
@@ -40,15 +44,19 @@ _WORD_BYTES = bytes(value >= 0x80 or bytes([value]).isalnum() for value in range
 class LeakSettings:
     """When a passage counts as a copy of an item.
 
-    An n-gram's rate of chance hits is the product of its words' frequencies and its uses in the benchmark. It is a
-    seed if that is ``max_seed_rate`` or less, or if it is in the rarer half of its item. A passage is aligned once
-    it holds ``min_seeds`` hits, or as many as a short item can give. It is a copy if it scores ``min_similarity``
-    of what the whole item would, or as much as ``min_run_words`` equal words do, which catches excerpts.
+    An n-gram is a seed if the product of its words' frequencies is ``max_seed_rate`` or less and at most
+    ``max_seed_items`` different items use it. The rarer half of an item's n-grams are its seeds in any case. A passage
+    is aligned once it holds ``min_seeds`` hits, or as many as a short item can give; a further word pair of the item
+    within ``pair_reach`` words of a hit stands in for one. It is then a copy if it scores ``min_similarity`` of what
+    the whole item would, or as much as ``min_run_words`` equal words do, which catches excerpts. So stock wording that
+    many items share is no copy, however long, unless it is most of an item.
     """
 
     seed_words: int = 3
     max_seed_rate: float = 1e-7
+    max_seed_items: int = 16
     min_seeds: int = 2
+    pair_reach: int = 8
     min_similarity: float = 0.5
     min_run_words: int = 13
 
@@ -89,16 +97,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    n_shards = ceil_div(n_bytes, BENCHMARK_SHARD_BYTES.of(docs.sparkSession))
     rows = docs.select(F.col("doc_id").cast("long"), *row_key(), text_of().alias("text"))
-    found = []
-    for shard in range(n_shards):
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).distinct()
-        seeds = SeedTable(own_items.toArrow(), docs, settings)
-        found.append(materialize(map_texts(rows, seeds.search, _MATCHES)))
-    return union_all(found)
+    shards = seed_tables(docs, benchmark, settings)
+    return union_all([materialize(map_texts(rows, seeds.search, _MATCHES)) for seeds in shards])
 
 
 def normalised_words(texts: pa.Array) -> Words:
@@ -107,47 +108,95 @@ def normalised_words(texts: pa.Array) -> Words:
     return Words(letters, _WORD_BYTES, split_ideographs=True)
 
 
-def word_rates(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """The share of all words of all documents that each of these word hashes has, with one added to each count."""
+class Rarity(NamedTuple):
+    """By hash, how often the documents hold a word and how many different items use an n-gram."""
+
+    n_words: int
+    word_counts: pd.Series
+    gram_uses: pd.Series
+
+    def word_rates(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's share of all words of all documents, had it occurred once more."""
+        return (self.word_counts.reindex(hashes.view(np.int64), fill_value=0).to_numpy() + 1) / (self.n_words + 1)
+
+    def uses(self, hashes: np.ndarray) -> np.ndarray:
+        return self.gram_uses.reindex(hashes.view(np.int64), fill_value=1).to_numpy()
+
+
+def seed_tables(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Iterator["SeedTable"]:
+    """The seeds of the benchmark, a shard at a time. Only that shard's items and counts are fetched."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    n_shards = ceil_div(n_bytes, BENCHMARK_SHARD_BYTES.of(docs.sparkSession))
+    items = materialize(items.distinct().withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))))
+
+    shards = F.collect_set("shard").alias("shards")
+    vocabulary = materialize(_grams(items, 1).groupBy("hash").agg(shards))
+    counts = materialize(_word_counts(docs, vocabulary))
+    n_words = counts.agg(F.sum("n")).first()[0] or 0
+    uses = _grams(items, settings.seed_words).groupBy("hash").agg(F.count_distinct("wording").alias("n"), shards)
+    tallies = vocabulary.join(counts, "hash"), materialize(uses.where("n > 1"))
+    for shard in range(n_shards):
+        own = (tally.where(F.array_contains("shards", shard)).select("hash", "n").toArrow() for tally in tallies)
+        rarity = Rarity(n_words, *(pd.Series(to_numpy(tally["n"]), to_numpy(tally["hash"])) for tally in own))
+        yield SeedTable(items.where(F.col("shard") == shard).toArrow(), rarity, settings)
+
+
+def _grams(items: DataFrame, n: int) -> DataFrame:
+    """The ``hash`` of every n-gram of every item, with that item's ``shard`` and a hash of its whole ``wording``."""
+
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = normalised_words(batch["text"])
+        is_whole = words.remaining() >= n
+        hashes = pa.array(gram_hashes(words.hashes, n)[is_whole].view(np.int64))
+        return batch.select(["shard", "wording"]).take(words.owners()[is_whole]).append_column("hash", hashes)
+
+    return map_texts(items.withColumn("wording", F.xxhash64("text")), split, "shard long, wording long, hash long")
+
+
+def _word_counts(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How often (``n``) the documents hold each ``hash`` of the vocabulary. Most other words are counted under 0."""
+    slot = F.pmod("hash", F.lit(_FILTER_BITS))
+    cells = vocabulary.select((slot / 8).cast("int").alias("cell"), F.pow(2, slot % 8).cast("int").alias("bits"))
+    cells, bitmap = cells.groupBy("cell").agg(F.bit_or("bits")).toArrow(), np.zeros(_FILTER_BITS // 8, np.uint8)
+    bitmap[to_numpy(cells[0])] = to_numpy(cells[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                # Other words are found at -1, the last place.
-                np.add.at(counts, vocabulary.get_indexer(normalised_words(batch["text"][chunk]).hashes), 1)
-        yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
+        for batch in filter(len, batches):
+            hashes = np.concatenate([normalised_words(batch["text"][chunk]).hashes for chunk in chunks(batch["text"])])
+            slots = hashes.view(np.int64) & (_FILTER_BITS - 1)
+            counts = pc.value_counts(hashes.view(np.int64) * (bitmap[slots >> 3] >> (slots & 7) & 1))
+            yield pa.record_batch(counts.flatten(), ["hash", "n"])
 
     bound_batches(docs.sparkSession)
-    by_task = docs.select(text_of().alias("text")).mapInArrow(count, "word long, n long")
-    totals, counts = by_task.groupBy("word").agg(F.sum("n").alias("n")).toArrow(), np.ones(len(vocabulary) + 1)
-    counts[to_numpy(totals["word"])] += to_numpy(totals["n"])
-    return counts[:-1] / counts.sum()
+    by_batch = docs.select(text_of().alias("text")).mapInArrow(count, "hash long, n long")
+    return by_batch.groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 class SeedTable:
     """The items of one benchmark shard, and for each rare n-gram the items that hold it."""
 
-    def __init__(self, items: pa.Table, docs: DataFrame, settings: LeakSettings):
+    def __init__(self, items: pa.Table, rarity: Rarity, settings: LeakSettings):
         words, n = normalised_words(items["text"].combine_chunks()), settings.seed_words
         self.settings, self.item_ids = settings, items["item_id"].combine_chunks()
         self.items = Sequences(words.hashes, run_starts(words.counts), words.counts)
 
-        vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         starts = np.flatnonzero(words.remaining() >= n)
         grams = gram_hashes(words.hashes, n)[starts]
-        _, kinds, n_uses = np.unique(grams, return_inverse=True, return_counts=True)
-        rates = word_rates(docs, pd.Index(vocabulary))[codes[starts[:, None] + np.arange(n)]].prod(axis=1)
-        rates *= n_uses[kinds]
+        rates = rarity.word_rates(words.hashes)[starts[:, None] + np.arange(n)].prod(axis=1)
+        is_stock = rarity.uses(grams) > settings.max_seed_items
         owners, n_grams = words.owners()[starts], np.maximum(words.counts - n + 1, 0)
-        rarest_first = np.lexsort((rates, owners))
-        rare = (rates[rarest_first] <= settings.max_seed_rate) | (2 * places_in_runs(n_grams) < n_grams[owners])
+        rarest_first = np.lexsort((rates, is_stock, owners))
+        rare = ((rates <= settings.max_seed_rate) & ~is_stock)[rarest_first]
+        rare |= 2 * places_in_runs(n_grams) < n_grams[owners]
         distinct, seeds = np.unique(grams[rarest_first[rare]], return_inverse=True)
 
         seeds, self.holders = np.divmod(np.unique(seeds * 2**32 + owners[rare]), 2**32)
         self.seeds, self.n_holders = pd.Index(distinct), np.bincount(seeds)
         self.first_holders = run_starts(self.n_holders)
         self.needed_hits = np.minimum(np.bincount(self.holders, minlength=len(items)), settings.min_seeds)
+        pairs = np.flatnonzero(words.remaining() >= 2)
+        self.pairs = pd.Index(_pair_keys(words, words.owners()[pairs], pairs)).unique()
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """Align every passage that holds enough seeds of an item with that item, and keep the copies."""
@@ -208,8 +257,25 @@ class SeedTable:
         other_pair = (np.diff(items, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
         firsts = np.flatnonzero(other_pair | (np.diff(places, prepend=0) > reach))
         n_hits = np.diff(firsts, append=len(places))
-        enough = n_hits >= self.needed_hits[items[firsts]]
+        lacking = self.needed_hits[items[firsts]] - n_hits
+        enough, close = lacking <= 0, firsts[lacking == 1]
+        enough[lacking == 1] = self._has_pair_nearby(words, texts[close], items[close], places[close])
         firsts, lasts = firsts[enough], (firsts + n_hits - 1)[enough]
         starts = np.maximum(places - reach, (text_ends - words.counts)[texts])[firsts]
         ends = np.minimum(places + reach, text_ends[texts])[lasts]
         return texts[firsts], items[firsts], Sequences(words.hashes, starts, ends - starts)
+
+    def _has_pair_nearby(self, words: Words, texts: np.ndarray, items: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether a word pair of its item begins shortly before each hit, or ends shortly after it."""
+        reach, found = self.settings.pair_reach, np.zeros(len(places), np.bool_)
+        first = run_starts(words.counts)[texts]
+        last = first + words.counts[texts] - 2
+        for step in np.r_[-reach:0, self.settings.seed_words - 1 + np.arange(reach)]:
+            inside = np.flatnonzero(~found & (places + step >= first) & (places + step <= last))
+            found[inside] = self.pairs.get_indexer(_pair_keys(words, items[inside], places[inside] + step)) >= 0
+        return found
+
+
+def _pair_keys(words: Words, items: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of each item's number with the two words from a place on."""
+    return mix(words.hashes[places] * GOLDEN + words.hashes[places + 1]) + items.astype(np.uint64)
