@@ -21,34 +21,68 @@ class Signature(Phrase):
     """The phrase by which a licence text names itself. It decides the licence of a matching passage that holds it."""
 
 
+# The GNU licences, with their full names and versions.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+# The conditions that Creative Commons licences combine, and how each version names its reach and "ND".
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-{nd}",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-{nd}",
+}
+_CC_VERSIONS = {
+    "2.0": ("Generic", "NoDerivs"),
+    "2.5": ("Generic", "NoDerivs"),
+    "3.0": ("Unported", "NoDerivs"),
+    "4.0": ("International", "NoDerivatives"),
+}
+_OR_LATER = ["or later", "or any later version", "or (at your option) any later version"]
+
 # The names under which one-sentence notices mention each licence.
 _NAMES = {
     "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "MIT-0": ["the MIT No Attribution License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BSD-4-Clause": ["the BSD 4-Clause License"],
     "ISC": ["the ISC License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0-only": ["the GNU General Public License, version 2"],
-    "GPL-3.0-only": ["the GNU General Public License, version 3"],
-    "LGPL-2.1-only": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0-only": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0-only": ["the GNU Affero General Public License, version 3"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    **{
+        f"{short}-only": [f"the {name}, version {version}", f"the {name} v{short[-3:]}"]
+        for short, (name, version) in _GNU.items()
+    },
+    **{
+        f"{short}-or-later": [f"the {name}, version {version} {ending}" for ending in _OR_LATER]
+        + [f"the {name} v{short[-3:]} or later"]
+        for short, (name, version) in _GNU.items()
+    },
+    **{
+        f"CC-{short}-{version}": [
+            f"CC {short} {version}",
+            f"a Creative Commons {conditions.format(nd=nd)} {version} {reach} License",
+        ]
+        for short, conditions in _CC_CONDITIONS.items()
+        for version, (reach, nd) in _CC_VERSIONS.items()
+    },
 }
-_NOTICE_OPENINGS = ["Licensed under", "Released under", "This work is licensed under"]
+_NOTICE_OPENINGS = ["Licensed under", "Released under", "This work is licensed under", "This project is licensed under"]
 # What stands before the name in a notice, however that begins.
 _NOTICE_LINKS = ["under", "under the terms of"]
-_OR_LATER = ["or later", "or any later version", "or (at your option) any later version"]
-_OR_LATER_NAMES = {
-    license.replace("-only", "-or-later"): [f"{name} {ending}" for name in names for ending in _OR_LATER]
-    for license, names in _NAMES.items()
-    if license.endswith("-only")
-}
 _SIGNATURES = {
     "AGPL-3.0-only": '"This License" refers to version 3 of the GNU Affero General Public License',
     "CC-BY-4.0": "this Creative Commons Attribution 4.0 International Public License",
@@ -112,9 +146,15 @@ Unless required by applicable law or agreed to in writing, software distributed
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of the License, or (at
-your option) any later version."""
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, {versions}."""
+# How a GNU header may end, by the ending of the identifier.
+_GNU_VERSIONS = [
+    ("or-later", "either version {} of the License, or (at your option) any later version"),
+    ("or-later", "either version {}, or any later version"),
+    ("only", "version {} of the License"),
+    ("only", "version {}"),
+]
 
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
@@ -125,8 +165,16 @@ TEMPLATES = (
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", _APACHE_HEADER),
-    Template("GPL-2.0-or-later", _GPL_HEADER.format(version=2)),
-    Template("GPL-3.0-or-later", _GPL_HEADER.format(version=3)),
+    *(
+        Template(f"{short}-{ending}", _GNU_HEADER.format(work=work, name=name, versions=versions.format(version)))
+        for short, (name, version) in _GNU.items()
+        for ending, versions in _GNU_VERSIONS
+        for work in ("program", "library")
+    ),
+    *(
+        Template(f"{short}-only", _GNU_HEADER.format(work="program", name=f"{name} version {version}", versions=""))
+        for short, (name, version) in _GNU.items()
+    ),
     Template("MPL-2.0", _MPL_HEADER),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(
@@ -135,9 +183,10 @@ TEMPLATES = (
         for name in names
         for opening in _NOTICE_OPENINGS
     ),
+    *(Template(license, f"SPDX-License-Identifier: {license}") for license in _NAMES),
     *(
         Phrase(license, f"{link} {name}")
-        for license, names in (_NAMES | _OR_LATER_NAMES).items()
+        for license, names in _NAMES.items()
         for name in names
         for link in _NOTICE_LINKS
     ),

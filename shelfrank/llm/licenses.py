@@ -1,9 +1,10 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in Spark functions only.
 
 A licence may be a whole file, a comment header, or some paragraphs or one sentence in a long page. So a text is split
-at every line break and sentence end, and each run of consecutive pieces is a passage. Three tests that lose no match
-keep that cheap: a text must hold a cue word of a template, it must hold enough of its bigrams, and a run is only
-extended while it can still become a better match. A ``Phrase`` is looked for at every word instead.
+at every line break and sentence end, and each run of consecutive pieces is a passage. Four rules that lose no match
+keep that cheap: a text must hold a cue word of a template, it must hold enough of its bigrams, a run is only extended
+while it can still become a better match, and it leaps over pieces that add no new bigram. So the work on a run follows
+the size of the template and not of the text. A ``Phrase`` is looked for at every word instead.
 """
 
 import json
@@ -28,12 +29,16 @@ _FUNCTION_WORDS = frozenset("a and any as at be by for from in is it not of on o
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """Add ``licenses``, all that a text holds in name order, and the best ``license`` with its ``dice``.
+    """Add the best ``license`` with its ``dice``, all ``licenses`` of a text in name order, and ``matched_by``.
 
     Each passage is given to its closest template if that reaches ``min_dice``; ties go to the first name. Of
-    overlapping matches, only that with the most shared bigrams, weighted by its Dice coefficient, counts. Case,
-    punctuation and spacing are ignored. Texts without a match, null and empty ones among them, get an empty
-    array and two nulls. Every row is scanned on its own and in full, without a shuffle.
+    overlapping passages, only that with the most shared bigrams, weighted by its Dice coefficient, counts.
+
+    The best match is ``matched_by`` a ``template``, by a ``signature`` that renamed a template's match, or by a mere
+    ``phrase`` inside a sentence. A phrase has no ``dice`` and ranks last, as its sentence may even deny it.
+
+    Case, punctuation and spacing are ignored. Texts without a match, null and empty ones among them, get an empty
+    array and three nulls. Every row is scanned on its own and in full, without a shuffle.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -52,7 +57,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     found = docs.select(packed(docs), text_of().alias("text")).select("row", matches.alias("matches"))
     best = F.array_min("matches")
     licenses = F.array_sort(F.array_distinct("matches.license"))
-    return unpacked(found, {"license": best["license"], "dice": -best["negated_dice"], "licenses": licenses})
+    dice = F.when(best["matched_by"] != "phrase", -best["negated_dice"])
+    results = {"license": best["license"], "dice": dice, "licenses": licenses, "matched_by": best["matched_by"]}
+    return unpacked(found, results)
 
 
 def cue_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
@@ -86,6 +93,10 @@ def _constant(value: list, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -96,7 +107,7 @@ def _dice(shared: Column, size: Column, template: Column) -> Column:
 
 
 def _matches(text: Column, templates: Column, min_dice: float) -> Column:
-    """The ``negated_dice`` and ``license`` of each matching passage."""
+    """A ``_match`` for each matching passage."""
 
     def within_reach(bigrams: Column) -> Column:
         def with_held(template: Column) -> Column:
@@ -109,17 +120,19 @@ def _matches(text: Column, templates: Column, min_dice: float) -> Column:
         return F.filter(F.transform(short_enough, with_held), lambda template: suffice(template["held"], template))
 
     def search(words: Column, hopeful: Column) -> Column:
-        def runs(pieces: Column) -> Column:
+        def runs(pieces: Column, oldest: Column) -> Column:
             def of(template: Column) -> Column:
-                is_phrase = template["phrase"].isNotNull()
-                return F.when(is_phrase, _quotes(words, template)).otherwise(_best_runs(pieces, template, min_dice))
+                by_dice = _best_runs(pieces, oldest, template, min_dice)
+                return F.when(template["phrase"].isNull(), by_dice).otherwise(_quotes(words, template))
 
             return F.flatten(F.transform(hopeful, of))
 
         def judge(run: Column) -> Column:
-            return _closest(F.slice(words, run["start"] + 1, run["length"]), hopeful)
+            closest = _let(F.slice(words, run["start"] + 1, run["length"]), lambda own: _closest(own, hopeful))
+            return F.when(run["quoted"].isNull(), closest).otherwise(_match(F.lit(0.0), run["quoted"], "phrase"))
 
-        return F.when(F.size(hopeful) > 0, F.transform(_apart(_let(_pieces(text, words), runs)), judge))
+        found = _let(_pieces(text, words), lambda pieces: _let(_oldest(pieces), lambda oldest: runs(pieces, oldest)))
+        return F.when(F.size(hopeful) > 0, F.transform(_let(found, _apart), judge))
 
     def scan(words: Column) -> Column:
         return _let(_let(_bigrams(words), within_reach), lambda hopeful: search(words, hopeful))
@@ -158,50 +171,84 @@ def _links(words: Column) -> Column:
     return _let(F.sort_array(F.transform(words, link)), chained)
 
 
-def _best_runs(pieces: Column, template: Column, min_dice: float) -> Column:
-    """For each piece, the run from it on that is closest to the template, if that reaches ``min_dice``."""
+def _powers_of_two(limit: Column) -> Column:
+    """1, 2, 4 and so on, until their sum reaches the limit."""
+    return F.transform(F.sequence(F.lit(0), F.ceil(F.log2(limit))), lambda power: F.pow(2, power).cast("int"))
+
+
+def _oldest(pieces: Column) -> Column:
+    """For each ``width`` down to 1 by halves, the smallest ``previous`` place among that many pieces from each on."""
+
+    def level(width: Column, places: Column) -> Column:
+        return F.array(F.struct(width.alias("width"), places.alias("places")))
+
+    def doubled(levels: Column, width: Column) -> Column:
+        places = levels[0]["places"]
+        wider = F.transform(places, lambda place, at: F.least(place, F.get(places, at + width)))
+        return F.concat(level(2 * width, wider), levels)
+
+    singles = level(F.lit(1), F.transform(pieces, lambda piece: F.array_min(piece["previous"])))
+    return F.aggregate(_powers_of_two(F.size(pieces)), singles, doubled)
+
+
+def _next_news(oldest: Column, at: Column, start: Column) -> Column:
+    """The first piece from ``at`` on that adds a bigram to a run from the word ``start``, or a place past the last."""
+
+    def is_stale(level: Column, at: Column) -> Column:
+        return F.get(level["places"], at) > start
+
+    leap = F.aggregate(oldest, at, lambda at, level: F.when(is_stale(level, at), at + level["width"]).otherwise(at))
+    return F.when(is_stale(F.element_at(oldest, -1), at), leap).otherwise(at)
+
+
+def _best_runs(pieces: Column, oldest: Column, template: Column, min_dice: float) -> Column:
+    """For each piece, the shortest run from it on that is closest to the template, if that reaches ``min_dice``."""
     n_held = F.size(template["held"])
 
     def marked(piece: Column) -> Column:
         shared = F.filter(piece, lambda link: F.array_contains(template["held"], link["bigram"]))
         return F.struct(piece.alias("all"), shared.alias("shared"))
 
-    def state(size: Column, shared: Column, dice: Column, run: Column) -> Column:
-        """The distinct bigrams so far and how many are shared, then the best run so far."""
-        return F.struct(size.alias("size"), shared.alias("shared"), dice.alias("dice"), run.alias("run"))
+    def state(at: Column, size: Column, shared: Column, dice: Column, run: Column) -> Column:
+        """The next piece, the distinct bigrams so far and how many are shared, then the best run so far."""
+        return _struct(at=at, size=size, shared=shared, dice=dice, run=run)
 
-    def best_from(steps: Column, first: Column, start: Column) -> Column:
+    def best_from(steps: Column, first: Column, start: Column, strides: Column) -> Column:
         def n_new(links: Column) -> Column:
             return F.size(F.filter(links, lambda link: (link["previous"] <= start) & (link["place"] > start)))
 
-        def extend(old: Column, step: Column) -> Column:
+        def take(old: Column, at: Column) -> Column:
             def scored(counts: Column) -> Column:
                 size, shared = counts[0], counts[1]
-                dice, length = _dice(shared, size, template), F.element_at(step["all"], -1)["place"] + 1 - start
+                dice, length = _dice(shared, size, template), F.element_at(steps[at]["all"], -1)["place"] + 1 - start
                 run = F.when(dice > old["dice"], _run(start, length, shared * dice)).otherwise(old["run"])
-                return state(size, shared, F.greatest(dice, old["dice"]), run)
+                return state(at + 1, size, shared, F.greatest(dice, old["dice"]), run)
 
-            return _let(F.array(old["size"] + n_new(step["all"]), old["shared"] + n_new(step["shared"])), scored)
+            counts = F.array(old["size"] + n_new(steps[at]["all"]), old["shared"] + n_new(steps[at]["shared"]))
+            return F.when(at < F.size(steps), _let(counts, scored)).otherwise(old.withField("at", at))
+
+        def extend(old: Column, _: Column) -> Column:
+            return _let(_next_news(oldest, old["at"], start), lambda at: take(old, at))
 
         def advance(old: Column, stride: Column) -> Column:
             bound = _dice(n_held, old["size"] - old["shared"] + n_held, template)
-            extended = F.aggregate(F.slice(steps, first + stride, stride), old, extend)
-            return F.when((bound >= min_dice) & (bound > old["dice"]), extended).otherwise(old)
+            may_gain = (old["at"] < F.size(steps)) & (bound >= min_dice) & (bound > old["dice"])
+            return F.when(may_gain, F.aggregate(F.array_repeat(F.lit(0), stride), old, extend)).otherwise(old)
 
-        # An aggregate cannot stop early, so the pieces come in doubling strides, which can be skipped whole.
-        powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(steps) - first)))
-        strides = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
-        return F.aggregate(strides, state(F.lit(0), F.lit(0), F.lit(0.0), _run(start, F.lit(0), F.lit(0.0))), advance)
+        empty = state(first, F.lit(0), F.lit(0), F.lit(0.0), _run(start, F.lit(0), F.lit(0.0)))
+        return F.aggregate(strides, empty, advance)
 
-    def from_each(steps: Column) -> Column:
+    def from_each(steps: Column, strides: Column) -> Column:
         def attempt(step: Column, at: Column) -> Column:
             # A run only gains by losing a first piece that has no part in a shared bigram.
             has_part = (F.size(step["shared"]) > 0) | (F.size(F.get(steps, at + 1)["shared"]) > 0)
-            return F.when(has_part, _let(step["all"][0]["place"], lambda start: best_from(steps, at, start)))
+            return F.when(has_part, _let(step["all"][0]["place"], lambda start: best_from(steps, at, start, strides)))
 
-        return F.filter(F.transform(steps, attempt), lambda best: best["dice"] >= min_dice)
+        return F.filter(F.transform(steps, attempt), lambda best: best["dice"] >= min_dice)["run"]
 
-    return F.transform(_let(F.transform(pieces, marked), from_each), lambda best: best["run"])
+    # An aggregate cannot stop early, so the steps come in doubling strides, which can be skipped whole.
+    strides = _powers_of_two(F.size(pieces))
+    return _let(F.transform(pieces, marked), lambda steps: _let(strides, lambda strides: from_each(steps, strides)))
 
 
 def _quotes(words: Column, template: Column) -> Column:
@@ -210,27 +257,62 @@ def _quotes(words: Column, template: Column) -> Column:
 
     def quote(word: Column, start: Column) -> Column:
         is_equal = (word == phrase[0]) & (F.slice(words, start + 1, F.size(phrase)) == phrase)
-        return F.when(is_equal, _run(start, F.size(phrase), F.size(template["bigrams"])))
+        return F.when(is_equal, _run(start, F.size(phrase), F.size(template["bigrams"]), template["license"]))
 
     return F.array_compact(F.transform(words, quote))
 
 
-def _run(start: Column, length: Column, weight: Column) -> Column:
-    """A range of words. Runs sort with the heaviest first, and then the shortest."""
-    return F.struct((-weight).cast("double").alias("negated_weight"), length.alias("length"), start.alias("start"))
+def _run(start: Column, length: Column, weight: Column, quoted: Column | None = None) -> Column:
+    """A range of words, with the licence that it has ``quoted`` if it is a phrase. Runs sort by their starts."""
+    return _struct(start=start, length=length, weight=weight.cast("double"), quoted=F.lit(quoted).cast("string"))
 
 
 def _apart(runs: Column) -> Column:
-    """The runs in their order, without those that overlap one already taken."""
+    """The runs that ``_heaviest_first`` keeps. Where no run crosses from one word to the next, it can start afresh."""
+
+    def by_section(ordered: Column, firsts: Column) -> Column:
+        def section(first: Column, at: Column) -> Column:
+            size = F.coalesce(F.get(firsts, at + 1), F.size(ordered)) - first
+            return _let(F.slice(ordered, first + 1, size), _heaviest_first)
+
+        return F.flatten(F.transform(firsts, section))
+
+    def split(ordered: Column, ends: Column) -> Column:
+        opens = F.transform(ordered, lambda run, at: F.when((at == 0) | (F.get(ends, at - 1) <= run["start"]), at))
+        return _let(F.array_compact(opens), lambda firsts: by_section(ordered, firsts))
+
+    ends = F.sort_array(F.transform(runs, lambda run: run["start"] + run["length"]))
+    return _let(F.sort_array(runs), lambda ordered: _let(ends, lambda ends: split(ordered, ends)))
+
+
+def _heaviest_first(runs: Column) -> Column:
+    """Of runs sorted by start, those whose range is free when the heaviest, and then the shortest, come first.
 
-    def take(taken: Column, run: Column) -> Column:
-        def overlaps(other: Column) -> Column:
-            return (run["start"] < other["start"] + other["length"]) & (other["start"] < run["start"] + run["length"])
+    A range that is taken is drawn as ``<===>`` into a row of one byte per word.
+    """
+    origin, end = runs[0]["start"], F.array_max(F.transform(runs, lambda run: run["start"] + run["length"]))
+
+    def blank(length: Column) -> Column:
+        return F.repeat(F.lit(" "), length).cast("binary")
+
+    def drawn(run: Column) -> Column:
+        return F.concat(F.lit("<"), F.repeat(F.lit("="), run["length"] - 2), F.lit(">")).cast("binary")
+
+    def under(row: Column, run: Column) -> Column:
+        return F.substring(row, run["start"] - origin + 1, run["length"])
 
-        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(run)))
+    def take(row: Column, run: Column) -> Column:
+        is_free = under(row, run) == blank(run["length"])
+        return F.when(is_free, F.overlay(row, drawn(run), run["start"] - origin + 1)).otherwise(row)
 
-    none = F.array().cast("array<struct<negated_weight: double, length: int, start: int>>")
-    return F.aggregate(F.sort_array(runs), none, take)
+    ranked = F.sort_array(F.transform(runs, lambda run: F.struct(-run["weight"], run["length"], run.alias("run"))))
+    taken = F.aggregate(ranked["run"], blank(end - origin), take)
+    return _let(taken, lambda row: F.filter(runs, lambda run: under(row, run) == drawn(run)))
+
+
+def _match(dice: Column, license: Column, matched_by: str) -> Column:
+    """Matches sort with the closest first."""
+    return _struct(negated_dice=-dice, license=license, matched_by=F.lit(matched_by))
 
 
 def _closest(words: Column, templates: Column) -> Column:
@@ -238,11 +320,15 @@ def _closest(words: Column, templates: Column) -> Column:
 
     def match(bigrams: Column, template: Column) -> Column:
         dice = _dice(F.size(F.array_intersect(bigrams, template["held"])), F.size(bigrams), template)
-        return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
+        return F.when(template["phrase"].isNull(), _match(dice, template["license"], "template"))
+
+    def renamed(best: Column) -> Column:
+        signed = F.filter(templates, lambda template: template["signs"] & (F.size(_quotes(words, template)) > 0))
+        matches = F.transform(signed, lambda template: _match(-best["negated_dice"], template["license"], "signature"))
+        return F.coalesce(F.array_min(matches), best)
 
-    best = F.array_min(_let(_bigrams(words), lambda own: F.transform(templates, lambda other: match(own, other))))
-    signed = F.filter(templates, lambda template: template["signs"] & (F.size(_quotes(words, template)) > 0))
-    return _let(best, lambda best: best.withField("license", F.nvl(F.array_min(signed["license"]), best["license"])))
+    matches = _let(_bigrams(words), lambda own: F.transform(templates, lambda other: match(own, other)))
+    return _let(F.array_min(matches), renamed)
 
 
 def _words(text: Column) -> Column:

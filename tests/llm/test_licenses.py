@@ -2,13 +2,15 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+import time
+from itertools import accumulate, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfrank.llm import queries
-from shelfrank.llm.license_templates import TEMPLATES, Template
+from shelfrank.llm.license_templates import TEMPLATES, Phrase, Signature, Template
 from shelfrank.llm.licenses import cue_words, scan_licenses
 from tests.helpers import assert_rows
 from tests.llm.texts import prose
@@ -17,26 +19,115 @@ FULL_TEXTS = dict(reversed(TEMPLATES))
 WORDS = st.lists(st.sampled_from(["a", "bb", "ccc", "dddd"]), min_size=2, max_size=12)
 
 
-def bigrams_of(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
 
 
 def dice(left, right):
     return 2 * len(left & right) / (len(left) + len(right))
 
 
-def test_the_query_equals_comparing_every_passage_with_every_template(spark, medium_dir):
-    known, expected = [(license, bigrams_of(text)) for license, text in TEMPLATES], []
-    for doc_id, text in queries.read_input(spark, medium_dir, "documents").select("doc_id", "text").collect():
-        passages = {text, *re.split(r"\n\s*\n", text), *text.split("\n"), *re.split(r"[.!?]\s|\n", text)}
-        closest = (min((-dice(own, other), license) for license, other in known) for own in map(bigrams_of, passages))
-        matches = sorted(match for match in closest if -match[0] >= 0.8)
-        best = (matches[0][1], -matches[0][0]) if matches else (None, None)
-        expected.append((doc_id, *best, sorted({license for _, license in matches})))
+def places_of(phrase, words):
+    return [start for start in range(len(words)) if words[start : start + len(phrase)] == phrase]
+
+
+def plain_runs(text, known):
+    """Every quoted phrase, and from each sentence or line on the run closest to each template, by trying all ends."""
+    words = words_of(text)
+    held, edges = set(pairwise(words)), {0, *accumulate(len(words_of(own)) for own in re.split(r"[.!?]\s|\n", text))}
+    for template, wording, bigrams in known:
+        if dice(held & bigrams, bigrams) < 0.8:
+            continue
+        if isinstance(template, Phrase):
+            yield from ((-len(bigrams), len(wording), at, template.license) for at in places_of(wording, words))
+            continue
+        for start in edges:
+            closeness, end = min((-dice(set(pairwise(words[start:end])), bigrams), end) for end in edges)
+            if -closeness >= 0.8:
+                yield closeness * len(set(pairwise(words[start:end])) & bigrams), end - start, start, ""
+
+
+def plain_scan(texts, templates=TEMPLATES):
+    """The rows that a scan should give: id, best licence, its Dice coefficient, all licences, and how it matched."""
+    known = [(template, words_of(template.text), set(pairwise(words_of(template.text)))) for template in templates]
+    for doc_id, text in texts:
+        taken, matches = set(), []
+        for _, length, start, quoted in sorted(plain_runs(text, known)):
+            own, passage = range(start, start + length), words_of(text)[start : start + length]
+            if any(other != own and set(other) & set(own) for other in taken):
+                continue
+            taken.add(own)
+            pairs = set(pairwise(passage))
+            by_dice = [(-dice(pairs, bigrams), t.license) for t, _, bigrams in known if type(t) is Template]
+            signed = [t.license for t, wording, _ in known if type(t) is Signature and places_of(wording, passage)]
+            named = (min(by_dice)[0], min(signed), "signature") if signed else (*min(by_dice), "template")
+            matches.append((0, quoted, "phrase") if quoted else named)
+        closeness, license, matched_by = min(matches, default=(0, None, None))
+        yield doc_id, license, -closeness or None, sorted({match[1] for match in matches}), matched_by
+
+
+def test_the_query_equals_comparing_every_run_with_every_template(spark, medium_dir):
+    expected = [*plain_scan(queries.read_input(spark, medium_dir, "documents").select("doc_id", "text").collect())]
     assert len({row[1] for row in expected}) > 4
     assert_rows(queries.license_scan(spark, medium_dir), expected)
 
 
+def test_garbled_notices_side_by_side_equal_comparing_every_run_with_every_template(documents):
+    chance, notices = random.Random(0), [template.text.split() for template in TEMPLATES if len(template.text) < 600]
+
+    def garbled(words):
+        return "".join(word + chance.choices([" ", "\n", " too "], [20, 2, 1])[0] for word in words)
+
+    texts = ["\n".join(map(garbled, chance.sample(notices, chance.randint(1, 3)))) for _ in range(150)]
+    expected = [*plain_scan(enumerate(texts))]
+    assert {row[4] for row in expected} >= {"template", "phrase", None}
+    assert_rows(scan_licenses(documents(texts)).drop("text"), expected)
+
+
+def test_standard_notices_get_their_own_licence_and_not_a_relative(documents):
+    def header(work, name, versions):
+        return (
+            f"This {work} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU "
+            f"{name} Public\nLicense as published by the Free Software Foundation; {versions}."
+        )
+
+    later = "either version {} of the License, or (at your option) any later version"
+    long_form = "This work is licensed under a Creative Commons Attribution-NonCommercial-{} 4.0 International License."
+    cases = {
+        header("program", "Affero General", later.format(3)): "AGPL-3.0-or-later",
+        header("library", "Lesser General", later.format(3)): "LGPL-3.0-or-later",
+        header("library", "Lesser General", later.format(2.1)): "LGPL-2.1-or-later",
+        header("program", "General", later.format(2)): "GPL-2.0-or-later",
+        header("program", "General", "version 2 of the License"): "GPL-2.0-only",
+        "This work is licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        long_form.format("NoDerivatives"): "CC-BY-NC-ND-4.0",
+        long_form.format("ShareAlike"): "CC-BY-NC-SA-4.0",
+        "This project is licensed under the Apache 2.0 License.": "Apache-2.0",
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+    }
+    expected = [(doc, name, 1.0, [name], "template") for doc, name in enumerate(cases.values())]
+    denial = "Contrary to what some say, this is not available under the MIT License."
+    found = scan_licenses(documents([*cases, denial])).drop("text")
+    assert_rows(found, [*expected, (len(cases), "MIT", None, ["MIT"], "phrase")])
+
+
+@pytest.mark.parametrize(
+    ("line", "licenses"),
+    [
+        ("all rights", []),
+        ("All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+        ("under the MIT License", ["MIT"]),
+    ],
+)
+def test_a_megabyte_of_one_line_with_cue_words_does_not_stall_a_task(documents, line, licenses):
+    found = scan_licenses(documents([f"{line}\n" * (2**20 // len(line)) + "x rights reserved"]))
+    started = time.monotonic()
+    assert found.first().licenses == licenses and time.monotonic() - started < 120
+
+
 def test_licences_are_found_however_they_are_laid_out(documents):
     header = "".join(f"// {line}\n" for line in f"Copyright 2020 Nobody\n\n{FULL_TEXTS['Apache-2.0']}".split("\n"))
     filler = prose(2_000, 0)
@@ -84,17 +175,14 @@ def test_a_notice_is_found_however_its_sentence_begins_and_ends(documents):
     assert_rows(scan_licenses(documents(cases)).select("text", "licenses"), cases.items())
 
 
-def test_a_text_matches_exactly_if_some_run_of_its_lines_does(documents):
-    chance, template = random.Random(0), "a b c d e a c e b"
-    lines = ["a b c", "d", "e a", "c e b", "x", "a b", "c d e", "", "y z", "a c", "e"]
-    texts, expected = [chance.choices(lines, k=chance.randint(1, 24)) for _ in range(300)], []
-    for doc_id, text in enumerate(texts):
-        runs = (" ".join(text[start:end]) for start, end in combinations(range(len(text) + 1), 2))
-        if any(dice(bigrams_of(run), bigrams_of(template)) >= 0.8 for run in runs):
-            expected.append((doc_id,))
-    assert 10 < len(expected) < 290
-    found = scan_licenses(documents(map("\n".join, texts)), [Template("letters", template)])
-    assert_rows(found.where("license IS NOT NULL").select("doc_id"), expected)
+def test_repetitive_lines_equal_comparing_every_run_with_every_template(documents):
+    chance, templates = random.Random(0), [Template("long", "a b c d e a c e b"), Template("short", "c d e a c")]
+    lines = ["a b c", "d", "e a", "c e b", "x", "a b", "c d e", "", "y z", "a c", "e", "d\n" * 9, "e a\n" * 20]
+    texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 24))) for _ in range(300)]
+    expected = [*plain_scan(enumerate(texts), templates)]
+    assert {row[1] for row in expected} == {"long", "short", None}
+    assert 10 < sum(row[1] is not None for row in expected) < 290
+    assert_rows(scan_licenses(documents(texts), templates).drop("text"), expected)
 
 
 def test_matches_on_the_size_bounds_are_kept_and_ties_go_to_the_first_name(documents):
