@@ -10,11 +10,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from zstandard import ZstdCompressionDict, ZstdCompressor, ZstdError, train_dictionary
+from zstandard import ZstdCompressionDict, ZstdCompressor, train_dictionary
 
+from shelfrank.functions.arrays import spans
 from shelfrank.llm.documents import per_text
 from shelfrank.llm.labelled import Calibration, Sample, SampleBound, labelled_sample
 
+# Zstandard cannot train a dictionary on fewer samples or bytes than these.
+_MIN_SAMPLES, _MIN_BYTES = 8, 256
+
 
 @dataclass(frozen=True)
 class CompressionSettings:
@@ -65,16 +69,19 @@ def train_compression_classifier(
 def score_by_compression(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Add ``score``, the probability that the text is good, from the whole text alone and without a shuffle.
 
-    Null and empty texts score as a text that both dictionaries compress equally. A classifier that has seen no
-    labels gives every text one half.
+    A text too short to compress, such as a null, empty or blank one or a few symbols, is no evidence either way. It
+    gets the score of a difference of zero, which may well pass a low threshold; the length rule of ``quality_rules``
+    is what rejects it. A classifier that has seen no labels gives every text one half.
     """
     return docs.withColumn("score", per_text(docs, classifier.probabilities, "double", chunk_bytes=2**22))
 
 
 def _dictionary(texts: pa.Array, settings: CompressionSettings) -> bytes:
+    """Texts too few or short to train on are the dictionary themselves if they fit, and else are cut into more."""
     samples = [text for text in texts.unique().cast(pa.large_binary()).to_pylist() if text]
-    try:
-        return train_dictionary(settings.dictionary_bytes, samples, k=200, d=6, level=settings.level).as_bytes()
-    except ZstdError:
-        # Too little text to choose from: all of it is the dictionary.
-        return b"\n".join(samples)[-settings.dictionary_bytes :]
+    if len(samples) < _MIN_SAMPLES or sum(map(len, samples)) < _MIN_BYTES:
+        whole = b"\n".join(samples)
+        if len(whole) <= settings.dictionary_bytes:
+            return whole
+        samples = [whole[span] for span in spans(len(whole), len(whole) // _MIN_SAMPLES)]
+    return train_dictionary(settings.dictionary_bytes, samples, k=200, d=6, level=settings.level).as_bytes()

@@ -1,7 +1,8 @@
 """What all text operators agree on.
 
 * A table of documents has an integer ``doc_id`` and a string ``text``. A null text counts as empty.
-* Other columns pass through untouched whatever their names, unless an operator returns a column of that name.
+* Operators that add columns or drop rows pass other columns through whatever their names, unless they return a column
+  of that name. Those that return a table of findings leave other columns out.
 * Where one document must win over another, the smaller id does, and a null id comes last.
 * Rows that share an id are told apart by their texts. Repeated rows all get the same result.
 * An empty table gives an empty result with the usual columns.

@@ -52,12 +52,20 @@ def assign_shards(records: DataFrame, key: str, shards: Shards) -> DataFrame:
 
 
 def moved_records(records: DataFrame, key: str, before: Shards, after: Shards) -> DataFrame:
-    """The records that a change of shards moves, with their ``old_shard`` and their new ``shard``."""
+    """The records that a change of shards moves, with their ``old_shard`` and their new ``shard``.
+
+    Those two replace any columns of the same names, even the key. Repeated records move together, as do those with
+    a null key. No records give no rows.
+    """
     owners = {"old_shard": shard_of(F.col(quoted(key)), before), "shard": shard_of(F.col(quoted(key)), after)}
     return records.withColumns(owners).where("old_shard != shard")
 
 
 def write_shards(records: DataFrame, key: str, shards: Shards, path: str) -> DataFrame:
-    """Write one ``shard=N`` folder of Parquet files per shard. Spark splits a large shard over several tasks."""
+    """Write one ``shard=N`` folder of Parquet files per shard, and return the table as written.
+
+    Spark splits a large shard over several tasks. A column named ``shard`` is replaced, and a shard without records
+    gets no folder. No records give an empty table with the usual columns.
+    """
     assigned = records.withColumn("shard", shard_of(F.col(quoted(key)), shards))
     return write_table(assigned.hint("rebalance", "shard"), path, ["shard"])

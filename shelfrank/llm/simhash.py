@@ -53,7 +53,8 @@ def simhash_components(docs: DataFrame, settings: SimHashSettings = SimHashSetti
     """One row per input row: ``doc_id``, its 64-bit ``fingerprint``, and the smallest id linked to it.
 
     That ``component_id`` is reached through any chain of near fingerprints, and is null only if all ids of the
-    component are. Null, empty and blank texts have fingerprint 0 and are linked like any other.
+    component are. Null, empty and blank texts have fingerprint 0 and are linked like any other. This is a table of
+    findings: other columns, whatever their names, are neither read nor returned, so that no text is shuffled.
     """
     return _grouped(docs, settings).select("doc_id", "fingerprint", "component_id")
 
