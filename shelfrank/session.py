@@ -59,6 +59,16 @@ def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
     return _unless_chosen(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**20))
 
 
+def hash_joins_where_small(spark: SparkSession) -> AbstractContextManager:
+    """Let adaptive execution join without sorting once it has measured that every partition of one side is small."""
+    return _unless_chosen(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+
+
+def without_dictionaries(spark: SparkSession) -> AbstractContextManager:
+    """Write Parquet without first trying dictionaries, which never pay for tables of hashes."""
+    return _unless_chosen(spark, "parquet.enable.dictionary", "false")
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run actions that do not depend on each other, so that one's last tasks overlap the next's first."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
