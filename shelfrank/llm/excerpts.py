@@ -1,12 +1,13 @@
 """The hashed windows of chosen word ranges, stored once however many of the ranges overlap.
 
 A part is a range (``start``, ``end``) of a text under some ``key``, to be read in windows of ``width`` words. Parts of
-one width that share windows are merged into a region, which holds the ``hashes`` of its windows from ``start`` on.
+one width that share windows are merged into a region, which packs the ``hashes`` of its windows from ``start`` on.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_lists, to_numpy, unite, weighted_spans
 from shelfrank.llm.documents import ROW_KEY, map_texts
 from shelfrank.llm.key_sieve import KeySieve, entry_type
+from shelfrank.llm.packing import pack_runs, unpack_runs
 from shelfrank.llm.text_sketches import words_of
 from shelfrank.llm.words import gram_hashes
 from shelfrank.sources.scratch import materialize
 
-EXCERPTS = "doc long, variant int, key long, start int, size int, hashes array<long>"
-
 _HASHES_PER_STEP = 2**18
 _WINDOW = entry_type(region=np.int64, place=np.int32)
 
@@ -29,7 +29,7 @@ def read_regions(texts: DataFrame, parts: DataFrame) -> DataFrame:
     others = [name for name in parts.columns if name not in (*ROW_KEY, "width", "start")]
     in_order = F.sort_array(F.collect_set(F.struct("width", "start", *others)))
     wanted = materialize(parts.groupBy(*ROW_KEY).agg(in_order.alias("parts")))
-    schema = f"doc long, variant int, width int, start int, size int, hashes array<long>, parts {wanted.dtypes[-1][1]}"
+    schema = f"doc long, variant int, width int, start int, size int, hashes binary, parts {wanted.dtypes[-1][1]}"
     regions = map_texts(texts.dropDuplicates(ROW_KEY).join(wanted, ROW_KEY), _merge, schema)
     return materialize(regions.withColumn("region", F.monotonically_increasing_id()))
 
@@ -46,20 +46,29 @@ def with_parts(regions: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def excerpts_of(regions: DataFrame) -> DataFrame:
-    """One row for each part, with its own ``hashes`` and their number, ``size``."""
+    """One row for each part, with its own packed ``hashes`` and their number, ``size``."""
+    return _by_part(regions, pack_runs, "binary")
+
+
+def sets_of(regions: DataFrame) -> DataFrame:
+    """Each part's ``key`` with the array of its distinct ``hashes``."""
+    return _by_part(regions, to_lists, "array<long>").select("key", F.array_distinct("hashes").alias("hashes"))
+
 
+def _by_part(regions: DataFrame, to_cells: Callable[[np.ndarray, np.ndarray], pa.Array], cell_type: str) -> DataFrame:
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (owners, starts, sizes), keys = _parts(batch), batch["parts"].flatten().field("key")
-            hashes, firsts = to_numpy(batch["hashes"].flatten()), _shifts(batch)[owners] + starts
+            hashes, firsts = unpack_runs(batch["hashes"]), _shifts(batch)[owners] + starts
             for span in weighted_spans(sizes, _HASHES_PER_STEP):
                 own = hashes[np.repeat(firsts[span], sizes[span]) + places_in_runs(sizes[span])]
                 columns = {name: batch[name].take(owners[span]) for name in ROW_KEY} | {"key": keys[span]}
                 columns |= {"start": starts[span].astype(np.int32), "size": sizes[span].astype(np.int32)}
-                yield pa.record_batch(columns | {"hashes": to_lists(own, sizes[span])})
+                yield pa.record_batch(columns | {"hashes": to_cells(own, sizes[span])})
 
+    schema = f"doc long, variant int, key long, start int, size int, hashes {cell_type}"
     # The planner takes these rows to be as small as their regions, so it must not broadcast them.
-    return regions.where(F.size("parts") > 0).mapInArrow(cut_out, EXCERPTS).hint("merge")
+    return regions.where(F.size("parts") > 0).mapInArrow(cut_out, schema).hint("merge")
 
 
 def own_counts(regions: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def own_counts(regions: DataFrame) -> DataFrame:
     def windows(batch: pa.RecordBatch) -> list[np.ndarray]:
         sizes = _longs(batch["size"])
         entries = np.ones(sizes.sum(), _WINDOW)
-        entries["key"], entries["region"] = to_numpy(batch["hashes"].flatten()), np.repeat(batch["region"], sizes)
+        entries["key"], entries["region"] = unpack_runs(batch["hashes"]), np.repeat(batch["region"], sizes)
         entries["place"] = np.repeat(_longs(batch["start"]), sizes) + places_in_runs(sizes)
         return [entries]
 
@@ -110,8 +119,9 @@ def overlap_links(regions: DataFrame, min_jaccard: float) -> DataFrame:
 
 def _counter(regions: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Counts the distinct hashes in ranges of these regions, by looking only at those that a region repeats."""
-    hashes, owners = to_numpy(regions["hashes"].flatten()), _owners(regions["hashes"])
-    order = np.argsort(hashes, kind="stable")
+    hashes, owners = unpack_runs(regions["hashes"]), np.repeat(np.arange(len(regions)), _longs(regions["size"]))
+    order = np.flatnonzero(pd.Index(hashes + owners).duplicated(keep=False))
+    order = order[np.argsort(hashes[order], kind="stable")]
     again = np.flatnonzero((np.diff(hashes[order]) == 0) & (np.diff(owners[order]) == 0))
     again = again[np.argsort(order[again + 1])]
     repeats, previous = order[again + 1], order[again]
@@ -166,5 +176,5 @@ def _merge(docs: pa.RecordBatch) -> pa.RecordBatch:
         hashes[chosen] = gram_hashes(words.hashes, width)[places[chosen]]
     columns = {name: docs[name].take(texts) for name in ROW_KEY}
     columns |= {name: parts.field(name).take(firsts) for name in ("width", "start")}
-    columns |= {"size": sizes.astype(np.int32), "hashes": to_lists(hashes.view(np.int64), sizes)}
+    columns |= {"size": sizes.astype(np.int32), "hashes": pack_runs(hashes, sizes)}
     return pa.record_batch(columns | {"parts": to_lists(parts, n_parts)})

@@ -17,6 +17,7 @@ from shelfrank.functions.arrays import places_in_runs, run_starts, run_sums, to_
 from shelfrank.limits import BLOCK_ROWS
 from shelfrank.llm.buckets import whole_tiles
 from shelfrank.llm.documents import ROW_KEY
+from shelfrank.llm.packing import pack_runs, unpack_runs
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.sources.scratch import materialize
 
@@ -30,10 +31,10 @@ class _Hashes:
     """
 
     def __init__(self, excerpts: pa.RecordBatch):
-        self.excerpts, self.sizes = excerpts, to_numpy(excerpts["hashes"].value_lengths()).astype(np.int64)
+        self.excerpts, self.sizes = excerpts, to_numpy(excerpts["size"]).astype(np.int64)
         self.owners, self.offsets = np.repeat(np.arange(len(excerpts)), self.sizes), places_in_runs(self.sizes)
         self.places = to_numpy(excerpts["start"])[self.owners] + self.offsets
-        self.values = to_numpy(excerpts["hashes"].flatten())
+        self.values = unpack_runs(excerpts["hashes"])
         is_new_text = np.any([np.diff(to_numpy(excerpts[name]), prepend=0) != 0 for name in ROW_KEY], axis=0)
         self.spots = (np.cumsum(is_new_text)[self.owners] << 32) + self.places
         self.codes, distinct = pd.factorize(self.values ^ to_numpy(excerpts["tile"])[self.owners])
@@ -88,18 +89,18 @@ def _into_tiles(excerpts: DataFrame) -> DataFrame:
         firsts = firsts[~pd.Index(hashes.codes[firsts]).duplicated()]
         holders = hashes.excerpts.select(["tile", "key", *ROW_KEY]).take(hashes.owners[firsts])
         holders = holders.append_column("start", pa.array(hashes.places[firsts], pa.int32()))
-        return holders.append_column("hash", pa.array(hashes.values[firsts]))
+        return holders.append_column("hashes", pack_runs(hashes.values[firsts], np.ones_like(firsts)))
 
-    schema, spot = "tile long, key long, doc long, variant int, start int, hash long", F.struct(*ROW_KEY, "start")
+    schema, spot = "tile long, key long, doc long, variant int, start int, hashes binary", F.struct(*ROW_KEY, "start")
     firsts = materialize(_map_tiles(placed.where("n_tiles > 1"), first_in_tile, schema))
-    shared = firsts.groupBy("key", "hash").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1")
-    elsewhere = lookup(firsts, shared, ["key", "hash"], origin=firsts).where(spot != F.col("first"))
-    return union_all([placed, elsewhere.select("tile", "key", "first.*", F.array("hash").alias("hashes"))])
+    shared = firsts.groupBy("key", "hashes").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1")
+    elsewhere = lookup(firsts, shared, ["key", "hashes"], origin=firsts).where(spot != F.col("first"))
+    return union_all([placed, elsewhere.selectExpr("tile", "key", "first.*", "1 AS size", "hashes")])
 
 
 def _map_tiles(tiles: DataFrame, compute: Callable[[_Hashes], pa.RecordBatch], schema: str) -> DataFrame:
     def in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (compute(_Hashes(excerpts)) for excerpts in whole_tiles(batches))
 
-    needed = tiles.select("tile", "key", *ROW_KEY, "start", "hashes")
+    needed = tiles.select("tile", "key", *ROW_KEY, "start", "size", "hashes")
     return needed.repartition("tile").sortWithinPartitions("tile", *ROW_KEY).mapInArrow(in_tiles, schema)

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfrank.functions.arrays import spans
 from shelfrank.limits import BLOCK_ROWS, ceil_div, shuffle_partitions
 from shelfrank.llm.documents import bound_batches
+from shelfrank.llm.packing import pack_runs, unpack_runs
 
 # The weights of an entry whose key is known to be repeated, and of a marker that only says so.
 _PROVEN, _MARKER = 2, 3
@@ -70,8 +71,7 @@ class KeySieve(NamedTuple):
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = nothing
             for batch in filter(len, batches):
-                arrived = np.frombuffer(b"".join([waiting.tobytes(), *batch["entries"].to_pylist()]), dtype)
-                proven, unproven = _settle(arrived)
+                proven, unproven = _settle(np.concatenate([waiting, unpack_runs(batch["entries"], dtype)]))
                 may_go_on = unproven["key"] % n_lots == batch["lot"][-1].as_py()
                 waiting = unproven.compress(may_go_on)
                 yield _as_rows(proven if keep_repeated else unproven.compress(~may_go_on))
@@ -108,9 +108,7 @@ def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _bundles(entries: np.ndarray, lots: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(lots)
     starts = np.flatnonzero(np.diff(lots[order], prepend=lots.min() - 1))
-    offsets = (np.append(starts, len(entries)) * entries.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.take(order).tobytes())]
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    packed = pack_runs(entries.take(order), np.diff(starts, append=len(entries)))
     return pa.record_batch({"lot": lots[order[starts]], "entries": packed})
 
 

@@ -12,11 +12,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import run_starts, spans, to_numpy
+from shelfrank.functions.arrays import run_starts, spans, to_numpy, weighted_spans
 from shelfrank.limits import Limit
 from shelfrank.llm.buckets import Pairs, into_tiles, link_tiles
 from shelfrank.llm.words import GOLDEN, mix
@@ -27,6 +28,7 @@ from shelfrank.sources.scratch import materialize
 BLOCK_SETS = Limit("spark.shelfrank.llm.blockSets", 512)
 _SHINGLES_PER_SET = 256
 _MATRIX_COLUMNS = 4_096
+_PAIRS_PER_STEP = 2**16
 
 
 class Banding(NamedTuple):
@@ -140,19 +142,27 @@ def _with_leads(members: DataFrame, min_jaccard: float) -> DataFrame:
 
 def _similar_pairs(members: pa.RecordBatch, ends: np.ndarray, min_jaccard: float) -> Pairs:
     """Count the shingles that a tile's leads share with all its members, as a product of incidence matrices."""
-    is_lead, all_sizes = to_numpy(members["lead"]), to_numpy(members["hashes"].value_lengths())
-    for start, end in zip([0, *ends[:-1]], ends, strict=True):
-        sizes, n_leads = all_sizes[start:end], is_lead[start:end].sum()
-        hashes = to_numpy(members["hashes"][start:end].flatten())
-        _, columns, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        is_common = n_holders > 1
-        rows = np.repeat(np.arange(len(sizes)), sizes)
-        columns = np.where(is_common, np.cumsum(is_common) - 1, -1)[columns]
-        shared = np.zeros((n_leads, len(sizes)))
-        for span in spans(is_common.sum(), _MATRIX_COLUMNS):
-            inside = (columns >= span.start) & (columns < span.stop)
-            incidence = np.zeros((len(sizes), span.stop - span.start), np.float32)
-            incidence[rows[inside], columns[inside] - span.start] = 1
+    is_lead, sizes = to_numpy(members["lead"]), to_numpy(members["hashes"].value_lengths())
+    rows = np.repeat(np.arange(len(members)), sizes)
+    codes, _ = pd.factorize(to_numpy(members["hashes"].flatten()) ^ to_numpy(members["tile"])[rows])
+    is_common = np.bincount(codes) > 1
+    # Codes are given in order of appearance, so the shared shingles of each tile get consecutive columns.
+    rows, columns = rows[is_common[codes]], (np.cumsum(is_common) - 1)[codes[is_common[codes]]]
+
+    borders = np.append(0, ends)
+    cell_borders = np.searchsorted(rows, borders)
+
+    def pairs_of(tile: int) -> np.ndarray:
+        (start, end), cells = borders[tile : tile + 2], slice(*cell_borders[tile : tile + 2])
+        own_rows, own_columns, own_sizes = rows[cells] - start, columns[cells] - columns[cells][:1], sizes[start:end]
+        n_leads = np.count_nonzero(is_lead[start:end])
+        shared = np.zeros((n_leads, end - start))
+        for span in spans(own_columns.max(initial=-1) + 1, _MATRIX_COLUMNS):
+            inside = (own_columns >= span.start) & (own_columns < span.stop)
+            incidence = np.zeros((end - start, span.stop - span.start), np.float32)
+            incidence[own_rows[inside], own_columns[inside] - span.start] = 1
             shared += incidence[:n_leads] @ incidence.T
-        left, right = np.nonzero(shared / (sizes[:n_leads, None] + sizes - shared) >= min_jaccard)
-        yield start + left, start + right
+        return start + np.array(np.nonzero(shared / (own_sizes[:n_leads, None] + own_sizes - shared) >= min_jaccard))
+
+    for tiles in weighted_spans(np.square(np.diff(borders)), _PAIRS_PER_STEP):
+        yield tuple(np.hstack([*map(pairs_of, range(tiles.start, tiles.stop))]))

@@ -22,14 +22,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.documents import ROW_KEY, map_texts, packed, per_text, row_key, text_of, unpacked
-from shelfrank.llm.excerpts import excerpts_of, listed_parts, overlap_links, own_counts, read_regions, with_parts
+from shelfrank.llm.excerpts import (
+    excerpts_of,
+    listed_parts,
+    overlap_links,
+    own_counts,
+    read_regions,
+    sets_of,
+    with_parts,
+)
 from shelfrank.llm.first_holders import later_blocks, later_windows
 from shelfrank.llm.key_sieve import KeySieve
 from shelfrank.llm.minhash import Banding, bucket_members, verified_links
 from shelfrank.llm.text_sketches import BAND_ENTRY, CUTS, SKETCHES, band_entries, cut, sketch
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.joins import lookup, union_all
-from shelfrank.session import eager_shuffle_cleanup
+from shelfrank.session import eager_shuffle_cleanup, hash_joins_where_small, without_dictionaries
 from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope, store_in
 
 _RANGE = [*ROW_KEY, "start", "end"]
@@ -72,8 +80,9 @@ def _cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
         found = find_repeats(docs, settings)
         return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
-    with eager_shuffle_cleanup(docs.sparkSession):
-        ranges = _stored(docs.sparkSession, by_row)
+    spark = docs.sparkSession
+    with eager_shuffle_cleanup(spark), hash_joins_where_small(spark), without_dictionaries(spark):
+        ranges = _stored(spark, by_row)
     rows = lookup(docs.select(packed(docs), *row_key()), ranges, ROW_KEY, "left")
     # Python sees only the texts that it has to cut.
     is_cut = F.col("ranges").isNotNull()
@@ -89,12 +98,14 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
     ``found_as`` says whether a range is a repeated ``paragraph``, part of a ``block`` of lines, or ``verbatim``.
     """
     spark, texts = docs.sparkSession, docs.select(*row_key(), text_of().alias("text"))
-    sketches = materialize(map_texts(texts, partial(sketch, min_words=settings.min_words), SKETCHES))
+    sketch_folder = scratch_folder(spark, "sketches")
+    sketches = store_in(sketch_folder, map_texts(texts, partial(sketch, min_words=settings.min_words), SKETCHES))
     blocks = _with_paragraphs(sketches.select(*ROW_KEY, F.inline("blocks")), "node")
     n_blocks = sketches.select(F.explode("blocks.start")).count()
     members = _stored(spark, lambda: bucket_members(_collisions(texts, n_blocks, settings)))
-    wordings = materialize(_wordings(blocks, members))
+    wordings, paragraphs = materialize(_wordings(blocks, members)), materialize(blocks.where("node < 0"))
     stretches = materialize(_shared_stretches(sketches.select(*ROW_KEY, F.inline("stretches")), settings.min_words))
+    sketch_folder.remove()
 
     colliding = wordings.where("leads OR follows").selectExpr("first.*", "node AS key", "leads", "follows")
     parts = [
@@ -109,7 +120,7 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
     windows = windows.select(*ROW_KEY, F.col("parts")[0]["key"].alias("key"), "start", "size", "hashes")
     verbatim = stretches.where("alike AND is_later").select(*_RANGE).union(later_windows(windows, settings.min_words))
     found = {
-        "paragraph": _later_paragraphs(blocks.where("node < 0"), wordings.where("node < 0"), clusters),
+        "paragraph": _later_paragraphs(paragraphs, wordings.where("node < 0"), clusters),
         "block": _later_blocks(shingles, clusters.where("node >= 0"), settings),
         "verbatim": verbatim,
     }
@@ -158,11 +169,9 @@ def _clusters(members: DataFrame, regions: DataFrame, min_jaccard: float) -> Dat
     def only(condition: str) -> DataFrame:
         return regions.withColumn("parts", F.expr(f"filter(parts, part -> part.{condition})"))
 
-    def sets(role: str) -> DataFrame:
-        return excerpts_of(only(role)).selectExpr("key AS node", "array_distinct(hashes) AS hashes")
-
-    n_own = materialize(own_counts(regions).withColumnRenamed("key", "node"))
-    links = verified_links(members, sets("follows"), min_jaccard, n_own, sets("leads"))
+    by_key = sets_of(only("follows")), materialize(own_counts(regions)), sets_of(only("leads"))
+    shingles, n_own, pivot_shingles = (table.withColumnRenamed("key", "node") for table in by_key)
+    links = verified_links(members, shingles, min_jaccard, n_own, pivot_shingles)
     roots = component_roots(links.union(overlap_links(only("key >= 0"), min_jaccard)))
     return roots.union(roots.select("root", "root").distinct())
 

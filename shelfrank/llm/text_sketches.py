@@ -124,6 +124,9 @@ def cut(texts: pa.Array, ranges: pa.ListArray) -> pa.StructArray:
     np.add.at(depth, origins + to_numpy(flat.field("end")), -1)
     is_removed, results = np.cumsum(depth) > 0, []
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
+        if not text:
+            results.append(("", 0, []))
+            continue
         own, origin = slice(firsts[row], firsts[row] + words.counts[row]), words.text_starts[row]
         kept, spans = _without(text, is_removed[own], words.starts[own] - origin, words.ends[own] - origin)
         results.append((kept, is_removed[own].sum(), spans))
