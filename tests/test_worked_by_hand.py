@@ -5,8 +5,10 @@ The log has 11 timed events, at times 1 to 11. The 0.7 quantile is exactly 8 and
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from math import log2, sqrt
+from datetime import date
+from math import exp, log, log2, sqrt
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +25,7 @@ _VERSIONS = {"timestamp": LONG, "itemid": LONG, "property": TEXT, "value": TEXT}
 _SPLIT = {"threshold": pa.float64(), "left_child": LONG, "right_child": LONG}
 COLUMNS = {
     "visitor_events": {"timestamp": LONG, "visitorid": LONG, "event": TEXT, "itemid": LONG},
+    "event_files": {"file_name": TEXT, "csv_text": TEXT},
     "item_props_a": _VERSIONS,
     "item_props_b": _VERSIONS,
     "category_tree": {"categoryid": LONG, "parentid": LONG},
@@ -39,6 +42,11 @@ def vec(x, y):
     return [float(x), float(y), *[0.0] * 62]
 
 
+def stump(tree, feature, threshold, left, right):
+    leaves = [(tree, 1, "leaf", 0, -1, -1, left), (tree, 2, "leaf", 0, -1, -1, right)]
+    return [(tree, 0, feature, threshold, 1, 2, 0), *leaves]
+
+
 SHOP = {
     "visitor_events": [
         (1, 1, VIEW, 10),
@@ -99,7 +107,31 @@ SNAPSHOTS = {
         (item, epoch, vec(-1 if epoch and item < 35 else 1, 0)) for item in range(60) for epoch in (0, 2, 3)
     ],
 }
+# Item 10 has exactly two views and item 20 five. A score of exactly 0 goes left.
+TWO_TREES = [*stump(0, "item_total_views", 2, 0, 1), *stump(1, "score", 0, 0.5, 0.25)]
+# In order, user 1 fills the first test batch: 511 of its logits are 0, and the last row's own is -2.
+TWO_BATCHES = {
+    "visitor_events": [(2, 10, VIEW, 10), (2, 1, None, 30), *[(2, 1, VIEW, 20)] * 511, *[(1, 1, VIEW, 10)] * 3_000]
+}
+FIRST_BATCH_LOSS = log(511 + exp(-2)) + 2 / 512
+AROUND_MIDNIGHT = {"visitor_events": [(86_400_000, 4, BUY, 20), (86_399_999, 4, VIEW, 20), *SHOP["visitor_events"]]}
+FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
+HEADER = "timestamp,visitorid,event,itemid,transactionid\n"
+
 OTHER_TABLES = {
+    "recommend_from_saved_models": {"ranker_nodes": TWO_TREES},
+    "early_stopping_curve": {"ranker_nodes": TWO_TREES + stump(2, "item_total_buys", 0, 0, 2)},
+    "in_batch_loss": TWO_BATCHES,
+    "evaluate_loss": TWO_BATCHES,
+    "stream_item_windows": AROUND_MIDNIGHT,
+    "stream_daily_hit_rate": AROUND_MIDNIGHT,
+    "stream_event_files": {
+        "event_files": [
+            ("mixed", HEADER + "5,1,view,10,\n\nx,1,view,10,\n3,1,view,10,\n7,1\n3,1,view,10,"),
+            ("bare", HEADER),
+            ("untimed", HEADER + ",1,view,10,\n"),
+        ]
+    },
     "recall_by_epoch": SNAPSHOTS,
     "checkpoint_churn": SNAPSHOTS,
     "ground_truth_sets": {
@@ -137,8 +169,75 @@ KNOWN_EVENTS = [
     ("test", 1, 30, 0, 2, CART, 10),
 ]
 SECOND = 1 / log2(3)
+UNVIEWED, SHORT_THIRD = (None, None, None), float(np.float32(1 / 3))
 
 EXPECTED = {
+    "recommend_from_saved_models": [
+        (1, 20, 1, 2, 0.0, 1.5),
+        (1, 10, 2, 1, 0.0, 0.5),
+        (1, 30, 3, 3, -1.0, 0.5),
+        (10, 20, 1, 2, 0.0, 1.5),
+        (10, 30, 2, 3, 0.0, 0.5),
+        (10, 10, 3, 1, 1.0, 0.25),
+    ],
+    "labeled_candidates_from_vectors": [
+        (1, 10, 0.0, 3, 1, 1 / 3, 2, 1, 0.5, 1),
+        (1, 20, 0.0, 3, 1, 1 / 3, 5, 0, 0.0, 1),
+        (1, 30, -1.0, 3, 1, 1 / 3, *UNVIEWED, 1),
+        (10, 10, 1.0, *UNVIEWED, 2, 1, 0.5, 0),
+        (10, 20, 0.0, *UNVIEWED, 5, 0, 0.0, 0),
+        (10, 30, 0.0, *UNVIEWED, *UNVIEWED, 0),
+    ],
+    "compact_features": [
+        (1, 10, 0.25, 3.0, 1.0, SHORT_THIRD, 2.0, 1.0, 0.5),
+        (1, 30, 0.5, 3.0, 1.0, SHORT_THIRD, *UNVIEWED),
+        (1, 60, 0.5, 3.0, 1.0, SHORT_THIRD, *UNVIEWED),
+        (4, 10, 0.25, 1.0, 0.0, 0.0, 2.0, 1.0, 0.5),
+        (4, 20, 0.75, 1.0, 0.0, 0.0, 5.0, 0.0, 0.0),
+        (5, 60, 1.0, *UNVIEWED, *UNVIEWED),
+    ],
+    "time_cutoffs": [(70, 8.0, 8), (85, 9.5, 9)],
+    "fit_id_encoders": [(side, unit * n, n - 1, 3) for side, unit in (("user", 1), ("item", 10)) for n in (1, 2, 3)],
+    "top_inner_product": [(1, 10, 0.0, 1, False), (1, 20, 0.0, 2, False), (1, 30, -2.0, 3, True)],
+    "recall_per_user": [(1, 1, 1, 1.0)],
+    "in_batch_loss": [("test", 0, 512, FIRST_BATCH_LOSS), ("test", 1, 1, 0.0)],
+    "evaluate_loss": [("test", 513, FIRST_BATCH_LOSS * 512 / 513)],
+    # User 4's positive comes second until the third tree lifts the one bought item. The second tree changes no order.
+    "early_stopping_curve": [(1, (2 + SECOND) / 3, 1), (2, (2 + SECOND) / 3, 1), (3, 1.0, 3)],
+    "stream_event_files": [("mixed", 3, 2, 3, 5), ("untimed", 1, 0, None, None)],
+    "stream_user_stats": [(1, 3, 1, 1 / 3), (2, 3, 1, 1 / 3), (3, 1, 0, 0.0), (4, 1, 0, 0.0)],
+    "stream_item_windows": [
+        (10, FIRST_DAY, 2, 1, 0.5),
+        (20, FIRST_DAY, 4, 0, 0.0),
+        (20, SECOND_DAY, 0, 1, None),
+        (30, FIRST_DAY, 0, 1, None),
+        (40, FIRST_DAY, 1, 0, 0.0),
+    ],
+    "stream_daily_hit_rate": [
+        (FIRST_DAY, VIEW, 5, 3, 3, 0.6),
+        (FIRST_DAY, CART, 1, 1, 1, 1.0),
+        (FIRST_DAY, BUY, 1, 1, 1, 1.0),
+        (SECOND_DAY, BUY, 1, 1, 1, 1.0),
+    ],
+    "stream_latest_properties": [
+        (10, "price", "10", 12),
+        (10, "categoryid", "3", 1),
+        (20, "categoryid", "3", None),
+        (30, "categoryid", "03", 1),
+        (40, "categoryid", "7", 12),
+        (50, "categoryid", "3", 1),
+        (20, "available", "1", 5),
+        (30, "available", "0", 5),
+    ],
+    "stream_candidate_labels": [(1, 10, 0.25, BUY, 1), (1, 30, 0.5, CART, 10), (4, 10, 0.25, VIEW, 9)],
+    "stream_rerank": [
+        (1, 10, 1, 0.25, 1.0),
+        (1, 30, 2, 0.5, 0.0),
+        (1, 60, 3, 0.5, 0.0),
+        (4, 10, 1, 0.25, 1.0),
+        (4, 20, 2, 0.75, 1.0),
+        (5, 60, 1, 1.0, 0.0),
+    ],
     "encode_interactions": KNOWN_EVENTS,
     "apply_encoders": [
         *KNOWN_EVENTS,
