@@ -94,7 +94,7 @@ def audit_filters(
 
     * ``kept`` are left after the step, and ``removed`` go in it.
     * ``redundant`` fail the step's filter but went earlier; ``unique_fails`` fail no other filter.
-    * ``good_lost`` and ``toxic_lost`` go in the step and have a ``quality`` or ``toxic`` of 1 in any of their ``labels``.
+    * ``good_lost`` and ``toxic_lost`` go in the step and have a ``quality`` or ``toxic`` of 1 in any ``labels`` row.
     * ``shapley`` is what the step's filter removes in all orders together. Divided by the number of orders, it is
       that filter's fair share of all removals.
 

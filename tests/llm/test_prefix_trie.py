@@ -42,7 +42,8 @@ def test_the_radix_tree_holds_its_keys_in_order_and_has_no_idle_node(keys):
     root = radix_tree.Node(b"", 0)
     for key in keys:
         radix_tree.insert(root, key + b"rest", len(key), key)
-    assert [(node.key[: node.depth], key) for node in walk(root) for key in node.values] == [(k, k) for k in sorted(keys)]
+    held = [(node.key[: node.depth], key) for node in walk(root) for key in node.values]
+    assert held == [(k, k) for k in sorted(keys)]
     assert all(node.values or len([*node.children.items()]) > 1 for node in walk(root) if node is not root)
 
 
@@ -52,7 +53,8 @@ def test_a_node_takes_the_smallest_layout_that_holds_its_children():
         for tail in (b"abc", b"abd"):
             radix_tree.insert(root, bytes([label]) + tail, 4, None)
         assert root.children.capacity == min(size for size in (4, 16, 48, 256) if size >= count)
-        assert [(byte, child.depth) for byte, child in root.children.items()] == [(b, 3) for b in sorted(labels[:count])]
+        depths = [(byte, child.depth) for byte, child in root.children.items()]
+        assert depths == [(b, 3) for b in sorted(labels[:count])]
 
 
 def test_a_trie_worked_by_hand(table):
@@ -72,7 +74,9 @@ def test_a_trie_worked_by_hand(table):
 def test_bushy_tries_with_a_hot_opening_and_a_crowd_of_copies(table, any_blocks):
     chance, said = random.Random(1), [(role, text) for role in ("user", "assistant") for text in ("", "a", "bé")]
     ids = iter(chance.sample(range(-(2**62), 2**62 - 1), 700))
-    conversations = {next(ids): chance.choices(said[: chance.randint(1, 6)], k=chance.randint(1, 7)) for _ in range(300)}
+    conversations = {
+        next(ids): chance.choices(said[: chance.randint(1, 6)], k=chance.randint(1, 7)) for _ in range(300)
+    }
     conversations |= {next(ids): [("system", "be kind"), ("user", str(number))] for number in range(200)}
     conversations |= {next(ids): said[:3] for _ in range(150)}
     conversations |= {next(ids): [("user", "again")] * length for length in range(1, 41)}

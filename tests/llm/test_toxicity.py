@@ -62,13 +62,15 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_any_label(spark
 
 
 def test_voters_speak_on_whole_words_stems_and_patterns():
-    panel = Panel([Lexicon("a", TOXIC, "Grømp xerk"), Lexicon("b", TOXIC, "grømpish", 4), Pattern("c", CLEAN, "^é.*!$")])
+    lexicons = Lexicon("a", TOXIC, "Grømp xerk"), Lexicon("b", TOXIC, "grømpish", 4)
+    panel = Panel([*lexicons, Pattern("c", CLEAN, "^é.*!$")])
     cases = {"a GRØMP.": 0b011, "grømling": 0b010, "grø xerks agrømp": 0, "é—xerk!": 0b101, "": 0}
     assert panel.votes(pa.array(cases)).tolist() == [*cases.values()]
 
 
 def test_abuse_in_an_unknown_language_is_learned_with_forms_never_seen(documents, model):
-    toxic = [abusive(900), f"{prose(40, 901)} GRØMPETTE, xerkful {prose(9, 902)}", f"{prose(60_000, 903)} {abusive(904)}"]
+    toxic = [abusive(900), f"{prose(40, 901)} GRØMPETTE, xerkful {prose(9, 902)}"]
+    toxic += [f"{prose(60_000, 903)} {abusive(904)}"]
     clean = [prose(43, 905), prose(60_000, 903), prose(30, 0), "", None]
     scores = scores_of(documents, model, toxic + clean)
     assert min(scores[: len(toxic)]) > 0.5 and max(scores[len(toxic) :]) < 0.1
