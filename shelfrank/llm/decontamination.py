@@ -195,7 +195,8 @@ class SeedTable:
         self.seeds, self.n_holders = pd.Index(distinct), np.bincount(seeds)
         self.first_holders = run_starts(self.n_holders)
         self.needed_hits = np.minimum(np.bincount(self.holders, minlength=len(items)), settings.min_seeds)
-        pairs = np.flatnonzero(words.remaining() >= 2)
+        # Stock wording cannot back up a seed either, or one chance word after it would make a copy.
+        pairs = np.setdiff1d(np.flatnonzero(words.remaining() >= 2), starts[is_stock, None] + np.arange(n - 1))
         self.pairs = pd.Index(_pair_keys(words, words.owners()[pairs], pairs)).unique()
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
