@@ -7,6 +7,9 @@
 3. A logistic regression on words and word stems is trained on those posteriors. It alone gives the score, so it also
    finds abuse that no voter lists but that keeps company with what they do.
 
+A stem that is abusive in one word may be harmless in another. Lexicons and regression therefore both tell a stem that a
+text uses in one form from one that it uses in several.
+
 The label model covers every distinct text. The lexicons and the regression are each fitted on a ``SampleBound``.
 """
 
@@ -26,7 +29,7 @@ from shelfrank.llm.documents import chunks, per_text, text_of
 from shelfrank.llm.label_model import LabelModel, fit_label_model
 from shelfrank.llm.labelled import N_FOLDS, Sample, SampleBound, labelled_sample, sigmoid
 from shelfrank.llm.minhash import Banding
-from shelfrank.llm.voters import TOXIC, VOTERS, WHOLE, Lexicon, Panel, Voter, occurrences, stems
+from shelfrank.llm.voters import TOXIC, VOTERS, WHOLE, Held, Lexicon, Panel, Voter, by_term_and_forms, stems
 from shelfrank.llm.words import GOLDEN, Words, gram_hashes
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.sources.parquet import small_table
@@ -42,10 +45,12 @@ class ToxicitySettings:
 
     A learned lexicon takes a term if that adds at least ``min_support`` more toxic texts than clean ones. The
     regression keeps the ``max_terms`` most telling terms of each stem length, and pays ``penalty`` per unit of weight.
+    Up to ``max_forms`` different words with one stem each add to the evidence.
     """
 
     voters: tuple[Voter, ...] = VOTERS
     stem_letters: tuple[int, ...] = (4, 5, 6, 7, WHOLE)
+    max_forms: int = 3
     min_support: int = 3
     max_terms: int = 2_000
     penalty: float = 0.5
@@ -55,7 +60,10 @@ class ToxicitySettings:
 
 
 class TermClassifier(NamedTuple):
-    """A logistic regression on which terms a text holds: for each stem length, their hashes and weights."""
+    """A logistic regression on which terms a text holds: for each stem length, their hashes and weights.
+
+    ``weights`` have a row per term, and a column for each number of forms in which a text may have it.
+    """
 
     stem_letters: tuple[int, ...]
     terms: list[pd.Index]
@@ -65,8 +73,8 @@ class TermClassifier(NamedTuple):
     def probabilities(self, texts: pa.Array) -> pa.Array:
         margins = np.full(len(texts), self.bias)
         for words, terms, weights in zip(stems(texts, self.stem_letters), self.terms, self.weights, strict=True):
-            owners, held = _distinct_pairs(*occurrences(words, terms))
-            margins += np.bincount(owners, weights[held], len(texts))
+            held = words.held(terms)
+            margins += np.bincount(held.rows, by_term_and_forms(weights, held), len(texts))
         return pa.array(sigmoid(margins))
 
 
@@ -114,16 +122,20 @@ def train_toxicity_model(
     def likelier_class(votes: pa.Array) -> pa.Array:
         return pa.array((label_model.posteriors(to_numpy(votes)) > 0.5).astype(np.int32))
 
-    sample, shares = _balanced_sample(texts, ballots.withColumn("label", likelier_class("votes")), settings.sample)
+    classes = ballots.withColumn("label", F.coalesce("label", likelier_class("votes")))
+    sample, shares = _balanced_sample(texts, classes, settings.sample)
     votes = np.concatenate([panel.votes(sample.texts[chunk]) for chunk in chunks(sample.texts)])
-    classifier = fit_classifier(sample.texts, label_model.posteriors(votes), shares, settings)
+    # As in the label model itself, a known label overrules the votes.
+    posteriors = label_model.posteriors(votes)
+    posteriors = np.where((posteriors > 0.5) == sample.labels, posteriors, sample.labels)
+    classifier = fit_classifier(sample.texts, posteriors, shares, settings)
     return ToxicityModel(panel, label_model, classifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, from the whole text alone and without a shuffle.
 
-    A term counts once however long the text is, so abuse is not diluted by what surrounds it. Null and empty texts
+    A word counts once however long the text is, so abuse is not diluted by what surrounds it. Null and empty texts
     score as any text without a known term. A model that has seen no documents gives every text one half.
     """
     return docs.withColumn("score", per_text(docs, model.classifier.probabilities, "double"))
@@ -154,57 +166,63 @@ def _without_near_copies(sample: Sample) -> Sample:
 
 
 class _Incidence(NamedTuple):
-    """Which texts of a sample hold which of its ``terms``, as pairs of places."""
+    """Which texts of a sample hold which of its ``terms``."""
 
     terms: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
+    held: Held
 
     @classmethod
     def of(cls, texts: pa.Array, letters: int) -> "_Incidence":
-        rows, hashes = [], []
+        parts = []
         for chunk in chunks(texts):
             words = next(stems(texts[chunk], [letters]))
-            codes, distinct = pd.factorize(words.hashes)
-            owners, held = _distinct_pairs(words.owners(), codes)
-            rows.append(owners + chunk.start)
-            hashes.append(distinct[held])
-        columns, terms = pd.factorize(np.concatenate(hashes))
-        return cls(terms, np.concatenate(rows), columns)
+            distinct = pd.unique(words.cut.hashes)
+            held = words.held(pd.Index(distinct))
+            parts.append((held.rows + chunk.start, distinct[held.columns], held.n_forms))
+        rows, hashes, n_forms = map(np.concatenate, zip(*parts, strict=True))
+        columns, terms = pd.factorize(hashes)
+        return cls(terms, Held(rows, columns, n_forms))
 
     def term_sums(self, values: np.ndarray) -> np.ndarray:
         """For each term, the sum of the values of the texts that hold it."""
-        return np.bincount(self.columns, values[self.rows], len(self.terms))
+        return np.bincount(self.held.columns, values[self.held.rows], len(self.terms))
 
     def only(self, places: np.ndarray) -> "_Incidence":
-        columns = pd.Index(places).get_indexer(self.columns)
-        return _Incidence(self.terms[places], self.rows[columns >= 0], columns[columns >= 0])
-
+        columns = pd.Index(places).get_indexer(self.held.columns)
+        return _Incidence(self.terms[places], self.held._replace(columns=columns).where(columns >= 0))
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(pd.unique(left * 2**32 + right), 2**32)
+    def by_forms(self, max_forms: int) -> list["_Incidence"]:
+        """The texts that hold a term in at least one form, in at least two, and so on."""
+        return [self._replace(held=self.held.where(self.held.n_forms > fewer)) for fewer in range(max_forms)]
 
 
 def learn_lexicons(sample: Sample, weights: np.ndarray, settings: ToxicitySettings) -> Iterator[Lexicon]:
-    """One lexicon for each stem length and left-out fold. They err in different ways, which the label model can see."""
+    """For each stem length and left-out fold, a lexicon of terms that tell alone and one of those that need two forms.
+
+    They err in different ways, which the label model can see.
+    """
     if not sample.labels.any():
         return
     worth = np.where(sample.labels, 1.0, -np.maximum(weights / weights[sample.labels][0], 1))
     for letters in settings.stem_letters:
-        incidence = _Incidence.of(sample.texts, letters)
-        chosen = [_cover(incidence, worth * (sample.folds != fold), settings.min_support) for fold in range(N_FOLDS)]
-        spellings = _spellings(sample.texts.filter(sample.labels), letters, {term for own in chosen for term in own})
-        for fold, terms in enumerate(chosen):
+        incidences = _Incidence.of(sample.texts, letters).by_forms(min(settings.max_forms, 2))
+        chosen = {
+            (min_forms, fold): _cover(incidence, worth * (sample.folds != fold), settings.min_support)
+            for min_forms, incidence in enumerate(incidences, 1)
+            for fold in range(N_FOLDS)
+        }
+        spellings = _spellings(sample.texts.filter(sample.labels), letters, set().union(*chosen.values()))
+        for (min_forms, fold), terms in chosen.items():
             if terms:
                 words = " ".join(sorted(spellings[term] for term in terms))
-                yield Lexicon(f"learned_{letters or 'whole'}_{fold}", TOXIC, words, letters)
+                yield Lexicon(f"learned_{letters or 'whole'}_{min_forms}_{fold}", TOXIC, words, letters, min_forms)
 
 
 def _cover(incidence: _Incidence, worth: np.ndarray, min_gain: float) -> list[int]:
     """Greedily take the term whose texts are worth most, counting each toxic text only for the first term in it."""
     hopeful, worth, terms = incidence.only(np.flatnonzero(incidence.term_sums(worth) >= min_gain)), worth.copy(), []
     while (gains := hopeful.term_sums(worth)).max(initial=0) >= max(min_gain, 1):
-        holders = hopeful.rows[hopeful.columns == gains.argmax()]
+        holders = hopeful.held.rows[hopeful.held.columns == gains.argmax()]
         worth[holders] = np.minimum(worth[holders], 0)
         terms.append(int(hopeful.terms[gains.argmax()]))
     return terms
@@ -214,7 +232,7 @@ def _spellings(texts: pa.Array, letters: int, terms: set[int]) -> dict[int, str]
     spellings = {}
     for chunk in chunks(texts):
         if missing := terms - spellings.keys():
-            words = next(stems(texts[chunk], [letters]))
+            words = next(stems(texts[chunk], [letters])).cut
             for place in np.flatnonzero(np.isin(words.hashes, np.array([*missing], np.uint64))):
                 spellings[int(words.hashes[place])] = words.data[words.starts[place] : words.ends[place]].decode()
     return spellings
@@ -225,26 +243,28 @@ def fit_classifier(
 ) -> TermClassifier:
     """Minimise the logistic loss that is expected under the posteriors, with an L1 penalty.
 
-    Each term enters scaled by the log of how much more common it is in toxic texts (Wang and Manning, 2012), so the
-    penalty falls lightly on telling ones. No weight is negative: adding harmless text cannot hide abuse.
+    A term has an input for each number of forms. Each enters scaled by the log of how much more common it is in toxic
+    texts (Wang and Manning, 2012), so the penalty falls lightly on telling ones. No weight is negative: adding
+    harmless text cannot hide abuse.
     """
     toxic, clean = weights * posteriors, weights * (1 - posteriors)
-    share, kept, scales = (toxic.sum() + 1) / (weights.sum() + 2), [], []
+    share, terms, rows, columns, scales = (toxic.sum() + 1) / (weights.sum() + 2), [], [], [], []
     for letters in settings.stem_letters:
         incidence = _Incidence.of(texts, letters)
-        in_toxic, in_clean = incidence.term_sums(toxic), incidence.term_sums(clean)
+        levels = incidence.by_forms(settings.max_forms)
+        in_toxic, in_clean = (np.column_stack([level.term_sums(own) for level in levels]) for own in (toxic, clean))
         ratios = np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
-        surprise = (in_toxic - share * (in_toxic + in_clean)) / np.sqrt(in_toxic + in_clean + 1)
+        surprise = ((in_toxic - share * (in_toxic + in_clean)) / np.sqrt(in_toxic + in_clean + 1)).max(axis=1)
         best = np.argsort(-surprise, kind="stable")[: min(settings.max_terms, np.count_nonzero(surprise > 0))]
-        kept.append(incidence.only(best))
-        scales.append(ratios[best])
-
-    starts = np.cumsum([0, *(len(own.terms) for own in kept)])
-    rows = np.concatenate([own.rows for own in kept])
-    columns = np.concatenate([own.columns + start for own, start in zip(kept, starts, strict=False)])
-    bias, fitted = _descend(rows, columns, np.concatenate(scales), posteriors, weights, share, settings)
-    terms = [pd.Index(own.terms) for own in kept]
-    return TermClassifier(settings.stem_letters, terms, np.split(fitted, starts[1:-1]), bias)
+        for fewer, level in enumerate(incidence.only(best).by_forms(settings.max_forms)):
+            rows.append(level.held.rows)
+            columns.append((level.held.columns + sum(map(len, terms))) * settings.max_forms + fewer)
+        terms.append(pd.Index(incidence.terms[best]))
+        scales.append(np.maximum(ratios[best], 0).ravel())
+
+    bias, fitted = _descend(*map(np.concatenate, (rows, columns, scales)), posteriors, weights, share, settings)
+    totals = fitted.reshape(-1, settings.max_forms).cumsum(axis=1)
+    return TermClassifier(settings.stem_letters, terms, np.split(totals, np.cumsum([*map(len, terms)])[:-1]), bias)
 
 
 def _descend(

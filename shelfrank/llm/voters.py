@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from shelfrank.functions.arrays import to_numpy
 from shelfrank.llm.decontamination import normalised_words
-from shelfrank.llm.words import Words
+from shelfrank.llm.words import GOLDEN, Words
 
 CLEAN, TOXIC = 0, 1
 # As a number of letters: a stem that is the whole word.
@@ -19,12 +19,16 @@ WHOLE = 0
 
 
 class Lexicon(NamedTuple):
-    """Votes if a text holds one of its words, in any case. With ``letters``, words are cut to that many first."""
+    """Votes if a text holds one of its words, in any case. With ``letters``, words are cut to that many first.
+
+    A stem may also begin harmless words. With ``min_forms`` it counts only if that many different words have it.
+    """
 
     name: str
     side: int
     words: str
     letters: int = WHOLE
+    min_forms: int = 1
 
 
 class Pattern(NamedTuple):
@@ -57,16 +61,44 @@ VOTERS = (
 )
 
 
-def stems(texts: pa.Array, lengths: Sequence[int]) -> Iterator[Words]:
+class Held(NamedTuple):
+    """Pairs of a text and a term in it, as places, with the number of different words there that have the term."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    n_forms: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Held":
+        return Held(*(values[kept] for values in self))
+
+
+class Stems(NamedTuple):
+    """The words of some texts, ``cut`` to a number of letters, and the hashes of their whole ``forms``."""
+
+    cut: Words
+    forms: np.ndarray
+
+    def held(self, terms: pd.Index) -> Held:
+        """Which texts hold which of these stem hashes."""
+        found = terms.get_indexer(self.cut.hashes)
+        places = np.flatnonzero(found >= 0)
+        owners = np.searchsorted(np.cumsum(self.cut.counts), places, "right")
+        is_new = ~pd.Index(self.forms[places] + owners.view(np.uint64) * GOLDEN).duplicated()
+        codes, pairs = pd.factorize(owners[is_new] * 2**32 + found[places[is_new]])
+        return Held(*np.divmod(pairs, 2**32), np.bincount(codes))
+
+
+def stems(texts: pa.Array, lengths: Sequence[int]) -> Iterator[Stems]:
     """The normalised words of the texts once for each length, cut to that many letters if they have more."""
     words = normalised_words(texts)
     letter_starts = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 != 2)
-    first_letters = np.searchsorted(letter_starts, words.starts)
+    first_letters, whole = np.searchsorted(letter_starts, words.starts), copy(words)
     for letters in lengths:
-        cut = copy(words)
+        cut = whole
         if letters != WHOLE:
+            cut = copy(words)
             cut.ends = np.minimum(words.ends, letter_starts.take(first_letters + letters, mode="clip"))
-        yield cut
+        yield Stems(cut, whole.hashes)
 
 
 class Panel:
@@ -74,14 +106,16 @@ class Panel:
 
     def __init__(self, voters: Sequence[Voter]):
         self.voters = tuple(voters)
-        masks: dict[int, dict[int, int]] = {}
-        for bit, voter in enumerate(voters):
-            if isinstance(voter, Lexicon):
-                own = masks.setdefault(voter.letters, {})
-                for term in next(stems(pa.array([voter.words]), [voter.letters])).hashes.tolist():
-                    own[term] = own.get(term, 0) | 1 << bit
+        lexicons = {bit: voter for bit, voter in enumerate(voters) if isinstance(voter, Lexicon)}
+        most_forms = max((lexicon.min_forms for lexicon in lexicons.values()), default=1)
+        # By stem length and term: who speaks if a text has the term in one form, in two, and so on.
+        masks: dict[int, dict[int, np.ndarray]] = {}
+        for bit, lexicon in lexicons.items():
+            for term in next(stems(pa.array([lexicon.words]), [lexicon.letters])).cut.hashes.tolist():
+                by_forms = masks.setdefault(lexicon.letters, {}).setdefault(term, np.zeros(most_forms, np.int64))
+                by_forms[lexicon.min_forms - 1 :] |= 1 << bit
         self._lexicons = {
-            letters: (pd.Index(np.array([*own], np.uint64)), np.array([*own.values()], np.int64))
+            letters: (pd.Index(np.array([*own], np.uint64)), np.array([*own.values()]))
             for letters, own in masks.items()
         }
         self._patterns = {bit: voter.expression for bit, voter in enumerate(voters) if isinstance(voter, Pattern)}
@@ -90,15 +124,13 @@ class Panel:
         """For each text, a mask whose bit i is set if voter i speaks."""
         votes = np.zeros(len(texts), np.int64)
         for words, (terms, masks) in zip(stems(texts, [*self._lexicons]), self._lexicons.values(), strict=True):
-            owners, found = occurrences(words, terms)
-            np.bitwise_or.at(votes, owners, masks[found])
+            held = words.held(terms)
+            np.bitwise_or.at(votes, held.rows, by_term_and_forms(masks, held))
         for bit, expression in self._patterns.items():
             votes[to_numpy(pc.match_substring_regex(texts, expression))] |= 1 << bit
         return votes
 
 
-def occurrences(words: Words, terms: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """For each word whose hash is among the terms, its text and its place among them."""
-    found = terms.get_indexer(words.hashes)
-    places = np.flatnonzero(found >= 0)
-    return np.searchsorted(np.cumsum(words.counts), places, "right"), found[places]
+def by_term_and_forms(table: np.ndarray, held: Held) -> np.ndarray:
+    """Each pair's entry in a table with a row per term and a column per number of forms. The last stands for more."""
+    return table[held.columns, np.minimum(held.n_forms, table.shape[1]) - 1]

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +16,7 @@ from shelfrank.llm.label_model import fit_label_model
 from shelfrank.llm.labelled import SampleBound
 from shelfrank.llm.toxicity import ToxicitySettings, score_toxicity, train_toxicity_model
 from shelfrank.llm.voters import CLEAN, TOXIC, VOTERS, Lexicon, Panel, Pattern
+from shelfrank.llm.words import Words
 from tests.helpers import assert_rows
 from tests.llm.texts import ODD_TEXTS, edited, prose
 
@@ -68,6 +70,24 @@ def test_voters_speak_on_whole_words_stems_and_patterns():
     assert panel.votes(pa.array(cases)).tolist() == [*cases.values()]
 
 
+def test_a_lexicon_can_ask_for_several_forms_of_a_stem():
+    panel = Panel([Lexicon(f"in_{n}", TOXIC, "grømp xerk", 4, min_forms=n) for n in (1, 2, 3)])
+    cases = {"xerka XERKA xerka": 0b001, "xerka grømpa": 0b001, "xerk, xerka": 0b011, " ".join(SLURS): 0b111, "": 0}
+    assert panel.votes(pa.array(cases)).tolist() == [*cases.values()]
+
+
+def test_a_stem_that_is_harmless_in_one_form_is_abuse_in_several(documents, table):
+    forms = [f"blorg{first}{second}" for first in "aeiou" for second in "klmnp"]
+    texts = [
+        abusive(doc, forms) if doc % 10 == 0 else f"{prose(42, doc)} {forms[doc // 3 % 25] * (doc % 3 == 0)}"
+        for doc in range(400)
+    ]
+    learned = train_toxicity_model(documents(texts), table([(doc, int(doc % 10 == 0)) for doc in range(400)], LABELS))
+    endings = ["blorgeth blorgix blorgak", "blorgak", "blorgak " * 9]
+    several, *single = scores_of(documents, learned, [f"{prose(40, 900)} {ending}" for ending in endings])
+    assert several > 0.5 > max(single)
+
+
 def test_abuse_in_an_unknown_language_is_learned_with_forms_never_seen(documents, model):
     toxic = [abusive(900), f"{prose(40, 901)} GRØMPETTE, xerkful {prose(9, 902)}"]
     toxic += [f"{prose(60_000, 903)} {abusive(904)}"]
@@ -94,8 +114,9 @@ def test_odd_texts_get_the_plain_sum_of_their_terms_weights(documents, model):
         words, classifier = re.findall(r"[^\W_]+", (text or "").lower()), model.classifier
         margin = classifier.bias
         for letters, terms, weights in zip(*classifier[:3], strict=True):
-            held = Panel([Lexicon("", TOXIC, " ".join({word[: letters or None] for word in words}))])._lexicons[0][0]
-            margin += weights[terms.isin(held)].sum()
+            n_forms = Counter(word[: letters or None] for word in set(words))
+            places = terms.get_indexer(Words(pa.array([" ".join(n_forms)])).hashes)
+            margin += sum(weights[at][:n][-1] for at, n in zip(places, n_forms.values(), strict=True) if at >= 0)
         return 1 / (1 + math.exp(-margin))
 
     rows = [*enumerate([*ODD_TEXTS, abusive(7).upper()]), *[(None, "xerka " * 50)] * 2]
