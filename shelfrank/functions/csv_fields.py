@@ -21,10 +21,10 @@ def split_fields(line: Column, bare_quotes: bool = False) -> Column:
     )
 
 
-def record_fields(record: Column) -> Column:
-    """The fields of a record that may end in CR and hold bare quotes."""
+def record_fields(record: Column, has_quotes: bool = True) -> Column:
+    """The fields of a record that may end in CR and hold bare quotes, unless it is known to have no quote at all."""
     trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return split_fields(trimmed, bare_quotes=True)
+    return split_fields(trimmed, bare_quotes=True) if has_quotes else F.split(trimmed, ",")
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
@@ -34,6 +34,10 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
 
 
+def empty_as_null(field: Column) -> Column:
+    return F.when(F.octet_length(field) > 0, field)
+
+
 def unquote(field: Column) -> Column:
     """The text of a well-formed field; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.functions.csv_fields import record_fields, unquote
+from shelfrank.functions.csv_fields import empty_as_null, record_fields, unquote
 from shelfrank.operators.joins import lookup, quoted
 from shelfrank.sources.csv_records import CsvError, find_records
 from shelfrank.sources.parquet import replacing_writer, require_columns
@@ -47,7 +47,8 @@ def read_csv(
         require_columns(names, required, path)
 
     others = (name for names in headers for name in names if keep_others and name)
-    columns, fields = list(dict.fromkeys([*schema.names, *others])), record_fields(F.col("line"))
+    columns = list(dict.fromkeys([*schema.names, *others]))
+    fields, text_of = record_fields(F.col("line"), records.has_quotes), unquote if records.has_quotes else empty_as_null
     if len(headers) > 1:
         layouts = records.headers.select("file", _layout(F.transform(fields, unquote), columns))
         body, layout = lookup(records.body, materialize(layouts), ["file"]), F.col("layout")
@@ -60,7 +61,7 @@ def read_csv(
     split = body.withColumn("unchecked", F.explode_outer(F.array(fields)))
     split = split.select(layout["places"].alias("places"), F.explode_outer(F.array(checked)).alias("fields"))
     raw = split.select(*(F.get("fields", F.col("places")[place]).alias(name) for place, name in enumerate(columns)))
-    texts = raw.select(*(unquote(F.col(quoted(name))).alias(name) for name in columns))
+    texts = raw.select(*(text_of(F.col(quoted(name))).alias(name) for name in columns))
     return texts.withColumns({field.name: _typed(field, path) for field in schema})
 
 

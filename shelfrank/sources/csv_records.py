@@ -24,6 +24,7 @@ from shelfrank.functions.arrays import to_numpy
 from shelfrank.functions.csv_fields import ends_in_quotes, record_fields, unquote
 from shelfrank.limits import RECORD_BYTES, collect_bounded
 from shelfrank.operators.joins import lookup, union_all
+from shelfrank.session import in_parallel
 from shelfrank.sources.scratch import materialize
 
 MAX_HEADERS = 10_000
@@ -44,11 +45,15 @@ class CsvError(ValueError):
 
 
 class Records(NamedTuple):
-    """The (``file``, ``line``) of every header and every other record, and the distinct headers' column names."""
+    """The (``file``, ``line``) of every header and every other record, and the distinct headers' column names.
+
+    Unless some file ``has_quotes``, every comma parts two fields.
+    """
 
     headers: DataFrame
     body: DataFrame
     names: list[list[str | None] | None]
+    has_quotes: bool
 
 
 def find_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Records:
@@ -59,42 +64,58 @@ def find_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Reco
         F.col("value").alias("line"),
     )
     files = materialize(_survey(lines, columns))
-    kinds = _distinct_headers(files.select("line", "is_plain", "needs_trace"), path)
+    kinds = _distinct_headers(files.drop("file"), path)
+    names, has_quotes = [kind["names"] for kind in kinds], any(kind["has_quotes"] for kind in kinds)
     headers, filled = files.select(_LINE), lines.where(~F.col("line").isin("", "\r")).select(_LINE)
-    if [kind["is_plain"] for kind in kinds] == [True]:
-        return Records(headers, filled.where(F.col("line") != kinds[0]["line"]), [kinds[0]["names"]])
-
-    plain = files.where("is_plain")
-    parts = [lookup(_of_files(filled, plain), plain.select(_LINE), _LINE, "left_anti")]
-    if not all(kind["is_plain"] for kind in kinds):
-        taken = files.where("NOT is_plain AND NOT needs_trace").select(_LINE)
-        if any(kind["needs_trace"] for kind in kinds):
-            pieces = _traced_pieces(_of_files(lines, files.where("needs_trace")))
-            joined, taken = _join_pieces(pieces, path), taken.union(pieces.select(_LINE))
-            headers = files.where("NOT needs_trace").select(_LINE).union(joined.where("is_header").select(_LINE))
-            parts.append(joined.where("NOT is_header").select(_LINE))
-            kinds = _distinct_headers(headers, path)
-        parts.append(_without(_of_files(filled, files.where("NOT is_plain")), taken))
-    return Records(headers, union_all(parts), [kind["names"] for kind in kinds])
+    all_plain = all(kind["is_plain"] for kind in kinds)
+    if all_plain and len({kind["line"] for kind in kinds}) == 1:
+        return Records(headers, filled.where(F.col("line") != kinds[0]["line"]), names, has_quotes)
+    if all_plain:
+        return Records(headers, lookup(filled, headers, _LINE, "left_anti"), names, has_quotes)
+
+    others, taken = _of_files(filled, files.where("NOT is_plain")), files.where("NOT is_plain AND NOT needs_trace")
+    if any(kind["needs_trace"] for kind in kinds):
+        pieces = _traced_pieces(_of_files(lines, files.where("needs_trace")))
+        singles = partial(_without, others, taken.select(_LINE).union(pieces.select(_LINE)))
+        (headers, joined, names), rest = in_parallel(spark, [partial(_traced_records, pieces, files, path), singles])
+        parts = [joined, rest]
+    else:
+        parts = [_without(others, taken.select(_LINE))]
+    if any(kind["is_plain"] for kind in kinds):
+        plain = files.where("is_plain")
+        parts.append(lookup(_of_files(filled, plain), plain.select(_LINE), _LINE, "left_anti"))
+    return Records(headers, union_all(parts), names, has_quotes)
 
 
 def _survey(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``file`` with its first ``line``. It ``is_plain`` if every line that differs from that one is a record.
 
-    Only lines that mention a column are told apart, so nearly all rows fall into one group per file and task.
+    Only lines that mention a column are told apart, so nearly all rows fall into one group per file and task. The
+    others count as empty and not as null, since a null key would miss Spark's fast first-level hash map.
     """
     line = F.col("line")
     mentions_column = reduce(operator.or_, map(line.contains, columns))
     marked = lines.select(
         "file",
-        F.when(mentions_column, line).alias("line"),
+        F.when(mentions_column, line).otherwise("").alias("line"),
         F.when(F.col("split") == 0, F.monotonically_increasing_id()).alias("place"),
-        ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
+        # Null for a line without any quote.
+        F.when(line.contains('"'), ends_in_quotes(line, starts_in_quotes=False)).alias("opens"),
     )
     texts = marked.groupBy(_LINE).agg(*map(F.expr, ("count(*) AS n", "min(place) AS place", "bool_or(opens) AS opens")))
-    first, opens = F.expr("min_by(struct(line, n), place) AS first"), F.bool_or("opens").alias("opens")
-    files = texts.groupBy("file").agg(first, opens).withColumn("needs_trace", F.expr("opens OR first.line IS NULL"))
-    return files.selectExpr("file", "first.line", "needs_trace", "NOT needs_trace AND first.n = 1 AS is_plain")
+    first = F.expr("min_by(struct(nullif(line, '') AS line, n), place) AS first")
+    files = texts.groupBy("file").agg(first, F.bool_or("opens").alias("opens"))
+    files = files.withColumn("needs_trace", F.expr("opens IS TRUE OR first.line IS NULL"))
+    is_plain = "NOT needs_trace AND first.n = 1 AS is_plain"
+    return files.selectExpr("file", "first.line", "needs_trace", is_plain, "opens IS NOT NULL AS has_quotes")
+
+
+def _traced_records(pieces: DataFrame, files: DataFrame, path: str) -> tuple[DataFrame, DataFrame, list]:
+    """The headers of all files, the multi-line records, and the distinct headers' column names."""
+    joined = _join_pieces(pieces, path)
+    headers = files.where("NOT needs_trace").select(_LINE).union(joined.where("is_header").select(_LINE))
+    names = [kind["names"] for kind in _distinct_headers(headers.select("line"), path)]
+    return headers, joined.where("NOT is_header").select(_LINE), names
 
 
 def _distinct_headers(headers: DataFrame, path: str) -> list[dict]:

@@ -46,6 +46,21 @@ def test_an_event_log_is_read_by_one_compiled_scan(spark, folder_of, without_pyt
     assert all("*(1)" in node or "FileScan" in node for node in plan_of(events).strip().split("\n"))
 
 
+def test_quoting_is_handled_only_if_some_file_holds_a_quote(spark, folder_of, without_python):
+    bare = read_csv(spark, folder_of(HEADER + "1,1,,v\r\n", HEADER + "2,1.0, ,\n"), PROPERTIES)
+    assert_rows(bare, [(1, 1, None, "v"), (2, 1, " ", None)])
+    assert "regexp_extract_all" not in plan_of(bare)
+    mixed = read_csv(spark, folder_of(HEADER + "1,1,,v\r\n", HEADER + '2,"1","","a,b"\n'), PROPERTIES)
+    assert_rows(mixed, [(1, 1, None, "v"), (2, 1, None, "a,b")])
+    assert "Join" not in plan_of(mixed)
+
+
+def test_many_files_with_line_breaks_count_as_one_header(spark, folder_of, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_HEADERS", 2)
+    rows = read_csv(spark, folder_of(*(f'{HEADER}{time},1,p,"a\nb"\n' for time in range(5))), PROPERTIES)
+    assert_rows(rows, [(time, 1, "p", "a\nb") for time in range(5)])
+
+
 def test_categories_keep_their_other_columns_without_python(spark, folder_of, without_python):
     folder = folder_of('categoryid,name,parentid\n1,"a, ""b""",\n', "parentid,categoryid\r\n1,2\r\n")
     categories = read_category_tree(spark, folder)
