@@ -70,6 +70,12 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\s*\nInput (.*)", plan))))
 
 
+def shuffles_on_disk(spark) -> set[int]:
+    """The numbers of the shuffles that have files in a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {int(path.name.split("_")[1]) for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def files_by_user(folder: str | Path) -> list[list[dict]]:
     """The rows of each Parquet file in or below a folder, checked to be Snappy and to share no user."""
     files = [pq.ParquetFile(path) for path in Path(folder).rglob("part-*.parquet")]
