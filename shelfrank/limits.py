@@ -24,7 +24,9 @@ SLICE_ROWS = Limit("spark.shelfrank.sliceRows", 65_536)
 LIST_ROWS = Limit("spark.shelfrank.listRows", 32_768)
 # Rows handed to NumPy at once: training examples, candidates, vectors or graph edges.
 BLOCK_ROWS = Limit("spark.shelfrank.blockRows", 131_072)
-# Item vectors up to this size are broadcast; a larger catalogue is searched in shards of this size.
+# Item vectors up to this size are broadcast. More are stored in pieces of this size, which tasks read one at a time.
+PIECE_BYTES = Limit("spark.shelfrank.pieceBytes", 16 * 2**20)
+# A catalogue too large for every task to read is searched in shards of this size, to which the users are shuffled.
 SHARD_BYTES = Limit("spark.shelfrank.shardBytes", 128 * 2**20)
 # A CSV record that spans lines may be this long. A longer one is taken for a stray quote, and raises an error.
 RECORD_BYTES = Limit("spark.shelfrank.recordBytes", 64 * 2**20)

@@ -1,9 +1,12 @@
 """Exact top-k retrieval over item vectors.
 
-Pairs are scored as matrix products inside tasks and never become rows. A catalogue within the shard limit
-is broadcast and the users stream past it. A larger one is cut into shards that meet blocks of users through
-a shuffle. Shards are visited in waves of growing size, and a user's k-th best score so far is a floor that
-later shards must reach, so a wave passes on a few times k rows per user however many shards it covers.
+Pairs are scored as matrix products inside tasks and never become rows. A small catalogue is broadcast and the users
+stream past it. A larger one is stored in pieces: a task keeps the best lists of a few thousand users and reads one
+piece at a time, so its memory does not grow with the catalogue and no list is shuffled.
+
+The largest are cut into shards that meet blocks of users through a shuffle. Shards are visited in waves of growing
+size, and a user's k-th best score so far is a floor that later shards must reach, so a wave passes on a few times k
+rows per user however many shards it covers.
 
 Given enough users to repay it, items are grouped into cones, and a user skips every group whose best possible score is
 below its floor: whole shards before the shuffle, and groups within a shard inside the task. No result changes by that.
@@ -21,16 +24,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfrank.functions.arrays import spans, to_matrix, to_numpy
+from shelfrank.functions.arrays import places_in_runs, spans, to_matrix, to_numpy
 from shelfrank.functions.cones import Cones, is_worth_grouping
 from shelfrank.functions.matching import COSINE, DOT, Probes, Shard, best_matches, build_shard, in_cones
-from shelfrank.limits import BLOCK_ROWS, SHARD_BYTES, block_count, ceil_div, deal_blocks, shuffle_partitions, task_slots
+from shelfrank.functions.ranked_lists import best_places
+from shelfrank.limits import (
+    BLOCK_ROWS,
+    PIECE_BYTES,
+    SHARD_BYTES,
+    block_count,
+    ceil_div,
+    deal_blocks,
+    shuffle_partitions,
+    task_slots,
+)
 from shelfrank.operators.embeddings import Embeddings
+from shelfrank.operators.item_pieces import Piece, store_pieces
 from shelfrank.operators.joins import union_all
 from shelfrank.operators.ordering import best_first, top_rows
 from shelfrank.operators.shard_routing import shard_by_cluster
 from shelfrank.schemas import PAIR
-from shelfrank.sources.scratch import LoopTable, materialize
+from shelfrank.sources.scratch import LoopTable, is_open_to_python, materialize
 
 # List lengths for re-ranking and for evaluation.
 N_CANDIDATES = 300
@@ -38,15 +52,23 @@ RECALL_K = 50
 
 _QUERIES_PER_BATCH = 1_024
 _MIN_BLOCKS_PER_SHARD = 8
+# A task keeps this many matches in memory while it goes through the pieces.
+_MATCHES_PER_PASS = 1_500_000
+# A model with more items than this many shards hold is too much for every task to read.
+_MAX_SHARDS_IN_PIECES = 8
 # In a smaller shard, bounding the groups takes as long as scoring their items.
 MIN_GROUPED_ITEMS = 16_384
 
+# Matches in order of query and rank: the row of each one's query, and a table of its score and its item's columns.
+_Found = tuple[np.ndarray, pa.Table]
+
 
 class SearchSize(NamedTuple):
     n_users: int
     n_items: int
     n_spaces: int
     items_per_shard: int
+    items_per_piece: int
 
     @classmethod
     def of(cls, model: Embeddings) -> "SearchSize":
@@ -62,7 +84,14 @@ class SearchSize(NamedTuple):
 
     @classmethod
     def given(cls, spark: SparkSession, n_users: int, n_items: int, vector_bytes: int) -> "SearchSize":
-        return cls(n_users, n_items, 1, max(SHARD_BYTES.of(spark) // vector_bytes, 1))
+        counts = (max(limit.of(spark) // vector_bytes, 1) for limit in (SHARD_BYTES, PIECE_BYTES))
+        return cls(n_users, n_items, 1, *counts)
+
+    def suits_pieces(self, spark: SparkSession) -> bool:
+        """Whether pieces would leave a task with fewer items than it otherwise holds, and it can read them all."""
+        is_smaller = self.items_per_piece < min(self.n_items, self.items_per_shard)
+        is_readable = self.n_items <= _MAX_SHARDS_IN_PIECES * self.items_per_shard * self.n_spaces
+        return is_smaller and is_readable and is_open_to_python(spark)
 
 
 class Search(NamedTuple):
@@ -97,16 +126,51 @@ class Search(NamedTuple):
         for span in spans(users.num_rows, _QUERIES_PER_BATCH):
             queries = users[span]
             floors = to_numpy(queries["floor"]) if "floor" in queries.column_names else None
-            probes = _probes(shard, queries["cells"]) if "cells" in queries.column_names else None
-            found = best_matches(shard, to_matrix(queries["vec"]), self.depth, self.metric, floors, probes)
-            if self.skip_own_id:
-                others = to_numpy(queries["user_id"])[found.queries] != to_numpy(items["item_id"])[found.items]
-                found = found.top(others, self.k)
-            columns = {"score": found.scores, "rank": found.ranks}
-            for name in ("space", "user_id", "item_id", *self.carry):
-                of_user = name in queries.column_names
-                columns[name] = queries[name].take(found.queries) if of_user else items[name].take(found.items)
-            yield from pa.table(columns).select(["space", *PAIR, "score", "rank", *self.carry]).to_batches()
+            yield from self._lists(queries, *self._find(shard, items, queries, floors))
+
+    def run_over(self, pieces: Sequence[Piece], users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The matches of some users in all pieces, each of which must reach the floors set by those before it."""
+        batches = [users[span] for span in spans(users.num_rows, _QUERIES_PER_BATCH)]
+        floors, best = [np.full(batch.num_rows, -np.inf) for batch in batches], {}
+
+        def take_in(piece: Piece) -> None:
+            shard, items = piece.read(self.metric)
+            for number, batch in enumerate(batches):
+                if len(visitors := piece.visitors(batch)):
+                    owners, found = self._find(shard, items, batch.take(visitors), floors[number][visitors])
+                    owners, found = best[number] = self._merge(best.get(number), visitors[owners], found)
+                    last = places_in_runs(np.bincount(owners)) == self.depth - 1
+                    floors[number][owners[last]] = to_numpy(found["score"])[last]
+
+        for piece in pieces:
+            if len(piece.visitors(users)):
+                take_in(piece)
+        for number in sorted(best):
+            yield from self._lists(batches[number], *best.pop(number))
+
+    def _find(self, shard: Shard, items: pa.Table, queries: pa.RecordBatch, floors: np.ndarray | None) -> _Found:
+        probes = _probes(shard, queries["cells"]) if "cells" in queries.column_names else None
+        found = best_matches(shard, to_matrix(queries["vec"]), self.depth, self.metric, floors, probes)
+        of_items = [name for name in ("item_id", *self.carry) if name not in queries.column_names]
+        return found.queries, items.select(of_items).take(found.items).append_column("score", pa.array(found.scores))
+
+    def _merge(self, earlier: _Found | None, owners: np.ndarray, found: pa.Table) -> _Found:
+        owners = owners.astype(np.min_scalar_type(_QUERIES_PER_BATCH))
+        if earlier is None:
+            return owners, found
+        owners, found = np.concatenate([earlier[0], owners]), pa.concat_tables([earlier[1], found]).combine_chunks()
+        kept = best_places(owners, to_numpy(found["score"]), to_numpy(found["item_id"]), self.depth)
+        return owners[kept], found.take(kept)
+
+    def _lists(self, queries: pa.RecordBatch, owners: np.ndarray, found: pa.Table) -> list[pa.RecordBatch]:
+        if self.skip_own_id:
+            others = np.flatnonzero(to_numpy(queries["user_id"])[owners] != to_numpy(found["item_id"]))
+            others = others[places_in_runs(np.bincount(owners[others])) < self.k]
+            owners, found = owners[others], found.take(others)
+        columns = {"rank": places_in_runs(np.bincount(owners)).astype(np.int32) + 1}
+        for name in ("space", *PAIR, "score", *self.carry):
+            columns[name] = found[name] if name in found.column_names else queries[name].take(owners)
+        return pa.table(columns).select(["space", *PAIR, "score", "rank", *self.carry]).to_batches()
 
 
 def nearest_items(
@@ -130,7 +194,10 @@ def nearest_items(
     space = (F.col("epoch") if model.keys else F.lit(0)).alias("space")
     needed = (*PAIR, "vec", *carry)
     users, items = model.each(lambda side: side.select(space, *(name for name in side.columns if name in needed)))
-    if size.n_items <= size.items_per_shard:
+    if size.suits_pieces(users.sparkSession):
+        n_pieces = ceil_div(size.n_items, size.items_per_piece * size.n_spaces)
+        matches = search_pieces(users, _shard_by_hash(items, n_pieces), size.n_users, n_pieces, search)
+    elif size.n_items <= size.items_per_shard:
         matches = _search_broadcast(users, items, size.n_users, search)
     else:
         matches = _search_sharded(materialize(users), items, size, search)
@@ -172,6 +239,26 @@ def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search:
     return users.repartition(n_tasks, "user_id").mapInArrow(match, search.schema(users, items))
 
 
+def search_pieces(users: DataFrame, items: DataFrame, n_users: int, n_pieces: int, search: Search) -> DataFrame:
+    """Search items that name their piece as ``shard``. If they name a ``cell``, users only see their ``cells``."""
+    spark = users.sparkSession
+    pieces = store_pieces(items, n_pieces, partial(search.index, n_users=n_users))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for space, queries in _by_space(batch):
+                for span in spans(queries.num_rows, ceil_div(_MATCHES_PER_PASS, search.depth)):
+                    yield from search.run_over(pieces.get(space, []), queries[span])
+
+    alike = ["space", F.get("cells", 0)] if "cells" in users.columns else ["space"]
+    dealt = users.repartition(block_count(spark, n_users, min_rows=256), "user_id").sortWithinPartitions(*alike)
+    return dealt.mapInArrow(match, search.schema(users, items))
+
+
+def _shard_by_hash(items: DataFrame, n_shards: int) -> DataFrame:
+    return items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(n_shards)).cast("int"))
+
+
 def _search_sharded(users: DataFrame, items: DataFrame, size: SearchSize, search: Search) -> DataFrame:
     """Shard by cluster, or if the users are too few to repay that, by hash, so that each visits every shard."""
     if is_worth_grouping(size.n_users // size.n_spaces, size.n_items):
@@ -183,8 +270,7 @@ def _search_sharded(users: DataFrame, items: DataFrame, size: SearchSize, search
     def in_turn(start: int, count: int) -> Column:
         return F.arrays_zip(F.expr(f"sequence({start}, {min(start + count, n_shards) - 1})").alias("shard"))
 
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(n_shards)).cast("int"))
-    return search_shards(users, items, in_turn, n_shards, search)
+    return search_shards(users, _shard_by_hash(items, n_shards), in_turn, n_shards, search)
 
 
 def search_shards(

@@ -5,10 +5,12 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.filesystem import OwnFolder
+from shelfrank.sources.filesystem import OwnFolder, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +27,15 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
+def is_open_to_python(spark: SparkSession) -> bool:
+    """Whether PyArrow can read the shared folder, and not only Spark."""
+    try:
+        FileSystem.from_uri(quote(qualified(spark, _shared_root(spark)), safe=":/@"))
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    return True
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     key = spark.sparkContext.applicationId, root
