@@ -17,6 +17,7 @@ from tests.test_search import awkward_vectors, brute_force
 SEARCHING_QUERIES = [
     "recall_curve",
     "refresh_candidates",
+    "recall_by_epoch",
 ]
 
 
