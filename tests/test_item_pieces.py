@@ -18,6 +18,7 @@ SEARCHING_QUERIES = [
     "recall_curve",
     "refresh_candidates",
     "recall_by_epoch",
+    "recall_per_user",
 ]
 
 
