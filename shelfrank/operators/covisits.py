@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.limits import block_count
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.lambdas import ListsByLength
 from shelfrank.operators.ordering import BEFORE, best_first, highest, running, top_rows
 from shelfrank.operators.search import N_CANDIDATES
 from shelfrank.operators.splits import distinct_pairs, with_both_ids
 from shelfrank.schemas import PAIR
+from shelfrank.sources.scratch import materialize
 
 N_NEIGHBOURS = 50
+# A pair fans out to all neighbours of its item, so it takes this many tasks to add up a block of them in memory.
+_TASKS_PER_BLOCK = 4
 
 
 def item_neighbours(interactions: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
@@ -30,7 +35,24 @@ def item_neighbours(interactions: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame
 
 
 def covisit_candidates(interactions: DataFrame, neighbours: DataFrame, k: int = N_CANDIDATES) -> DataFrame:
-    """Each user's ``k`` best neighbours of their distinct items, by summed weight. Seen items stay in."""
-    reached = lookup(distinct_pairs(interactions), neighbours.drop("rank"), ["item_id"], origin=interactions)
-    scored = reached.groupBy("user_id", "neighbour_id").agg(F.sum("weight")).toDF(*PAIR, "score")
-    return top_rows(scored, ["user_id"], best_first("score"), k)
+    """Each user's ``k`` best neighbours of their distinct items, by summed weight. Seen items stay in.
+
+    An item's neighbours travel to its users as one row, and only become rows of their own in the task that adds them
+    up and ranks them. A crawler's are added up across tasks. Each list lies within one partition of the result.
+    """
+    links = neighbours.groupBy("item_id").agg(F.collect_list(F.struct("neighbour_id", "weight")).alias("links"))
+    links = materialize(links.select("item_id", "links.neighbour_id", "links.weight"))
+    pairs = materialize(distinct_pairs(interactions))
+    histories = ListsByLength.of(pairs)
+
+    def reached(some: DataFrame) -> DataFrame:
+        return lookup(some, links, ["item_id"], origin=pairs).drop("item_id")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        rows = rows.select("user_id", F.inline(F.arrays_zip("neighbour_id", "weight")))
+        scored = rows.groupBy("user_id", "neighbour_id").agg(F.sum("weight")).toDF(*PAIR, "score")
+        return top_rows(scored, ["user_id"], best_first("score"), k, together=True)
+
+    n_tasks = block_count(pairs.sparkSession, _TASKS_PER_BLOCK * histories.n_rows)
+    lists = ranked(reached(histories.short).repartition(n_tasks, "user_id"))
+    return lists if histories.long is None else lists.unionByName(ranked(reached(histories.long)))
