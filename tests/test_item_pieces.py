@@ -19,6 +19,7 @@ SEARCHING_QUERIES = [
     "refresh_candidates",
     "recall_by_epoch",
     "recall_per_user",
+    "build_candidates",
 ]
 
 
