@@ -20,6 +20,7 @@ SEARCHING_QUERIES = [
     "recall_by_epoch",
     "recall_per_user",
     "build_candidates",
+    "evaluate_recall",
 ]
 
 
