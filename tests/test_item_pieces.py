@@ -22,6 +22,7 @@ SEARCHING_QUERIES = [
     "build_candidates",
     "evaluate_recall",
     "recommend_from_saved_models",
+    "similar_items",
 ]
 
 
