@@ -47,8 +47,8 @@ def append_trees(
         for number in range(n_trees):
             growing = BestFirstTree([*range(len(FEATURES))], shape)
             while not growing.is_grown:
-                histograms, shortfalls[number], _ = prepared.measure({0: Request.of(compiled, [growing])})[0]
-                growing.grow(histograms)
+                splits, shortfalls[number], _ = prepared.measure({0: Request.of(compiled, [growing])})[0]
+                growing.take_splits(splits)
             grown.append((growing.tree(edges), growing.sizes))
             compiled.append(LeafTable.of(growing.tree(edges), edges))
         shortfalls[n_trees] = prepared.measure({0: Request.of(compiled, [])})[0].train_shortfall
