@@ -1,8 +1,12 @@
-"""A catalogue made ready for searching and stored in the shared folder, in pieces that a task reads one at a time."""
+"""A catalogue made ready for searching, in pieces that a task reads one at a time.
 
+Pieces lie in the shared folder, or, if their items came through a shuffle, in a temporary file of the task.
+"""
+
+import pickle
 from collections import defaultdict
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +54,51 @@ class Piece(NamedTuple):
         return Shard(np.arange(len(ids)), ids, cells, vectors, norms, screen_of(vectors, norms, metric), cones), rows
 
 
+class SpilledPiece(NamedTuple):
+    """Indexed items at an ``offset`` in a task's own file."""
+
+    file: BinaryIO
+    offset: int
+
+    @classmethod
+    def write(cls, file: BinaryIO, shard: Shard, items: pa.Table) -> "SpilledPiece":
+        piece = cls(file, file.tell())
+        pickle.dump(to_plain(shard, items), file, pickle.HIGHEST_PROTOCOL)
+        return piece
+
+    def visitors(self, users: pa.RecordBatch) -> np.ndarray:
+        return np.arange(users.num_rows)
+
+    def read(self, _metric: str) -> tuple[Shard, pa.Table]:
+        self.file.seek(self.offset)
+        return from_plain(pickle.load(self.file))
+
+
+def to_plain(shard: Shard, items: pa.Table) -> tuple:
+    """A shard and its items' other columns in plain tuples. Executors need no copy of this package to read those."""
+    *arrays, cones = shard
+    return arrays, cones and tuple(cones), items.drop_columns("vec").combine_chunks()
+
+
+def from_plain(plain: tuple) -> tuple[Shard, pa.Table]:
+    arrays, cones, details = plain
+    return Shard(*arrays, cones and Cones(*cones)), details
+
+
+def cut_into_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.Table]:
+    """Regroup non-empty batches of items into tables whose vectors take at most so many bytes, or that have one row."""
+    held = []
+    for batch in batches:
+        size = max(piece_bytes * batch.num_rows // batch["vec"].nbytes, 1)
+        rows = pa.Table.from_batches([*held, batch])
+        while rows.num_rows > size:
+            yield rows[:size]
+            rows = rows[size:]
+        held = rows.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def store_pieces(items: DataFrame, n_pieces: int, index: Callable[[pa.Table], Shard]) -> dict[int, list[Piece]]:
     """Index the items of each ``space`` and ``shard`` in a task, and store them as a piece. Returns those by space."""
     key, dtype = ["space", "shard"], np.float64 if dict(items.dtypes)["vec"] == "array<double>" else np.float32

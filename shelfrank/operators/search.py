@@ -6,7 +6,7 @@ piece at a time, so its memory does not grow with the catalogue and no list is s
 
 The largest are cut into shards that meet blocks of users through a shuffle. Shards are visited in waves of growing
 size, and a user's k-th best score so far is a floor that later shards must reach, so a wave passes on a few times k
-rows per user however many shards it covers.
+rows per user however many shards it covers. A task spills the shard it receives, and searches it piece by piece too.
 
 Given enough users to repay it, items are grouped into cones, and a user skips every group whose best possible score is
 below its floor: whole shards before the shuffle, and groups within a shard inside the task. No result changes by that.
@@ -16,7 +16,9 @@ Several models, such as the epochs of a run, can be searched at once. Inside thi
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
+from itertools import groupby
+from tempfile import TemporaryFile
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from shelfrank.functions.arrays import places_in_runs, spans, to_matrix, to_numpy
-from shelfrank.functions.cones import Cones, is_worth_grouping
+from shelfrank.functions.cones import is_worth_grouping
 from shelfrank.functions.matching import COSINE, DOT, Probes, Shard, best_matches, build_shard, in_cones
 from shelfrank.functions.ranked_lists import best_places
 from shelfrank.limits import (
@@ -39,7 +41,7 @@ from shelfrank.limits import (
     task_slots,
 )
 from shelfrank.operators.embeddings import Embeddings
-from shelfrank.operators.item_pieces import Piece, store_pieces
+from shelfrank.operators.item_pieces import Piece, SpilledPiece, cut_into_pieces, from_plain, store_pieces, to_plain
 from shelfrank.operators.joins import union_all
 from shelfrank.operators.ordering import best_first, top_rows
 from shelfrank.operators.shard_routing import shard_by_cluster
@@ -125,15 +127,18 @@ class Search(NamedTuple):
         """The matches of some users in the shard made from ``items``."""
         for span in spans(users.num_rows, _QUERIES_PER_BATCH):
             queries = users[span]
-            floors = to_numpy(queries["floor"]) if "floor" in queries.column_names else None
-            yield from self._lists(queries, *self._find(shard, items, queries, floors))
+            yield from self._lists(queries, *self._find(shard, items, queries, _floors(queries)))
 
-    def run_over(self, pieces: Sequence[Piece], users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def run_over(self, pieces: Sequence[Piece | SpilledPiece], users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The matches of some users in all pieces, each of which must reach the floors set by those before it."""
+        for span in spans(users.num_rows, ceil_div(_MATCHES_PER_PASS, self.depth)):
+            yield from self._pass_over(pieces, users[span])
+
+    def _pass_over(self, pieces: Sequence[Piece | SpilledPiece], users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         batches = [users[span] for span in spans(users.num_rows, _QUERIES_PER_BATCH)]
-        floors, best = [np.full(batch.num_rows, -np.inf) for batch in batches], {}
+        floors, best = [_floors(batch) for batch in batches], {}
 
-        def take_in(piece: Piece) -> None:
+        def take_in(piece: Piece | SpilledPiece) -> None:
             shard, items = piece.read(self.metric)
             for number, batch in enumerate(batches):
                 if len(visitors := piece.visitors(batch)):
@@ -148,7 +153,7 @@ class Search(NamedTuple):
         for number in sorted(best):
             yield from self._lists(batches[number], *best.pop(number))
 
-    def _find(self, shard: Shard, items: pa.Table, queries: pa.RecordBatch, floors: np.ndarray | None) -> _Found:
+    def _find(self, shard: Shard, items: pa.Table, queries: pa.RecordBatch, floors: np.ndarray) -> _Found:
         probes = _probes(shard, queries["cells"]) if "cells" in queries.column_names else None
         found = best_matches(shard, to_matrix(queries["vec"]), self.depth, self.metric, floors, probes)
         of_items = [name for name in ("item_id", *self.carry) if name not in queries.column_names]
@@ -211,6 +216,11 @@ def similar_items(item_vectors: DataFrame, k: int = RECALL_K) -> DataFrame:
     return ranked.selectExpr("user_id AS item_id", "item_id AS neighbor_id", "score", "rank")
 
 
+def _floors(users: pa.RecordBatch) -> np.ndarray:
+    """The score that each user's matches must reach, in an array of its own."""
+    return to_numpy(users["floor"]).copy() if "floor" in users.column_names else np.full(users.num_rows, -np.inf)
+
+
 def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
     spaces = to_numpy(rows["space"])
     return ((int(space), rows.filter(spaces == space)) for space in np.unique(spaces))
@@ -220,20 +230,14 @@ def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search:
     """Search a catalogue that was measured to fit one shard."""
     spark = users.sparkSession
     by_space = dict(_by_space(items.toArrow()))
-
-    def in_plain_tuples(rows: pa.Table) -> tuple:
-        """Executors need no copy of this package to read those."""
-        *shard, cones = search.index(rows, n_users // len(by_space))
-        return shard, cones and tuple(cones), rows.drop_columns("vec")
-
-    shared = spark.sparkContext.broadcast({space: in_plain_tuples(rows) for space, rows in by_space.items()})
+    indexed = {space: to_plain(search.index(rows, n_users // len(by_space)), rows) for space, rows in by_space.items()}
+    shared = spark.sparkContext.broadcast(indexed)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space, queries in _by_space(batch):
                 if space in shared.value:
-                    shard, cones, details = shared.value[space]
-                    yield from search.run(Shard(*shard, cones and Cones(*cones)), details, queries)
+                    yield from search.run(*from_plain(shared.value[space]), queries)
 
     n_tasks = block_count(spark, n_users, min_rows=256)
     return users.repartition(n_tasks, "user_id").mapInArrow(match, search.schema(users, items))
@@ -247,8 +251,7 @@ def search_pieces(users: DataFrame, items: DataFrame, n_users: int, n_pieces: in
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space, queries in _by_space(batch):
-                for span in spans(queries.num_rows, ceil_div(_MATCHES_PER_PASS, search.depth)):
-                    yield from search.run_over(pieces.get(space, []), queries[span])
+                yield from search.run_over(pieces.get(space, []), queries)
 
     alike = ["space", F.get("cells", 0)] if "cells" in users.columns else ["space"]
     dealt = users.repartition(block_count(spark, n_users, min_rows=256), "user_id").sortWithinPartitions(*alike)
@@ -314,20 +317,24 @@ def _visit(users: DataFrame, items: DataFrame, wave: Column, search: Search) ->
     copies = items.join(blocks, shard_key).withColumn("user_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
     placed = visits.join(blocks, shard_key).withColumn("user_block", F.expr("pmod(xxhash64(user_id), n_blocks)"))
     tile_key, item_columns, user_columns = [*shard_key, "user_block"], items.columns, visits.columns
+    piece_bytes = PIECE_BYTES.of(spark)
+
+    def spill(file: BinaryIO, rows: pa.Table) -> SpilledPiece:
+        n_users, rows = rows["n_visits"][0].as_py() // rows["n_blocks"][0].as_py(), rows.select(item_columns)
+        return SpilledPiece.write(file, search.index(rows, n_users), rows)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A tile's items arrive first and stay in memory, and its users stream past them."""
-        tile, item_batches, shard = None, [], None
-        for (*key, is_user), rows in _runs(batches, [*tile_key, "is_user"]):
-            if key != tile:
-                tile, item_batches, shard = key, [], None
-            if not is_user:
-                item_batches.append(rows.select(item_columns))
-            elif item_batches:
-                if shard is None:
-                    details = pa.Table.from_batches(item_batches).combine_chunks()
-                    shard = search.index(details, rows["n_visits"][0].as_py() // rows["n_blocks"][0].as_py())
-                yield from search.run(shard, details, rows.select(user_columns))
+        """A tile's items arrive first and are spilled in pieces, and its users stream past those."""
+        for _, tile in groupby(_runs(batches, [*tile_key, "is_user"]), lambda run: run[0][:-1]):
+            with TemporaryFile() as file:
+                pieces = []
+                for is_user, runs in groupby(tile, lambda run: run[0][-1]):
+                    side = (rows for _, rows in runs)
+                    if is_user:
+                        for rows in side:
+                            yield from search.run_over(pieces, rows.select(user_columns))
+                    else:
+                        pieces = [spill(file, rows) for rows in cut_into_pieces(side, piece_bytes)]
 
     tiles = union_all([copies, placed]).withColumn("is_user", F.col("user_id").isNotNull())
     n_tasks = max(task_slots(spark), shuffle_partitions(spark))
