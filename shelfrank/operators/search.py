@@ -7,6 +7,7 @@ piece at a time, so its memory does not grow with the catalogue and no list is s
 The largest are cut into shards that meet blocks of users through a shuffle. Shards are visited in waves of growing
 size, and a user's k-th best score so far is a floor that later shards must reach, so a wave passes on a few times k
 rows per user however many shards it covers. A task spills the shard it receives, and searches it piece by piece too.
+Where only Spark can read the shared folder, every catalogue of more than one piece goes this way.
 
 Given enough users to repay it, items are grouped into cones, and a user skips every group whose best possible score is
 below its floor: whole shards before the shuffle, and groups within a shard inside the task. No result changes by that.
@@ -202,7 +203,7 @@ def nearest_items(
     if size.suits_pieces(users.sparkSession):
         n_pieces = ceil_div(size.n_items, size.items_per_piece * size.n_spaces)
         matches = search_pieces(users, _shard_by_hash(items, n_pieces), size.n_users, n_pieces, search)
-    elif size.n_items <= size.items_per_shard:
+    elif size.n_items <= min(size.items_per_piece, size.items_per_shard):
         matches = _search_broadcast(users, items, size.n_users, search)
     else:
         matches = _search_sharded(materialize(users), items, size, search)
@@ -227,7 +228,7 @@ def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table |
 
 
 def _search_broadcast(users: DataFrame, items: DataFrame, n_users: int, search: Search) -> DataFrame:
-    """Search a catalogue that was measured to fit one shard."""
+    """Search a catalogue that was measured to fit one piece."""
     spark = users.sparkSession
     by_space = dict(_by_space(items.toArrow()))
     indexed = {space: to_plain(search.index(rows, n_users // len(by_space)), rows) for space, rows in by_space.items()}
@@ -263,8 +264,8 @@ def _shard_by_hash(items: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _search_sharded(users: DataFrame, items: DataFrame, size: SearchSize, search: Search) -> DataFrame:
-    """Shard by cluster, or if the users are too few to repay that, by hash, so that each visits every shard."""
-    if is_worth_grouping(size.n_users // size.n_spaces, size.n_items):
+    """Shard by cluster, or if users or items are too few to repay that, by hash, so that each visits every shard."""
+    if size.n_items > size.items_per_shard and is_worth_grouping(size.n_users // size.n_spaces, size.n_items):
         items, shard_map = shard_by_cluster(items, size.items_per_shard)
         return search_shards(users, items, partial(shard_map.visits, search.metric), len(shard_map.shards), search)
 
