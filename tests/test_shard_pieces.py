@@ -18,6 +18,7 @@ from tests.test_search import awkward_vectors, brute_force, tastes
 QUERIES_AND_SHARDS = [
     ("refresh_candidates", 2),
     ("recall_per_user", 1),
+    ("build_candidates", 1),
 ]
 
 
