@@ -19,6 +19,7 @@ QUERIES_AND_SHARDS = [
     ("refresh_candidates", 2),
     ("recall_per_user", 1),
     ("build_candidates", 1),
+    ("evaluate_recall", 1),
 ]
 
 
