@@ -20,6 +20,7 @@ QUERIES_AND_SHARDS = [
     ("recall_per_user", 1),
     ("build_candidates", 1),
     ("evaluate_recall", 1),
+    ("similar_items", 2),
 ]
 
 
