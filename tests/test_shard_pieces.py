@@ -21,6 +21,7 @@ QUERIES_AND_SHARDS = [
     ("build_candidates", 1),
     ("evaluate_recall", 1),
     ("similar_items", 2),
+    ("labeled_candidates_from_vectors", 1),
 ]
 
 
