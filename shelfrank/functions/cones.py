@@ -47,13 +47,14 @@ class Cones(NamedTuple):
         return to_axis, np.where(to_axis >= to_rim, 1, outside) + margin
 
 
-def fit_axes(units: np.ndarray) -> np.ndarray:
-    """2 sqrt(n) directions near which n unit vectors lie, by spherical k-means on some of them.
+def fit_axes(vectors: np.ndarray) -> np.ndarray:
+    """2 sqrt(n) directions near which n vectors lie, by spherical k-means on some of them.
 
     Poor axes only make cones wide, never a result wrong.
     """
-    n_axes, chance = min(2 * math.isqrt(len(units)), len(units)), np.random.default_rng(0)
-    sample = units[chance.permutation(len(units))[: n_axes * _SAMPLES_PER_AXIS]]
+    n_axes, chance = min(2 * math.isqrt(len(vectors)), len(vectors)), np.random.default_rng(0)
+    drawn = chance.permutation(len(vectors))[: n_axes * _SAMPLES_PER_AXIS]
+    sample = np.concatenate([unit_rows(vectors[drawn[span]]).astype(np.float32) for span in spans(len(drawn), n_axes)])
     axes = sample[:n_axes]
     for passes_left in reversed(range(_FITTING_PASSES)):
         (nearest, cosines), sums = nearest_axes(sample, axes), np.zeros_like(axes)
@@ -62,7 +63,7 @@ def fit_axes(units: np.ndarray) -> np.ndarray:
             # The least used axes move to the vectors that no axis is near.
             idlest = np.argsort(np.bincount(nearest, minlength=n_axes))[: n_axes // 8]
             sums[idlest] = sample[np.argsort(cosines)[: 4 * len(idlest) : 4]]
-        axes = unit_rows(sums).astype(units.dtype)
+        axes = unit_rows(sums).astype(sample.dtype)
     return axes
 
 

@@ -26,6 +26,7 @@ _QUERIES_PER_TILE, _ITEMS_PER_TILE = 256, 512
 # A scan in tiles gives up once it holds this many scores that it cannot tell from the k-th best.
 _MAX_NEAR_TIES = 2**18
 _VECTORS_PER_STEP = 4_096
+_COORDINATES_PER_MOVE = 8
 _PAIRS_PER_SORT = 8_192
 _PAIRS_PER_RESCORE = 2_048
 # A query that needs more than this share of the items is faster in a scan of all of them.
@@ -100,19 +101,27 @@ def build_shard(ids: np.ndarray, cells: np.ndarray, vectors: np.ndarray, k: int,
     return Shard(order, ids[order], cells[order], vectors, norms, screen_of(vectors, norms, metric))
 
 
-def in_cones(shard: Shard) -> Shard:
-    """The same items in cells that a search can skip."""
-    units = screen_of(shard.vectors, shard.norms, COSINE)
-    axes = fit_axes(units)
-    nearest, cosines = nearest_axes(units, axes)
-    del units
+def in_cones(shard: Shard, overwrite: bool = False) -> Shard:
+    """The same items in cells that a search can skip. With ``overwrite``, they are moved within the given arrays."""
+    axes, steps = fit_axes(shard.vectors), spans(len(shard.ids), _VECTORS_PER_STEP)
+    placed = (nearest_axes(screen_of(shard.vectors[span], shard.norms[span], COSINE), axes) for span in steps)
+    nearest, cosines = map(np.concatenate, zip(*placed, strict=True))
     rings, lengths = np.floor(cosines / RING_WIDTH), _lengths(shard.screen)
     order = np.lexsort((-shard.norms, rings, nearest))
     is_first = np.r_[True, (np.diff(nearest[order]) != 0) | (np.diff(rings[order]) != 0)]
     starts = np.flatnonzero(is_first)
     extents = np.minimum.reduceat(cosines[order], starts), np.maximum.reduceat(lengths[order], starts)
     cones = Cones(axes, nearest[order[starts]], *(extent.astype(np.float32) for extent in extents))
-    return Shard(*(column[order] for column in shard[:-1]), cones)._replace(cells=np.cumsum(is_first) - 1)
+    columns = (_reorder(column, order) if overwrite else column[order] for column in shard[:-1])
+    return Shard(*columns, cones)._replace(cells=np.cumsum(is_first) - 1)
+
+
+def _reorder(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Put the rows in this order where they are, with a copy of only a few of their coordinates at a time."""
+    matrix = rows.reshape(len(rows), -1, copy=False)
+    for span in spans(matrix.shape[1], _COORDINATES_PER_MOVE):
+        matrix[:, span] = matrix[order, span]
+    return rows
 
 
 def unskippable(shard: Shard, queries: np.ndarray, k: int, metric: str, floors: np.ndarray) -> Probes:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfrank.functions.arrays import to_matrix, to_numpy, to_packed
+from shelfrank.functions.arrays import to_bundles, to_matrix, to_numpy, to_packed
 from shelfrank.functions.cones import Cones
 from shelfrank.functions.matching import Shard, screen_of
 from shelfrank.sources.parquet import write_table
@@ -113,7 +113,8 @@ def store_pieces(items: DataFrame, n_pieces: int, index: Callable[[pa.Table], Sh
             firsts = pa.array(shard.cells, mask=np.diff(shard.cells, prepend=-1) == 0)
             cones = to_packed(np.column_stack([axes[axis_of], *extents])).take(firsts)
         columns = {name: rows[name].take(shard.origins) for name in kept.names}
-        columns |= {"vec": to_packed(np.asarray(shard.vectors, dtype)), "_norm": shard.norms, "_cone": cones}
+        vectors = to_bundles(np.asarray(shard.vectors, dtype), np.ones(len(shard.ids), np.int64))
+        columns |= {"vec": vectors, "_norm": shard.norms, "_cone": cones}
         return pa.table({**columns, "_cell": shard.cells.astype(np.int64), "_place": np.arange(len(shard.ids))})
 
     schema = f"{kept.toNullable().toDDL()}, vec binary, _norm double, _cone binary, _cell long, _place long"

@@ -122,9 +122,10 @@ class Search(NamedTuple):
         has_cells = "cell" in items.column_names
         cells = to_numpy(items["cell"]) if has_cells else np.zeros(items.num_rows, np.int32)
         shard = build_shard(to_numpy(items["item_id"]), cells, to_matrix(items["vec"]), self.depth, self.metric)
+        pa.default_memory_pool().release_unused()
         if has_cells or len(shard.ids) < MIN_GROUPED_ITEMS or not is_worth_grouping(n_users, len(shard.ids)):
             return shard
-        return in_cones(shard)
+        return in_cones(shard, overwrite=True)
 
     def run(self, shard: Shard, items: pa.Table, users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The matches of some users in the shard made from ``items``."""

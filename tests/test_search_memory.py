@@ -4,9 +4,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfrank.functions.arrays import to_vectors
-from shelfrank.functions.matching import COSINE
+from shelfrank.functions.matching import COSINE, DOT
 from shelfrank.operators.search import Search
 from tests.helpers import assert_rows
 from tests.test_search import brute_force
@@ -41,3 +42,12 @@ def test_long_lists_are_found_for_fewer_users_at_once():
     some, peak = with_peak(lambda: [batch.filter(batch["user_id"].to_numpy() % 111 == 0) for batch in lists])
     assert peak < 32 * 2**20
     assert_rows(listed(some), [(111 * user, *rest) for user, *rest in brute_force(users[::111], items, search.k)])
+
+
+@pytest.mark.parametrize("metric", [COSINE, DOT])
+def test_grouping_a_piece_into_cones_makes_no_further_copy_of_it(metric):
+    users, items, search = normal_vectors(3, 64, 1), normal_vectors(65_536, 64, 2), Search(50, metric)
+    rows = pa.table(side_of("item_id", items))
+    shard, peak = with_peak(lambda: search.index(rows, n_users=100_000))
+    assert shard.cones is not None and peak < 3 * items.nbytes
+    assert_rows(listed(search.run(shard, rows, side_of("user_id", users))), brute_force(users, items, search.k, metric))
