@@ -9,6 +9,7 @@ cones that cannot reach that floor, and within the others stops at the first ite
 Queries that could skip little scan all items, in tiles that stay in the processor's cache.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ COSINE, DOT = "cosine", "dot"
 COSINE_DECIMALS = 6
 
 _SCORES_PER_PRODUCT = 2**22
+_PROBED_SCORES_PER_STEP = 2**20
 _QUERIES_PER_TILE, _ITEMS_PER_TILE = 256, 512
 # A scan in tiles gives up once it holds this many scores that it cannot tell from the k-th best.
 _MAX_NEAR_TIES = 2**18
@@ -199,11 +201,17 @@ def _pruned_shortlists(
     is_zero, is_narrow = ~queries.any(axis=1), np.zeros(len(queries), bool)
     if shard.cones is not None and _is_worth_bounding(shard, queries, k, metric, floors):
         probes = unskippable(shard, queries, k, metric, floors)
-        is_narrow = (_probed_shares(shard, probes, len(queries)) <= _MAX_PROBED_SHARE) & ~is_zero
-        narrow = Probes(*(column[is_narrow[probes.queries]] for column in probes))
-        narrow, chosen = narrow._replace(queries=(np.cumsum(is_narrow) - 1)[narrow.queries]), np.flatnonzero(is_narrow)
-        for rows, items in _shortlists(shard.screen, queries[chosen], k, floors[chosen], narrow):
-            yield chosen[rows], items
+        shares = _probed_shares(shard, probes, len(queries))
+        is_narrow = (shares <= _MAX_PROBED_SHARE) & ~is_zero
+        # All rows of scores are as long as the longest, so queries that probe about as many items go together.
+        waiting = np.flatnonzero(is_narrow)[np.argsort(-shares[is_narrow])]
+        while len(waiting):
+            count = math.ceil(_PROBED_SCORES_PER_STEP / max(shares[waiting[0]] * len(shard.ids), 1))
+            chosen, waiting = np.sort(waiting[:count]), waiting[count:]
+            own = np.isin(probes.queries, chosen)
+            narrow = Probes(np.searchsorted(chosen, probes.queries[own]), probes.starts[own], probes.sizes[own])
+            for rows, items in _shortlists(shard.screen, queries[chosen], k, floors[chosen], narrow):
+                yield chosen[rows], items
     wide = np.flatnonzero(~is_narrow & ~is_zero)
     for chosen in (wide[span] for span in spans(len(wide), _QUERIES_PER_TILE)):
         for rows, items in _scanned_shortlists(shard.screen, queries[chosen], k, floors[chosen]):
@@ -296,7 +304,8 @@ def _probed_scores(items: np.ndarray, queries: np.ndarray, probes: Probes, width
     by_cell = np.argsort(probes.starts, kind="stable")
     for visits in filter(len, np.split(by_cell, np.flatnonzero(np.diff(probes.starts[by_cell])) + 1)):
         start, size = probes.starts[visits[0]], probes.sizes[visits[0]]
-        slots = np.lib.stride_tricks.sliding_window_view(scores, size, writeable=True)
+        # These are the windows of ``sliding_window_view``, whose checks take longer than a small product.
+        slots = np.ndarray((len(scores) - size + 1, size), scores.dtype, scores, strides=2 * scores.strides)
         slots[offsets[visits]] = queries[probes.queries[visits]] @ items[start : start + size].T
     return scores.reshape(len(queries), width), offsets
 

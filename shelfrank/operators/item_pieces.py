@@ -6,6 +6,7 @@ Pieces lie in the shared folder, or, if their items came through a shuffle, in a
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from shelfrank.sources.parquet import write_table
 from shelfrank.sources.scratch import scratch_folder
 
 _READ_BUFFER_BYTES = 2**20
+_VECTORS_PER_READ = 1_024
 
 
 class Piece(NamedTuple):
@@ -43,16 +45,33 @@ class Piece(NamedTuple):
         return np.unique(owners[(self.first_cell <= cells) & (cells <= self.last_cell)])
 
     def read(self, metric: str) -> tuple[Shard, pa.Table]:
-        system, path = FileSystem.from_uri(self.uri)
-        with system.open_input_file(path) as file:
-            rows = pq.ParquetFile(file, buffer_size=_READ_BUFFER_BYTES, pre_buffer=False).read(use_threads=False)
-        vectors, shapes = to_matrix(rows["vec"], self.dtype), to_matrix(rows["_cone"].drop_null())
+        with self._open() as file:
+            vectors = self._vectors_in(file)
+            rows = file.read([*self.details.names, "_cell", "_norm", "_cone"], use_threads=False)
+        shapes = to_matrix(rows["_cone"].drop_null())
         ids, cells, norms = (to_numpy(rows[name]) for name in ("item_id", "_cell", "_norm"))
         cones = Cones(shapes[:, :-2], np.arange(len(shapes)), *shapes[:, -2:].T) if len(shapes) else None
         rows = rows.select(self.details.names).cast(self.details).combine_chunks()
         pa.default_memory_pool().release_unused()
         return Shard(np.arange(len(ids)), ids, cells, vectors, norms, screen_of(vectors, norms, metric), cones), rows
 
+    @contextmanager
+    def _open(self) -> Iterator[pq.ParquetFile]:
+        system, path = FileSystem.from_uri(self.uri)
+        with system.open_input_file(path) as file:
+            yield pq.ParquetFile(file, buffer_size=_READ_BUFFER_BYTES, pre_buffer=False)
+
+    def _vectors_in(self, file: pq.ParquetFile) -> np.ndarray:
+        """Decode a few vectors at a time. All at once would take several times their size."""
+        vectors, start = None, 0
+        for batch in file.iter_batches(_VECTORS_PER_READ, columns=["vec"], use_threads=False):
+            some = to_matrix(batch["vec"], self.dtype)
+            if vectors is None:
+                vectors = np.empty((file.metadata.num_rows, some.shape[1]), self.dtype)
+            vectors[start : start + len(some)] = some
+            start += len(some)
+        return vectors
+
 
 class SpilledPiece(NamedTuple):
     """Indexed items at an ``offset`` in a task's own file."""

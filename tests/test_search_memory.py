@@ -1,13 +1,15 @@
 """How much memory each step of a search takes within a task."""
 
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.functions.arrays import to_vectors
+from shelfrank.functions.arrays import to_matrix, to_vectors
 from shelfrank.functions.matching import COSINE, DOT
+from shelfrank.operators import item_pieces
 from shelfrank.operators.search import Search
 from tests.helpers import assert_rows
 from tests.test_search import brute_force
@@ -51,3 +53,32 @@ def test_grouping_a_piece_into_cones_makes_no_further_copy_of_it(metric):
     shard, peak = with_peak(lambda: search.index(rows, n_users=100_000))
     assert shard.cones is not None and peak < 3 * items.nbytes
     assert_rows(listed(search.run(shard, rows, side_of("user_id", users))), brute_force(users, items, search.k, metric))
+
+
+def test_a_stored_piece_is_decoded_a_few_vectors_at_a_time(spark, monkeypatch):
+    items, search, held = normal_vectors(60_000, 64, 2), Search(50, COSINE, skip_own_id=True), []
+    rows = spark.createDataFrame(pa.table(side_of("item_id", items))).selectExpr("*", "0 AS shard")
+    pieces = item_pieces.store_pieces(rows, 1, partial(search.index, n_users=len(items)))[0]
+
+    def watched(*arguments):
+        held.append(pa.total_allocated_bytes())
+        return to_matrix(*arguments)
+
+    monkeypatch.setattr(item_pieces, "to_matrix", watched)
+    before = pa.total_allocated_bytes()
+    found = listed(search.run_over(pieces, side_of("user_id", items[:3])))
+    assert max(held) - before < items.nbytes / 2
+    assert_rows(found, [(*row, rank - 1) for *row, rank in brute_force(items[:3], items, search.depth) if rank > 1])
+
+
+def test_a_user_who_probes_many_items_does_not_widen_the_scores_of_all_others():
+    chance, search = np.random.default_rng(0), Search(10, COSINE)
+    centres = normal_vectors(100, 32, 1)
+    items = centres[np.r_[np.zeros(10_000, int), chance.integers(1, 100, 30_000)]] + normal_vectors(40_000, 32, 2) / 20
+    users = centres[np.r_[chance.integers(1, 100, 1_023), 0]] + normal_vectors(1_024, 32, 3) / 20
+    rows = pa.table(side_of("item_id", items))
+    lists = search.run(search.index(rows, n_users=100_000), rows, side_of("user_id", users))
+    found, peak = with_peak(lambda: list(lists))
+    assert peak < 16 * 2**20
+    expected = [(31 * user, *rest) for user, *rest in brute_force(users[::31], items, search.k)]
+    assert_rows([row for row in listed(found) if row[0] % 31 == 0], expected)
