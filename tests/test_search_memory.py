@@ -2,6 +2,7 @@
 
 import tracemalloc
 from functools import partial
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -82,3 +83,19 @@ def test_a_user_who_probes_many_items_does_not_widen_the_scores_of_all_others():
     assert peak < 16 * 2**20
     expected = [(31 * user, *rest) for user, *rest in brute_force(users[::31], items, search.k)]
     assert_rows([row for row in listed(found) if row[0] % 31 == 0], expected)
+
+
+def test_carried_columns_are_not_held_for_every_match_of_a_pass():
+    users, items, search = normal_vectors(5_000, 8, 1), normal_vectors(900, 8, 2), Search(300, COSINE, carry=["note"])
+    notes = [f"{item:0100d}" if item % 50 else None for item in range(len(items))]
+    rows, some, held = pa.table(side_of("item_id", items)).append_column("note", pa.array(notes)), [], []
+    with TemporaryFile() as file:
+        parts = rows[400:], rows[:100], rows[100:400]
+        pieces = [item_pieces.SpilledPiece.write(file, search.index(part, len(users)), part) for part in parts]
+        before = pa.total_allocated_bytes()
+        for batch in search.run_over(pieces, side_of("user_id", users)):
+            held.append(pa.total_allocated_bytes() - before)
+            some.append(batch.filter(batch["user_id"].to_numpy() % 499 == 0))
+    assert max(held) < len(users) * search.k * len(notes[1]) / 2
+    expected = brute_force(users[::499], items, search.k)
+    assert_rows(listed(some), [(499 * user, item, *rest, notes[item]) for user, item, *rest in expected])
