@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.limits import block_count
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.lambdas import ListsByLength
-from shelfrank.operators.ordering import BEFORE, best_first, highest, running, top_rows
+from shelfrank.operators.ordering import BEFORE, best_first, highest, running_in_time, top_rows
 from shelfrank.operators.search import N_CANDIDATES
 from shelfrank.operators.splits import distinct_pairs, with_both_ids
 from shelfrank.schemas import PAIR
@@ -25,7 +25,7 @@ def item_neighbours(interactions: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame
     """
     order = ["timestamp", "item_id"]
     events = with_both_ids(interactions).select(*PAIR, "timestamp")
-    steps = running(events, ["user_id"], order, BEFORE, previous=highest(F.struct(*order)))
+    steps = running_in_time(events, "user_id", order, BEFORE, previous=highest(F.struct(*order)))
     links = steps.where("previous.item_id != item_id").selectExpr(
         "user_id", "least(item_id, previous.item_id) AS low", "greatest(item_id, previous.item_id) AS high"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfrank.limits import SLICE_ROWS, ceil_div, shuffle_partitions, task_slots
-from shelfrank.operators.joins import estimated_sizes, union_all
+from shelfrank.operators.joins import estimated_sizes, quoted, union_all
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -28,6 +28,9 @@ BEFORE = (Window.unboundedPreceding, -1)
 
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 100
+# Periods go to tasks by hash, so it takes several to a task to even them out.
+_PERIODS_PER_TASK = 8
+_SAMPLES_PER_PERIOD = 32
 
 
 class Fold(NamedTuple):
@@ -144,6 +147,75 @@ def _sample_boundaries(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType))), n_boundaries
 
 
+def running_in_time(
+    rows: DataFrame,
+    key: str,
+    order: Order,
+    frame: tuple[int, int] = THROUGH,
+    origin: DataFrame | None = None,
+    **folds: Fold,
+) -> DataFrame:
+    """``running`` per key of a log that is cheap to read, in an ``order`` that begins with its ``timestamp``.
+
+    A hot key is cut into periods at sampled times. A row's period follows from its own values, so the log need not be
+    stored to be cut, and only the hot keys' rows are folded a second time. Keys must not be null.
+    """
+    hot_keys = _period_starts(rows if origin is None else origin, key)
+    found = hot_keys.toArrow()
+    if any(found["_is_crowded"].to_pylist()):
+        # No time can part the rows of one instant; that takes stored row ids.
+        return running(rows, [key], order, frame, origin, **folds)
+    # The sample shows that no group will need slicing, so from here on ``running`` gets an empty origin to measure.
+    if not found.num_rows:
+        return running(rows, [key], order, frame, rows.limit(0), **folds)
+
+    spark = rows.sparkSession
+    starts = spark.createDataFrame(found, hot_keys.schema).select(key, "_starts")
+    placed = rows.join(F.broadcast(starts), key, "left").withColumn("_period", F.lit(0))
+    # A binary search among the key's starts. Other keys have none, and stay in period 0.
+    for bit in reversed(range(max(map(len, found["_starts"])).bit_length())):
+        has_begun = F.get("_starts", F.col("_period") + (2**bit - 1)) <= F.col("timestamp")
+        placed = placed.withColumn("_period", F.col("_period") + F.when(has_begun, 2**bit).otherwise(0))
+
+    piece = [key, "_period"]
+    has_value = reduce(operator.or_, (fold.value.isNotNull() for fold in folds.values()))
+    values = placed.where(F.col("_starts").isNotNull() & has_value).select(
+        *piece, *(fold.value.alias(name) for name, fold in folds.items())
+    )
+    # A period without values of its own still takes in those before it.
+    periods = starts.select(key, F.explode(F.sequence(F.lit(0), F.size("_starts"))).alias("_period"))
+    totals = {name: fold.aggregate(F.col(name)) for name, fold in folds.items()}
+    pieces = union_all([values, periods]).groupBy(*piece).agg(*(value.alias(name) for name, value in totals.items()))
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(*BEFORE)
+    carries = pieces.select(*piece, *(value.over(earlier).alias(f"_carried_{name}") for name, value in totals.items()))
+
+    dealt = placed.drop("_starts").repartition(max(shuffle_partitions(spark), task_slots(spark)), *piece)
+    own = running(dealt, piece, order, frame, dealt.limit(0), **folds)
+    merged = {name: _merge(fold, F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()}
+    columns = [*rows.columns, *(name for name in folds if name not in rows.columns)]
+    return own.join(F.broadcast(carries), piece, "left").withColumns(merged).select(*map(quoted, columns))
+
+
+def _period_starts(log: DataFrame, key: str) -> DataFrame:
+    """The hot keys, each with the sorted times at which a period starts, and whether one instant fills a period.
+
+    A key is hot as in ``_has_hot_group``. However long the log is, there are only a few starts per shuffle partition.
+    """
+    slice_rows, n_tasks = SLICE_ROWS.of(log.sparkSession), min(shuffle_partitions(log.sparkSession), MAX_SLICES)
+    fraction = min(1.0, _PERIODS_PER_TASK * _SAMPLES_PER_PERIOD / slice_rows)
+    sample = log.select(key, "timestamp").where(F.col(key).isNotNull()).sample(fraction, seed=0).repartition(key)
+    per_slice, per_task = F.lit(slice_rows * fraction), sample.agg(F.count("timestamp") / n_tasks).scalar()
+    group = Window.partitionBy(key)
+    placed = sample.withColumns(
+        {"_size": F.count("*").over(group), "_place": F.row_number().over(group.orderBy("timestamp"))}
+    )
+    is_hot = F.col("_size") > F.greatest(per_slice, per_task / 2)
+    is_start = F.col("_place") % F.ceil(F.greatest(per_slice, per_task) / _PERIODS_PER_TASK) == 0
+    times = F.collect_set("timestamp")
+    starts = placed.where(is_hot & is_start).groupBy(key)
+    return starts.agg(F.sort_array(times).alias("_starts"), (F.size(times) < F.count("*")).alias("_is_crowded"))
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str, start: int = 0) -> DataFrame:
     """Number each group's rows without gaps, as 64-bit integers. Without ``by`` the table is one group."""
     return running(rows, by, order, **{name: total(F.lit(1))}).withColumn(name, F.col(name) + (start - 1))
