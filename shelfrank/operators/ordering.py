Read the log half as often in point_in_time_stats

Symptom: With one very active visitor, the as-of lookup wrote its whole timeline to scratch space and read it back four times.
Evidence: On 2,972,026 events the stored timeline had 5,740,738 rows, and its four scans made 23 million of the 38 million rows read.
Fix: As-of lookups now cut hot keys into periods at sampled times and deal those to tasks in turn, so the timeline is shuffled straight from the log. events_with_item_state uses the same lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 599 s, shuffle 2.41 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 1.41 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3360 -> 2357 s, shuffle 14.40 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 35.30 -> 8.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 899 -> 613 s, shuffle 2.39 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 1.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -28,7 +28,7 @@ BEFORE = (Window.unboundedPreceding, -1)
 
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 100
-# Periods go to tasks by hash, so it takes several to a task to even them out.
+# A period is a small part of a task's rows, so that one more or less leaves the tasks about even.
 _PERIODS_PER_TASK = 8
 _SAMPLES_PER_PERIOD = 32
 
@@ -170,12 +170,16 @@ def running_in_time(
         return running(rows, [key], order, frame, rows.limit(0), **folds)
 
     spark = rows.sparkSession
-    starts = spark.createDataFrame(found, hot_keys.schema).select(key, "_starts")
+    starts = spark.createDataFrame(found, hot_keys.schema).select(F.col(key).cast(rows.schema[key].dataType), "_starts")
     placed = rows.join(F.broadcast(starts), key, "left").withColumn("_period", F.lit(0))
-    # A binary search among the key's starts. Other keys have none, and stay in period 0.
+    # A binary search among the key's starts. Other keys have none, and stay in one period.
     for bit in reversed(range(max(map(len, found["_starts"])).bit_length())):
         has_begun = F.get("_starts", F.col("_period") + (2**bit - 1)) <= F.col("timestamp")
         placed = placed.withColumn("_period", F.col("_period") + F.when(has_begun, 2**bit).otherwise(0))
+    # Periods are dealt out in turn, beginning at the key's own task.
+    n_tasks = max(shuffle_partitions(spark), task_slots(spark))
+    first = F.pmod(F.hash(key), F.lit(n_tasks))
+    placed = placed.withColumn("_period", first + F.col("_period"))
 
     piece = [key, "_period"]
     has_value = reduce(operator.or_, (fold.value.isNotNull() for fold in folds.values()))
@@ -183,13 +187,13 @@ def running_in_time(
         *piece, *(fold.value.alias(name) for name, fold in folds.items())
     )
     # A period without values of its own still takes in those before it.
-    periods = starts.select(key, F.explode(F.sequence(F.lit(0), F.size("_starts"))).alias("_period"))
+    periods = starts.select(key, F.explode(F.sequence(first, first + F.size("_starts"))).alias("_period"))
     totals = {name: fold.aggregate(F.col(name)) for name, fold in folds.items()}
     pieces = union_all([values, periods]).groupBy(*piece).agg(*(value.alias(name) for name, value in totals.items()))
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(*BEFORE)
     carries = pieces.select(*piece, *(value.over(earlier).alias(f"_carried_{name}") for name, value in totals.items()))
 
-    dealt = placed.drop("_starts").repartition(max(shuffle_partitions(spark), task_slots(spark)), *piece)
+    dealt = placed.drop("_starts").repartitionById(n_tasks, "_period")
     own = running(dealt, piece, order, frame, dealt.limit(0), **folds)
     merged = {name: _merge(fold, F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()}
     columns = [*rows.columns, *(name for name in folds if name not in rows.columns)]
@@ -205,10 +209,9 @@ def _period_starts(log: DataFrame, key: str) -> DataFrame:
     fraction = min(1.0, _PERIODS_PER_TASK * _SAMPLES_PER_PERIOD / slice_rows)
     sample = log.select(key, "timestamp").where(F.col(key).isNotNull()).sample(fraction, seed=0).repartition(key)
     per_slice, per_task = F.lit(slice_rows * fraction), sample.agg(F.count("timestamp") / n_tasks).scalar()
-    group = Window.partitionBy(key)
-    placed = sample.withColumns(
-        {"_size": F.count("*").over(group), "_place": F.row_number().over(group.orderBy("timestamp"))}
-    )
+    in_time = Window.partitionBy(key).orderBy("timestamp")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = sample.select("*", F.count("*").over(whole).alias("_size"), F.row_number().over(in_time).alias("_place"))
     is_hot = F.col("_size") > F.greatest(per_slice, per_task / 2)
     is_start = F.col("_place") % F.ceil(F.greatest(per_slice, per_task) / _PERIODS_PER_TASK) == 0
     times = F.collect_set("timestamp")
@@ -269,5 +272,5 @@ def as_of(
     )
     order = ["timestamp", F.col("_probe") if inclusive else ~F.col("_probe")]
     stored_folds = {name: fold._replace(value=F.col(name)) for name, fold in folds.items()}
-    folded = running(timeline, [key], order, origin=origin, **stored_folds)
+    folded = running_in_time(timeline, key, order, origin=origin, **stored_folds)
     return folded.where("_probe").select(*probes.columns, *folds)

@@ -43,6 +43,13 @@ def test_hot_keys_are_spread_over_tasks_and_fold_as_in_one_window(table, configu
         assert largest_partition(found.where("user_id = 7")) < 1_000
 
 
+def test_many_periods_are_planned_quickly(spark, configured):
+    with configured({"spark.sql.shuffle.partitions": 1_000, limits.SLICE_ROWS.key: 1}):
+        log = spark.range(0, 8_000, 1, 1).selectExpr("0L AS user_id", "id AS timestamp")
+        counted = running_in_time(log, "user_id", ["timestamp"], n=total(F.lit(1))).where("n > 1")
+        assert len(counted._jdf.queryExecution().optimizedPlan().toString()) < 100_000
+
+
 def test_an_empty_log_gives_no_rows(table):
     assert_rows(running_in_time(table([], LOG), "user_id", ORDER, n=total(F.lit(1))), [])
 
